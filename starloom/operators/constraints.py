@@ -4,13 +4,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.columns import any_of, present
 from starloom.model.table import Table
-from starloom.operators.frames import Tables, union_all
+from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.groups import join_groups
 
 PRIMARY, UNIQUE, FOREIGN = "primary", "unique", "foreign"
@@ -131,6 +131,15 @@ def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> dict[
     return {constraint: counts[constraint] for constraint in constraints if counts.get(constraint)}
 
 
+def constraint_report(
+    spark: SparkSession, constraints: Iterable[Constraint], violations: Mapping[Constraint, int]
+) -> DataFrame:
+    """One row per constraint, broken or not, with its number of ``bad_rows``."""
+    rows = [(c.table.name, c.kind, ",".join(c.columns), violations.get(c, 0)) for c in constraints]
+    schema = "table_name string, kind string, column_names string, bad_rows long"
+    return literal_rows(spark, rows, schema)
+
+
 def require_keys(tables: Tables, declared: Iterable[Table]) -> None:
     """Raise ``ConstraintError`` unless ``tables`` satisfy every key of the ``declared`` tables."""
     violations = count_violations(tables, constraints_of(declared))

@@ -21,7 +21,7 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, as a window over the whole partition would."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return join_groups(rows, rows.groupBy(*keys).agg(*named), keys)

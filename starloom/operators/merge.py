@@ -5,21 +5,22 @@ differ, and ``Merge.apply`` lays those over the target. Only the differences are
 numbered, and a merge that finds none has nothing to write.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of, names_where
+from starloom.functions.columns import names_where
 from starloom.model.table import MergePolicy, WarehouseTable
 from starloom.operators.changes import DELETED
-from starloom.operators.numbering import number_rows
-from starloom.runtime.scratch import materialise
+from starloom.operators.numbering import number_rows_measured
+from starloom.runtime.scratch import materialise_measured
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+_ACTIONS = ("inserted", "updated", "deleted", "matched")
+
 # What each policy calls a target row that the merge leaves alone.
 _LEFT_ALONE = {
     MergePolicy.MIRROR: "unchanged",
@@ -39,7 +40,7 @@ class Merge:
 
     table: WarehouseTable
     changes: DataFrame
-    counts: Counter[str]
+    counts: dict[str, int]
 
     @property
     def patch(self) -> DataFrame:
@@ -100,13 +101,13 @@ def plan_merge(
     changes = pairs.select(*kept_key, *key, *values, _action(table).alias("action"))
     changes = changes.where(F.isnotnull("action"))
 
-    if surrogate:
-        inserts_first = [F.isnotnull(surrogate), *key]
-        numbered = number_rows(changes, inserts_first, "_new_key", after=last_key)
-        changes = numbered.withColumn(surrogate, F.coalesce(surrogate, "_new_key")).drop("_new_key")
-    else:
-        changes = materialise(changes)
-    return Merge(table, changes, Counter(dict(changes.groupBy("action").count().collect())))
+    tallies = {action: F.expr(f"count_if(action = '{action}')") for action in _ACTIONS}
+    if not surrogate:
+        return Merge(table, *materialise_measured(changes, **tallies))
+    inserts_first = [F.isnotnull(surrogate), *key]
+    changes, counts = number_rows_measured(changes, inserts_first, "_new_key", last_key, **tallies)
+    keyed = changes.withColumn(surrogate, F.coalesce(surrogate, "_new_key")).drop("_new_key")
+    return Merge(table, keyed, counts)
 
 
 def pair_rows(
@@ -142,4 +143,5 @@ def _action(table: WarehouseTable) -> Column:
 
 
 def _differs(columns: Sequence[str]) -> Column:
-    return ~all_of(F.equal_null(f"target.{column}", f"source.{column}") for column in columns)
+    equal = [f"target.`{column}` <=> source.`{column}`" for column in columns]
+    return F.expr(f"NOT ({' AND '.join(equal) or 'true'})")

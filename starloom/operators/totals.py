@@ -10,7 +10,7 @@ from starloom.model.table import MONEY, Table
 from starloom.operators.frames import literal_rows, union_all
 
 
-def control_figures(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+def control_figures(rows: DataFrame, table: Table, keys: Sequence[str], *kept: str) -> DataFrame:
     """What each row adds to its table's ``row_count``, ``key_sum`` and ``money_sum``."""
     money = [name for name, kind in table.fields.items() if kind == MONEY]
     return rows.selectExpr(
@@ -18,6 +18,7 @@ def control_figures(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataF
         "1L AS row_count",
         f"{_row_sum(keys, 'decimal(38,0)')} AS key_sum",
         f"{_row_sum(money, MONEY.simpleString())} AS money_sum",
+        *kept,
     )
 
 
@@ -26,7 +27,8 @@ def totals_by_table(figures: Sequence[DataFrame], tables: Iterable[Table]) -> Da
     names = [(table.name,) for table in tables]
     rows = union_all([*figures, literal_rows(figures[0].sparkSession, names, "table_name string")])
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]]
-    return rows.groupBy("table_name").agg(*sums).withColumn("money_sum", F.col("money_sum").cast(TOTAL))
+    totals = rows.groupBy("table_name").agg(*sums)
+    return totals.withColumn("money_sum", F.col("money_sum").cast(TOTAL))
 
 
 def _row_sum(columns: Sequence[str], kind: str) -> str:

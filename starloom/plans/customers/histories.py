@@ -63,7 +63,7 @@ def purge_inactive(source: Tables, store: Store, inactive_since: datetime) -> Da
     owners = {CUSTOMERS: CUSTOMERS, SESSIONS: CUSTOMERS, SESSION_SERVICES: SESSIONS, PAYMENTS: SESSIONS}
     draft.replace_all({table.name: without(table, owner) for table, owner in owners.items()})
     into_erased = [key for key in constraints_of(owners, FOREIGN) if key.key.table.name in erased]
-    _require_no_lost_parent(source, draft, into_erased)
+    require_no_lost_parent(source, draft, into_erased)
     draft.publish()
 
     sizes = _history_sizes(erased_customers, erased_sessions, source)
@@ -97,7 +97,7 @@ def consistent_subset(source: Tables, store: Store, share: float = 0.1, seed: in
         [(SERVICES, SESSION_SERVICES, "serviceid"), (TABLE_TYPES, TABLES, "tabletypeid")],
     ):
         draft.replace_all({table.name: tied_to(table, other, key) for table, other, key in stage})
-    _require_no_lost_parent(source, draft, constraints_of(OPERATIONAL_TABLES, FOREIGN))
+    require_no_lost_parent(source, draft, constraints_of(OPERATIONAL_TABLES, FOREIGN))
 
     subset = draft.publish()
     sizes = _history_sizes(subset[CUSTOMERS.name], subset[SESSIONS.name], subset)
@@ -117,7 +117,7 @@ def _history_sizes(customers: DataFrame, sessions: DataFrame, children: Tables)
     return customers.join(sizes, "customerid", "left").fillna(0, kinds)
 
 
-def _require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constraint]) -> None:
+def require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constraint]) -> None:
     """Raise ``ConstraintError`` if a row lacks a parent that it had. Old orphans may stay."""
 
     def sightings(number: int, key: Constraint) -> DataFrame:

@@ -86,12 +86,12 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     names = known.selectExpr("customerid", "customer_name AS account_name", "words AS account_words")
     rule_no = F.col("rule_no")
-    certain = F.lit([rule.decisive for rule in RULES])[rule_no] & ~F.col("ambiguous")
+    certain = F.get(F.lit([rule.decisive for rule in RULES]), rule_no) & ~F.col("ambiguous")
     return incoming.join(best.join(names, "customerid"), "record", "left").select(
         *_CONTACT,
         "customerid",
         "account_name",
-        F.lit([rule.name for rule in RULES])[rule_no].alias("evidence"),
+        F.get(F.lit([rule.name for rule in RULES]), rule_no).alias("evidence"),
         _similarity(F.col("words"), F.col("account_words")).alias("name_similarity"),
         F.coalesce("ambiguous", F.lit(False)).alias("ambiguous"),
         F.when(rule_no.isNull(), "new").when(certain, "match").otherwise("review").alias("decision"),

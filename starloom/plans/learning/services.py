@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import present
 from starloom.functions.times import date_of
 from starloom.operators.frames import literal_rows
-from starloom.operators.groups import join_groups
 from starloom.plans.learning.fitting import fit_clusters
 from starloom.runtime.scratch import materialise, materialise_measured
 

@@ -9,11 +9,11 @@ tables loaded so far.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of, first_reason, present, renamed
-from starloom.functions.text import too_long
+from starloom.functions.text import fold, too_long
 from starloom.functions.times import date_of, parse_time
 from starloom.model.operational import (
     CUSTOMERS,
@@ -50,20 +50,25 @@ def entity_versions(export: DataFrame, table: OperationalTable) -> DataFrame:
     return export.where(present(KNOWN_BY[table])).select(*table.values).distinct()
 
 
-def issue_ids(export: DataFrame, table: OperationalTable) -> DataFrame:
+def issue_ids(export: DataFrame, table: OperationalTable, caseless: bool = False) -> DataFrame:
     """Number the payments, or the names of one kind of entity. Refused rows take a number too.
 
     An entity's name comes with the ``reason`` that refuses it, so one lookup tells a child both.
     """
+
+    def order(column: str) -> Column:
+        return fold(column) if caseless and column in table.max_lengths else F.col(column)
+
     (id_column,) = table.primary_key
     if table is PAYMENTS:
         # Dates are still text here, so two times of one day stay two payments.
         payments = export.where(present("paymentdate")).select(*table.values).distinct()
-        return number_rows(payments, table.values, id_column)
+        return number_rows(payments, [order(column) for column in table.values], id_column)
     reason = first_reason(
         conflicting_versions=F.count("*") > 1, too_long=F.bool_or(too_long(table.max_lengths))
     )
-    return rank_keys(entity_versions(export, table), KNOWN_BY[table], id_column, reason=reason)
+    name = KNOWN_BY[table]
+    return rank_keys(entity_versions(export, table), name, id_column, order(name), reason=reason)
 
 
 def _entities(table: OperationalTable, export: DataFrame, ids: Tables, loaded: Tables) -> DataFrame:

@@ -10,26 +10,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.money import total
 from starloom.functions.times import time_literal
-from starloom.model.operational import OPERATIONAL_TABLES, PAYMENTS, SESSIONS
+from starloom.model.operational import MAX_LENGTHS, OPERATIONAL_TABLES, PAYMENTS, SESSIONS
 from starloom.model.table import ID, OperationalTable, with_parents
 from starloom.operators.constraints import (
     Constraint,
+    constraint_report,
     constraints_of,
     count_violations,
     require_keys,
     violating_rows,
 )
-from starloom.operators.frames import Tables, literal_rows, union_all
+from starloom.operators.frames import Tables, union_all
+from starloom.operators.spellings import unify_spellings
 from starloom.operators.totals import control_figures, totals_by_table
 from starloom.plans.normalise.candidates import BUILDERS, KNOWN_BY, issue_ids, with_table_names
 from starloom.runtime.parallel import for_each
+from starloom.runtime.scratch import materialise
 from starloom.sources.store import Draft, Store, Version, quarantine_of
 
 
-def normalise(export: DataFrame, store: Store, run_time: datetime) -> Version:
-    """Replace the eight tables with the export's loadable rows and quarantine the others."""
-    draft = draft_tables(export, store, run_time)
+def normalise(
+    export: DataFrame, store: Store, run_time: datetime, caseless: bool = False
+) -> Version:
+    """Replace the eight tables with the export's loadable rows and quarantine the others.
+
+    Text compares and sorts by code point, or without case and trailing spaces if ``caseless``.
+    """
+    draft = draft_tables(export, store, run_time, caseless=caseless)
     require_keys(draft, OPERATIONAL_TABLES)
     return draft.publish()
 
@@ -50,12 +59,8 @@ def normalise_strictly(
     clean = not any(draft.row_count(quarantine_of(table.name)) for table in OPERATIONAL_TABLES)
     if clean:
         draft.publish()
-    report = [
-        (key.table.name, key.kind, ",".join(key.columns), violations.get(key, 0), clean)
-        for key in constraints
-    ]
-    schema = "table_name string, kind string, column_names string, bad_rows long, published boolean"
-    return literal_rows(store.spark, report, schema)
+    report = constraint_report(store.spark, constraints, violations)
+    return report.withColumn("published", F.lit(clean))
 
 
 def draft_tables(
@@ -63,14 +68,17 @@ def draft_tables(
     store: Store,
     run_time: datetime,
     tables: Sequence[OperationalTable] = OPERATIONAL_TABLES,
+    caseless: bool = False,
 ) -> Draft:
     """Write ``tables`` and their quarantines to a blank draft, all stamped with ``run_time``.
 
     Links and payments are checked against the loaded sessions, which are then written too.
     """
     spark, draft, export = store.spark, store.blank_draft(), with_table_names(export)
+    if caseless:
+        export = materialise(unify_spellings(export, list(MAX_LENGTHS)))
     numbered = [table for table in with_parents(*tables) if table in (*KNOWN_BY, PAYMENTS)]
-    issued = for_each(spark, numbered, lambda table: issue_ids(export, table))
+    issued = for_each(spark, numbered, lambda table: issue_ids(export, table, caseless))
     ids = {table.name: rows for table, rows in issued.items()}
 
     def write(table: OperationalTable) -> None:
@@ -105,6 +113,17 @@ def load_report(version: Version) -> DataFrame:
     )
 
 
+def reject_report(version: Version) -> DataFrame:
+    """Per table and reason, the quarantined rows and the money on them."""
+    figures = union_all(
+        control_figures(version[quarantine_of(table.name)], table, [], "reason")
+        for table in OPERATIONAL_TABLES
+    )
+    return figures.groupBy("table_name", "reason").agg(
+        F.count("*").alias("rejected_rows"), total("money_sum").alias("money_sum")
+    )
+
+
 def _publish_findings(findings: Store, offered: Tables, broken: Sequence[Constraint]) -> None:
     draft = findings.blank_draft()
 

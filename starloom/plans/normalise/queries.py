@@ -22,6 +22,18 @@ def normalise_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.load_report(job.normalise(read_export(spark, data_dir), store, LOAD_TIME))
 
 
+def normalise_export_caseless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight tables as a database that ignores case and trailing spaces would."""
+    export, store = read_export(spark, data_dir), Store.scratch(spark, "normalised")
+    return job.load_report(job.normalise(export, store, LOAD_TIME, caseless=True))
+
+
+def summarise_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight tables and report which reasons cost the most rows and money."""
+    store = Store.scratch(spark, "normalised")
+    return job.reject_report(job.normalise(read_export(spark, data_dir), store, LOAD_TIME))
+
+
 def normalise_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all rows or none, and report how many break each key constraint."""
     store, findings = Store.scratch(spark, "normalised"), Store.scratch(spark, "findings")

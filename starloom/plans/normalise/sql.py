@@ -1,8 +1,9 @@
 """DuckDB statements of the normalised tables."""
 
-from starloom.model.operational import OPERATIONAL_TABLES
+from starloom.model.operational import MAX_LENGTHS, OPERATIONAL_TABLES
+from starloom.model.staging import LOADED_AS
 from starloom.model.table import ID, MONEY, OperationalTable
-from starloom.plans.sql import parsed_time, total
+from starloom.plans.sql import key_checks, parsed_time, total
 
 
 def offered_tables(export: str) -> str:
@@ -95,43 +96,50 @@ SESSION_SERVICES = f"{_OFFERED} FROM offered_session_services"
 PAYMENTS = f"{_OFFERED} FROM offered_payments"
 
 
+def _money(table: OperationalTable) -> str:
+    return total(next((name for name, kind in table.fields.items() if kind == MONEY), "0"))
+
+
 def _load_totals(table: OperationalTable) -> str:
     ids = [f"coalesce(sum({name}), 0)" for name, kind in table.fields.items() if kind == ID]
-    money = next((name for name, kind in table.fields.items() if kind == MONEY), "0")
     return f"""
     SELECT '{table.name}' AS table_name, count(*) AS loaded_rows,
            (SELECT count(*) FROM offered_{table.name} WHERE rejected) AS rejected_rows,
-           ({" + ".join(ids)})::DECIMAL(38, 0) AS id_sum, {total(money)} AS money_sum
+           ({" + ".join(ids)})::DECIMAL(38, 0) AS id_sum, {_money(table)} AS money_sum
     FROM offered_{table.name} WHERE NOT rejected"""
 
 
-LOAD_TOTALS = _OFFERED + " UNION ALL ".join(map(_load_totals, OPERATIONAL_TABLES))
+_TOTALS = " UNION ALL ".join(map(_load_totals, OPERATIONAL_TABLES))
 
+LOAD_TOTALS = _OFFERED + _TOTALS
 
-def _key_checks(table: OperationalTable) -> str:
-    def repeated(columns: str) -> str:
-        return f"count(*) OVER (PARTITION BY {columns}) > 1"
+# Folded text has the caseless order. Padding it with the lowest character keeps that order and
+# gives it the length of its usual spelling.
+_TEXTS = [name for name, target in LOADED_AS.items() if target in MAX_LENGTHS]
+_USES = ", ".join(f"count(*) OVER (PARTITION BY {name}) AS uses_of_{name}" for name in _TEXTS)
+_FOLDED = ", ".join(
+    f"""rpad(lower(rtrim({name}, ' ')),
+             first(length({name})::INT) OVER (
+                 PARTITION BY lower(rtrim({name}, ' ')) ORDER BY uses_of_{name} DESC, {name}),
+             chr(0)) AS {name}"""
+    for name in _TEXTS
+)
 
-    key = ",".join(table.primary_key)
-    nulls = " OR ".join(f"{column} IS NULL" for column in table.primary_key)
-    checks = [("primary", key, f"{repeated(key)} OR {nulls}")]
-    checks += [("unique", column, repeated(column)) for column in table.unique]
-    for column, parent in table.foreign_keys.items():
-        found = f"EXISTS (FROM offered_{parent.name} p WHERE p.{column} = c.{column})"
-        checks.append(("foreign", column, f"{column} IS NOT NULL AND NOT {found}"))
-    return " UNION ALL ".join(
-        f"""SELECT '{table.name}' AS table_name, '{kind}' AS kind, '{columns}' AS column_names,
-                   count(*) AS bad_rows
-            FROM (SELECT {bad} AS bad FROM offered_{table.name} c) WHERE bad"""
-        for kind, columns, bad in checks
-    )
+CASELESS_LOAD_TOTALS = f"""
+WITH folded AS MATERIALIZED (SELECT * REPLACE ({_FOLDED}) FROM (SELECT *, {_USES} FROM export_rows)),
+{offered_tables("folded")} {_TOTALS}"""
 
+REJECT_TOTALS = _OFFERED + " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, count(*) AS rejected_rows, {_money(table)} AS money_sum
+        FROM offered_{table.name} WHERE rejected HAVING count(*) > 0"""
+    for table in OPERATIONAL_TABLES
+)
 
 _FLAGS = " UNION ".join(f"SELECT rejected FROM offered_{table.name}" for table in OPERATIONAL_TABLES)
 
 CONSTRAINT_REPORT = f"""{_OFFERED}
 SELECT *, NOT EXISTS (FROM ({_FLAGS}) WHERE rejected) AS published
-FROM ({" UNION ALL ".join(map(_key_checks, OPERATIONAL_TABLES))})
+FROM ({key_checks("offered")})
 """
 
 CASELESS_CUSTOMERS = """

@@ -108,4 +108,5 @@ def _orphans(export: DataFrame, parent: str, defined_by: Column, **children: Col
         .agg(*(F.count_distinct(child).alias(name) for name, child in children.items()))
         .unpivot("missing_id", list(children), "child_table", "orphans")
         .where("orphans > 0")
+        .select("child_table", "missing_id", "orphans")
     )

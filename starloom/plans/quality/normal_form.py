@@ -68,7 +68,7 @@ class Structure:
         """Drop what follows from the rest. Of equivalent determinants, keep the finest one."""
         sizes = {key: row.key_values for (key, _), row in self.dependencies.items()}
         leaders = {}
-        for key in sorted(sizes, key=lambda key: (len(key), -sizes[key], key)):
+        for key in sorted(sizes, key=lambda k: (len(k), -sizes[k], *map(self.columns.index, k))):
             leaders.setdefault(frozenset(_closure(key, self.dependencies)), key)
         cover = [found for found in sorted(self.dependencies) if found[0] in leaders.values()]
         for found in sorted(cover, key=lambda found: -_error(self.dependencies[found])):

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_reason, row_key
@@ -10,13 +10,26 @@ from starloom.functions.money import TOTAL, or_zero
 from starloom.functions.text import fold
 from starloom.functions.times import seconds_between
 from starloom.model.operational import OPERATIONAL_TABLES
-from starloom.operators.constraints import FOREIGN, UNIQUE, constraints_of, violating_rows
+from starloom.operators.constraints import (
+    FOREIGN,
+    UNIQUE,
+    constraint_report,
+    constraints_of,
+    count_violations,
+    violating_rows,
+)
 from starloom.operators.frames import Tables, union_all
 from starloom.operators.intervals import overlapping_pairs
 from starloom.operators.numbering import rank_keys
 from starloom.runtime.parallel import for_each
 
 
+def key_report(spark: SparkSession, source: Tables) -> DataFrame:
+    """How many rows break each primary, unique and foreign key."""
+    constraints = constraints_of(OPERATIONAL_TABLES)
+    return constraint_report(spark, constraints, count_violations(source, constraints))
+
+
 def caseless_duplicates(source: Tables) -> DataFrame:
     """Values of the unique columns that repeat once case and trailing spaces are ignored.
 

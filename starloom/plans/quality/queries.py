@@ -55,6 +55,11 @@ def discover_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_normal_form(read_export(spark, data_dir), Store.scratch(spark, "proposal"))
 
 
+def check_operational_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break each of the 17 operational keys once the feed is applied."""
+    return operational.key_report(spark, read_current(spark, data_dir))
+
+
 def check_unique_caseless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails and type names that a case-insensitive database would refuse as duplicates."""
     return operational.caseless_duplicates(read_snapshot(spark, data_dir))

@@ -3,7 +3,7 @@
 from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.model.staging import EXPORT_ROWS, NATURAL_KEYS
 from starloom.model.table import TEXT
-from starloom.plans.sql import CURRENT, changed_tables, parsed_time, whole_seconds
+from starloom.plans.sql import CURRENT, changed_tables, key_checks, parsed_time, whole_seconds
 
 BAD_VALUES = f"""
 SELECT column_name, bad_value,
@@ -95,6 +95,8 @@ DEPENDENCY_ERRORS = " UNION ALL ".join(
     if name != key
 )
 
+KEY_REPORT = f"WITH {CURRENT} {key_checks('now')}"
+
 CASELESS_DUPLICATES = """
 SELECT column_name, lower(rtrim(value, ' ')) AS folded_value, count(*) AS row_count,
        min(id) AS first_id, max(id) AS last_id

@@ -58,4 +58,28 @@ def changed_tables(prefix: str, condition: str = "true") -> str:
     return ",".join(map(changed, OPERATIONAL_TABLES))
 
 
+def key_checks(prefix: str) -> str:
+    """The ``bad_rows`` of each constraint on the tables named ``<prefix>_<table>``."""
+    return " UNION ALL ".join(_key_checks(prefix, table) for table in OPERATIONAL_TABLES)
+
+
+def _key_checks(prefix: str, table: OperationalTable) -> str:
+    def repeated(columns: str) -> str:
+        return f"count(*) OVER (PARTITION BY {columns}) > 1"
+
+    key = ",".join(table.primary_key)
+    nulls = " OR ".join(f"{column} IS NULL" for column in table.primary_key)
+    checks = [("primary", key, f"{repeated(key)} OR {nulls}")]
+    checks += [("unique", column, repeated(column)) for column in table.unique]
+    for column, parent in table.foreign_keys.items():
+        found = f"EXISTS (FROM {prefix}_{parent.name} p WHERE p.{column} = c.{column})"
+        checks.append(("foreign", column, f"{column} IS NOT NULL AND NOT {found}"))
+    return " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, '{kind}' AS kind, '{columns}' AS column_names,
+                   count(*) AS bad_rows
+            FROM (SELECT {bad} AS bad FROM {prefix}_{table.name} c) WHERE bad"""
+        for kind, columns, bad in checks
+    )
+
+
 CURRENT = changed_tables("now")

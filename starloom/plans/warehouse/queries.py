@@ -75,6 +75,15 @@ def check_delete_restrict(
     return sync(read_current(spark, data_dir), store).restricted_deletes()
 
 
+def restate_warehouse(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2025, 3, 15)
+) -> DataFrame:
+    """Unblock a warehouse that was loaded at ``loaded_at`` with a sync that also corrects facts."""
+    store = Store.scratch(spark, "warehouse")
+    load(_as_of(spark, data_dir, loaded_at), store)
+    return sync(read_current(spark, data_dir), store, restate=True).report()
+
+
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension."""
     return _load_table(spark, data_dir, model.DIM_CUSTOMER)

@@ -54,13 +54,13 @@ def loaded(version: str, source: str) -> str:
     return ",".join(tables)
 
 
-def _merged(version: str, source: str, *earlier: str) -> str:
+def _merged(version: str, source: str, *earlier: str, restate: bool = False) -> str:
     """A sync of the last of the ``earlier`` versions, with each row's ``action``."""
     tables = []
     for table, rows in _source_rows(source, version).items():
         target, key = f"{earlier[-1]}_{table.name}", ", ".join(table.business_key)
         is_new = f"t.{table.primary_key[0]} IS NULL"
-        frozen = table.policy is MergePolicy.INSERT_DELETE
+        frozen = table.policy is MergePolicy.INSERT_DELETE and not restate
         values = {c: f"if({is_new}, s.{c}, t.{c})" if frozen else f"s.{c}" for c in table.columns}
         if surrogate := table.surrogate_key:
             issued = " UNION ".join(f"SELECT {surrogate} FROM {v}_{table.name}" for v in earlier)
@@ -130,7 +130,7 @@ SYNCED_BRIDGE = f"{_SYNCED} FROM new_fact_session_service"
 
 BOOTSTRAPPED_TOTALS = f"WITH {CURRENT}, {loaded('new', 'now')} {_totals('new')}"
 
-SYNC_REPORT = _SYNCED + " UNION ALL ".join(
+_MERGE_FIGURES = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, count(*) FILTER (action = 'inserted') AS inserted,
            count(*) FILTER (action NOT IN ('inserted', 'retained')) AS matched,
@@ -140,6 +140,14 @@ SYNC_REPORT = _SYNCED + " UNION ALL ".join(
     for table in model.WAREHOUSE_TABLES
 )
 
+_LOADED_MID_MARCH = f"""
+WITH {changed_tables("mid", "changed_at < '2025-03-15'")}, {loaded("old", "mid")}, {CURRENT}"""
+
+SYNC_REPORT = _SYNCED + _MERGE_FIGURES
+
+RESTATEMENT_REPORT = f"""
+{_LOADED_MID_MARCH}, {_merged("new", "now", "old", restate=True)} {_MERGE_FIGURES}"""
+
 
 def _run(number: int, condition: str) -> str:
     """A sync named ``try<number>``, and ``v<number>``, the version in force after it."""
@@ -182,8 +190,7 @@ _DELETED_PARENTS = " UNION ALL ".join(
 )
 
 RESTRICTED_DELETES = f"""
-WITH {changed_tables("mid", "changed_at < '2025-03-15'")}, {loaded("old", "mid")},
-     {CURRENT}, {_merged("new", "now", "old")}
+{_LOADED_MID_MARCH}, {_merged("new", "now", "old")}
 SELECT table_name, business_id, b.children AS children_before,
        coalesce(a.children, 0) AS children_after, a.children IS NOT NULL AS blocked
 FROM ({_DELETED_PARENTS})

@@ -6,12 +6,12 @@ its children. The source must be whole tables: a row that it lacks counts as del
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model.table import WarehouseTable
+from starloom.model.table import MergePolicy, WarehouseTable
 from starloom.model.warehouse import ENTITY_DIMENSIONS, FACT_SESSION, WAREHOUSE_TABLES
 from starloom.operators.constraints import (
     FOREIGN,
@@ -98,30 +98,39 @@ class SyncRun:
         )
 
 
-def sync(source: Tables, store: Store) -> SyncRun:
+def sync(source: Tables, store: Store, restate: bool = False) -> SyncRun:
     """Merge all eight tables and publish them with their last keys, unless a key is broken.
 
-    Running it again on the same source changes no table.
+    Running it again on the same source changes no table. A frozen fact whose parent is gone
+    refuses every sync; ``restate`` is the way out, and gives facts their current values under
+    their old surrogate keys.
     """
-    draft = store.draft()
-    before = store.version(draft.number - 1)
-    merges = merge_tables(source, draft)
+    before, draft = store.current(), store.draft()
+    if not before.number:
+        raise ValueError(f"there is no warehouse in {store.root}; load one or create it empty")
+    merges = merge_tables(source, draft, restate=restate)
     # The previous version passed, so only a table that changed can have broken a key.
     changed = {table for table, merge in merges.items() if merge.changes_anything}
-    at_risk = [key for key in constraints_of(WAREHOUSE_TABLES) if {key.table, key.key.table} & changed]
+    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.key.table} & changed]
     violations = count_violations(draft, at_risk)
     return SyncRun(before, draft if violations else draft.publish(), merges, violations)
 
 
 def merge_tables(
-    source: Tables, draft: Draft, tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES
+    source: Tables,
+    draft: Draft,
+    tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES,
+    restate: bool = False,
 ) -> dict[WarehouseTable, Merge]:
     """Merge ``tables`` within a draft: dimensions, then session facts, then their children."""
 
     def merge_table(table: WarehouseTable) -> Merge:
         target, last_key = draft[table.name], last_key_of(table)
         issued = draft.state[last_key] if table.surrogate_key else 0
-        merge = plan_merge(target, SOURCE_ROWS[table](source, draft), table, issued)
+        rows = SOURCE_ROWS[table](source, draft)
+        if restate and table.policy is MergePolicy.INSERT_DELETE:
+            table = replace(table, policy=MergePolicy.MIRROR)
+        merge = plan_merge(target, rows, table, issued)
         if merge.displaced:
             draft.replace(table.name, merge.apply(target))
         elif merge.changes_anything:

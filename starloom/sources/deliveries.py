@@ -1,11 +1,11 @@
 """CSV deliveries: one record per line, with RFC 4180 quoting.
 
-Spark's CSV reader repairs broken quoting and accepts numbers such as ``1e3``. An import has to
-refuse those, so files are read as lines, each line is checked against the declared columns, and
-only then is it handed to the CSV parser.
+Spark's CSV reader repairs broken quoting, accepts numbers such as ``1e3`` and loses some control
+characters. An import has to refuse the first two and keep text as it is, so files are read as lines,
+and each line is checked, split and typed by the declared columns, all with built-in expressions.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,6 @@ _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _WHOLE_NUMBER = r"-?[0-9]++"
 _NUMBER = _WHOLE_NUMBER + r"(?:\.[0-9]++)?"
 
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_overflow"}
-
 _PLAIN_NAME = r"\A[A-Za-z0-9_.-]{0,200}\.csv\z"
 _LOST_IN_A_FILE = r"[\r\n]|\A\x{FEFF}"
 _SET_ASIDE = "_set_aside/lines"
@@ -70,37 +68,46 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     empty fields are null, money is rounded half away from zero and text stays as it is. Only a
     rejected line keeps its ``line_text``.
     """
-    line, record = F.coalesce("line_text", F.lit("")), F.col("_record")
+    line, fields = F.coalesce("line_text", F.lit("")), F.col("_fields")
     skipped = line.isin("", ",".join(table.columns))
-    well_formed = line.rlike(_record_pattern(table.schema))
-    parsed = F.from_csv(line, f"{table.schema.toDDL()}, _overflow string", _CSV_OPTIONS)
-    doubles = [column.name for column in table.schema if column.dataType == T.DoubleType()]
-    infinite = any_of(F.abs(record[name]) == float("inf") for name in doubles)
+    typed = {
+        column.name: F.expr(f"try_cast(nullif(_fields[{at}], '') AS {column.dataType.simpleString()})")
+        for at, column in enumerate(table.schema)
+    }
+    overflows = any_of(
+        F.expr(f"_fields[{at}] <> '' AND (abs(`{column.name}`) < double('inf')) IS NOT TRUE")
+        for at, column in enumerate(table.schema)
+        if isinstance(column.dataType, T.NumericType)
+    )
     defect = first_reason(
         line_break=line.rlike(r"[\r\n]"),
         broken_quoting=~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
         field_count=~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(table.columns) - 1}}}\z"),
         invalid_number=F.lit(True),
     )
-    reason = (
-        F.when(skipped, None)
-        .when(record.isNull(), defect)
-        .when(record["_overflow"].isNotNull() | infinite, "number_overflow")
-    )
-    rejected = F.isnotnull("reason")
+    reason = F.when(skipped, None).when(fields.isNull(), defect).when(overflows, "number_overflow")
     return (
-        lines.withColumn("_record", F.when(well_formed, parsed))
+        lines.withColumn("_fields", F.when(line.rlike(_record_pattern(table.schema)), _split(line)))
+        .withColumns(typed)
         .withColumn("reason", reason)
         .select(
-            *(f"_record.{name}" for name in table.columns),
+            *table.columns,
             "file_name",
-            F.when(rejected, line).alias("line_text"),
+            F.when(F.isnotnull("reason"), line).alias("line_text"),
             "reason",
             skipped.alias("skipped"),
         )
     )
 
 
+def _split(line: Column) -> Column:
+    """The unquoted fields of a well-formed line. It has no line break, so one can separate them."""
+    field = r'(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
+    unquoted = F.regexp_replace(F.concat(line, F.lit(",")), field, "$1$2\n")
+    quoted_fields = F.split(F.replace(unquoted, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+
+
 def _record_pattern(schema: T.StructType) -> str:
     def field(kind: T.DataType) -> str:
         if not isinstance(kind, T.NumericType):

@@ -3,7 +3,7 @@
 A job writes its tables to new folders through a ``Draft`` and then publishes one small manifest
 that names them::
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/<version>-<write id>/part-*.parquet
     <root>/_versions/0000000007.json
 
 Readers follow the newest manifest, so they never see a half-written run, and a stopped job can
@@ -59,6 +59,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
+        self._newest = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Store:
@@ -67,9 +68,13 @@ class Store:
 
     def current(self) -> Version:
         """The newest version; version 0, without tables, if nothing is published yet."""
-        names = self.files.names(f"{self.root}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.version(max(numbers)) if numbers else Version(self, 0, {}, {})
+        if not self._newest:
+            names = self.files.names(f"{self.root}/_versions")
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._newest = max(numbers, default=0)
+        while self.files.exists(self.manifest_path(self._newest + 1)):
+            self._newest += 1
+        return self.version(self._newest) if self._newest else Version(self, 0, {}, {})
 
     def version(self, number: int) -> Version:
         manifest = json.loads(self.files.read_text(self.manifest_path(number)))
@@ -91,6 +96,26 @@ class Store:
         draft.replace_all(tables)
         return draft.publish()
 
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The folders that the newest ``keep`` versions do not need, for a retention job to remove.
+
+        Those of a run that may still be writing are not among them.
+        """
+        newest = self.current().number
+        used = {
+            "/".join(folder.split("/")[:2])
+            for number in range(max(1, newest - keep + 1), newest + 1)
+            for entry in self.version(number).entries.values()
+            for folder in entry.folders
+        }
+        return [
+            f"{self.root}/{table}/{write}"
+            for table in self.files.names(self.root)
+            if not table.startswith("_")
+            for write in self.files.names(f"{self.root}/{table}")
+            if f"{table}/{write}" not in used and int(write.partition("-")[0]) <= newest
+        ]
+
     def manifest_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 

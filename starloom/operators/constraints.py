@@ -12,6 +12,8 @@ from starloom.functions.columns import any_of, present
 from starloom.model.table import Table
 from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.groups import join_groups
+from starloom.runtime.parallel import for_each
+from starloom.runtime.scratch import materialise
 
 PRIMARY, UNIQUE, FOREIGN = "primary", "unique", "foreign"
 
@@ -59,6 +61,20 @@ def constraints_of(tables: Iterable[Table], *kinds: str) -> list[Constraint]:
     return [constraint for constraint in found if not kinds or constraint.kind in kinds]
 
 
+def stored_keys(tables: Tables, declared: Sequence[Table]) -> Tables:
+    """The primary and foreign key columns of computed tables, written down for joining.
+
+    Each table is then computed once, and a join with it has a shuffle that Spark can split.
+    """
+
+    def store(table: Table) -> DataFrame:
+        keys = dict.fromkeys([*table.primary_key, *table.foreign_keys])
+        return materialise(tables[table.name].select(*keys))
+
+    stored = for_each(tables[declared[0].name].sparkSession, declared, store)
+    return {table.name: rows for table, rows in stored.items()}
+
+
 def violating_rows(tables: Tables, constraint: Constraint) -> DataFrame:
     """The rows that break ``constraint``, with all their columns."""
     rows, columns = tables[constraint.table.name], constraint.columns

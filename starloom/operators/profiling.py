@@ -1,9 +1,9 @@
 """Describe a table that nobody declared. Each operator reads it once."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,9 @@ from starloom.operators.frames import literal_rows
 # A determinant, which is one or more columns, and the column that it may determine.
 Dependency = tuple[tuple[str, ...], str]
 
+# Five standard errors of a sketch with 2**14 registers.
+DISTINCT_ERROR = 0.04
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, exact distinct values, most frequent value and text lengths."""
@@ -93,6 +96,26 @@ def measure_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> D
     return names.join(measured, "candidate", "left").drop("candidate").fillna(0)
 
 
+def estimate_distinct(
+    rows: DataFrame, column_sets: Collection[frozenset[str]]
+) -> dict[frozenset[str], tuple[int, int]]:
+    """Per set of columns: the rows without a null in it, and about how many values they have.
+
+    The estimate is within ``DISTINCT_ERROR`` of the truth. Only sketches are shuffled.
+    """
+    hashes = [f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in rows.columns]
+    values, partial, merged = [], [], []
+    for number, columns in enumerate(column_sets):
+        quoted = [f"`{name}`" for name in sorted(columns)]
+        filled = " AND ".join(f"{name} IS NOT NULL" for name in quoted)
+        values.append(f"if({filled}, xxhash64({', '.join(quoted)}), NULL) AS v{number}")
+        partial.append(f"struct(count(v{number}), hll_sketch_agg(v{number}, 14)) AS v{number}")
+        merged.append(f"(sum(v{number}.col1), hll_sketch_estimate(hll_union_agg(v{number}.col2)))")
+    shards = rows.selectExpr(*hashes).selectExpr(*values).withColumn("shard", _shard())
+    figures = shards.groupBy("shard").agg(*map(F.expr, partial)).selectExpr(*merged).first()
+    return {key: (filled or 0, count) for key, (filled, count) in zip(column_sets, figures, strict=True)}
+
+
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The non-null values that fill about ``share`` of a column or more, from sketches.
 
@@ -104,9 +127,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     cells = rows.select(*(as_text(rows.schema[name]).alias(name) for name in columns)).unpivot(
         [], list(columns), "column_name", "key_value"
     )
-    # Merging in two steps keeps any one task from receiving the sketches of all others.
-    sketches = cells.withColumn("shard", F.shiftright(F.spark_partition_id(), 10))
-    sketches = sketches.groupBy("column_name", "shard").agg(
+    shards = cells.withColumn("shard", _shard()).groupBy("column_name", "shard")
+    sketches = shards.agg(
         F.expr(f"approx_top_k_accumulate(key_value, {size}) AS sketch"), F.count("*").alias("rows")
     )
     return (
@@ -116,3 +138,8 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("rows")))
         .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )
+
+
+def _shard() -> Column:
+    """A run of 1,024 tasks. Merging sketches by shard first keeps one task from getting them all."""
+    return F.shiftright(F.spark_partition_id(), 10)

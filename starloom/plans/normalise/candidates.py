@@ -50,6 +50,13 @@ def entity_versions(export: DataFrame, table: OperationalTable) -> DataFrame:
     return export.where(present(KNOWN_BY[table])).select(*table.values).distinct()
 
 
+def entity_reason(table: OperationalTable) -> Column:
+    """Aggregate over one entity's versions: why it is refused, or null."""
+    return first_reason(
+        conflicting_versions=F.count("*") > 1, too_long=F.bool_or(too_long(table.max_lengths))
+    )
+
+
 def issue_ids(export: DataFrame, table: OperationalTable, caseless: bool = False) -> DataFrame:
     """Number the payments, or the names of one kind of entity. Refused rows take a number too.
 
@@ -64,10 +71,7 @@ def issue_ids(export: DataFrame, table: OperationalTable, caseless: bool = False
         # Dates are still text here, so two times of one day stay two payments.
         payments = export.where(present("paymentdate")).select(*table.values).distinct()
         return number_rows(payments, [order(column) for column in table.values], id_column)
-    reason = first_reason(
-        conflicting_versions=F.count("*") > 1, too_long=F.bool_or(too_long(table.max_lengths))
-    )
-    name = KNOWN_BY[table]
+    name, reason = KNOWN_BY[table], entity_reason(table)
     return rank_keys(entity_versions(export, table), name, id_column, order(name), reason=reason)
 
 

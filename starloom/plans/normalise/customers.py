@@ -5,14 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import first_reason
-from starloom.functions.text import fold, too_long
+from starloom.functions.text import fold
 from starloom.functions.times import time_literal
 from starloom.model.operational import CUSTOMERS
 from starloom.operators.conform import conform
-from starloom.operators.groups import join_groups, with_group_values
 from starloom.operators.numbering import number_rows, rank_keys
-from starloom.plans.normalise.candidates import entity_versions, with_table_names
+from starloom.plans.normalise.candidates import entity_reason, entity_versions, with_table_names
+from starloom.runtime.parallel import together
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store, quarantine_of
 
@@ -48,21 +47,19 @@ def append_customers(export: DataFrame, store: Store, run_time: datetime) -> Dat
     last_id = known.agg(F.max("customerid")).first()[0] or 0
 
     offered = entity_versions(with_table_names(export), CUSTOMERS)
-    reason = first_reason(
-        conflicting_versions=F.col("versions") > 1, too_long=too_long(CUSTOMERS.max_lengths)
-    )
-    candidates = (
-        with_group_values(offered, ["customeremail"], versions=F.count("*"))
-        .transform(join_groups, known.select("customeremail").distinct(), ["customeremail"], "anti")
-        .select(*CUSTOMERS.values, reason.alias("reason"))
-    )
-    # Accepted candidates sort first, so they take consecutive ids.
-    numbered = number_rows(candidates, ["reason", "customeremail", *CUSTOMERS.values], "customerid", last_id)
-    accepted = numbered.where(F.isnull("reason")).drop("reason")
-    refused = numbered.where(F.isnotnull("reason")).drop("customerid")
+    emails = offered.groupBy("customeremail").agg(entity_reason(CUSTOMERS).alias("reason"))
+    unknown = emails.join(known.select("customeremail").distinct(), "customeremail", "left_anti")
+    # Accepted emails have no reason and sort first, so they take consecutive ids.
+    ids = number_rows(unknown, ["reason", "customeremail"], "customerid", after=last_id)
+    candidates = offered.join(ids, "customeremail")
+    accepted = candidates.where(F.isnull("reason")).drop("reason")
+    refused = candidates.where(F.isnotnull("reason")).select(*CUSTOMERS.values, "reason")
 
     defaults = {CUSTOMERS.stamp: time_literal(run_time)}
-    draft.append(CUSTOMERS.name, conform(accepted, CUSTOMERS, defaults))
-    draft.replace(quarantine_of(CUSTOMERS.name), refused)
+    together(
+        store.spark,
+        lambda: draft.append(CUSTOMERS.name, conform(accepted, CUSTOMERS, defaults)),
+        lambda: draft.replace(quarantine_of(CUSTOMERS.name), refused),
+    )
     customers = draft.publish()[CUSTOMERS.name]
     return customers.withColumn("appended", F.col("customerid") > last_id)

@@ -1,36 +1,42 @@
-"""Find the structure hidden in a dirty flat table, and split the table along it.
+"""Find the tables hidden in a dirty flat table, and split it into them without loss.
 
 Dirt breaks every exact dependency, so the search accepts those that hold for nearly all the rows
-that could contradict them. It first measures single columns across the whole table, then looks for
-composite determinants and keys inside each table of the split so far. The split follows
-Bernstein's synthesis of third normal form, and is made lossless by setting aside the rows that
-contradict it. Every measurement reads all rows; only one line of counts per candidate is collected.
+that could contradict them. It first tries single columns across the whole table, then wider
+determinants and keys inside each table of the split so far. Each column moves to the determinant
+that stores it most cheaply. That is the coarsest good one, so no table keeps a column that is better
+explained by another of its columns, which is what third normal form asks.
+
+Sketches rule out the hopeless candidates and the others are measured exactly. Both read all rows,
+and only one line of counts per candidate is collected.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import combinations, permutations
+from dataclasses import dataclass
+from itertools import chain, combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_reason
 from starloom.operators.frames import literal_rows
 from starloom.operators.groups import join_groups
-from starloom.operators.profiling import Dependency, measure_dependencies, profile_columns
+from starloom.operators.profiling import DISTINCT_ERROR, estimate_distinct, measure_dependencies
 from starloom.runtime.parallel import for_each
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store, Version, quarantine_of
 
 ROOT = "root"
 
+# A determinant that repeats on fewer rows than this has not been put to the test.
+MIN_REPEATS = 0.1
+
 Columns = tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class Relation:
-    """A proposed table: its key and the columns that depend on it."""
+    """A proposed table: its key and the columns that depend on it. The root has only a key."""
 
     key: Columns
     values: Columns = ()
@@ -44,65 +50,42 @@ class Relation:
         return self.key + self.values
 
 
-@dataclass
-class Structure:
-    """The near-dependencies and near-keys found among ``columns``, with their measurements."""
-
-    columns: Sequence[str]
-    dependencies: dict[Dependency, Row] = field(default_factory=dict)
-    keys: dict[tuple[Relation, Columns], Row] = field(default_factory=dict)
-
-    def relations(self) -> list[Relation]:
-        """The split. The first relation is the root, whose key determines all other columns."""
-        cover = self._minimal_cover()
-        values = defaultdict(list)
-        for determinant, dependent in sorted(cover, key=lambda d: self.columns.index(d[1])):
-            values[determinant].append(dependent)
-        key = list(self.columns)
-        for column in reversed(self.columns):
-            if column in _closure(set(key) - {column}, cover):
-                key.remove(column)
-        return [Relation(tuple(key)), *(Relation(k, tuple(v)) for k, v in sorted(values.items()))]
-
-    def _minimal_cover(self) -> list[Dependency]:
-        """Drop what follows from the rest. Of equivalent determinants, keep the finest one."""
-        sizes = {key: row.key_values for (key, _), row in self.dependencies.items()}
-        leaders = {}
-        for key in sorted(sizes, key=lambda k: (len(k), -sizes[k], *map(self.columns.index, k))):
-            leaders.setdefault(frozenset(_closure(key, self.dependencies)), key)
-        cover = [found for found in sorted(self.dependencies) if found[0] in leaders.values()]
-        for found in sorted(cover, key=lambda found: -_error(self.dependencies[found])):
-            others = [other for other in cover if other != found]
-            if found[1] in _closure(found[0], others):
-                cover = others
-        return cover
+@dataclass(frozen=True)
+class Finding:
+    """``key`` determines ``column``, or without one identifies a row, but for ``errors`` rows.
+
+    ``cost`` is the number of values that the column needs when stored under that key.
+    """
+
+    within: Relation
+    key: Columns
+    column: str | None
+    rows: int
+    errors: int
+    cost: int = 0
 
 
 def propose_normal_form(
-    flat: DataFrame, store: Store, tolerance: float = 0.05, max_width: int = 3
+    flat: DataFrame, store: Store, tolerance: float = 0.05, max_width: int = 2
 ) -> DataFrame:
     """Publish a lossless split of the table's distinct rows, and describe what it rests on.
 
-    A ``dependency`` row says that ``key_columns`` determine ``other_columns`` but for ``error_rows``
-    of ``row_count`` rows. A ``key`` row says that they identify the rows of a proposed table, with
-    that many repeats. A ``table`` row is a stored table of the split.
+    A ``table`` row is a stored table of the split. A ``dependency`` row says that ``key_columns``
+    determine ``other_columns`` but for ``error_rows`` of ``row_count`` rows, and a ``key`` row that
+    they are a composite key of a table with those columns, but for that many repeats.
     """
     rows = materialise(flat.distinct())
-    structure = find_structure(rows, tolerance, max_width)
-    relations = structure.relations()
+    findings = find_structure(rows, tolerance, max_width)
+    relations = synthesise(rows.columns, findings)
     split = split_losslessly(rows, relations, store)
 
-    report = [
-        ("dependency", None, key, [column], row.checked_rows, row.rows_to_fix)
-        for (key, column), row in structure.dependencies.items()
-    ]
-    for (relation, key), row in structure.keys.items():
-        others = [column for column in relation.columns if column not in key]
-        repeats = row.checked_rows - row.key_values
-        report.append(("key", relation.name, key, others, row.checked_rows, repeats))
-    report += [("table", r.name, r.key, r.values, split.row_count(r.name), 0) for r in relations]
     exceptions = quarantine_of(ROOT)
+    report = [("table", r.name, r.key, r.values, split.row_count(r.name), 0) for r in relations]
     report.append(("table", exceptions, rows.columns, [], split.row_count(exceptions), 0))
+    for found in findings:
+        rest = [column for column in found.within.columns if column not in found.key]
+        kind, others = ("dependency", [found.column]) if found.column else ("key", rest)
+        report.append((kind, None, found.key, others, found.rows, found.errors))
     return literal_rows(
         store.spark,
         report,
@@ -111,29 +94,30 @@ def propose_normal_form(
     )
 
 
-def find_structure(rows: DataFrame, tolerance: float, max_width: int) -> Structure:
-    """Search distinct ``rows`` for determinants and keys of up to ``max_width`` columns."""
-    structure = Structure(rows.columns)
-    profile = profile_columns(rows).collect()
-    distinct = {row.column_name: row.distinct_values for row in profile}
-    # A constant says nothing, and no column can determine one with clearly more values than its own.
-    singles = [
-        ((determinant,), dependent)
-        for determinant, dependent in permutations(rows.columns, 2)
-        if 1 < distinct[dependent] <= (1 + tolerance) * distinct[determinant] + 1
-    ]
-    measured = _measure(rows, singles)
-    structure.dependencies |= {d: row for d, row in measured.items() if _error(row) <= tolerance}
+def find_structure(rows: DataFrame, tolerance: float, max_width: int) -> list[Finding]:
+    """Search distinct ``rows`` for determinants and keys of up to ``max_width`` columns.
 
+    Wider determinants are more numerous and hold by chance more easily, so they get less tolerance.
+    """
+    whole = Relation(tuple(rows.columns))
+    singles = [(column,) for column in rows.columns]
+    findings = _search(rows, whole, singles, rows.columns, tolerance)
     for width in range(2, max_width + 1):
-        candidates = {r: _composites(r, width, structure.keys) for r in structure.relations()}
-        for relation, measured in _measure_within(rows, candidates).items():
-            for (key, column), row in measured.items():
-                if _error(row) <= tolerance and (column not in relation.key or not relation.values):
-                    structure.dependencies[key, column] = row
-                elif row.key_values > (1 - tolerance) * row.checked_rows:
-                    structure.keys[relation, key] = row
-    return structure
+        findings += _search_wider(rows, findings, width, tolerance / width)
+    return findings
+
+
+def synthesise(columns: Sequence[str], findings: Iterable[Finding]) -> list[Relation]:
+    """Give each column its cheapest determinant that forms no cycle. The root comes first."""
+    homes: dict[str, Columns] = {}
+    for found in sorted(findings, key=lambda f: (f.cost, len(f.key), *map(columns.index, f.key))):
+        if found.column and found.column not in {*homes, *_ancestors(found.key, homes)}:
+            homes[found.column] = found.key
+    values = defaultdict(list)
+    for column in columns:
+        values[homes.get(column)].append(column)
+    root = Relation(tuple(values.pop(None)))
+    return [root, *(Relation(key, tuple(dependents)) for key, dependents in values.items())]
 
 
 def split_losslessly(rows: DataFrame, relations: Sequence[Relation], store: Store) -> Version:
@@ -144,13 +128,7 @@ def split_losslessly(rows: DataFrame, relations: Sequence[Relation], store: Stor
     """
     draft = store.blank_draft()
     root, *lookups = relations
-
-    def write(relation: Relation) -> None:
-        versions = rows.groupBy(*relation.columns).agg(F.count("*").alias("_rows"))
-        best = versions.groupBy(*relation.key).agg(F.max(F.struct("_rows", *relation.values)).alias("_best"))
-        draft.replace(relation.name, best.select(*relation.key, "_best.*").drop("_rows"))
-
-    for_each(store.spark, lookups, write)
+    draft.replace_all({relation.name: _usual_rows(rows, relation) for relation in lookups})
     checked = rows
     for relation in lookups:
         agreeing = draft[relation.name].withColumn(relation.name, F.lit(True))
@@ -161,44 +139,85 @@ def split_losslessly(rows: DataFrame, relations: Sequence[Relation], store: Stor
     return draft.publish()
 
 
-def _composites(
-    relation: Relation, width: int, keys: Iterable[tuple[Relation, Columns]]
-) -> list[Dependency]:
-    """The candidates inside one relation whose determinant does not already contain a key."""
-    return [
-        (determinant, dependent)
-        for determinant in combinations(relation.values or relation.key, width)
-        if not any(known.name == relation.name and {*key} <= {*determinant} for known, key in keys)
-        for dependent in relation.columns
-        if dependent not in determinant
-    ]
-
-
-def _measure_within(
-    rows: DataFrame, candidates: Mapping[Relation, Sequence[Dependency]]
-) -> dict[Relation, dict[Dependency, Row]]:
-    """Measure on each relation's own rows, where the flat table's repeats are no evidence."""
-
-    def measure(relation: Relation) -> dict[Dependency, Row]:
-        return _measure(rows.select(*relation.columns).distinct(), candidates[relation])
-
-    return for_each(rows.sparkSession, candidates, measure)
-
-
-def _measure(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, Row]:
-    measured = measure_dependencies(rows, candidates).collect() if candidates else []
-    return {(tuple(row.determinant.split(",")), row.dependent): row for row in measured}
-
-
-def _error(measured: Row) -> float:
-    """The share of contradictions among the rows that repeat a determinant, and so could give one."""
-    repeats = measured.checked_rows - measured.key_values
-    return measured.rows_to_fix / repeats if repeats else 1.0
-
-
-def _closure(columns: Iterable[str], dependencies: Iterable[Dependency]) -> set[str]:
-    """All columns that the given ones determine, directly or not."""
-    known = set(columns)
-    while more := {column for key, column in dependencies if known.issuperset(key)} - known:
-        known |= more
-    return known
+def _ancestors(columns: Iterable[str], homes: Mapping[str, Columns]) -> set[str]:
+    """The columns together with all those that determine them, directly or not."""
+    return set(columns).union(*(_ancestors(homes.get(column, ()), homes) for column in columns))
+
+
+def _usual_rows(rows: DataFrame, relation: Relation) -> DataFrame:
+    """One row per key of the relation, with its most frequent values."""
+    versions = rows.groupBy(*relation.columns).agg(F.count("*").alias("_rows"))
+    usual = F.max(F.struct("_rows", *relation.values)).alias("_usual")
+    return versions.groupBy(*relation.key).agg(usual).select(*relation.key, "_usual.*").drop("_rows")
+
+
+def _search_wider(
+    rows: DataFrame, findings: Sequence[Finding], width: int, tolerance: float
+) -> list[Finding]:
+    """Search each relation on its own rows, where neither repeats nor dirt count as evidence."""
+    relations = synthesise(rows.columns, findings)
+    homes = {column: relation.key for relation in relations for column in relation.values}
+    entities = [column for column in rows.columns if any(column in key for key in homes.values())]
+
+    def search(relation: Relation) -> list[Finding]:
+        own = relation.values or relation.key
+        # A determinant may also use the key of a table that this one refers to indirectly.
+        reached = tuple(c for c in entities if c not in own and _ancestors([c], homes) & {*own})
+        keys = [{*f.key} for f in findings if not f.column and f.within.name == relation.name]
+        determinants = [
+            key
+            for key in combinations(sorted(own + reached, key=rows.columns.index), width)
+            if not any(known <= {*key} for known in keys)
+            and not any(len(_ancestors([column], homes) & {*key}) > 1 for column in key)
+        ]
+        if not determinants or len(own + reached) <= width:
+            return []
+        table = materialise(_usual_rows(rows, Relation(relation.key, relation.values + reached)))
+        # Columns that merely single out an entity are no place to store its key.
+        dependents = [column for column in own if column not in entities]
+        return _search(table, relation, determinants, dependents, tolerance)
+
+    return list(chain(*for_each(rows.sparkSession, relations, search).values()))
+
+
+def _search(
+    table: DataFrame,
+    relation: Relation,
+    determinants: Sequence[Columns],
+    dependents: Sequence[str],
+    tolerance: float,
+) -> list[Finding]:
+    """Test each determinant as a key of the relation's table, and against each dependent."""
+    tests = [(key, column) for key in determinants for column in dependents if column not in key]
+    sets = [*determinants, *((column,) for column in dependents), *((*k, c) for k, c in tests)]
+    sizes = estimate_distinct(table, set(map(frozenset, sets)))
+
+    def may_hold(key: Columns, column: str) -> bool:
+        """Each pair of values beyond one per key is an error, and a constant says nothing."""
+        (rows, keys), (_, pairs) = sizes[frozenset(key)], sizes[frozenset([*key, column])]
+        _, values = sizes[frozenset([column])]
+        fewest_errors = (1 - DISTINCT_ERROR) * pairs - (1 + DISTINCT_ERROR) * keys
+        most_repeats = rows - (1 - DISTINCT_ERROR) * keys
+        enough_keys = 1 < values <= (1 + tolerance + 2 * DISTINCT_ERROR) * keys + 1
+        tested = most_repeats >= MIN_REPEATS * rows
+        return enough_keys and tested and fewest_errors <= tolerance * most_repeats
+
+    def may_be_key(key: Columns) -> bool:
+        rows, keys = sizes[frozenset(key)]
+        return (1 + DISTINCT_ERROR) * keys > (1 - tolerance) * rows
+
+    # Measuring a determinant against one of its own columns counts its values exactly.
+    candidates = [(key, key[0]) for key in determinants if may_be_key(key)]
+    candidates += [test for test in tests if may_hold(*test)]
+    findings = []
+    for row in sorted(measure_dependencies(table, candidates).collect() if candidates else []):
+        key, rows = tuple(row.determinant.split(",")), row.checked_rows
+        repeats = rows - row.key_values
+        if row.dependent in key:
+            if repeats <= tolerance * rows:
+                findings.append(Finding(relation, key, None, rows, repeats))
+        elif repeats >= MIN_REPEATS * rows and row.rows_to_fix <= tolerance * repeats:
+            without_key = max(0, sizes[frozenset([row.dependent])][0] - rows)
+            cost = row.key_values + row.rows_to_fix + without_key
+            findings.append(Finding(relation, key, row.dependent, rows, row.rows_to_fix, cost))
+    return findings

@@ -16,6 +16,7 @@ from starloom.operators.constraints import (
     constraint_report,
     constraints_of,
     count_violations,
+    stored_keys,
     violating_rows,
 )
 from starloom.operators.frames import Tables, union_all
@@ -50,8 +51,9 @@ def caseless_duplicates(source: Tables) -> DataFrame:
 
 def orphaned_rows(source: Tables) -> DataFrame:
     """One row for each foreign key value that has no parent."""
+    keys = stored_keys(source, OPERATIONAL_TABLES)
     return union_all(
-        violating_rows(source, key).select(
+        violating_rows(keys, key).select(
             F.lit(key.table.feed_name).alias("table_name"),
             row_key(key.table.primary_key).alias("row_key"),
             F.lit(*key.columns).alias("column_name"),

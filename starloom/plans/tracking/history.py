@@ -8,6 +8,7 @@ from starloom.model.table import OperationalTable
 from starloom.operators.as_of import as_of_join
 from starloom.operators.changes import concerns, current_tables, is_delete
 from starloom.operators.frames import Tables, union_all
+from starloom.operators.groups import join_groups
 from starloom.operators.ordered import next_value, previous_value, running_sum, split_into_ranges
 from starloom.runtime.scratch import materialise
 
@@ -53,7 +54,7 @@ def link_prices(snapshot: Tables, feed: DataFrame) -> DataFrame:
     """Each current service use with the cost in force when its session began, and today's."""
     current = current_tables(snapshot, feed, OPERATIONAL_TABLES)
     starts = current["sessions"].select("sessionid", "starttime").dropna()
-    uses = current["session_services"].join(starts, "sessionid")
+    uses = join_groups(current["session_services"], starts, ["sessionid"])
     cost = F.when(~is_delete(), F.col("servicecost")).alias("cost")
     prices = feed.where(concerns(SERVICES)).select(
         "serviceid",

@@ -17,6 +17,7 @@ from starloom.functions.times import date_key, date_of
 from starloom.model import warehouse as model
 from starloom.model.table import WarehouseTable
 from starloom.operators.frames import Tables
+from starloom.operators.groups import join_groups
 
 
 def customer_rows(source: Tables, warehouse: Tables) -> DataFrame:
@@ -36,7 +37,7 @@ def staff_rows(source: Tables, warehouse: Tables) -> DataFrame:
 
 def table_rows(source: Tables, warehouse: Tables) -> DataFrame:
     """Playing tables with their type's name folded in."""
-    typed = source["tables"].join(source["table_types"], "tabletypeid")
+    typed = join_groups(source["tables"], source["table_types"], ["tabletypeid"])
     return typed.selectExpr(
         "tablenumber AS table_number", "typename AS table_type", "hourlyrate AS hourly_rate"
     )

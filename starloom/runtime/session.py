@@ -1,4 +1,4 @@
-"""Spark session settings. The jobs give the same results in any session; these make them faster."""
+"""Session settings. The jobs give the same results in any session; these make them faster."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A sync runs several hundred distinct stages, and every later sync runs the same ones.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column slows plan building several times over.

@@ -47,3 +47,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of all conditions that hold, as an array in alphabetical order."""
     names = [F.when(conditions[name], name) for name in sorted(conditions)]
     return F.array_compact(F.array(*names))
+
+
+def word_and_bit(integer: str) -> tuple[str, str]:
+    """SQL for an integer's place in a bitmap: the number of its 64-bit word, and its bit there.
+
+    Keys that lie close together then aggregate, with ``bit_or``, to one row for up to 64 of them.
+    """
+    return f"shiftright({integer}, 6)", f"shiftleft(1L, CAST({integer} & 63 AS INT))"

@@ -50,6 +50,11 @@ def month_number(key: ColumnOrName) -> Column:
     return (F.floor(key / 100) * 12 + F.pmod(key, F.lit(100))).cast("int")
 
 
+def days_spanned(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The days from ``start`` to a later ``end``, both included, as an array of day numbers."""
+    return F.sequence(F.unix_date(date_of(start)), F.unix_date(date_of(end)))
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The time cut down to the hour."""
     return date_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

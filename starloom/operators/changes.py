@@ -87,10 +87,9 @@ def stamped_rows(snapshot: DataFrame, feed: DataFrame, table: OperationalTable)
     )
     new = F.col("_new")
     values = [F.when(new.isNull(), F.col(c)).otherwise(new[c]).alias(c) for c in table.values]
+    kept_stamp = F.coalesce(new[table.stamp], table.stamp).alias(table.stamp)
     return (
         snapshot.join(latest, list(table.primary_key), "full_outer")
         .where(~F.col(DELETED).eqNullSafe(True))
-        .select(
-            *table.primary_key, *values, F.coalesce(new[table.stamp], table.stamp).alias(table.stamp)
-        )
+        .select(*table.primary_key, *values, kept_stamp)
     )

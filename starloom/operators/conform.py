@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starloom.model.table import Table
 
 
-def conform(rows: DataFrame, table: Table, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, table: Table, defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Give ``rows`` exactly the columns and types of ``table``.
 
     A column that ``rows`` lack takes its default, or null; an explicit null stays null. A value

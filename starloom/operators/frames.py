@@ -32,7 +32,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few rows as part of the plan itself, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.times import SECONDS_PER_DAY, date_of, second_of_day
+from starloom.functions.times import SECONDS_PER_DAY, date_of, days_spanned, second_of_day
 from starloom.operators.numbering import number_rows
 
 # Positions are joined in blocks of 2**4, and a long span is dealt out in runs of 2**16 blocks.
@@ -64,7 +64,7 @@ def daily_coverage(rows: DataFrame, group: str, start: str, end: str) -> DataFra
     closes = F.when(day == last_day, second_of_day(end)).otherwise(SECONDS_PER_DAY)
     seconds = (
         rows.where(F.isnotnull(group) & (F.col(end) > F.col(start)))
-        .withColumn("full_date", F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))))
+        .withColumn("full_date", F.explode(days_spanned(start, end)))
         .withColumn("full_date", F.date_from_unix_date(day))
         .select(group, day, opens.alias("opens"), closes.alias("closes"))
         .where("closes > opens")
@@ -73,9 +73,8 @@ def daily_coverage(rows: DataFrame, group: str, start: str, end: str) -> DataFra
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("opened"))
     )
     sweep = Window.partitionBy(group, day).orderBy("second")
-    stretches = seconds.withColumns(
-        {"open": F.sum("step").over(sweep), "length": F.lead("second").over(sweep) - F.col("second")}
-    )
+    length = F.lead("second").over(sweep) - F.col("second")
+    stretches = seconds.withColumns({"open": F.sum("step").over(sweep), "length": length})
     return stretches.groupBy(group, day).agg(
         F.sum("opened").alias("intervals"),
         F.sum(F.when(F.col("open") > 0, F.col("length"))).alias("covered_seconds"),

@@ -103,7 +103,7 @@ def estimate_distinct(
 
     The estimate is within ``DISTINCT_ERROR`` of the truth. Only sketches are shuffled.
     """
-    hashes = [f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in rows.columns]
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns]
     values, partial, merged = [], [], []
     for number, columns in enumerate(column_sets):
         quoted = [f"`{name}`" for name in sorted(columns)]
@@ -111,9 +111,10 @@ def estimate_distinct(
         values.append(f"if({filled}, xxhash64({', '.join(quoted)}), NULL) AS v{number}")
         partial.append(f"struct(count(v{number}), hll_sketch_agg(v{number}, 14)) AS v{number}")
         merged.append(f"(sum(v{number}.col1), hll_sketch_estimate(hll_union_agg(v{number}.col2)))")
-    shards = rows.selectExpr(*hashes).selectExpr(*values).withColumn("shard", _shard())
+    shards = rows.select(*hashes).selectExpr(*values).withColumn("shard", _shard())
     figures = shards.groupBy("shard").agg(*map(F.expr, partial)).selectExpr(*merged).first()
-    return {key: (filled or 0, count) for key, (filled, count) in zip(column_sets, figures, strict=True)}
+    sizes = [(filled or 0, count) for filled, count in figures]
+    return dict(zip(column_sets, sizes, strict=True))
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -141,5 +142,5 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
 
 
 def _shard() -> Column:
-    """A run of 1,024 tasks. Merging sketches by shard first keeps one task from getting them all."""
+    """A run of 1,024 tasks. Sketches merge by shard first, so that no task gets them all."""
     return F.shiftright(F.spark_partition_id(), 10)

@@ -1,6 +1,5 @@
 """Remove or copy customers together with their whole history, leaving no orphan behind."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,12 +19,7 @@ from starloom.model.operational import (
     TABLES,
 )
 from starloom.model.table import OperationalTable
-from starloom.operators.constraints import (
-    FOREIGN,
-    Constraint,
-    ConstraintError,
-    constraints_of,
-)
+from starloom.operators.constraints import FOREIGN, constraints_of, require_no_lost_parent
 from starloom.operators.frames import Tables, union_all
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store
@@ -60,7 +54,12 @@ def purge_inactive(source: Tables, store: Store, inactive_since: datetime) -> Da
         return rows.select(*table.columns)
 
     draft = store.draft()
-    owners = {CUSTOMERS: CUSTOMERS, SESSIONS: CUSTOMERS, SESSION_SERVICES: SESSIONS, PAYMENTS: SESSIONS}
+    owners = {
+        CUSTOMERS: CUSTOMERS,
+        SESSIONS: CUSTOMERS,
+        SESSION_SERVICES: SESSIONS,
+        PAYMENTS: SESSIONS,
+    }
     draft.replace_all({table.name: without(table, owner) for table, owner in owners.items()})
     into_erased = [key for key in constraints_of(owners, FOREIGN) if key.key.table.name in erased]
     require_no_lost_parent(source, draft, into_erased)
@@ -113,30 +112,6 @@ def _history_sizes(customers: DataFrame, sessions: DataFrame, children: Tables)
     owners = sessions.select("sessionid", "customerid")
     owned = rows.join(owners, "sessionid").unionByName(owners.withColumn("kind", F.lit("sessions")))
     kinds = ["sessions", "links", "payments"]
-    sizes = owned.groupBy("customerid").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
+    sizes = owned.groupBy("customerid").agg(*counts)
     return customers.join(sizes, "customerid", "left").fillna(0, kinds)
-
-
-def require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constraint]) -> None:
-    """Raise ``ConstraintError`` if a row lacks a parent that it had. Old orphans may stay."""
-
-    def sightings(number: int, key: Constraint) -> DataFrame:
-        parent = key.key
-        return union_all(
-            tables[place.table.name].selectExpr(
-                f"{number} AS key_no", f"{place.columns[0]} AS value", f"'{role}' AS role"
-            )
-            for role, tables, place in (("child", after, key), ("is", after, parent), ("was", before, parent))
-        )
-
-    lost = (
-        union_all(sightings(number, key) for number, key in enumerate(keys))
-        .groupBy("key_no", "value")
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in ("child", "is", "was")))
-        .where("child > 0 AND was > 0 AND is = 0")
-        .groupBy("key_no")
-        .sum("child")
-        .collect()
-    )
-    if lost:
-        raise ConstraintError({keys[number]: rows for number, rows in lost})

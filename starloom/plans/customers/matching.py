@@ -84,9 +84,12 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("rule_no", "customerid", "ambiguous")).alias("best"))
         .select("record", "best.*")
     )
-    names = known.selectExpr("customerid", "customer_name AS account_name", "words AS account_words")
+    names = known.selectExpr(
+        "customerid", "customer_name AS account_name", "words AS account_words"
+    )
     rule_no = F.col("rule_no")
     certain = F.get(F.lit([rule.decisive for rule in RULES]), rule_no) & ~F.col("ambiguous")
+    decision = F.when(rule_no.isNull(), "new").when(certain, "match").otherwise("review")
     return incoming.join(best.join(names, "customerid"), "record", "left").select(
         *_CONTACT,
         "customerid",
@@ -94,7 +97,7 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
         F.get(F.lit([rule.name for rule in RULES]), rule_no).alias("evidence"),
         _similarity(F.col("words"), F.col("account_words")).alias("name_similarity"),
         F.coalesce("ambiguous", F.lit(False)).alias("ambiguous"),
-        F.when(rule_no.isNull(), "new").when(certain, "match").otherwise("review").alias("decision"),
+        decision.alias("decision"),
     )
 
 

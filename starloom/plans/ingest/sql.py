@@ -32,9 +32,11 @@ split_lines AS (
 ),
 judged_lines AS MATERIALIZED (
     SELECT file_name, {_TYPED},
-           CASE WHEN coalesce(line_text, '') IN ('', '{",".join(EXPORT_ROWS.columns)}') THEN 'skipped'
+           CASE WHEN coalesce(line_text, '') IN ('', '{",".join(EXPORT_ROWS.columns)}')
+                THEN 'skipped'
                 WHEN regexp_full_match(line_text || ',', '({_FIELD},){{18}}')
-                     AND NOT regexp_matches(line_text, '[\\r\\n]') AND {_NUMBERS_FIT} THEN 'accepted'
+                     AND NOT regexp_matches(line_text, '[\\r\\n]') AND {_NUMBERS_FIT}
+                THEN 'accepted'
                 ELSE 'rejected' END AS outcome
     FROM split_lines
 ),

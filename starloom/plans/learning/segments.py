@@ -37,14 +37,17 @@ def segment(sessions: DataFrame, today: date, segments: int = 5) -> DataFrame:
         **{f"{name}_mean": F.round(F.avg(axis), 9) for name, axis in axes.items()},
         **{f"{name}_spread": F.round(F.stddev_pop(axis), 9) for name, axis in axes.items()},
     )
-    point = [
-        (axis - moments[f"{name}_mean"]) / spread if (spread := moments[f"{name}_spread"]) else F.lit(0.0)
-        for name, axis in axes.items()
-    ]
+
+    def standardised(name: str) -> Column:
+        mean, spread = moments[f"{name}_mean"], moments[f"{name}_spread"]
+        return (axes[name] - mean) / spread if spread else F.lit(0.0)
+
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True))
+
+    point = [standardised(name) for name in axes]
     centres = sorted(_centres(customers, point, segments), key=lambda c: c[0] - c[1] - c[2])
-    distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres)
-    )
+    distances = F.array(*map(squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances))
     return customers.withColumn("segment", nearest.cast("int"))
 

@@ -97,7 +97,7 @@ def recommend(sessions: DataFrame, links: DataFrame, cutoff: date, places: int =
 
 
 def _taste_groups(tried: DataFrame) -> DataFrame:
-    """Each customer's ``taste``, a k-means cluster of TF-IDF vectors, and number of ``services``."""
+    """Each customer's number of ``services`` and ``taste``: their cluster of TF-IDF vectors."""
     customers, measured = materialise_measured(
         tried.groupBy("customerid").agg(
             F.collect_list("serviceid").alias("used"), F.count("*").alias("services")
@@ -106,12 +106,14 @@ def _taste_groups(tried: DataFrame) -> DataFrame:
     )
     if measured["size"] < TASTES * PRIOR_CUSTOMERS:
         return customers.select("customerid", "services", F.lit(0).alias("taste"))
-    counted = HashingTF(numFeatures=TASTE_FEATURES, inputCol="used", outputCol="tf").transform(customers)
+    hashing = HashingTF(numFeatures=TASTE_FEATURES, inputCol="used", outputCol="tf")
+    counted = hashing.transform(customers)
     weighted = IDF(inputCol="tf", outputCol="tf_idf").fit(counted).transform(counted)
     points = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
     points = points.withColumn("count", F.lit(1))
     model = fit_clusters(points, measured["size"], "customerid", TASTES, passes=10)
-    return materialise(model.transform(points).selectExpr("customerid", "services", "prediction AS taste"))
+    assigned = model.transform(points).withColumnRenamed("prediction", "taste")
+    return materialise(assigned.select("customerid", "services", "taste"))
 
 
 def _rank_services(tried: DataFrame, members: DataFrame) -> DataFrame:

@@ -115,18 +115,23 @@ def _sessions(export: DataFrame, ids: Tables, loaded: Tables) -> DataFrame:
         )
         .agg(F.bool_or(unreadable).alias("unreadable"))
     )
-    conflicts = versions.groupBy("sessionid").count().where("count > 1")
+    # Both sides of this join read every column of the versions, so Spark computes them only once.
+    flawed = (
+        versions.groupBy("sessionid")
+        .agg(F.count("*").alias("versions"), F.bool_or("unreadable").alias("any_unreadable"))
+        .where("versions > 1 OR any_unreadable")
+    )
     good_tables = _tables(export, ids, loaded).where(F.isnull("reason"))
     reason = first_reason(
         missing_key=F.isnull("sessionid"),
-        conflicting_versions=F.isnotnull("count"),
         unreadable_time=F.col("unreadable"),
+        conflicting_versions=F.isnotnull("versions"),
         customer_rejected=F.isnotnull("customer_reason"),
         staff_rejected=F.isnotnull("staff_reason"),
         table_not_loaded=F.isnotnull("tablenumber") & F.isnull("tabletypeid"),
     )
     return (
-        join_groups(versions, conflicts, ["sessionid"], "left")
+        join_groups(versions, flawed, ["sessionid"], "left")
         .join(ids[CUSTOMERS.name].withColumnRenamed("reason", "customer_reason"), "customeremail")
         .join(ids[STAFF.name].withColumnRenamed("reason", "staff_reason"), "staffname")
         .join(good_tables.select("tablenumber", "tabletypeid"), "tablenumber", "left")

@@ -26,7 +26,7 @@ from starloom.operators.frames import Tables, union_all
 from starloom.operators.spellings import unify_spellings
 from starloom.operators.totals import control_figures, totals_by_table
 from starloom.plans.normalise.candidates import BUILDERS, KNOWN_BY, issue_ids, with_table_names
-from starloom.runtime.parallel import for_each
+from starloom.runtime.parallel import for_each, together
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Draft, Store, Version, quarantine_of
 
@@ -77,17 +77,23 @@ def draft_tables(
     spark, draft, export = store.spark, store.blank_draft(), with_table_names(export)
     if caseless:
         export = materialise(unify_spellings(export, list(MAX_LENGTHS)))
-    numbered = [table for table in with_parents(*tables) if table in (*KNOWN_BY, PAYMENTS)]
-    issued = for_each(spark, numbered, lambda table: issue_ids(export, table, caseless))
-    ids = {table.name: rows for table, rows in issued.items()}
+    ids: dict[str, DataFrame] = {}
+
+    def number(table: OperationalTable) -> None:
+        ids[table.name] = issue_ids(export, table, caseless)
 
     def write(table: OperationalTable) -> None:
         rows = BUILDERS[table](export, ids, draft).withColumn(table.stamp, time_literal(run_time))
         draft.append_screened(table.name, rows, table.columns, [*table.columns, "reason"])
 
-    children = [table for table in tables if SESSIONS in table.foreign_keys.values()]
-    others = [SESSIONS if table in children else table for table in tables]
-    for_each(spark, dict.fromkeys(others), write)
+    children = {table for table in tables if SESSIONS in table.foreign_keys.values()}
+    parents = {SESSIONS if table in children else table for table in tables}
+
+    def write_parents() -> None:
+        for_each(spark, KNOWN_BY.keys() & with_parents(*tables), number)
+        for_each(spark, parents, write)
+
+    together(spark, write_parents, lambda: for_each(spark, children & {PAYMENTS}, number))
     for_each(spark, children, write)
     return draft
 

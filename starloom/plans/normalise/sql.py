@@ -40,9 +40,11 @@ def offered_tables(export: str) -> str:
     offered_services AS MATERIALIZED (
         SELECT dense_rank() OVER (ORDER BY servicename) AS serviceid, *,
                count(*) OVER (PARTITION BY servicename) > 1 OR length(servicename) > 100 AS rejected
-        FROM (SELECT DISTINCT service_name AS servicename, service_cost AS servicecost FROM {export})
+        FROM (SELECT DISTINCT service_name AS servicename, service_cost AS servicecost
+              FROM {export})
         WHERE servicename IS NOT NULL
     ),
+    good_tables AS (SELECT tablenumber FROM offered_tables WHERE NOT rejected),
     session_lines AS MATERIALIZED (
         SELECT session_id AS sessionid, customerid, table_number AS tablenumber, staffid,
                {parsed_time("start_time")} AS starttime, {parsed_time("end_time")} AS endtime,
@@ -59,15 +61,14 @@ def offered_tables(export: str) -> str:
         SELECT * EXCLUDE (bad_party),
                bad_party OR sessionid IS NULL OR count(*) OVER (PARTITION BY sessionid) > 1
                OR EXISTS (FROM session_lines l WHERE l.sessionid = s.sessionid AND l.bad_time)
-               OR tablenumber IS NOT NULL
-                  AND tablenumber NOT IN (SELECT t.tablenumber FROM offered_tables t WHERE NOT t.rejected)
-               AS rejected
+               OR tablenumber IS NOT NULL AND tablenumber NOT IN (FROM good_tables) AS rejected
         FROM (SELECT DISTINCT * EXCLUDE (bad_time) FROM session_lines) s
     ),
     good_sessions AS (SELECT sessionid FROM offered_sessions WHERE NOT rejected),
     offered_session_services AS MATERIALIZED (
         SELECT session_id AS sessionid, serviceid,
-               v.rejected OR session_id IS NULL OR session_id NOT IN (FROM good_sessions) AS rejected
+               v.rejected OR session_id IS NULL
+               OR session_id NOT IN (FROM good_sessions) AS rejected
         FROM (SELECT DISTINCT session_id, service_name FROM {export}),
              (SELECT DISTINCT servicename, serviceid, rejected FROM offered_services) v
         WHERE servicename = service_name
@@ -126,7 +127,9 @@ _FOLDED = ", ".join(
 )
 
 CASELESS_LOAD_TOTALS = f"""
-WITH folded AS MATERIALIZED (SELECT * REPLACE ({_FOLDED}) FROM (SELECT *, {_USES} FROM export_rows)),
+WITH folded AS MATERIALIZED (
+    SELECT * REPLACE ({_FOLDED}) FROM (SELECT *, {_USES} FROM export_rows)
+),
 {offered_tables("folded")} {_TOTALS}"""
 
 REJECT_TOTALS = _OFFERED + " UNION ALL ".join(
@@ -135,7 +138,9 @@ REJECT_TOTALS = _OFFERED + " UNION ALL ".join(
     for table in OPERATIONAL_TABLES
 )
 
-_FLAGS = " UNION ".join(f"SELECT rejected FROM offered_{table.name}" for table in OPERATIONAL_TABLES)
+_FLAGS = " UNION ".join(
+    f"SELECT rejected FROM offered_{table.name}" for table in OPERATIONAL_TABLES
+)
 
 CONSTRAINT_REPORT = f"""{_OFFERED}
 SELECT *, NOT EXISTS (FROM ({_FLAGS}) WHERE rejected) AS published
@@ -145,7 +150,8 @@ FROM ({key_checks("offered")})
 CASELESS_CUSTOMERS = """
 SELECT dense_rank() OVER (ORDER BY email) AS customerid, min(customer_name) AS customername,
        min(customer_email) AS customeremail, min(customer_phone) AS customerphone,
-       count(DISTINCT customer_email) AS spellings, count(*) OVER (PARTITION BY email) > 1 AS conflict
+       count(DISTINCT customer_email) AS spellings,
+       count(*) OVER (PARTITION BY email) > 1 AS conflict
 FROM (SELECT *, lower(rtrim(customer_email, ' ')) AS email FROM export_rows)
 WHERE email IS NOT NULL
 GROUP BY email, lower(rtrim(customer_name, ' ')), lower(rtrim(customer_phone, ' '))

@@ -26,8 +26,8 @@ def bad_values(export: DataFrame) -> DataFrame:
         export.select(F.posexplode(offenders).alias("column", "bad_value"))
         .dropna()
         .groupBy(F.lit(list(offends))[F.col("column")].alias("column_name"), "bad_value")
-        .count()
-        .select("column_name", "bad_value", problem.alias("problem"), F.col("count").alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
+        .select("column_name", "bad_value", problem.alias("problem"), "row_count")
     )
 
 

@@ -3,8 +3,8 @@
 Dirt breaks every exact dependency, so the search accepts those that hold for nearly all the rows
 that could contradict them. It first tries single columns across the whole table, then wider
 determinants and keys inside each table of the split so far. Each column moves to the determinant
-that stores it most cheaply. That is the coarsest good one, so no table keeps a column that is better
-explained by another of its columns, which is what third normal form asks.
+that stores it most cheaply. That is the coarsest good one, so no table keeps a column that is
+better explained by another of its columns, which is what third normal form asks.
 
 Sketches rule out the hopeless candidates and the others are measured exactly. Both read all rows,
 and only one line of counts per candidate is collected.
@@ -148,7 +148,8 @@ def _usual_rows(rows: DataFrame, relation: Relation) -> DataFrame:
     """One row per key of the relation, with its most frequent values."""
     versions = rows.groupBy(*relation.columns).agg(F.count("*").alias("_rows"))
     usual = F.max(F.struct("_rows", *relation.values)).alias("_usual")
-    return versions.groupBy(*relation.key).agg(usual).select(*relation.key, "_usual.*").drop("_rows")
+    values = [f"_usual.{column}" for column in relation.values]
+    return versions.groupBy(*relation.key).agg(usual).select(*relation.key, *values)
 
 
 def _search_wider(

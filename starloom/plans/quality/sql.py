@@ -21,14 +21,18 @@ GROUP BY ALL
 """
 
 _SESSION_ROWS = f"""(
-    SELECT * REPLACE ({parsed_time("start_time")} AS start_time, {parsed_time("end_time")} AS end_time)
+    SELECT * REPLACE ({parsed_time("start_time")} AS start_time,
+                      {parsed_time("end_time")} AS end_time)
     FROM export_rows WHERE customer_email IS NOT NULL AND staff_name IS NOT NULL)"""
 
 
 def _conflicts(entity: str, rows: str, key: str, attributes: str) -> str:
-    differing = ", ".join(f"if(count(DISTINCT [{a}]) > 1, '{a}', NULL)" for a in attributes.split(", "))
+    differing = ", ".join(
+        f"if(count(DISTINCT [{a}]) > 1, '{a}', NULL)" for a in attributes.split(", ")
+    )
     return f"""
-    SELECT '{entity}' AS entity, {key}::TEXT AS key_value, count(DISTINCT row({attributes})) AS versions,
+    SELECT '{entity}' AS entity, {key}::TEXT AS key_value,
+           count(DISTINCT row({attributes})) AS versions,
            count(*) AS row_count, list_sort(list_distinct([{differing}])) AS differing_columns
     FROM {rows} WHERE {key} IS NOT NULL GROUP BY {key} HAVING versions > 1"""
 
@@ -74,7 +78,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) - count({name}) AS null_rows,
            count(DISTINCT {name}) AS distinct_values,
-           (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM export_rows GROUP BY {name}))
+           (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({name}) AS n FROM export_rows GROUP BY {name}))
            AS top_value_rows,
            if({kind == TEXT}, count(*) FILTER ({name}::TEXT = ''), NULL) AS empty_rows,
            if({kind == TEXT}, max(length({name}::TEXT))::INT, NULL) AS max_length
@@ -101,15 +106,20 @@ CASELESS_DUPLICATES = """
 SELECT column_name, lower(rtrim(value, ' ')) AS folded_value, count(*) AS row_count,
        min(id) AS first_id, max(id) AS last_id
 FROM (SELECT 'customeremail', customeremail, customerid FROM oltp_customers
-      UNION ALL SELECT 'typename', typename, tabletypeid FROM oltp_table_types) t(column_name, value, id)
+      UNION ALL SELECT 'typename', typename, tabletypeid FROM oltp_table_types)
+          t(column_name, value, id)
 GROUP BY 1, 2 HAVING count(*) > 1
 """
 
-REPLICA_ORPHANS = "WITH " + changed_tables("copy", "received_at < '2025-03-23'") + " UNION ALL ".join(
+_REPLICA = changed_tables("copy", "received_at < '2025-03-23'")
+
+REPLICA_ORPHANS = f"WITH {_REPLICA}" + " UNION ALL ".join(
     f"""
-    SELECT '{table.feed_name}' AS table_name, concat_ws(',', {", ".join(table.primary_key)}) AS row_key,
+    SELECT '{table.feed_name}' AS table_name,
+           concat_ws(',', {", ".join(table.primary_key)}) AS row_key,
            '{column}' AS column_name, {column} AS missing_id
-    FROM copy_{table.name} ANTI JOIN copy_{parent.name} USING ({column}) WHERE {column} IS NOT NULL"""
+    FROM copy_{table.name} ANTI JOIN copy_{parent.name} USING ({column})
+    WHERE {column} IS NOT NULL"""
     for table in OPERATIONAL_TABLES
     for column, parent in table.foreign_keys.items()
 )
@@ -120,7 +130,8 @@ earlier AS (SELECT customeremail AS email, rank() OVER (ORDER BY customeremail)
             FROM oltp_customers WHERE customeremail IS NOT NULL GROUP BY 1),
 later AS (SELECT customeremail AS email, rank() OVER (ORDER BY customeremail) AS new_id
           FROM now_customers WHERE customeremail IS NOT NULL GROUP BY 1)
-SELECT email, old_id, new_id, (SELECT l.email FROM later l WHERE l.new_id = old_id) AS now_points_to,
+SELECT email, old_id, new_id,
+       (SELECT l.email FROM later l WHERE l.new_id = old_id) AS now_points_to,
        CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed'
             WHEN old_id = new_id THEN 'stable' ELSE 'shifted' END AS status
 FROM earlier FULL JOIN later USING (email)
@@ -144,7 +155,8 @@ FROM played WHERE abs(difference) > 0.50
 
 DOUBLE_BOOKINGS = """
 SELECT a.sessionid AS first_id, b.sessionid AS second_id, tablenumber,
-       greatest(a.starttime, b.starttime) AS overlap_start, least(a.endtime, b.endtime) AS overlap_end
+       greatest(a.starttime, b.starttime) AS overlap_start,
+       least(a.endtime, b.endtime) AS overlap_end
 FROM oltp_sessions a JOIN oltp_sessions b USING (tablenumber)
 WHERE a.sessionid < b.sessionid AND a.starttime < a.endtime AND b.starttime < b.endtime
   AND overlap_start < overlap_end

@@ -12,7 +12,7 @@ from starloom.runtime.scratch import materialise
 
 
 def staff_results(source: Tables) -> DataFrame:
-    """Each member's monthly bills, their rank within the role and the change on the month before."""
+    """Each member's monthly bills, rank within the role and change on the month before."""
     months = materialise(_monthly(source, "staffid", "staffrole"))
     month_before = (
         Window.partitionBy("staffid").orderBy(month_number("start_month")).rangeBetween(-1, -1)

@@ -22,7 +22,8 @@ receipts AS (SELECT paymentdate AS full_date, count(*) AS n, sum(paymentamount)
              FROM oltp_payments SEMI JOIN facts USING (sessionid) WHERE {PAID} GROUP BY 1)
 SELECT *, (sum(billed - paid) OVER (ORDER BY full_date))::DECIMAL(20, 2) AS balance
 FROM (SELECT full_date, coalesce(b.n, 0) AS sessions, coalesce(r.n, 0) AS payments,
-             coalesce(b.amount, 0)::DECIMAL(20, 2) AS billed, coalesce(r.amount, 0)::DECIMAL(20, 2) AS paid
+             coalesce(b.amount, 0)::DECIMAL(20, 2) AS billed,
+             coalesce(r.amount, 0)::DECIMAL(20, 2) AS paid
       FROM bills b FULL JOIN receipts r USING (full_date) WHERE full_date IS NOT NULL)
 """
 
@@ -92,7 +93,8 @@ FROM facts JOIN firsts USING (customerid) WHERE starttime IS NOT NULL GROUP BY 1
 
 TABLE_OCCUPANCY = """
 WITH spans AS (
-    SELECT sessionid, tablenumber, date_trunc('second', starttime) AS a, date_trunc('second', endtime) AS b
+    SELECT sessionid, tablenumber, date_trunc('second', starttime) AS a,
+           date_trunc('second', endtime) AS b
     FROM oltp_sessions WHERE tablenumber IS NOT NULL AND b > a
 ),
 pieces AS (
@@ -105,11 +107,14 @@ stretches AS (
     FROM (SELECT DISTINCT tablenumber, full_date, unnest([opens, closes]) AS moment FROM pieces)
 ),
 busy AS (
-    SELECT tablenumber, full_date, moment, date_diff('second', moment, until) AS seconds, count(*) AS n
+    SELECT tablenumber, full_date, moment, date_diff('second', moment, until) AS seconds,
+           count(*) AS n
     FROM stretches JOIN pieces USING (tablenumber, full_date)
     WHERE opens <= moment AND moment < closes GROUP BY ALL
 )
-SELECT tablenumber, full_date, sessions, sum(seconds)::BIGINT AS busy_seconds, max(n) AS peak_sessions
-FROM busy NATURAL JOIN (SELECT tablenumber, full_date, count(*) AS sessions FROM pieces GROUP BY ALL)
+SELECT tablenumber, full_date, sessions, sum(seconds)::BIGINT AS busy_seconds,
+       max(n) AS peak_sessions
+FROM busy
+NATURAL JOIN (SELECT tablenumber, full_date, count(*) AS sessions FROM pieces GROUP BY ALL)
 GROUP BY ALL
 """

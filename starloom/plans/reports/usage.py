@@ -32,7 +32,10 @@ def active_customers(source: Tables, days: int = 30) -> DataFrame:
     return (
         dated_facts(source)
         .groupBy("tabletypeid", "start_date")
-        .agg(F.count("*").alias("sessions"), F.hll_sketch_agg("customerid", SKETCH_BITS).alias("seen"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.hll_sketch_agg("customerid", SKETCH_BITS).alias("seen"),
+        )
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("tabletypeid", F.date_add("start_date", later).alias("full_date"))
         .agg(

@@ -35,8 +35,9 @@ def parsed_time(text: str) -> str:
 
 def changes_of(table: OperationalTable) -> str:
     """A subquery of the table's distinct changes that have a key."""
-    keyed = " AND ".join(f"{column} IS NOT NULL" for column in table.primary_key)
-    return f"(SELECT DISTINCT * FROM oltp_changes WHERE table_name = '{table.feed_name}' AND {keyed})"
+    keyed = [f"{column} IS NOT NULL" for column in table.primary_key]
+    condition = " AND ".join([f"table_name = '{table.feed_name}'", *keyed])
+    return f"(SELECT DISTINCT * FROM oltp_changes WHERE {condition})"
 
 
 def changed_tables(prefix: str, condition: str = "true") -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import row_key
+from starloom.functions.columns import row_key, word_and_bit
 from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.model.table import OperationalTable
 from starloom.operators.changes import DELETED, concerns, is_insert, latest_changes, stamped_rows
@@ -35,36 +35,42 @@ def apply_feed(
 
 
 def change_report(before: Tables, feed: DataFrame, after: Tables) -> DataFrame:
-    """Per table, the keys inserted, deleted, touched and left alone, and the latest stamp."""
+    """Per table, the keys inserted, deleted, touched and left alone, and the latest stamp.
+
+    The three sets of keys are compared as bitmaps, in one shuffle for all tables.
+    """
 
     def sightings(table: OperationalTable) -> DataFrame:
-        keys = [f"{name} AS key_{index}" for index, name in enumerate(table.primary_key)]
-        row = [f"'{table.feed_name}' AS table_name", *keys]
+        first, *rest = table.primary_key
+        word, bit = word_and_bit(first)
+        place = [f"'{table.feed_name}' AS table_name", f"{word} AS word"]
+        place += [f"{column} AS rest" for column in rest]
         return union_all(
             [
-                before[table.name].selectExpr(*row, "true AS was"),
-                after[table.name].selectExpr(*row, "true AS is", f"{table.stamp} AS stamp"),
-                feed.where(concerns(table)).selectExpr(*row, "true AS changed"),
+                before[table.name].selectExpr(*place, f"{bit} AS old"),
+                after[table.name].selectExpr(*place, f"{bit} AS new", f"{table.stamp} AS stamp"),
+                feed.where(concerns(table)).selectExpr(*place, f"{bit} AS changed"),
             ]
         )
 
     names = [(table.feed_name,) for table in OPERATIONAL_TABLES]
     every_table = literal_rows(feed.sparkSession, names, "table_name string")
-    keys = (
+    bitmaps = [
+        F.expr(f"coalesce(bit_or({keys}), 0) AS {keys}") for keys in ("old", "new", "changed")
+    ]
+    counted = {
+        "inserted": "new & ~old",
+        "deleted": "old & ~new",
+        "touched": "old & new & changed",
+        "untouched": "old & new & ~changed",
+    }
+    counts = [F.expr(f"sum(bit_count({keys})) AS {name}") for name, keys in counted.items()]
+    return (
         union_all([every_table, *map(sightings, OPERATIONAL_TABLES)])
-        .groupBy("table_name", "key_0", "key_1")
-        .agg(
-            *((F.count(flag) > 0).alias(flag) for flag in ("was", "is", "changed")),
-            F.max("stamp").alias("stamp"),
-        )
-    )
-    was, is_now, changed = F.col("was"), F.col("is"), F.col("changed")
-    return keys.groupBy("table_name").agg(
-        F.count_if(is_now & ~was).alias("inserted"),
-        F.count_if(was & ~is_now).alias("deleted"),
-        F.count_if(was & is_now & changed).alias("touched"),
-        F.count_if(was & is_now & ~changed).alias("untouched"),
-        F.max("stamp").alias("latest_stamp"),
+        .groupBy("table_name", "word", "rest")
+        .agg(*bitmaps, F.max("stamp").alias("stamp"))
+        .groupBy("table_name")
+        .agg(*counts, F.max("stamp").alias("latest_stamp"))
     )
 
 

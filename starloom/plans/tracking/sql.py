@@ -32,7 +32,8 @@ CHANGE_REPORT = f"WITH {CURRENT}" + " UNION ALL ".join(
     SELECT '{table.feed_name}' AS table_name,
            count(*) FILTER (o.{table.primary_key[0]} IS NULL) AS inserted,
            count(*) FILTER (n.{table.primary_key[0]} IS NULL) AS deleted,
-           count(change_id) - inserted AS touched, count(*) - count(change_id) - deleted AS untouched,
+           count(change_id) - inserted AS touched,
+           count(*) - count(change_id) - deleted AS untouched,
            (SELECT max(modifiedon) FROM ({_stamped(table)})) AS latest_stamp
     FROM {table.feed_name} o FULL JOIN now_{table.name} n USING ({", ".join(table.primary_key)})"""
     for table in operational.OPERATIONAL_TABLES
@@ -40,7 +41,8 @@ CHANGE_REPORT = f"WITH {CURRENT}" + " UNION ALL ".join(
 
 NET_CHANGES = " UNION ALL ".join(
     f"""
-    SELECT table_name, concat_ws(',', {", ".join(table.primary_key)}) AS row_key, count(*) AS changes,
+    SELECT table_name, concat_ws(',', {", ".join(table.primary_key)}) AS row_key,
+           count(*) AS changes,
            min(change_id) AS first_change_id, max(change_id) AS last_change_id,
            if(first(op ORDER BY change_id) = 'I',
               if(last(op ORDER BY change_id) = 'D', 'none', 'insert'),
@@ -82,7 +84,8 @@ QUALIFY op <> 'D'
 LINK_PRICES = f"""
 WITH {CURRENT}
 SELECT l.sessionid, l.serviceid, c.change_id AS price_change_id,
-       CASE WHEN c.op IS NULL THEN o.servicecost WHEN c.op <> 'D' THEN c.servicecost END AS cost_then,
+       CASE WHEN c.op IS NULL THEN o.servicecost
+            WHEN c.op <> 'D' THEN c.servicecost END AS cost_then,
        n.servicecost AS cost_now
 FROM now_session_services l JOIN now_sessions s USING (sessionid)
 LEFT JOIN oltp_services o USING (serviceid) LEFT JOIN now_services n USING (serviceid)

@@ -54,9 +54,9 @@ def sync_warehouse_restart(
     """
     store = Store.scratch(spark, "warehouse")
     load(read_snapshot(spark, data_dir), store)
-    sources = [*(_as_of(spark, data_dir, cutoff) for cutoff in cutoffs), read_current(spark, data_dir)]
+    earlier = [_as_of(spark, data_dir, cutoff) for cutoff in cutoffs]
     reports = []
-    for run_no, source in enumerate(sources, start=1):
+    for run_no, source in enumerate([*earlier, read_current(spark, data_dir)], start=1):
         if run_no == stopped_run:
             merge_tables(source, store.draft(), model.DIMENSIONS)
             store = Store(spark, store.root)

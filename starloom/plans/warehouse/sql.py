@@ -47,10 +47,8 @@ def loaded(version: str, source: str) -> str:
     tables = []
     for table, rows in _source_rows(source, version).items():
         number = f"row_number() OVER (ORDER BY {table.business_key[0]}) AS {table.surrogate_key},"
-        columns = f"{number if table.surrogate_key else ''} *"
-        tables.append(
-            f"{version}_{table.name} AS MATERIALIZED (SELECT {columns} FROM {_offered(table, rows)})"
-        )
+        select = f"SELECT {number if table.surrogate_key else ''} * FROM {_offered(table, rows)}"
+        tables.append(f"{version}_{table.name} AS MATERIALIZED ({select})")
     return ",".join(tables)
 
 
@@ -89,7 +87,8 @@ def _dangling(version: str, table: WarehouseTable) -> str:
             AND c.{column} NOT IN (SELECT {parent.primary_key[0]} FROM {version}_{parent.name})"""
         for column, parent in table.foreign_keys.items()
     ]
-    return f"(SELECT count(*) FROM {version}_{table.name} c WHERE {' OR '.join(orphaned) or 'false'})"
+    condition = " OR ".join(orphaned) or "false"
+    return f"(SELECT count(*) FROM {version}_{table.name} c WHERE {condition})"
 
 
 def _sums(table: WarehouseTable) -> str:
@@ -134,7 +133,8 @@ _MERGE_FIGURES = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, count(*) FILTER (action = 'inserted') AS inserted,
            count(*) FILTER (action NOT IN ('inserted', 'retained')) AS matched,
-           (SELECT count(*) FROM old_{table.name}) - count(*) FILTER (action <> 'inserted') AS deleted,
+           (SELECT count(*) FROM old_{table.name}) - count(*) FILTER (action <> 'inserted')
+               AS deleted,
            {_sums(table)}, {_dangling("new", table)} AS dangling, (FROM new_outcome) AS published
     FROM new_{table.name}"""
     for table in model.WAREHOUSE_TABLES
@@ -163,7 +163,8 @@ def _run(number: int, condition: str) -> str:
 
 REPEATED_SYNC_TOTALS = f"""
 WITH {loaded("v0", "oltp")},
-     {_run(1, "changed_at < '2025-03-10'")}, {_run(2, "changed_at < '2025-03-20'")}, {_run(3, "true")}
+     {_run(1, "changed_at < '2025-03-10'")}, {_run(2, "changed_at < '2025-03-20'")},
+     {_run(3, "true")}
 """ + " UNION ALL ".join(
     f"SELECT {n} AS run_no, *, (FROM try{n}_outcome) AS published FROM ({_totals(f'v{n}')})"
     for n in (1, 2, 3)
@@ -176,7 +177,8 @@ def _children(version: str) -> str:
             SELECT unnest(['dim_customer', 'dim_staff', 'dim_table']) AS table_name,
                    unnest([customer_key, staff_key, table_key]) AS parent_key
             FROM {version}_fact_session
-            UNION ALL SELECT unnest(['dim_service', 'fact_session']), unnest([service_key, session_key])
+            UNION ALL SELECT unnest(['dim_service', 'fact_session']),
+                             unnest([service_key, session_key])
             FROM {version}_fact_session_service
             UNION ALL SELECT 'fact_session', session_key FROM {version}_fact_payment
         ) GROUP BY ALL)"""
@@ -230,8 +232,10 @@ FROM facts f
 UNLOADED_ROWS = """
 WITH judged AS (
     SELECT sessionid, amountbilled,
-           CASE WHEN c.customerid IS NULL THEN 'no_customer' WHEN t.tablenumber IS NULL THEN 'no_table'
-                WHEN y.tabletypeid IS NULL THEN 'no_table_type' WHEN m.staffid IS NULL THEN 'no_staff'
+           CASE WHEN c.customerid IS NULL THEN 'no_customer'
+                WHEN t.tablenumber IS NULL THEN 'no_table'
+                WHEN y.tabletypeid IS NULL THEN 'no_table_type'
+                WHEN m.staffid IS NULL THEN 'no_staff'
            END AS reason
     FROM oltp_sessions LEFT JOIN oltp_customers c USING (customerid)
     LEFT JOIN oltp_staff m USING (staffid) LEFT JOIN oltp_tables t USING (tablenumber)
@@ -271,7 +275,8 @@ def _fact_values(source: str, version: str) -> str:
                unnest([sessionid::TEXT, paymentdate::TEXT, paymentamount::TEXT, paymentstatus])
         FROM {source}_payments WHERE {is_fact}
         UNION ALL
-        SELECT 'fact_session_service', sessionid || ',' || serviceid, 'servicecost', servicecost::TEXT
+        SELECT 'fact_session_service', sessionid || ',' || serviceid, 'servicecost',
+               servicecost::TEXT
         FROM {source}_session_services JOIN {source}_services USING (serviceid) WHERE {is_fact})"""
 
 

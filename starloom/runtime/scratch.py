@@ -55,7 +55,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read back."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    # Dictionaries cost more to build than they save on a table that is read once or twice.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

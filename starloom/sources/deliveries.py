@@ -1,15 +1,17 @@
 """CSV deliveries: one record per line, with RFC 4180 quoting.
 
-Spark's CSV reader repairs broken quoting, accepts numbers such as ``1e3`` and loses some control
-characters. An import has to refuse the first two and keep text as it is, so files are read as lines,
-and each line is checked, split and typed by the declared columns, all with built-in expressions.
+Spark's CSV reader repairs broken quoting and accepts numbers such as ``1e3``. An import has to
+refuse those, so files are read as lines, each line is checked against the declared columns, and
+only then is it handed to the CSV parser.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import any_of, first_reason
+from starloom.functions.columns import first_reason
 from starloom.model.table import Table
 from starloom.runtime.files import FileSystem
 
@@ -18,6 +20,12 @@ _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 _WHOLE_NUMBER = r"-?[0-9]++"
 _NUMBER = _WHOLE_NUMBER + r"(?:\.[0-9]++)?"
 
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_overflow"}
+
+# The parser takes these two characters for the end of its input. They pass through it behind a
+# carriage return, which no well-formed line holds.
+_ESCAPES = {"\x00": "\r0", "￿": "\r1"}
+
 _PLAIN_NAME = r"\A[A-Za-z0-9_.-]{0,200}\.csv\z"
 _LOST_IN_A_FILE = r"[\r\n]|\A\x{FEFF}"
 _SET_ASIDE = "_set_aside/lines"
@@ -68,44 +76,40 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     empty fields are null, money is rounded half away from zero and text stays as it is. Only a
     rejected line keeps its ``line_text``.
     """
-    line, fields = F.coalesce("line_text", F.lit("")), F.col("_fields")
+    line, record = F.coalesce("line_text", F.lit("")), F.col("_record")
     skipped = line.isin("", ",".join(table.columns))
-    typed = {
-        column.name: F.expr(f"try_cast(nullif(_fields[{at}], '') AS {column.dataType.simpleString()})")
-        for at, column in enumerate(table.schema)
-    }
-    overflows = any_of(
-        F.expr(f"_fields[{at}] <> '' AND (abs(`{column.name}`) < double('inf')) IS NOT TRUE")
-        for at, column in enumerate(table.schema)
-        if isinstance(column.dataType, T.NumericType)
-    )
+    schema = f"{table.schema.toDDL()}, _overflow string"
+    parsed = F.from_csv(_replace_all(line, _ESCAPES), schema, _CSV_OPTIONS)
+
+    unescapes = {escape: character for character, escape in _ESCAPES.items()}
+    values, overflows = [], record["_overflow"].isNotNull()
+    for column in table.schema:
+        value = record[column.name]
+        if column.dataType == T.StringType():
+            value = _replace_all(value, unescapes)
+        elif column.dataType == T.DoubleType():
+            overflows |= F.abs(value) == float("inf")
+        values.append(value.alias(column.name))
+
     defect = first_reason(
         line_break=line.rlike(r"[\r\n]"),
         broken_quoting=~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
         field_count=~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(table.columns) - 1}}}\z"),
         invalid_number=F.lit(True),
     )
-    reason = F.when(skipped, None).when(fields.isNull(), defect).when(overflows, "number_overflow")
+    reason = F.when(skipped, None).when(record.isNull(), defect).when(overflows, "number_overflow")
+    kept_line = F.when(F.isnotnull("reason"), line).alias("line_text")
     return (
-        lines.withColumn("_fields", F.when(line.rlike(_record_pattern(table.schema)), _split(line)))
-        .withColumns(typed)
+        lines.withColumn("_record", F.when(line.rlike(_record_pattern(table.schema)), parsed))
         .withColumn("reason", reason)
-        .select(
-            *table.columns,
-            "file_name",
-            F.when(F.isnotnull("reason"), line).alias("line_text"),
-            "reason",
-            skipped.alias("skipped"),
-        )
+        .select(*values, "file_name", kept_line, "reason", skipped.alias("skipped"))
     )
 
 
-def _split(line: Column) -> Column:
-    """The unquoted fields of a well-formed line. It has no line break, so one can separate them."""
-    field = r'(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
-    unquoted = F.regexp_replace(F.concat(line, F.lit(",")), field, "$1$2\n")
-    quoted_fields = F.split(F.replace(unquoted, F.lit('""'), F.lit('"')), "\n")
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _record_pattern(schema: T.StructType) -> str:

@@ -32,7 +32,8 @@ def backfill(
             history.write.parquet(f"{waiting}/empty")
 
         files.make_folder(inbox)
-        running = job(spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True))
+        stream = spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
+        running = job(stream)
         for part in parts:
             files.move(f"{waiting}/{part}", f"{inbox}/{part}")
             running.start(store).awaitTermination()

@@ -97,9 +97,9 @@ def keep_payment_facts(feed: DataFrame) -> StreamJob:
             F.min(alive).isNull().alias(DELETED),
         )
         # A snapshot row comes before all changes, so only a delete can unseat it.
-        from_snapshot = draft[PAYMENT_FACTS].where(event_id.isNull()).join(touched, key, "left_semi")
+        seated = draft[PAYMENT_FACTS].where(event_id.isNull()).join(touched, key, "left_semi")
         changes = (
-            settled.join(from_snapshot.select(*key, F.lit(True).alias("seated")), key, "left")
+            settled.join(seated.select(*key, F.lit(True).alias("seated")), key, "left")
             .where("seated IS NULL OR last_delete IS NOT NULL")
             .select(*events.columns)
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import present
-from starloom.functions.times import date_of, hour_start, seconds_between
+from starloom.functions.times import date_of, days_spanned, hour_start, seconds_between
 from starloom.model.operational import PAYMENTS, SESSIONS
 from starloom.operators.changes import DELETED, concerns, is_delete, is_insert
 from starloom.operators.frames import union_all
@@ -36,8 +36,8 @@ def watch_activity(feed: DataFrame, late_after: timedelta = timedelta(hours=1))
         "deletes": is_delete(),
         "late_changes": lag > late_after.total_seconds(),
     }
-    changes = first_arrivals(feed.select("change_id", "table_name", "op", "changed_at", "received_at"))
-    figures = changes.select(
+    changes = feed.select("change_id", "table_name", "op", "changed_at", "received_at")
+    figures = first_arrivals(changes).select(
         "table_name",
         hour_start("changed_at").alias("hour_start"),
         *(condition.cast("long").alias(name) for name, condition in counted.items()),
@@ -127,18 +127,17 @@ def _time(text: str | None) -> Column:
 
 def _pairs(openings: DataFrame, payments: DataFrame, within: timedelta) -> DataFrame:
     """Join on the session and the day, so that only inserts close in time ever meet."""
-    first_day, last_day = date_of("changed_at"), date_of(F.col("changed_at") + within)
     openings = openings.where("opening").select(
         F.col("change_id").alias("session_change_id"),
         "sessionid",
         "customerid",
         F.col("changed_at").alias("opened_at"),
-        F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))).alias("day"),
+        F.explode(days_spanned("changed_at", F.col("changed_at") + within)).alias("day"),
     )
     payments = payments.where("NOT opening").drop("customerid")
     wait = seconds_between("opened_at", "changed_at")
     return (
-        payments.withColumn("day", F.unix_date(first_day))
+        payments.withColumn("day", F.unix_date(date_of("changed_at")))
         .join(openings, ["sessionid", "day"])
         .where(wait.between(0, int(within.total_seconds())))
         .select(

@@ -25,7 +25,8 @@ TRACKED_SESSIONS = f"WITH {CURRENT} SELECT * RENAME (change_id AS last_change_id
 GROWN_DATES = f"""{LOADED}
 SELECT {CALENDAR_COLUMNS}, bool_and(streamed) AS from_stream
 FROM (SELECT full_date, false AS streamed FROM old_dim_date
-      UNION SELECT unnest([starttime, endtime])::DATE, true FROM {changes_of(SESSIONS)} WHERE op <> 'D'
+      UNION SELECT unnest([starttime, endtime])::DATE, true FROM {changes_of(SESSIONS)}
+            WHERE op <> 'D'
       UNION SELECT paymentdate, true FROM {changes_of(PAYMENTS)} WHERE op <> 'D')
 WHERE full_date IS NOT NULL GROUP BY full_date
 """

@@ -21,8 +21,9 @@ from starloom.model.table import DATE, DOUBLE, ID, MONEY, TIME, OperationalTable
 
 Records = list[dict[str, Any]]
 
-TEXTS = ["", " ", "Paid", " paid ", "PAID", "é", "e\N{COMBINING ACUTE ACCENT}", "Ａ", "🎱", "🎱" * 50, "x" * 51, "x" * 101]
-TEXTS += ["x" * 256, 'say "hi", ok', "back\\slash", "#note", "NULL", "tab\t"]
+TEXTS = ["", " ", "Paid", " paid ", "PAID", "é", "e\N{COMBINING ACUTE ACCENT}", "Ａ", "🎱"]
+TEXTS += ["🎱" * 50, "x" * 51, "x" * 101, "x" * 256]
+TEXTS += ['say "hi", ok', "back\\slash", "#note", "NULL", "tab\t"]
 TIME_TEXTS = ["", "n/a", "2024-02-30", "2024-02-29", "01/02/2024", "2024-1-2", "0000-01-01"]
 TIME_TEXTS += ["0001-01-01", "1582-10-10", "9999-12-31 23:59:59.999999", "2024-03-10T02:30:00"]
 TIME_TEXTS += ["2024-01-01 24:00:00", "2024-01-01 10:00:60", "2024-01-01 10:00", " 2024-01-01"]
@@ -30,8 +31,14 @@ TIME_TEXTS += ["2024-01-01\n", "2024-01-01 10:00:00.1234567", "2024-01-01 10:00:
 NUMBER_TEXTS = ["1e3", "+1", "1.", ".5", "-", " 1", "1_000", "٣", "NaN", "-0", "007", "1.005"]
 NUMBER_TEXTS += ["-2.675", "99999999.994", "99999999.995", "9223372036854775808", "9" * 400]
 AMOUNTS = [Decimal(text) for text in ("0.00", "-0.01", "-12.25", "99999999.99", "-99999999.99")]
+EMAILS = ["{}@example.com", " {}@EXAMPLE.com ", "{}@example.com ", " "]
+PHONES = ["+1 555 01{:02}", "1-555-01{:02}", "555-01{:02}"]
 BIG_ID = 2**62
 
+# The eves of a new year, of daylight saving and of the cutoffs that the queries use.
+PLAY_DAYS = ["2023-12-31", "2024-03-09", "2024-06-30", "2024-11-30", "2025-01-29", "2025-02-28"]
+CHANGE_DAYS = ["2025-02-28", "2025-03-08", "2025-03-19", "2025-03-22"]
+
 # How many ids each key column has. The first one is hot.
 ID_COUNTS = {
     "customerid": 40,
@@ -84,13 +91,12 @@ def _value(rng: random.Random, table: Table, column: str) -> Any:
     if kind == DOUBLE:
         return rng.randrange(12) / 4
     if kind in (TIME, DATE):
-        days = [(2023, 12, 31), (2024, 3, 9), (2024, 6, 30), (2024, 11, 30), (2025, 1, 29), (2025, 2, 28)]
-        moment = _moment(rng, datetime(*rng.choice(days)), 60)
+        moment = _moment(rng, datetime.fromisoformat(rng.choice(PLAY_DAYS)), 60)
         return moment if kind == TIME else rng.choice([moment.date()] * 9 + [date(1582, 10, 10)])
     if column == "customeremail":
-        return rng.choice(["{}@example.com", " {}@EXAMPLE.com ", "{}@example.com ", " "]).format(rng.randrange(40))
+        return rng.choice(EMAILS).format(rng.randrange(40))
     if column == "customerphone":
-        return rng.choice(["+1 555 01{:02}", "1-555-01{:02}", "555-01{:02}"]).format(rng.randrange(30))
+        return rng.choice(PHONES).format(rng.randrange(30))
     return rng.choice(TEXTS + ["Paid"] * 12 * (column == "paymentstatus"))
 
 
@@ -117,7 +123,7 @@ def _feed(rng: random.Random, snapshots: dict[Table, Records]) -> Records:
         row = dict(rng.choice(snapshots[table])) if rng.random() < 0.3 else _row(rng, table)
         for column in ("modifiedon", "endtime"):
             row[column] = row.get(column) if rng.random() < 0.5 else None
-        changed_at = _moment(rng, datetime(2025, *rng.choice([(2, 28), (3, 8), (3, 19), (3, 22)])), 40)
+        changed_at = _moment(rng, datetime.fromisoformat(rng.choice(CHANGE_DAYS)), 40)
         changes.append(
             row
             | {
@@ -125,7 +131,9 @@ def _feed(rng: random.Random, snapshots: dict[Table, Records]) -> Records:
                 "table_name": rng.choice([table.feed_name] * 40 + [table.feed_name.upper(), ""]),
                 "op": rng.choice("IIIIIUUUUDDd"),
                 "changed_at": changed_at,
-                "received_at": _moment(rng, changed_at - timedelta(hours=1), rng.choice([3, 3, 99])),
+                "received_at": _moment(
+                    rng, changed_at - timedelta(hours=1), rng.choice([3, 3, 99])
+                ),
             }
         )
     changes += rng.choices(changes, k=60)
@@ -162,14 +170,16 @@ def _export(rng: random.Random) -> Records:
 def _spoil(rng: random.Random, column: str, value: Any) -> Any:
     if column in TIME_COLUMNS:
         return rng.choice(TIME_TEXTS)
-    others = {ID: [-1, 777], MONEY: AMOUNTS, DOUBLE: [float("inf"), 0.25]}.get(EXPORT_ROWS.fields[column])
-    return rng.choice(others or [*TEXTS, *[f"{value}".upper(), f"{value}  "] * 9])
+    numbers = {ID: [-1, 777], MONEY: AMOUNTS, DOUBLE: [float("inf"), 0.25]}
+    texts = [*TEXTS, *[f"{value}".upper(), f"{value}  "] * 9]
+    return rng.choice(numbers.get(EXPORT_ROWS.fields[column], texts))
 
 
 def _lines(rng: random.Random) -> Records:
     def render(row: dict[str, Any]) -> str:
         text = io.StringIO()
-        csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row.values())
+        quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(text, quoting=quoting).writerow(row.values())
         return text.getvalue().removesuffix("\r\n")
 
     rows = _export(rng)
@@ -181,7 +191,8 @@ def _lines(rng: random.Random) -> Records:
         at = rng.randrange(len(line))
         lines += [line[:at] + damage + line[at:], line[:at]]
     header = ",".join(EXPORT_ROWS.columns)
-    lines += [None, "", " ", header, header + " ", "\N{BYTE ORDER MARK}" + lines[0], f"{lines[1]}\n{lines[2]}"]
+    lines += [None, "", " ", header, header + " "]
+    lines += ["\N{BYTE ORDER MARK}" + lines[0], f"{lines[1]}\n{lines[2]}"]
     names = ["a.csv", "a.csv", "A.csv", "001.csv", "_b.csv", "", "c/d e%.csv", "é" * 200]
     return [
         {"line_id": number, "file_name": rng.choice(names), "line_text": line}

@@ -40,7 +40,8 @@ LINES = [
 def export(spark: SparkSession, *more_lines: str) -> DataFrame:
     lines = [("hall.csv", line) for line in (*LINES[1:], *more_lines)]
     rows = literal_rows(spark, lines, "file_name string, line_text string")
-    return spark.createDataFrame(parse_lines(rows, EXPORT_ROWS).select(EXPORT_ROWS.columns).toArrow())
+    records = parse_lines(rows, EXPORT_ROWS).select(EXPORT_ROWS.columns)
+    return spark.createDataFrame(records.toArrow())
 
 
 def hour(number: float) -> datetime:

@@ -13,7 +13,9 @@ from starloom.runtime.session import session_settings
 from tests.compare import rows_of
 
 TEAMS = Table("teams", {"id": ID, "code": VarcharType(3), "fee": MONEY}, ("id",), unique=("code",))
-GAMES = Table("games", {"home": ID, "away": INT}, ("home", "away"), (), {"home": TEAMS, "away": TEAMS})
+GAMES = Table(
+    "games", {"home": ID, "away": INT}, ("home", "away"), (), {"home": TEAMS, "away": TEAMS}
+)
 
 
 @pytest.fixture
@@ -60,6 +62,23 @@ def test_requiring_keys_names_what_is_broken(tables, frame):
     constraints.require_keys({"teams": frame([(1, None, None)], TEAMS.schema)}, [TEAMS])
 
 
+def test_neighbouring_negative_and_extreme_keys_are_told_apart(frame):
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    teams = frame([(id_, str(n), None) for n, id_ in enumerate(ids)], TEAMS.schema)
+    games = frame([(id_, 0) for id_ in (*ids, 1, -2, 127)], GAMES.schema)
+    keys = constraints_of([TEAMS, GAMES])
+    counts = constraints.count_violations({"teams": teams, "games": games}, keys)
+    assert {str(key): rows for key, rows in counts.items()} == {"foreign key games(home)": 3}
+
+
+def test_a_lost_parent_is_refused_but_an_old_orphan_is_not(tables):
+    keys = constraints_of([GAMES], FOREIGN)
+    thinned = {**tables, "teams": tables["teams"].where("id <> 2")}
+    with pytest.raises(constraints.ConstraintError, match=r"^3 rows break [^;]*\(away\)$"):
+        constraints.require_no_lost_parent(tables, thinned, keys)
+    constraints.require_no_lost_parent(thinned, thinned, keys)
+
+
 def test_conforming_casts_and_fills_only_missing_columns(frame):
     rows = frame([("1.005", None)], "fee string, code string")
     fitted = conform(rows, TEAMS, {"id": F.lit(7), "code": F.lit("new")})

@@ -4,10 +4,7 @@ import math
 import random
 from datetime import datetime
 
-import pytest
-
-from starloom.model.operational import OPERATIONAL_TABLES, PAYMENTS
-from starloom.operators.constraints import FOREIGN, ConstraintError, constraints_of
+from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.plans.customers import histories, matching
 from starloom.sources.inputs import read_snapshot
 from starloom.sources.store import Store
@@ -28,14 +25,6 @@ def test_a_purge_takes_the_whole_history_and_does_not_repeat(store, hall_tables)
     assert histories.purge_inactive(remaining, store, cutoff).isEmpty()
 
 
-def test_a_lost_parent_is_refused_but_an_old_orphan_is_not(hall_tables):
-    keys = constraints_of([PAYMENTS], FOREIGN)
-    thinned = {**hall_tables, "sessions": hall_tables["sessions"].where("sessionid <> 2")}
-    with pytest.raises(ConstraintError, match="2 rows"):
-        histories.require_no_lost_parent(hall_tables, thinned, keys)
-    histories.require_no_lost_parent(thinned, thinned, keys)
-
-
 def test_the_subset_is_a_fair_tenth_with_whole_histories(spark, store, sample_dir):
     source = read_snapshot(spark, sample_dir)
     sizes = rows_of(histories.consistent_subset(source, store))
@@ -49,7 +38,8 @@ def test_the_subset_is_a_fair_tenth_with_whole_histories(spark, store, sample_di
         CREATE VIEW customers AS FROM oltp_customers WHERE customerid IN {chosen};
         CREATE VIEW sessions AS FROM oltp_sessions SEMI JOIN customers USING (customerid);
         CREATE VIEW payments AS FROM oltp_payments SEMI JOIN sessions USING (sessionid);
-        CREATE VIEW session_services AS FROM oltp_session_services SEMI JOIN sessions USING (sessionid);
+        CREATE VIEW session_services AS
+            FROM oltp_session_services SEMI JOIN sessions USING (sessionid);
         CREATE VIEW services AS FROM oltp_services SEMI JOIN session_services USING (serviceid);
         CREATE VIEW staff AS FROM oltp_staff SEMI JOIN sessions USING (staffid);
         CREATE VIEW tables AS FROM oltp_tables SEMI JOIN sessions USING (tablenumber);
@@ -122,8 +112,10 @@ def test_matching_equals_comparing_every_pair(frame, many_tasks):
     for customer in customers:
         own = traits_by_hand(*customer)
         for rule in reversed(matching.RULES):
-            if ids := [i for i, other in known.items() if all(own[t] & other[t] for t in rule.traits)]:
+            ids = [id_ for id_ in known if all(own[t] & known[id_][t] for t in rule.traits)]
+            if ids:
                 expected[customer] = (min(ids), rule.name, len(ids) > 1)
 
-    matches = matching.match_customers(frame(customers, EXPORT), frame(accounts, ACCOUNTS)).collect()
+    export = frame(customers, EXPORT)
+    matches = matching.match_customers(export, frame(accounts, ACCOUNTS)).collect()
     assert {row[:3]: (row.customerid, row.evidence, row.ambiguous) for row in matches} == expected

@@ -25,7 +25,9 @@ def test_an_import_replaces_the_one_before_and_quarantines_bad_lines(store, deli
     assert rows_of(rejected) == [("february.csv", "6,cut off", "field_count")]
 
 
-def test_a_stopped_build_resumes_after_its_finished_layers(spark, deliveries, tmp_path, monkeypatch):
+def test_a_stopped_build_resumes_after_its_finished_layers(
+    spark, deliveries, tmp_path, monkeypatch
+):
     def lose_the_cluster(*_):
         raise ConnectionError
 

@@ -50,7 +50,8 @@ def test_unpaid_risk(spark, large_dir, source, database):
         SELECT sessionid, amountbilled::DOUBLE AS bill,
                NOT EXISTS (FROM oltp_payments WHERE sessionid = s.sessionid AND {PAID}) AS unpaid
         FROM oltp_sessions s
-        WHERE starttime >= '2024-12-01' AND endtime IS NOT NULL AND amountbilled > 0 ORDER BY 1""").df()
+        WHERE starttime >= '2024-12-01' AND endtime IS NOT NULL AND amountbilled > 0
+        ORDER BY 1""").df()
     assert scored[["sessionid", "unpaid"]].equals(truth[["sessionid", "unpaid"]])
     assert scored.risk.between(0, 1).all()
     by_bill = area_under_curve(truth.bill, truth.unpaid)
@@ -81,9 +82,12 @@ def test_return_chance(spark, large_dir, source, database):
 
 
 def test_demand_forecast(spark, large_dir, source, database):
-    forecast = in_order(queries.forecast_daily_sessions(spark, large_dir), "tabletypeid", "full_date")
+    forecast = in_order(
+        queries.forecast_daily_sessions(spark, large_dir), "tabletypeid", "full_date"
+    )
     truth = database.sql("""
-        SELECT tabletypeid, count(*) FILTER (strftime(starttime, '%Y%m') = '202501') / 31 AS january,
+        SELECT tabletypeid, count(*) FILTER (strftime(starttime, '%Y%m') = '202501') / 31
+               AS january,
                count(*) FILTER (strftime(starttime, '%Y%m') = '202502') AS february
         FROM oltp_sessions JOIN oltp_tables USING (tablenumber)
         WHERE tabletypeid IS NOT NULL GROUP BY 1""").df().set_index("tabletypeid")
@@ -105,7 +109,8 @@ def test_recommendations(spark, large_dir, source, database):
         WHERE customerid IS NOT NULL AND starttime IS NOT NULL""").df()
     tried = uses[uses.early].groupby("customerid").serviceid.agg(set)
     later = set(uses[~uses.early][["customerid", "serviceid"]].itertuples(index=False, name=None))
-    popular = uses[uses.early].groupby("serviceid").size().sort_values(ascending=False, kind="stable")
+    users = uses[uses.early].groupby("serviceid").size()
+    popular = users.sort_values(ascending=False, kind="stable")
 
     assert set(suggested.customerid) == set(tried.index[tried.map(len) < len(popular)])
     popular_hits = 0

@@ -15,7 +15,8 @@ def dirty_orders() -> list[tuple]:
     for order in range(400):
         shop = rng.randrange(12)
         for item in rng.sample(range(15), 5):
-            row = [order, shop, shop % 4, item, f"item {item}", prices[shop, item], rng.randrange(5)]
+            price, quantity = prices[shop, item], rng.randrange(5)
+            row = [order, shop, shop % 4, item, f"item {item}", price, quantity]
             if rng.random() < 0.02:
                 row[rng.choice([1, 2, 5])] = None
             rows.append(tuple(row))
@@ -38,7 +39,8 @@ def test_the_hidden_tables_are_found_and_the_split_loses_nothing(frame, store):
     assert ("order", "item") in found("key")
 
     split = store.current()
-    rejoined, lookups = split["root"], [row for row in report if row.kind == "table" and row.other_columns]
+    rejoined = split["root"]
+    lookups = [row for row in report if row.kind == "table" and row.other_columns]
     while lookups:
         lookup = next(row for row in lookups if {*row.key_columns} <= {*rejoined.columns})
         rejoined = join_groups(rejoined, split[lookup.table_name], lookup.key_columns)

@@ -84,7 +84,9 @@ def test_a_strict_load_publishes_everything_or_nothing(spark, store):
     assert rows_of(clean, "bad_rows", "published") == [(0, True)] * 17
 
     dirty = job.normalise_strictly(hall.export(spark, WALK_IN_PAYMENT), store, findings, LOADED_AT)
-    assert as_text(dirty.where("bad_rows > 0 OR published")) == ["payments,foreign,sessionid,1,False"]
+    assert as_text(dirty.where("bad_rows > 0 OR published")) == [
+        "payments,foreign,sessionid,1,False",
+    ]
     assert store.current().number == 1
     assert as_text(findings.current()["payments"]) == [
         "5,5,2025-02-04,12.00,Paid,foreign key payments(sessionid)"

@@ -61,7 +61,9 @@ def warehouse(first_load, store) -> Store:
 @pytest.fixture
 def after(spark, hall_tables):
     """The hall's tables after some changes."""
-    return lambda *changes: current_tables(hall_tables, hall.feed(spark, *changes), OPERATIONAL_TABLES)
+    return lambda *changes: current_tables(
+        hall_tables, hall.feed(spark, *changes), OPERATIONAL_TABLES
+    )
 
 
 def contents(version) -> dict[str, list[str]]:
@@ -109,13 +111,17 @@ def test_a_parent_goes_with_its_children_and_its_key_never_returns(warehouse, af
         change(3, "staff", "D", staffid=2),
     )
     run = sync(source, warehouse)
-    assert as_text(run.restricted_deletes()) == ["dim_staff,2,2,0,False", "fact_session,2,2,0,False"]
+    assert as_text(run.restricted_deletes()) == [
+        "dim_staff,2,2,0,False",
+        "fact_session,2,2,0,False",
+    ]
     assert as_text(run.require_published()["dim_date"]) == LOADED["dim_date"]
 
     restored = sync(hall_tables, warehouse).require_published()
     keys = rows_of(restored["fact_session"], "session_id", "session_key", "staff_key")
     assert keys == [(1, 1, 1), (2, 4, 3), (3, 5, 3)]
-    assert rows_of(restored["fact_payment"], "payment_key", "session_key") == [(1, 1), (4, 4), (5, 4)]
+    keys = rows_of(restored["fact_payment"], "payment_key", "session_key")
+    assert keys == [(1, 1), (4, 4), (5, 4)]
 
 
 def test_a_frozen_fact_blocks_its_old_parent_until_it_is_restated(warehouse, after):
@@ -131,7 +137,8 @@ def test_a_frozen_fact_blocks_its_old_parent_until_it_is_restated(warehouse, aft
     assert warehouse.current().number == 1
 
     restated = sync(source, warehouse, restate=True).require_published()
-    assert rows_of(restated["fact_session"], "session_key", "customer_key") == [(1, 2), (2, 2), (3, 2)]
+    keys = rows_of(restated["fact_session"], "session_key", "customer_key")
+    assert keys == [(1, 2), (2, 2), (3, 2)]
 
 
 def test_a_run_that_dies_halfway_leaves_no_trace(spark, warehouse, after, monkeypatch):

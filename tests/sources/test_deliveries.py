@@ -15,8 +15,10 @@ def split_by_hand(line: str) -> list[str] | None:
     """The fields of a line, read one character at a time; None if its quoting is broken."""
     fields, state = [""], "start"
     for character in line:
-        if state == "quoted":
-            state, fields[-1] = ("closed", fields[-1]) if character == '"' else (state, fields[-1] + character)
+        if state == "quoted" and character == '"':
+            state = "closed"
+        elif state == "quoted":
+            fields[-1] += character
         elif character == ",":
             state = "start"
             fields.append("")
@@ -69,8 +71,8 @@ def test_accepted_records_are_typed_and_otherwise_unchanged(frame):
 
 def test_random_lines_are_split_as_by_hand(frame):
     rng = random.Random(0)
-    alphabet = ['"', '"', '""', ",", ",", '",', ',"', "a", " ", "\\", "#", "\t", "\0", "'", "🎱"]
-    lines = {"".join(rng.choices(alphabet, k=rng.randint(1, 9))) for _ in range(30_000)}
+    alphabet = ['"', '"', '""', *",,,", '",', ',"', *"a0 \\#\t\x00\uffff\x85'🎱"]
+    lines = {"".join(rng.choices(alphabet, k=rng.randint(1, 9))) for _ in range(60_000)}
     texts = Table("texts", dict.fromkeys("xyz", TEXT))
     parsed = parse_lines(frame([(line, line) for line in lines], LINES), texts)
     expected = [
@@ -98,4 +100,7 @@ def test_landed_lines_come_back_intact(spark, frame, tmp_path):
 
 def test_files_from_other_tools_are_read_by_their_own_name(spark, tmp_path):
     (tmp_path / "may 1+2.csv").write_bytes("\N{BYTE ORDER MARK}id\r\n1\r\n".encode())
-    assert rows_of(read_lines(spark, str(tmp_path))) == [("may 1+2.csv", "1"), ("may 1+2.csv", "id")]
+    assert rows_of(read_lines(spark, str(tmp_path))) == [
+        ("may 1+2.csv", "1"),
+        ("may 1+2.csv", "id"),
+    ]

@@ -68,7 +68,9 @@ def test_patches_apply_in_order_and_are_folded_in_when_many(store, frame):
 def test_rewriting_partitions_leaves_the_others_untouched(store, frame):
     schema = "month int, name string"
     draft = store.draft()
-    draft.replace_partitions("a", frame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], schema), "month")
+    draft.replace_partitions(
+        "a", frame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], schema), "month"
+    )
     untouched = [path for path in draft["a"].inputFiles() if "month=1" in path]
     later = frame([(1, "ignored"), (2, "B"), (None, "D")], schema)
     draft.replace_partitions("a", later, "month", [2, 3, None])

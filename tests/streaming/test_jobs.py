@@ -68,12 +68,15 @@ def test_a_deleted_customers_key_passes_to_nobody(deliver, store, hall_tables):
         change(1, "customers", "U", customerid=3),
         change(3, "customers", "I", customerid=7),
     )
-    assert rows_of(tables["dim_customer"], "customer_key", "customer_id") == [(1, 1), (2, 2), (4, 7)]
+    keys = rows_of(tables["dim_customer"], "customer_key", "customer_id")
+    assert keys == [(1, 1), (2, 2), (4, 7)]
     assert tables.state["dim_customer.last_key"] == 4
 
 
 def test_the_streamed_dimension_equals_the_merged_one_but_for_new_keys(spark, awkward_dir):
-    streamed = {row[1:]: row[0] for row in rows_of(queries.stream_sync_dim_customer(spark, awkward_dir))}
+    streamed = {
+        row[1:]: row[0] for row in rows_of(queries.stream_sync_dim_customer(spark, awkward_dir))
+    }
     database = connect(awkward_dir)
     assert set(streamed) == {row[1:-1] for row in database.sql(sql.SYNCED_CUSTOMERS).fetchall()}
     assert len(set(streamed.values())) == len(streamed)

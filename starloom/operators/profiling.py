@@ -1,21 +1,15 @@
 """Describe a table that nobody declared. Each operator reads it once."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.text import as_text
 from starloom.operators.frames import literal_rows
 
-# A determinant, which is one or more columns, and the column that it may determine.
-Dependency = tuple[tuple[str, ...], str]
-
-# Five standard errors of a sketch with 2**14 registers.
-DISTINCT_ERROR = 0.04
-
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its nulls, exact distinct values, most frequent value and text lengths."""
@@ -50,73 +44,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def measure_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> DataFrame:
-    """How far each candidate is from being a functional dependency, exactly.
-
-    Among the ``checked_rows``, whose determinant has no null, there are ``key_values`` distinct
-    determinants. ``violating_values`` of them have several dependent values, a null included, and
-    the dependency would hold without ``rows_to_fix`` rows.
-    """
-    width = max(len(determinant) for determinant, _ in candidates)
-    parts = [f"part_{index}" for index in range(width)]
-
-    def layout(number: int, determinant: Sequence[str], dependent: str) -> str:
-        # A shorter determinant repeats its first column, which groups the rows in the same way.
-        columns = [*determinant, *[determinant[0]] * (width - len(determinant)), dependent]
-        return f"struct({number}, {', '.join(str(rows.columns.index(c)) for c in columns)})"
-
-    layouts = ", ".join(layout(number, *candidate) for number, candidate in enumerate(candidates))
-    # Collapsing repeats first also spreads the rows over all tasks before they are multiplied.
-    pairs = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .select(F.array(*map(as_text, rows.schema)).alias("cells"), "_copies")
-        .selectExpr("*", f"inline(array({layouts})) AS (candidate, {', '.join(parts)}, value)")
-        .selectExpr("candidate", *(f"cells[{n}] AS {n}" for n in (*parts, "value")), "_copies")
-        .dropna(subset=parts)
-    )
-    measured = (
-        pairs.groupBy("candidate", *parts, "value")
-        .agg(F.sum("_copies").alias("rows"))
-        .groupBy("candidate", *parts)
-        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("agreeing"))
-        .groupBy("candidate")
-        .agg(
-            F.count("*").alias("key_values"),
-            F.expr("count_if(rows > agreeing) AS violating_values"),
-            F.expr("sum(rows - agreeing) AS rows_to_fix"),
-            F.sum("rows").alias("checked_rows"),
-        )
-    )
-    names = literal_rows(
-        rows.sparkSession,
-        [(number, ",".join(key), column) for number, (key, column) in enumerate(candidates)],
-        "candidate int, determinant string, dependent string",
-    )
-    return names.join(measured, "candidate", "left").drop("candidate").fillna(0)
-
-
-def estimate_distinct(
-    rows: DataFrame, column_sets: Collection[frozenset[str]]
-) -> dict[frozenset[str], tuple[int, int]]:
-    """Per set of columns: the rows without a null in it, and about how many values they have.
-
-    The estimate is within ``DISTINCT_ERROR`` of the truth. Only sketches are shuffled.
-    """
-    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns]
-    values, partial, merged = [], [], []
-    for number, columns in enumerate(column_sets):
-        quoted = [f"`{name}`" for name in sorted(columns)]
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in quoted)
-        values.append(f"if({filled}, xxhash64({', '.join(quoted)}), NULL) AS v{number}")
-        partial.append(f"struct(count(v{number}), hll_sketch_agg(v{number}, 14)) AS v{number}")
-        merged.append(f"(sum(v{number}.col1), hll_sketch_estimate(hll_union_agg(v{number}.col2)))")
-    shards = rows.select(*hashes).selectExpr(*values).withColumn("shard", _shard())
-    figures = shards.groupBy("shard").agg(*map(F.expr, partial)).selectExpr(*merged).first()
-    sizes = [(filled or 0, count) for filled, count in figures]
-    return dict(zip(column_sets, sizes, strict=True))
-
-
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The non-null values that fill about ``share`` of a column or more, from sketches.
 
@@ -128,8 +55,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     cells = rows.select(*(as_text(rows.schema[name]).alias(name) for name in columns)).unpivot(
         [], list(columns), "column_name", "key_value"
     )
-    shards = cells.withColumn("shard", _shard()).groupBy("column_name", "shard")
-    sketches = shards.agg(
+    # Merging the sketches of 1,024 tasks at a time first keeps any one task from getting them all.
+    shards = cells.withColumn("shard", F.shiftright(F.spark_partition_id(), 10))
+    sketches = shards.groupBy("column_name", "shard").agg(
         F.expr(f"approx_top_k_accumulate(key_value, {size}) AS sketch"), F.count("*").alias("rows")
     )
     return (
@@ -139,8 +67,3 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * share * F.col("rows")))
         .selectExpr("column_name", "item AS key_value", "count AS estimated_rows")
     )
-
-
-def _shard() -> Column:
-    """A run of 1,024 tasks. Sketches merge by shard first, so that no task gets them all."""
-    return F.shiftright(F.spark_partition_id(), 10)

@@ -53,6 +53,7 @@ RULES = (
 )
 
 _CONTACT = ["customer_name", "customer_email", "customer_phone"]
+_MATCH_KEY = ["first", "others", "rule_no"]
 
 
 def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -73,11 +74,11 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
 
     holders = (
         _match_keys(known, "customerid")
-        .groupBy("rule_no", "match_key")
+        .groupBy(*_MATCH_KEY)
         .agg(F.min("customerid").alias("lowest"), F.max("customerid").alias("highest"))
     )
     best = (
-        join_groups(_match_keys(incoming, "record"), holders, ["rule_no", "match_key"])
+        join_groups(_match_keys(incoming, "record"), holders, _MATCH_KEY)
         .groupBy("record", "rule_no")
         .agg(F.min("lowest").alias("customerid"), F.expr("min(lowest) < max(highest) AS ambiguous"))
         .groupBy("record")
@@ -128,17 +129,17 @@ def _traits() -> dict[str, Column]:
 def _match_keys(records: DataFrame, record_id: str) -> DataFrame:
     """One row per record and way to meet a rule. Only a rule's first trait has several values."""
     traits = _traits()
-    ways = [
-        f"struct({number} AS rule_no, {rule.traits[0]} AS firsts, "
-        f"array({', '.join(f'{trait}[0]' for trait in rule.traits[1:])}) AS others)"
-        for number, rule in enumerate(RULES)
-    ]
+    ways = []
+    for number, rule in enumerate(RULES):
+        first, *rest = rule.traits
+        others = " || '|' || ".join(f"{trait}[0]" for trait in rest) or "''"
+        ways.append(f"struct({number} AS rule_no, {first} AS firsts, {others} AS others)")
     return (
         records.select(record_id, *(values.alias(name) for name, values in traits.items()))
         .selectExpr(record_id, f"inline(array({', '.join(ways)}))")
-        .where("size(array_compact(others)) = size(others)")
-        .selectExpr(record_id, "rule_no", "others", "explode(array_compact(firsts)) AS first")
-        .selectExpr(record_id, "rule_no", "unhex(md5(concat_ws('|', first, others))) AS match_key")
+        .where("others IS NOT NULL")
+        .selectExpr(record_id, "rule_no", "others", "explode(firsts) AS first")
+        .where("first IS NOT NULL")
     )
 
 

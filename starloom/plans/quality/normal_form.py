@@ -6,8 +6,8 @@ determinants and keys inside each table of the split so far. Each column moves t
 that stores it most cheaply. That is the coarsest good one, so no table keeps a column that is
 better explained by another of its columns, which is what third normal form asks.
 
-Sketches rule out the hopeless candidates and the others are measured exactly. Both read all rows,
-and only one line of counts per candidate is collected.
+A cheap bound rules out the hopeless candidates and the others are measured exactly. Both read all
+rows, and only one line of counts per candidate is collected.
 """
 
 from collections import defaultdict
@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_reason
+from starloom.operators.dependencies import measure_dependencies, screen_dependencies
 from starloom.operators.frames import literal_rows
 from starloom.operators.groups import join_groups
-from starloom.operators.profiling import DISTINCT_ERROR, estimate_distinct, measure_dependencies
 from starloom.runtime.parallel import for_each
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store, Version, quarantine_of
@@ -162,13 +162,14 @@ def _search_wider(
 
     def search(relation: Relation) -> list[Finding]:
         own = relation.values or relation.key
-        # A determinant may also use the key of a table that this one refers to indirectly.
+        # Keys of other tables may also pair up with those that this one refers to indirectly.
         reached = tuple(c for c in entities if c not in own and _ancestors([c], homes) & {*own})
         keys = [{*f.key} for f in findings if not f.column and f.within.name == relation.name]
         determinants = [
             key
             for key in combinations(sorted(own + reached, key=rows.columns.index), width)
-            if not any(known <= {*key} for known in keys)
+            if ({*key} <= {*own} or {*key} <= {*entities})
+            and not any(known <= {*key} for known in keys)
             and not any(len(_ancestors([column], homes) & {*key}) > 1 for column in key)
         ]
         if not determinants or len(own + reached) <= width:
@@ -189,36 +190,30 @@ def _search(
     tolerance: float,
 ) -> list[Finding]:
     """Test each determinant as a key of the relation's table, and against each dependent."""
-    tests = [(key, column) for key in determinants for column in dependents if column not in key]
-    sets = [*determinants, *((column,) for column in dependents), *((*k, c) for k, c in tests)]
-    sizes = estimate_distinct(table, set(map(frozenset, sets)))
-
-    def may_hold(key: Columns, column: str) -> bool:
-        """Each pair of values beyond one per key is an error, and a constant says nothing."""
-        (rows, keys), (_, pairs) = sizes[frozenset(key)], sizes[frozenset([*key, column])]
-        _, values = sizes[frozenset([column])]
-        fewest_errors = (1 - DISTINCT_ERROR) * pairs - (1 + DISTINCT_ERROR) * keys
-        most_repeats = rows - (1 - DISTINCT_ERROR) * keys
-        enough_keys = 1 < values <= (1 + tolerance + 2 * DISTINCT_ERROR) * keys + 1
-        tested = most_repeats >= MIN_REPEATS * rows
-        return enough_keys and tested and fewest_errors <= tolerance * most_repeats
-
-    def may_be_key(key: Columns) -> bool:
-        rows, keys = sizes[frozenset(key)]
-        return (1 + DISTINCT_ERROR) * keys > (1 - tolerance) * rows
-
-    # Measuring a determinant against one of its own columns counts its values exactly.
-    candidates = [(key, key[0]) for key in determinants if may_be_key(key)]
-    candidates += [test for test in tests if may_hold(*test)]
-    findings = []
+    singles = [(column,) for column in dependents if (column,) not in determinants]
+    screened = screen_dependencies(table, [*determinants, *singles], dependents)
+    # Anything determines a column that is all but constant.
+    filled = {
+        column: found.rows
+        for column in dependents
+        if (found := screened.get((column,))) and found.largest_group < (1 - tolerance) * found.rows
+    }
+
+    findings, candidates = [], defaultdict(list)
+    for key in (key for key in determinants if key in screened):
+        found = screened[key]
+        repeats = found.rows - found.values
+        if repeats <= tolerance * found.rows:
+            findings.append(Finding(relation, key, None, found.rows, repeats))
+        elif repeats >= MIN_REPEATS * found.rows:
+            for column in filled:
+                if column not in key and found.fewest_errors[column] <= tolerance * repeats:
+                    candidates[key].append(column)
+
     for row in sorted(measure_dependencies(table, candidates).collect() if candidates else []):
-        key, rows = tuple(row.determinant.split(",")), row.checked_rows
-        repeats = rows - row.key_values
-        if row.dependent in key:
-            if repeats <= tolerance * rows:
-                findings.append(Finding(relation, key, None, rows, repeats))
-        elif repeats >= MIN_REPEATS * rows and row.rows_to_fix <= tolerance * repeats:
-            without_key = max(0, sizes[frozenset([row.dependent])][0] - rows)
-            cost = row.key_values + row.rows_to_fix + without_key
-            findings.append(Finding(relation, key, row.dependent, rows, row.rows_to_fix, cost))
+        rows, errors = row.checked_rows, row.rows_to_fix
+        if errors <= tolerance * (rows - row.key_values):
+            cost = row.key_values + errors + max(0, filled[row.dependent] - rows)
+            key = tuple(row.determinant.split(","))
+            findings.append(Finding(relation, key, row.dependent, rows, errors, cost))
     return findings

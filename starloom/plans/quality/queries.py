@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import time_literal
 from starloom.model.staging import EXPORT_ROWS, NATURAL_KEYS
-from starloom.operators.profiling import heavy_values, measure_dependencies, profile_columns
+from starloom.operators.dependencies import measure_dependencies
+from starloom.operators.profiling import heavy_values, profile_columns
 from starloom.plans.quality import export, operational
 from starloom.plans.quality.normal_form import propose_normal_form
 from starloom.sources.inputs import read_current, read_export, read_snapshot
@@ -36,12 +37,10 @@ def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_export_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the session id and each natural key determine every other export column."""
-    candidates = [
-        ((determinant,), dependent)
-        for determinant in ("session_id", *NATURAL_KEYS)
-        for dependent in EXPORT_ROWS.columns
-        if dependent != determinant
-    ]
+    candidates = {
+        (key,): [column for column in EXPORT_ROWS.columns if column != key]
+        for key in ("session_id", *NATURAL_KEYS)
+    }
     return measure_dependencies(read_export(spark, data_dir), candidates).drop("checked_rows")
 
 

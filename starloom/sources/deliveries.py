@@ -123,7 +123,9 @@ def _record_pattern(schema: T.StructType) -> str:
 
 
 def _named_lines(files: DataFrame) -> DataFrame:
-    landed = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
+    """Name each line after its file, or after its delivery if ``land_lines`` wrote the file."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.when(landed != "", landed).otherwise(own_name)
+    delivery = F.when(folder.startswith("file_name="), F.substring_index(folder, "=", -1))
+    name = F.coalesce(delivery, own_name)
     return files.select(name.alias("file_name"), F.col("value").alias("line_text"))

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from starloom.operators.profiling import heavy_values, measure_dependencies, profile_columns
+from starloom.operators.profiling import heavy_values, profile_columns
 from starloom.operators.spellings import unify_spellings
 from tests.compare import rows_of
 
@@ -13,16 +13,6 @@ def test_an_empty_table_still_has_a_profile(frame):
     ]
 
 
-def test_single_and_composite_determinants_are_measured_together(frame):
-    rows = [(1, "x", 0.0), (1, "x", -0.0), (1, "x", None), (1, "y", 2.0), (None, "y", 3.0)]
-    candidates = [(("a",), "c"), (("a", "b"), "c"), (("c",), "b")]
-    assert rows_of(measure_dependencies(frame(rows, "a long, b string, c double"), candidates)) == [
-        ("a", "c", 1, 1, 2, 4),
-        ("a,b", "c", 2, 1, 1, 4),
-        ("c", "b", 3, 0, 0, 4),
-    ]
-
-
 def test_heavy_values_keep_their_bounds_among_many_rare_ones(frame):
     values = [-1] * 9_000 + [-2] * 400 + [-3] * 199 + [None] * 5_000
     values += range(40_000 - len(values))

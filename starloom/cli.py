@@ -16,7 +16,7 @@ from starloom.model.staging import EXPORT_ROWS
 from starloom.operators.constraints import ConstraintError
 from starloom.operators.frames import Tables
 from starloom.plans.ingest.job import build_from_csv
-from starloom.plans.normalise.job import load_report, normalise
+from starloom.plans.normalise.job import load_report, normalise, normalise_strictly
 from starloom.plans.tracking.job import apply_feed, change_report
 from starloom.plans.warehouse.load import create_empty, load, warehouse_totals
 from starloom.plans.warehouse.sync import sync
@@ -67,7 +67,13 @@ def _normalise(spark: SparkSession, options: Namespace) -> None:
     """Split a flat Parquet export into the eight normalised tables."""
     export = spark.read.schema(EXPORT_ROWS.schema).parquet(options.export)
     store = Store(spark, options.output)
-    _show(load_report(normalise(export, store, options.run_time, options.caseless)))
+    if not options.strict:
+        _show(load_report(normalise(export, store, options.run_time, options.caseless)))
+        return
+    report = normalise_strictly(export, store, Store(spark, options.strict), options.run_time)
+    _show(report)
+    if not report.first().published:
+        raise SystemExit(f"nothing was published: some rows were refused; see {options.strict}")
 
 
 def _track(spark: SparkSession, options: Namespace) -> None:
@@ -128,7 +134,13 @@ def _parser() -> ArgumentParser:
 
     build = command("build", _build, "csv_folder", "output")
     split = command("normalise", _normalise, "export", "output")
-    split.add_argument("--caseless", action="store_true", help="ignore case and trailing spaces")
+    mode = split.add_mutually_exclusive_group()
+    mode.add_argument("--caseless", action="store_true", help="ignore case and trailing spaces")
+    mode.add_argument(
+        "--strict",
+        metavar="FINDINGS",
+        help="load all rows or none, and write those that break a key to this store",
+    )
     for stamping in (build, split):
         stamping.add_argument(
             "--run-time",

@@ -1,8 +1,8 @@
 """Merge a source into a target, for tables that cannot be changed in place.
 
 A merge has two steps. ``plan_merge`` compares the two sides once and keeps only the rows that
-differ, and ``Merge.apply`` lays those over the target. Only the differences are sorted and
-numbered, and a merge that finds none has nothing to write.
+differ, and ``Merge.apply`` lays those over the target. Only inserted rows are sorted and
+numbered, and a merge that finds no difference has nothing to write.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import names_where
 from starloom.model.table import MergePolicy, WarehouseTable
 from starloom.operators.changes import DELETED
-from starloom.operators.numbering import number_rows_measured
+from starloom.operators.numbering import number_rows
 from starloom.runtime.scratch import materialise_measured
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -95,19 +95,21 @@ def plan_merge(
     """
     key, surrogate = table.business_key, table.surrogate_key
     how = "right_outer" if table.policy is MergePolicy.UPSERT else "full_outer"
-    pairs = pair_rows(target, source, key, how)
-    kept_key = [F.col(f"target.{surrogate}")] if surrogate else []
+    if table.policy is MergePolicy.INSERT_DELETE:
+        target = target.drop(*table.values)
+    kept_key = [f"target.{surrogate}"] if surrogate else []
     values = [f"source.{column}" for column in table.values]
-    changes = pairs.select(*kept_key, *key, *values, _action(table).alias("action"))
-    changes = changes.where(F.isnotnull("action"))
-
-    tallies = {action: F.expr(f"count_if(action = '{action}')") for action in _ACTIONS}
-    if not surrogate:
-        return Merge(table, *materialise_measured(changes, **tallies))
-    inserts_first = [F.isnotnull(surrogate), *key]
-    changes, counts = number_rows_measured(changes, inserts_first, "_new_key", last_key, **tallies)
-    keyed = changes.withColumn(surrogate, F.coalesce(surrogate, "_new_key")).drop("_new_key")
-    return Merge(table, keyed, counts)
+    changes, counts = materialise_measured(
+        pair_rows(target, source, key, how)
+        .select(*kept_key, *key, *values, _action(table).alias("action"))
+        .where("action IS NOT NULL"),
+        **{action: F.expr(f"count_if(action = '{action}')") for action in _ACTIONS},
+    )
+    if surrogate and counts["inserted"]:
+        inserted = changes.where("action = 'inserted'").drop(surrogate)
+        others = changes.where("action <> 'inserted'")
+        changes = others.unionByName(number_rows(inserted, key, surrogate, after=last_key))
+    return Merge(table, changes, counts)
 
 
 def pair_rows(

@@ -6,7 +6,6 @@ ranges instead, and a row's number is its place in its range plus the sizes of t
 
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +22,20 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, which counts the rows from ``after + 1`` in the given order.
 
-    The numbers are reproducible if no two rows tie.
-    """
-    return number_rows_measured(rows, order, name, after)[0]
-
-
-def number_rows_measured(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``number_rows``, and evaluate the given aggregates in the same pass.
-
-    Range bounds come from a sample, so the sorted rows are written down before they are counted:
-    a recomputed task cannot shift any number. Only one count per range is collected.
+    The numbers are reproducible if no two rows tie. Range bounds come from a sample, so the sorted
+    rows are written down before they are counted: a recomputed task cannot shift any number. Only
+    one count per range is collected.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     range_id = F.shiftright("_place", _ROW_BITS).cast("int")
     placed = ordered.withColumn("_place", F.monotonically_increasing_id())
-    placed, measured = materialise_measured(placed, last_range=F.max(range_id), **metrics)
-    last_range = measured.pop("last_range") or 0
+    placed, measured = materialise_measured(placed, last_range=F.max(range_id))
+    last_range = measured["last_range"] or 0
     sizes = dict(placed.groupBy(range_id).count().collect()) if last_range else {}
     starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=after + 1)
     first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     place_in_range = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    numbered = placed.withColumn(name, first_numbers[range_id] + place_in_range)
-    return numbered.drop("_place"), measured
+    return placed.withColumn(name, first_numbers[range_id] + place_in_range).drop("_place")
 
 
 def rank_keys(

@@ -6,6 +6,7 @@ join. The result is exactly what comparing every customer with every account wou
 pairs are formed, even for a name or phone that a large part of the accounts share.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,35 +22,37 @@ from starloom.runtime.scratch import materialise
 MIN_WORD_LENGTH = 3
 MIN_NEAR_LENGTH = 8
 
+# How similar two names must be before a rule merges their records unseen.
+ANY_NAME, SIMILAR_NAME, NEVER = 0.0, 0.8, math.inf
+
 
 @dataclass(frozen=True)
 class Rule:
-    """The traits that two records must share, and whether that is enough to merge them unseen."""
+    """The traits that two records must share, and the name similarity that then settles it."""
 
     traits: tuple[str, ...]
-    decisive: bool = True
+    settled_by: float
 
     @property
     def name(self) -> str:
         return "+".join(self.traits)
 
 
-# Strongest first. The traits are those of ``_traits``.
+# Strongest first. The traits are those of ``_traits``. One contact alone may be a family's.
 RULES = (
-    Rule(("name", "email", "phone")),
-    Rule(("word", "email", "phone")),
-    Rule(("name", "email")),
-    Rule(("name", "phone")),
-    Rule(("email", "phone")),
-    Rule(("word", "email")),
-    Rule(("near_name", "phone")),
-    Rule(("name", "mailbox")),
-    Rule(("email",), decisive=False),
-    Rule(("word", "phone"), decisive=False),
-    Rule(("word", "mailbox"), decisive=False),
-    Rule(("phone",), decisive=False),
-    Rule(("name",), decisive=False),
-    Rule(("near_name",), decisive=False),
+    Rule(("name", "email", "phone"), ANY_NAME),
+    Rule(("word", "email", "phone"), ANY_NAME),
+    Rule(("name", "email"), ANY_NAME),
+    Rule(("name", "phone"), ANY_NAME),
+    Rule(("email", "phone"), ANY_NAME),
+    Rule(("name", "mailbox"), ANY_NAME),
+    Rule(("word", "email"), SIMILAR_NAME),
+    Rule(("word", "phone"), SIMILAR_NAME),
+    Rule(("email",), SIMILAR_NAME),
+    Rule(("phone",), SIMILAR_NAME),
+    Rule(("word", "mailbox"), NEVER),
+    Rule(("name",), NEVER),
+    Rule(("near_name",), NEVER),
 )
 
 _CONTACT = ["customer_name", "customer_email", "customer_phone"]
@@ -59,8 +62,8 @@ _MATCH_KEY = ["first", "others", "rule_no"]
 def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per distinct customer of the export, with the account that meets the best rule.
 
-    ``decision`` is ``match`` if that rule is decisive and only one account meets it, ``new`` if no
-    account meets any rule, and otherwise ``review``. Where several accounts tie, the row is
+    ``decision`` is ``match`` if only one account meets that rule and the names settle it, ``new``
+    if no account meets any rule, and otherwise ``unsure``. Where several accounts tie, the row is
     ``ambiguous`` and shows the lowest id. ``name_similarity`` runs from 0 to 1.
     """
     customers = export.select(*_CONTACT).dropna("all").distinct()
@@ -89,14 +92,16 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
         "customerid", "customer_name AS account_name", "words AS account_words"
     )
     rule_no = F.col("rule_no")
-    certain = F.get(F.lit([rule.decisive for rule in RULES]), rule_no) & ~F.col("ambiguous")
-    decision = F.when(rule_no.isNull(), "new").when(certain, "match").otherwise("review")
+    similarity = _similarity(F.col("words"), F.col("account_words"))
+    needed = F.get(F.lit([rule.settled_by for rule in RULES]), rule_no)
+    certain = (F.zeroifnull(similarity) >= needed) & ~F.col("ambiguous")
+    decision = F.when(rule_no.isNull(), "new").when(certain, "match").otherwise("unsure")
     return incoming.join(best.join(names, "customerid"), "record", "left").select(
         *_CONTACT,
         "customerid",
         "account_name",
         F.get(F.lit([rule.name for rule in RULES]), rule_no).alias("evidence"),
-        _similarity(F.col("words"), F.col("account_words")).alias("name_similarity"),
+        similarity.alias("name_similarity"),
         F.coalesce("ambiguous", F.lit(False)).alias("ambiguous"),
         decision.alias("decision"),
     )

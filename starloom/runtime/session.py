@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join needs no sort where every partition of its smaller side turns out to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A table and its quarantine are written side by side, without sorting the rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A sync runs several hundred distinct stages, and every later sync runs the same ones.

@@ -186,11 +186,6 @@ class Draft(Version):
         """Make the table empty, with the given columns and types."""
         self.replace(name, literal_rows(self.store.spark, [], schema))
 
-    def drop(self, name: str) -> None:
-        """Leave the table out of this version, if it exists."""
-        self.entries.pop(name, None)
-        self.entries.pop(_patches_of(name), None)
-
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         folder, (count,) = self._write(name, rows, [F.count("*")])

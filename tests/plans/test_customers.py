@@ -70,9 +70,10 @@ def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
         ("Пепир Росафим", "new@example.org", "1-555-010-0001"): (1, "name+phone", "match"),
         ("Lazuvar, Napor", "NAPOR@example.org", None): (2, "name+mailbox", "match"),
         ("Pepir Rosfaim", " pepir@example.com", None): (1, "word+email", "match"),
-        ("NaporLazuvr", None, "15550100002"): (2, "near_name+phone", "match"),
-        ("Pepir Rosafin", None, None): (1, "near_name", "review"),
-        ("Twin Kelatur", None, None): (3, "name", "review"),
+        ("NaporLazuvr", None, "15550100002"): (2, "phone", "match"),
+        ("Sibel Lazuvar", None, "15550100002"): (2, "word+phone", "unsure"),
+        ("Pepir Rosafin", None, None): (1, "near_name", "unsure"),
+        ("Twin Kelatur", None, None): (3, "name", "unsure"),
         ("Twin Kelatur", "twin.b@example.com", None): (4, "name+email", "match"),
         ("Nobody Known", "", "000-0000"): (None, None, "new"),
     }

@@ -27,6 +27,15 @@ def test_the_life_of_a_warehouse(spark, tmp_path, capsys):
     assert Store(spark, warehouse).current().number == 2
 
 
+def test_a_refused_strict_load_fails_the_command(spark, tmp_path):
+    export, tables, findings = (str(tmp_path / name) for name in "etf")
+    hall.export(spark, ",,,,Kai,Second role" + "," * 12).write.parquet(export)
+    with pytest.raises(SystemExit, match="nothing was published"):
+        main(["normalise", export, tables, "--strict", findings])
+    assert Store(spark, tables).current().number == 0
+    assert Store(spark, findings).current().row_count("staff") == 2
+
+
 def test_ready_made_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "load_dim_staff" in capsys.readouterr().out

@@ -19,7 +19,7 @@ from starloom.plans.ingest.job import build_from_csv
 from starloom.plans.normalise.job import load_report, normalise, normalise_strictly
 from starloom.plans.tracking.job import apply_feed, change_report
 from starloom.plans.warehouse.load import create_empty, load, warehouse_totals
-from starloom.plans.warehouse.sync import sync
+from starloom.plans.warehouse.sync import sync, sync_changes
 from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import build_session
 from starloom.sources.inputs import read_snapshot
@@ -78,8 +78,7 @@ def _normalise(spark: SparkSession, options: Namespace) -> None:
 
 def _track(spark: SparkSession, options: Namespace) -> None:
     """Apply a Parquet change feed to the normalised tables and stamp the changed rows."""
-    before = _operational(spark, options.source)
-    feed = spark.read.schema(CHANGE_FEED.schema).parquet(options.feed)
+    before, feed = _operational(spark, options.source), _feed(spark, options.feed)
     _show(change_report(before, feed, apply_feed(before, feed, Store(spark, options.output))))
 
 
@@ -96,8 +95,11 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Merge the normalised tables into a warehouse."""
-    source = _operational(spark, options.source)
-    run = sync(source, Store(spark, options.warehouse), options.restate)
+    source, store = _operational(spark, options.source), Store(spark, options.warehouse)
+    if options.feed:
+        run = sync_changes(source, _feed(spark, options.feed), store)
+    else:
+        run = sync(source, store, options.restate)
     _show(run.report())
     run.require_published()
 
@@ -151,7 +153,8 @@ def _parser() -> ArgumentParser:
     command("track", _track, "source", "feed", "output")
     command("create", _create, "warehouse")
     command("load", _load, "source", "warehouse")
-    merge = command("sync", _sync, "source", "warehouse")
+    merge = command("sync", _sync, "source", "warehouse").add_mutually_exclusive_group()
+    merge.add_argument("--feed", help="compare only what these changes since the last sync affect")
     merge.add_argument("--restate", action="store_true", help="also correct loaded facts")
     command("status", _status, "store")
     command("run", _run, "query", "data_dir", "output")
@@ -165,6 +168,10 @@ def _operational(spark: SparkSession, folder: str) -> Tables:
     return version if version.number else read_snapshot(spark, folder)
 
 
+def _feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CHANGE_FEED.schema).parquet(path)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

@@ -16,7 +16,7 @@ from starloom.plans.learning.fitting import fit_clusters
 from starloom.runtime.scratch import materialise, materialise_measured
 
 TASTES = 8
-TASTE_FEATURES = 1_024
+TASTE_FEATURES = 1 << 12
 
 # A taste group's own habits weigh as much as everyone's once it has this many customers.
 PRIOR_CUSTOMERS = 50
@@ -30,7 +30,8 @@ def frequent_bundles(
     """Every set of two or more services that enough sessions share, with its support and lift.
 
     Rare services are dropped before baskets are formed, and single services after; neither can
-    be part of a bundle. FP-growth then finds the sets without listing any basket's subsets.
+    be part of a bundle. No basket is then larger than the mean one divided by ``min_share``, and
+    FP-growth finds the sets without listing any basket's subsets.
     """
     sessions = links.select("sessionid").distinct().count()
     needed = max(min_sessions, math.ceil(min_share * sessions))
@@ -77,9 +78,9 @@ def recommend(sessions: DataFrame, links: DataFrame, cutoff: date, places: int =
     uses = materialise(
         links.join(sessions.where(present("customerid", "starttime")), "sessionid")
         .groupBy("customerid", "serviceid")
-        .agg(F.bool_or(early).alias("tried"), F.bool_or(~early).alias("taken"))
+        .agg(F.count_if(early).alias("times"), F.bool_or(~early).alias("taken"))
     )
-    tried = uses.where("tried")
+    tried = uses.where("times > 0")
     members = _taste_groups(tried)
     ranking = _rank_services(tried, members)
 
@@ -89,8 +90,8 @@ def recommend(sessions: DataFrame, links: DataFrame, cutoff: date, places: int =
     return (
         shortlists.join(ranking, ["taste", "rank"])
         .join(uses, ["customerid", "serviceid"], "left")
-        .fillna(False, ["tried", "taken"])
-        .where("NOT tried")
+        .fillna({"times": 0, "taken": False})
+        .where("times = 0")
         .select("customerid", place.alias("place"), "serviceid", "score", "taken")
         .where(F.col("place") <= places)
     )
@@ -98,10 +99,13 @@ def recommend(sessions: DataFrame, links: DataFrame, cutoff: date, places: int =
 
 def _taste_groups(tried: DataFrame) -> DataFrame:
     """Each customer's number of ``services`` and ``taste``: their cluster of TF-IDF vectors."""
+    # Services are hashed to features and uses counted in doublings, which bounds every set.
+    feature = F.xxhash64("serviceid").bitwiseAND(TASTE_FEATURES - 1).alias("feature")
+    weight = F.ceil(F.log2(F.col("times") + 1)).cast("int").alias("weight")
+    habits = F.collect_set(F.struct(feature, weight))
+    used = F.flatten(F.transform(habits, lambda habit: F.array_repeat(habit.feature, habit.weight)))
     customers, measured = materialise_measured(
-        tried.groupBy("customerid").agg(
-            F.collect_list("serviceid").alias("used"), F.count("*").alias("services")
-        ),
+        tried.groupBy("customerid").agg(used.alias("used"), F.count("*").alias("services")),
         size=F.count("*"),
     )
     if measured["size"] < TASTES * PRIOR_CUSTOMERS:
@@ -117,7 +121,7 @@ def _taste_groups(tried: DataFrame) -> DataFrame:
 
 
 def _rank_services(tried: DataFrame, members: DataFrame) -> DataFrame:
-    """Every service's ``score`` and ``rank`` within each taste group."""
+    """Every service's ``score`` and ``rank`` per taste group; a window holds one catalogue."""
     sizes = dict(members.groupBy("taste").count().collect())
     size = F.lit([sizes.get(taste, 0) for taste in range(TASTES)])[F.col("taste")]
     users = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES)))

@@ -17,7 +17,7 @@ from starloom.plans.warehouse import audits
 from starloom.plans.warehouse.load import create_empty, draft_load, load, warehouse_totals
 from starloom.plans.warehouse.mart import publish_mart
 from starloom.plans.warehouse.rows import SOURCE_ROWS
-from starloom.plans.warehouse.sync import merge_tables, sync
+from starloom.plans.warehouse.sync import merge_tables, sync, sync_changes
 from starloom.sources.inputs import read_current, read_feed, read_snapshot
 from starloom.sources.store import Store
 
@@ -35,6 +35,14 @@ def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync(read_current(spark, data_dir), store).report()
 
 
+def sync_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach the same tables as the full sync by comparing only what the feed can have affected."""
+    store = Store.scratch(spark, "warehouse")
+    load(read_snapshot(spark, data_dir), store)
+    run = sync_changes(read_current(spark, data_dir), read_feed(spark, data_dir), store)
+    return run.report().drop("matched")
+
+
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse empty, fill it with an ordinary sync and report its totals."""
     store = Store.scratch(spark, "warehouse")

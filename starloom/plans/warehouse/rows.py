@@ -107,9 +107,8 @@ def payment_columns() -> list[Column]:
 def bridge_rows(source: Tables, warehouse: Tables) -> DataFrame:
     """Links between facts and services, at the cost that the dimension holds now."""
     services = warehouse[model.DIM_SERVICE.name].withColumnRenamed("service_id", "serviceid")
-    priced = source["session_services"].join(services, "serviceid")
-    links = priced.select("sessionid", "service_key", "service_cost")
-    return with_surrogate_keys(links, warehouse, sessionid=model.FACT_SESSION)
+    links = with_surrogate_keys(source["session_services"], warehouse, sessionid=model.FACT_SESSION)
+    return links.join(services, "serviceid").select(*model.FACT_SESSION_SERVICE.columns)
 
 
 def with_surrogate_keys(rows: DataFrame, warehouse: Tables, **parents: WarehouseTable) -> DataFrame:

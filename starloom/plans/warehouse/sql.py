@@ -144,6 +144,7 @@ _LOADED_MID_MARCH = f"""
 WITH {changed_tables("mid", "changed_at < '2025-03-15'")}, {loaded("old", "mid")}, {CURRENT}"""
 
 SYNC_REPORT = _SYNCED + _MERGE_FIGURES
+SYNC_CHANGES = f"SELECT * EXCLUDE (matched) FROM ({SYNC_REPORT})"
 
 RESTATEMENT_REPORT = f"""
 {_LOADED_MID_MARCH}, {_merged("new", "now", "old", restate=True)} {_MERGE_FIGURES}"""

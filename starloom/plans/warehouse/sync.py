@@ -26,9 +26,12 @@ from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.merge import Merge, plan_merge
 from starloom.plans.warehouse.load import STAGES, last_key_of, warehouse_totals
 from starloom.plans.warehouse.rows import SOURCE_ROWS
+from starloom.plans.warehouse.scopes import affected_sides
 from starloom.runtime.parallel import for_each
 from starloom.sources.store import Draft, Store, Version
 
+Merges = dict[WarehouseTable, Merge]
+
 
 @dataclass(frozen=True)
 class SyncRun:
@@ -36,7 +39,7 @@ class SyncRun:
 
     before: Version
     after: Version
-    merges: dict[WarehouseTable, Merge]
+    merges: Merges
     violations: dict[Constraint, int]
 
     @property
@@ -105,15 +108,26 @@ def sync(source: Tables, store: Store, restate: bool = False) -> SyncRun:
     refuses every sync; ``restate`` is the way out, and gives facts their current values under
     their old surrogate keys.
     """
-    before, draft = store.current(), store.draft()
-    if not before.number:
-        raise ValueError(f"there is no warehouse in {store.root}; load one or create it empty")
-    merges = merge_tables(source, draft, restate=restate)
-    # The previous version passed, so only a table that changed can have broken a key.
-    changed = {table for table, merge in merges.items() if merge.changes_anything}
-    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.key.table} & changed]
-    violations = count_violations(draft, at_risk)
-    return SyncRun(before, draft if violations else draft.publish(), merges, violations)
+    before, draft = _begin(store)
+    return _finish(before, draft, merge_tables(source, draft, restate=restate))
+
+
+def sync_changes(source: Tables, feed: DataFrame, store: Store) -> SyncRun:
+    """Give the same tables as ``sync``, comparing only the rows that ``feed`` can have affected.
+
+    ``source`` is the tables after the feed, which must hold every change since the last published
+    sync. Only the dates of changed rows count as matched.
+    """
+    before, draft = _begin(store)
+    merges: Merges = {}
+
+    def merge_table(table: WarehouseTable) -> Merge:
+        target, narrowed = affected_sides(table, before, source, feed, merges)
+        return _merge_into(draft, table, target, SOURCE_ROWS[table](narrowed, draft))
+
+    for stage in STAGES:
+        merges |= for_each(store.spark, stage, merge_table)
+    return _finish(before, draft, merges)
 
 
 def merge_tables(
@@ -121,26 +135,45 @@ def merge_tables(
     draft: Draft,
     tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES,
     restate: bool = False,
-) -> dict[WarehouseTable, Merge]:
+) -> Merges:
     """Merge ``tables`` within a draft: dimensions, then session facts, then their children."""
 
     def merge_table(table: WarehouseTable) -> Merge:
-        target, last_key = draft[table.name], last_key_of(table)
-        issued = draft.state[last_key] if table.surrogate_key else 0
         rows = SOURCE_ROWS[table](source, draft)
         if restate and table.policy is MergePolicy.INSERT_DELETE:
             table = replace(table, policy=MergePolicy.MIRROR)
-        merge = plan_merge(target, rows, table, issued)
-        if merge.displaced:
-            draft.replace(table.name, merge.apply(target))
-        elif merge.changes_anything:
-            draft.append(table.name, merge.written)
-        if table.surrogate_key:
-            draft.state[last_key] = issued + merge.counts["inserted"]
-        return merge
-
-    merges = {}
+        return _merge_into(draft, table, draft[table.name], rows)
+
+    merges: Merges = {}
     for stage in STAGES:
         due = [table for table in stage if table in tables]
         merges |= for_each(draft.store.spark, due, merge_table)
     return merges
+
+
+def _begin(store: Store) -> tuple[Version, Draft]:
+    before = store.current()
+    if not before.number:
+        raise ValueError(f"there is no warehouse in {store.root}; load one or create it empty")
+    return before, store.draft()
+
+
+def _merge_into(draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame) -> Merge:
+    """Compare ``rows`` with ``target``, the table or a part of it, and store the result."""
+    last_key = last_key_of(table)
+    merge = plan_merge(target, rows, table, draft.state[last_key] if table.surrogate_key else 0)
+    if merge.displaced:
+        draft.replace(table.name, merge.apply(draft[table.name]))
+    elif merge.changes_anything:
+        draft.append(table.name, merge.written)
+    if table.surrogate_key:
+        draft.state[last_key] += merge.counts["inserted"]
+    return merge
+
+
+def _finish(before: Version, draft: Draft, merges: Merges) -> SyncRun:
+    # The previous version passed, so only a table that changed can have broken a key.
+    changed = {table for table, merge in merges.items() if merge.changes_anything}
+    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.key.table} & changed]
+    violations = count_violations(draft, at_risk)
+    return SyncRun(before, draft if violations else draft.publish(), merges, violations)

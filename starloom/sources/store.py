@@ -14,10 +14,12 @@ at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -38,6 +40,7 @@ MAX_FOLDERS = 32
 # Patches are folded into their table once they hold this share of its rows.
 MAX_PATCH_SHARE = 0.5
 
+_WRITE_FOLDER = re.compile(r"(?P<version>\d+)-[0-9a-f]{32}")
 _PATCH_NO = "_patch_no"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -99,7 +102,7 @@ class Store:
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The folders that the newest ``keep`` versions do not need, for a retention job to remove.
 
-        Those of a run that may still be writing are not among them.
+        Those of a run that may still be writing are not among them, nor any that others put there.
         """
         newest = self.current().number
         used = {
@@ -113,7 +116,8 @@ class Store:
             for table in self.files.names(self.root)
             if not table.startswith("_")
             for write in self.files.names(f"{self.root}/{table}")
-            if f"{table}/{write}" not in used and int(write.partition("-")[0]) <= newest
+            if (own := _WRITE_FOLDER.fullmatch(write))
+            if int(own["version"]) <= newest and f"{table}/{write}" not in used
         ]
 
     def manifest_path(self, number: int) -> str:
@@ -177,7 +181,7 @@ class Draft(Version):
 
     def publish(self) -> Version:
         """Make this the current version. Raises ``FileExistsError`` if another run came first."""
-        tables = {name: asdict(entry) for name, entry in sorted(self.entries.items())}
+        tables = {name: dataclasses.asdict(entry) for name, entry in sorted(self.entries.items())}
         manifest = json.dumps({"tables": tables, "state": self.state})
         self.store.files.create_text(self.store.manifest_path(self.number), manifest)
         return Version(self.store, self.number, dict(self.entries), dict(self.state))
@@ -188,8 +192,8 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        folder, (count,) = self._write(name, rows, [F.count("*")])
-        self.entries[name] = StoredTable(rows.schema.jsonValue(), {folder: count})
+        folder, measured = self._write(name, rows)
+        self.entries[name] = StoredTable(rows.schema.jsonValue(), {folder: measured["rows"]})
         self.entries.pop(_patches_of(name), None)
 
     def replace_all(self, tables: Tables) -> None:
@@ -198,31 +202,28 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as read back."""
-        folder, (count,) = self._write(name, rows, [F.count("*")])
-        self._attach(name, rows.schema, folder, count)
-        return self._read(StoredTable(rows.schema.jsonValue(), {folder: count}))
+        folder, measured = self._write(name, rows)
+        self._attach(name, rows.schema, folder, measured["rows"])
+        return self._read(StoredTable(rows.schema.jsonValue(), {folder: measured["rows"]}))
 
     def append_screened(
         self, name: str, rows: DataFrame, columns: Sequence[str], quarantined: Sequence[str]
     ) -> None:
         """Append the rows without a ``reason`` to the table and the rest to its quarantine.
 
-        One pass writes both. The table gets ``columns`` and the quarantine gets ``quarantined``.
+        The table gets ``columns`` and the quarantine gets ``quarantined``. One pass writes both, so
+        the table's files also have the quarantine's own columns, filled with nulls.
         """
-        rejected = F.col("rejected")
-        folder, (good, bad) = self._write(
-            name,
-            rows.withColumn("rejected", F.isnotnull("reason")),
-            [F.count_if(~rejected), F.count_if(rejected)],
-            partition_by="rejected",
-        )
-        schema = rows.schema
+        rejected = F.isnotnull("reason")
+        blanked = {c: F.when(rejected, F.col(c)) for c in quarantined if c not in columns}
+        marked = rows.withColumns({**blanked, "rejected": rejected})
+        folder, measured = self._write(name, marked, "rejected", bad=F.count_if("rejected"))
         for table, names, flag, count in (
-            (name, columns, "false", good),
-            (quarantine_of(name), quarantined, "true", bad),
+            (name, columns, "false", measured["rows"] - measured["bad"]),
+            (quarantine_of(name), quarantined, "true", measured["bad"]),
         ):
-            kept = StructType([schema[column] for column in names])
-            self._attach(table, kept, f"{folder}/rejected={flag}", count)
+            schema = StructType([rows.schema[column] for column in names])
+            self._attach(table, schema, f"{folder}/rejected={flag}", count)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[int | None] | None = None
@@ -238,7 +239,7 @@ class Draft(Version):
             earlier = self.entries[name].folders if name in self else {}
             kept = {path: count for path, count in earlier.items() if not path.endswith(stale)}
         # Rebalancing merges small partitions' files and splits a large partition over many tasks.
-        folder, _ = self._write(name, rows.hint("rebalance", column), [F.count("*")], column)
+        folder, _ = self._write(name, rows.hint("rebalance", column), column)
         written = self.store.spark.read.schema(rows.schema).parquet(f"{self.store.root}/{folder}")
         sizes = written.groupBy(column).count().collect()
         folders = {folder + _partition(column, value): count for value, count in sizes}
@@ -258,20 +259,20 @@ class Draft(Version):
         self.append(patches, changes.withColumn(_PATCH_NO, F.lit(earlier).cast("long")))
         if self.row_count(patches) == earlier:
             return
-        entry = self.entries[name] = replace(self.entries[name], patch_key=list(key))
+        entry = self.entries[name] = dataclasses.replace(self.entries[name], patch_key=list(key))
         if self.row_count(patches) > MAX_PATCH_SHARE * sum(entry.folders.values()):
             self.replace(name, self[name])
 
     def _write(
-        self, name: str, rows: DataFrame, counts: Sequence[Column], partition_by: str | None = None
-    ) -> tuple[str, list[int]]:
+        self, name: str, rows: DataFrame, partition_by: str | None = None, **metrics: Column
+    ) -> tuple[str, dict[str, int]]:
+        """Write to a new folder. Returns it with its number of ``rows`` and any other metrics."""
         folder = f"{name}/{self.number}-{uuid4().hex}"
         observation = Observation()
-        labels = [f"count_{index}" for index in range(len(counts))]
-        observed = rows.observe(observation, *(c.alias(n) for c, n in zip(counts, labels)))
+        named = [metric.alias(label) for label, metric in metrics.items()]
+        observed = rows.observe(observation, F.count("*").alias("rows"), *named)
         observed.write.parquet(f"{self.store.root}/{folder}", partitionBy=partition_by)
-        measured = observation.get
-        return folder, [measured[label] for label in labels]
+        return folder, observation.get
 
     def _attach(self, name: str, schema: StructType, folder: str, count: int) -> None:
         entry = self.entries.get(name, StoredTable(schema.jsonValue()))
@@ -282,10 +283,10 @@ class Draft(Version):
         folders = entry.folders | ({folder: count} if count else {})
         if len(folders) > MAX_FOLDERS:
             small = sorted(folders, key=folders.get)[: len(folders) // 2]
-            rows = self._read(replace(entry, folders={path: folders.pop(path) for path in small}))
-            merged, (count,) = self._write(name, rows.hint("rebalance"), [F.count("*")])
-            folders[merged] = count
-        self.entries[name] = replace(entry, folders=folders)
+            pieces = StoredTable(entry.schema, {path: folders.pop(path) for path in small})
+            merged, measured = self._write(name, self._read(pieces).hint("rebalance"))
+            folders[merged] = measured["rows"]
+        self.entries[name] = StoredTable(entry.schema, folders)
 
 
 def quarantine_of(name: str) -> str:

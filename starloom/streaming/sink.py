@@ -36,9 +36,13 @@ class StreamJob:
         Each batch is published as one version, together with its number. A batch that Spark
         delivers again after a stop is therefore either wholly missing or recognised and skipped.
         """
+        checkpoint = f"{store.root}/_checkpoint"
 
         def publish(batch: DataFrame, batch_no: int) -> None:
-            draft = store.draft()
+            draft, stream_id = store.draft(), store.files.read_text(f"{checkpoint}/metadata")
+            # A new checkpoint counts from 0 again, so its batch numbers would mean other rows.
+            if draft.state.setdefault("stream_id", stream_id) != stream_id:
+                raise RuntimeError(f"{store.root} was written with another checkpoint")
             if batch_no <= draft.state.get("batch_no", -1):
                 # Spark commits its own state only while the batch is being computed.
                 batch.write.format("noop").mode("append").save()
@@ -51,7 +55,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(publish)
         with session_settings(store.spark, STATE_SETTINGS):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from starloom.operators.constraints import ConstraintError
 from starloom.plans.warehouse.load import create_empty, load
 from starloom.plans.warehouse.mart import publish_mart
 from starloom.plans.warehouse.rows import SOURCE_ROWS
-from starloom.plans.warehouse.sync import sync
+from starloom.plans.warehouse.sync import sync, sync_changes
 from starloom.sources.store import Store
 from tests import hall
 from tests.compare import rows_of
@@ -124,6 +124,24 @@ def test_a_parent_goes_with_its_children_and_its_key_never_returns(warehouse, af
     assert keys == [(1, 1), (4, 4), (5, 4)]
 
 
+def test_a_change_to_a_parent_alone_reaches_its_descendants(spark, warehouse, after, hall_tables):
+    removal = [
+        change(1, "table_types", "D", tabletypeid=2),
+        change(2, "services", "D", serviceid=1),
+    ]
+    thinned = sync_changes(after(*removal), hall.feed(spark, *removal), warehouse)
+    assert rows_of(thinned.after["fact_session"], "session_id") == [(1,), (3,)]
+    assert rows_of(thinned.after["fact_payment"], "payment_id") == [(1,)]
+    assert as_text(thinned.after["fact_session_service"]) == ["1,2,4.50"]
+
+    feed = hall.feed(
+        spark, change(3, "table_types", "I", tabletypeid=2), change(4, "services", "I", serviceid=1)
+    )
+    restored = sync_changes(hall_tables, feed, warehouse).require_published()
+    assert rows_of(restored["fact_payment"], "session_key") == [(1,), (4,), (4,)]
+    assert as_text(restored["fact_session_service"]) == ["1,2,4.50", "1,3,3.00"]
+
+
 def test_a_frozen_fact_blocks_its_old_parent_until_it_is_restated(warehouse, after):
     source = after(
         change(1, "sessions", "U", sessionid=2, customerid=2, tablenumber=2, staffid=2),

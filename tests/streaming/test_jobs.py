@@ -52,6 +52,15 @@ def test_a_stop_in_mid_batch_neither_loses_nor_doubles_rows(deliver, monkeypatch
     assert rows_of(tables[monitors.ACTIVITY]) == [("oltp_staff", hour(0), 3, 0, 3, 0, 1, 7200)]
 
 
+def test_tables_written_with_another_checkpoint_are_left_alone(deliver, store):
+    draft = store.draft()
+    draft.state.update(stream_id="an earlier stream", batch_no=5)
+    draft.publish()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        deliver(monitors.watch_activity, change(1, "staff", "U"))
+    assert store.current().number == 1
+
+
 def test_a_late_change_neither_overwrites_nor_revives(deliver, store, hall_tables):
     store.save(sessions=mirrors.starting_copy(hall_tables["sessions"]))
     job = partial(mirrors.track_table, SESSIONS)

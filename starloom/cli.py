@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 import starloom
 from starloom.model.operational import CHANGE_FEED
 from starloom.model.staging import EXPORT_ROWS
-from starloom.operators.constraints import ConstraintError
 from starloom.operators.frames import Tables
+from starloom.operators.verification import ConstraintError
 from starloom.plans.ingest.job import build_from_csv
 from starloom.plans.normalise.job import load_report, normalise, normalise_strictly
 from starloom.plans.tracking.job import apply_feed, change_report
@@ -29,7 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if broken keys kept it from publishing."""
+    """Run one command. Returns 1 if broken keys or a missing input kept it from publishing."""
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, query in ready_made_queries().items():
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             options.command(spark, options)
-    except ConstraintError as error:
+    except (ConstraintError, FileNotFoundError) as error:
         print(f"nothing was published: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,14 +1,12 @@
 """Primary, unique and foreign keys as queries, since Parquet enforces none of them."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starloom.functions.columns import any_of, present, word_and_bit
+from starloom.functions.columns import any_of, present
 from starloom.model.table import Table
 from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.groups import join_groups
@@ -31,8 +29,8 @@ class Constraint:
     columns: tuple[str, ...]
 
     @property
-    def key(self) -> "Constraint":
-        """The primary key that a foreign key points at; any other constraint is its own key."""
+    def target(self) -> "Constraint":
+        """The primary key that a foreign key points at; any other key is its own target."""
         if self.kind != FOREIGN:
             return self
         parent = self.table.foreign_keys[self.columns[0]]
@@ -42,14 +40,6 @@ class Constraint:
         return f"{self.kind} key {self.table.name}({', '.join(self.columns)})"
 
 
-class ConstraintError(Exception):
-    """Some rows break their keys. ``violations`` counts them per constraint."""
-
-    def __init__(self, violations: Mapping[Constraint, int]) -> None:
-        super().__init__("; ".join(f"{rows} rows break {key}" for key, rows in violations.items()))
-        self.violations = dict(violations)
-
-
 def constraints_of(tables: Iterable[Table], *kinds: str) -> list[Constraint]:
     """The constraints that ``tables`` declare, optionally only those of the given kinds."""
     found = []
@@ -80,7 +70,7 @@ def violating_rows(tables: Tables, constraint: Constraint) -> DataFrame:
     rows, columns = tables[constraint.table.name], constraint.columns
     if constraint.kind == FOREIGN:
         orphans = rows.where(present(*columns)).join(
-            _parent_keys(tables, constraint), list(columns), "left_anti"
+            parent_keys(tables, constraint), list(columns), "left_anti"
         )
         return orphans.select(*rows.columns)
     broken = F.col("count") > 1
@@ -96,7 +86,7 @@ def dangling_rows(tables: Tables, foreign_keys: Sequence[Constraint]) -> DataFra
     for constraint in foreign_keys:
         (column,) = constraint.columns
         found = f"_found_{column}"
-        parents = _parent_keys(tables, constraint).distinct().withColumn(found, F.lit(True))
+        parents = parent_keys(tables, constraint).distinct().withColumn(found, F.lit(True))
         checked = join_groups(checked, parents, [column], "left")
         missing.append(F.isnotnull(column) & F.isnull(found))
     return checked.where(any_of(missing)).select(*rows.columns)
@@ -114,17 +104,6 @@ def children_per_parent(tables: Tables, foreign_keys: Sequence[Constraint]) -> D
     return pointers.dropna().groupBy("parent_key").agg(F.count("*").alias("children"))
 
 
-def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> dict[Constraint, int]:
-    """The number of offending rows for each constraint that is broken.
-
-    All constraints share one scan of each table and one shuffle, and there is no join. That pass
-    packs 64 neighbouring integer keys into the bits of one row, which is enough to tell exactly
-    which constraints hold. Only the broken ones get a second pass, key by key, for their counts.
-    """
-    broken = _tally(tables, constraints, packed=True)
-    return _tally(tables, list(broken), packed=False)
-
-
 def constraint_report(
     spark: SparkSession, constraints: Iterable[Constraint], violations: Mapping[Constraint, int]
 ) -> DataFrame:
@@ -134,116 +113,6 @@ def constraint_report(
     return literal_rows(spark, rows, schema)
 
 
-def require_keys(tables: Tables, declared: Iterable[Table]) -> None:
-    """Raise ``ConstraintError`` unless ``tables`` satisfy every key of the ``declared`` tables."""
-    violations = count_violations(tables, constraints_of(declared))
-    if violations:
-        raise ConstraintError(violations)
-
-
-def require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constraint]) -> None:
-    """Raise ``ConstraintError`` if a row lacks a parent that ``before`` had. Old orphans may stay.
-
-    ``keys`` are integer foreign keys, which are compared as bitmaps in one shuffle.
-    """
-
-    def sightings(number: int, tables: Tables, holder: Constraint, role: str) -> DataFrame:
-        word, bit = word_and_bit(*holder.columns)
-        rows = tables[holder.table.name]
-        return rows.selectExpr(f"{number} AS key_no", f"{word} AS word", f"{bit} AS {role}")
-
-    roles = ("needed", "old", "new")
-    bitmaps = union_all(
-        sightings(number, tables, holder, role)
-        for number, key in enumerate(keys)
-        for tables, holder, role in zip((after, before, after), (key, key.key, key.key), roles)
-    )
-    words = bitmaps.groupBy("key_no", "word").agg(*(F.bit_or(role).alias(role) for role in roles))
-    broken = words.where("needed & old & ~coalesce(new, 0) <> 0").select("key_no").distinct()
-
-    def new_orphans(key: Constraint) -> int:
-        parents = _parent_keys(before, key)
-        return violating_rows(after, key).join(parents, list(key.columns), "left_semi").count()
-
-    if lost := {keys[number]: new_orphans(keys[number]) for (number,) in broken.collect()}:
-        raise ConstraintError(lost)
-
-
-def _parent_keys(tables: Tables, foreign_key: Constraint) -> DataFrame:
-    parent = foreign_key.key
+def parent_keys(tables: Tables, foreign_key: Constraint) -> DataFrame:
+    parent = foreign_key.target
     return tables[parent.table.name].select(*parent.columns).toDF(*foreign_key.columns)
-
-
-def _tally(
-    tables: Tables, constraints: Sequence[Constraint], packed: bool
-) -> dict[Constraint, int]:
-    """Per broken constraint, the rows of its offending key values, or words of them if ``packed``.
-
-    Every row reports the values that it holds or points at, and these are tallied. Partial
-    aggregation collapses a hot value before the shuffle.
-    """
-    if not constraints:
-        return {}
-    # Per key, the constraints that report its values. Role 0 holds them; the others point at them.
-    roles = {constraint.key: [constraint.key] for constraint in constraints}
-    for constraint in constraints:
-        if constraint.kind == FOREIGN:
-            roles[constraint.key].append(constraint)
-    members = list(roles.values())
-
-    tallies, offenders = [], []
-    for role in range(max(map(len, members))):
-        tallies += [
-            f"count_if(role = {role}) AS rows_{role}",
-            f"bit_or(if(role = {role}, bit, 0)) AS bits_{role}",
-        ]
-        offends = f"bits_{role} & ~bits_0 <> 0" if role else "rows_0 > bit_count(bits_0)"
-        offenders.append(f"sum(if({offends}, rows_{role}, 0))")
-    reports = _key_reports(tables, members, packed)
-    values = reports.groupBy(*reports.drop("role", "bit").columns).agg(*map(F.expr, tallies))
-    counts = {
-        constraint: rows
-        for key_no, *by_role in values.groupBy("key_no").agg(*map(F.expr, offenders)).collect()
-        for constraint, rows in zip(members[key_no], by_role, strict=False)
-    }
-    return {constraint: counts[constraint] for constraint in constraints if counts.get(constraint)}
-
-
-def _key_reports(tables: Tables, members: Sequence[list[Constraint]], packed: bool) -> DataFrame:
-    """One row per table row and constraint: ``key_no``, ``role``, the value and its ``bit``.
-
-    A null sets no bit, except in a unique key. So a primary key with one has more rows than bits,
-    and a foreign key with one asks for nothing. Keys of different shapes share the value columns.
-    """
-    slots = sorted({slot for group in members for slot in _value_slots(group[0])})
-    reports = defaultdict(list)
-    for key_no, group in enumerate(members):
-        own_slots = _value_slots(group[0])
-        for role, constraint in enumerate(group):
-            parts, bit = [f"`{column}`" for column in constraint.columns], "1L"
-            has_null = " OR ".join(f"{part} IS NULL" for part in parts)
-            if packed and own_slots[0] == (0, "bigint"):
-                parts[0], bit = word_and_bit(parts[0])
-            if constraint.kind == UNIQUE:
-                bit = f"coalesce({bit}, 1L)"
-            else:
-                bit = f"if({has_null}, 0L, {bit})"
-            filled = dict(zip(own_slots, parts, strict=True))
-            values = ", ".join(
-                f"CAST({filled.get(slot, 'NULL')} AS {slot[1]}) AS value_{index}"
-                for index, slot in enumerate(slots)
-            )
-            report = f"struct({key_no} AS key_no, {role} AS role, {bit} AS bit, {values})"
-            reports[constraint.table.name].append(report)
-    return union_all(
-        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
-        for name, structs in reports.items()
-    )
-
-
-def _value_slots(key: Constraint) -> list[tuple[int, str]]:
-    kinds = [key.table.schema[column].dataType for column in key.columns]
-    return [
-        (position, "bigint" if isinstance(kind, T.IntegralType) else kind.simpleString())
-        for position, kind in enumerate(kinds)
-    ]

@@ -19,8 +19,9 @@ from starloom.model.operational import (
     TABLES,
 )
 from starloom.model.table import OperationalTable
-from starloom.operators.constraints import FOREIGN, constraints_of, require_no_lost_parent
+from starloom.operators.constraints import FOREIGN, constraints_of
 from starloom.operators.frames import Tables, union_all
+from starloom.operators.verification import require_no_lost_parent
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store
 
@@ -61,7 +62,7 @@ def purge_inactive(source: Tables, store: Store, inactive_since: datetime) -> Da
         PAYMENTS: SESSIONS,
     }
     draft.replace_all({table.name: without(table, owner) for table, owner in owners.items()})
-    into_erased = [key for key in constraints_of(owners, FOREIGN) if key.key.table.name in erased]
+    into_erased = [c for c in constraints_of(owners, FOREIGN) if c.target.table.name in erased]
     require_no_lost_parent(source, draft, into_erased)
     draft.publish()
 

@@ -10,7 +10,7 @@ from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.model.staging import EXPORT_ROWS
 from starloom.model.table import Table
 from starloom.model.warehouse import WAREHOUSE_TABLES
-from starloom.operators.constraints import require_keys
+from starloom.operators.verification import require_keys
 from starloom.plans.normalise.job import draft_tables
 from starloom.plans.warehouse.load import draft_load
 from starloom.plans.warehouse.sync import sync

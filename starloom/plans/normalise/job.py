@@ -18,13 +18,12 @@ from starloom.operators.constraints import (
     Constraint,
     constraint_report,
     constraints_of,
-    count_violations,
-    require_keys,
     violating_rows,
 )
 from starloom.operators.frames import Tables, union_all
 from starloom.operators.spellings import unify_spellings
 from starloom.operators.totals import control_figures, totals_by_table
+from starloom.operators.verification import count_violations, require_keys
 from starloom.plans.normalise.candidates import BUILDERS, KNOWN_BY, issue_ids, with_table_names
 from starloom.runtime.parallel import for_each, together
 from starloom.runtime.scratch import materialise

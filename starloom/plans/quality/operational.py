@@ -15,13 +15,13 @@ from starloom.operators.constraints import (
     UNIQUE,
     constraint_report,
     constraints_of,
-    count_violations,
     stored_keys,
     violating_rows,
 )
 from starloom.operators.frames import Tables, union_all
 from starloom.operators.intervals import overlapping_pairs
 from starloom.operators.numbering import rank_keys
+from starloom.operators.verification import count_violations
 from starloom.runtime.parallel import for_each
 
 

@@ -69,6 +69,7 @@ def billed_and_paid(source: Tables) -> DataFrame:
             total("paymentamount").alias("paid"),
         )
     )
+    # Each year is a range of its own, so the only window over all of time has one row per year.
     years = days.withColumn(RANGE, F.year("full_date"))
     balances = running_sum(years, [], ["full_date"], F.col("billed") - F.col("paid"), "balance")
     return balances.select(*days.columns, F.col("balance").cast(TOTAL))

@@ -12,10 +12,10 @@ from starloom.model.warehouse import (
     FACT_SESSION_SERVICE,
     WAREHOUSE_TABLES,
 )
-from starloom.operators.constraints import require_keys
 from starloom.operators.frames import Tables
 from starloom.operators.numbering import number_rows
 from starloom.operators.totals import control_figures, totals_by_table
+from starloom.operators.verification import require_keys
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.runtime.parallel import for_each
 from starloom.sources.store import Draft, Store, Version

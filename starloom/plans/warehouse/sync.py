@@ -16,14 +16,13 @@ from starloom.model.warehouse import ENTITY_DIMENSIONS, FACT_SESSION, WAREHOUSE_
 from starloom.operators.constraints import (
     FOREIGN,
     Constraint,
-    ConstraintError,
     children_per_parent,
     constraints_of,
-    count_violations,
     dangling_rows,
 )
 from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.merge import Merge, plan_merge
+from starloom.operators.verification import ConstraintError, count_violations
 from starloom.plans.warehouse.load import STAGES, last_key_of, warehouse_totals
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.plans.warehouse.scopes import affected_sides
@@ -84,7 +83,7 @@ class SyncRun:
 
     def _children_of_deleted(self, parent: WarehouseTable) -> DataFrame:
         foreign_keys = constraints_of(WAREHOUSE_TABLES, FOREIGN)
-        pointing = [constraint for constraint in foreign_keys if constraint.key.table is parent]
+        pointing = [constraint for constraint in foreign_keys if constraint.target.table is parent]
         before = children_per_parent(self.before, pointing).toDF("key", "children_before")
         after = children_per_parent(self.after, pointing).toDF("key", "children_after")
         deleted = self.merges[parent].changes.where(F.col("action") == "deleted")
@@ -154,7 +153,7 @@ def merge_tables(
 def _begin(store: Store) -> tuple[Version, Draft]:
     before = store.current()
     if not before.number:
-        raise ValueError(f"there is no warehouse in {store.root}; load one or create it empty")
+        raise FileNotFoundError(f"there is no warehouse in {store.root}; load or create one first")
     return before, store.draft()
 
 
@@ -174,6 +173,6 @@ def _merge_into(draft: Draft, table: WarehouseTable, target: DataFrame, rows: Da
 def _finish(before: Version, draft: Draft, merges: Merges) -> SyncRun:
     # The previous version passed, so only a table that changed can have broken a key.
     changed = {table for table, merge in merges.items() if merge.changes_anything}
-    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.key.table} & changed]
+    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.target.table} & changed]
     violations = count_violations(draft, at_risk)
     return SyncRun(before, draft if violations else draft.publish(), merges, violations)

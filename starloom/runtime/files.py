@@ -26,6 +26,8 @@ class FileSystem:
 
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files below ``folder`` and their total size in bytes."""
+        if not self.exists(folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
         summary = self._files.getContentSummary(self._path(folder))
         return summary.getFileCount(), summary.getLength()
 

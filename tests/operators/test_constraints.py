@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from starloom.model.table import ID, INT, MONEY, Table
-from starloom.operators import constraints
+from starloom.operators import constraints, verification
 from starloom.operators.conform import conform
 from starloom.operators.constraints import FOREIGN, constraints_of
 from starloom.runtime.session import session_settings
@@ -30,7 +30,7 @@ def tables(frame):
 
 def test_counts_and_rows_agree_on_every_kind_of_key(tables):
     keys = constraints_of([TEAMS, GAMES])
-    counts = constraints.count_violations(tables, keys)
+    counts = verification.count_violations(tables, keys)
     assert {str(key): rows for key, rows in counts.items()} == {
         "primary key teams(id)": 3,
         "unique key teams(code)": 4,
@@ -43,7 +43,7 @@ def test_counts_and_rows_agree_on_every_kind_of_key(tables):
 
 def test_foreign_keys_can_be_checked_alone(tables):
     keys = constraints_of([GAMES], FOREIGN)
-    assert list(constraints.count_violations(tables, keys)) == keys
+    assert list(verification.count_violations(tables, keys)) == keys
 
 
 def test_a_row_with_two_missing_parents_dangles_once(tables):
@@ -57,9 +57,10 @@ def test_children_are_counted_over_all_keys_into_a_parent(tables):
 
 
 def test_requiring_keys_names_what_is_broken(tables, frame):
-    with pytest.raises(constraints.ConstraintError, match=r"4 rows break unique key teams\(code\)"):
-        constraints.require_keys(tables, [TEAMS])
-    constraints.require_keys({"teams": frame([(1, None, None)], TEAMS.schema)}, [TEAMS])
+    message = r"4 rows break unique key teams\(code\)"
+    with pytest.raises(verification.ConstraintError, match=message):
+        verification.require_keys(tables, [TEAMS])
+    verification.require_keys({"teams": frame([(1, None, None)], TEAMS.schema)}, [TEAMS])
 
 
 def test_neighbouring_negative_and_extreme_keys_are_told_apart(frame):
@@ -67,16 +68,16 @@ def test_neighbouring_negative_and_extreme_keys_are_told_apart(frame):
     teams = frame([(id_, str(n), None) for n, id_ in enumerate(ids)], TEAMS.schema)
     games = frame([(id_, 0) for id_ in (*ids, 1, -2, 127)], GAMES.schema)
     keys = constraints_of([TEAMS, GAMES])
-    counts = constraints.count_violations({"teams": teams, "games": games}, keys)
+    counts = verification.count_violations({"teams": teams, "games": games}, keys)
     assert {str(key): rows for key, rows in counts.items()} == {"foreign key games(home)": 3}
 
 
 def test_a_lost_parent_is_refused_but_an_old_orphan_is_not(tables):
     keys = constraints_of([GAMES], FOREIGN)
     thinned = {**tables, "teams": tables["teams"].where("id <> 2")}
-    with pytest.raises(constraints.ConstraintError, match=r"^3 rows break [^;]*\(away\)$"):
-        constraints.require_no_lost_parent(tables, thinned, keys)
-    constraints.require_no_lost_parent(thinned, thinned, keys)
+    with pytest.raises(verification.ConstraintError, match=r"^3 rows break [^;]*\(away\)$"):
+        verification.require_no_lost_parent(tables, thinned, keys)
+    verification.require_no_lost_parent(thinned, thinned, keys)
 
 
 def test_conforming_casts_and_fills_only_missing_columns(frame):

@@ -5,7 +5,7 @@ import pytest
 from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.model.warehouse import FACT_PAYMENT, WAREHOUSE_TABLES
 from starloom.operators.changes import current_tables
-from starloom.operators.constraints import ConstraintError
+from starloom.operators.verification import ConstraintError
 from starloom.plans.warehouse.load import create_empty, load
 from starloom.plans.warehouse.mart import publish_mart
 from starloom.plans.warehouse.rows import SOURCE_ROWS
@@ -83,7 +83,7 @@ def test_a_sync_into_empty_tables_equals_the_full_load(warehouse, hall_tables, f
 
 
 def test_a_sync_needs_a_warehouse(store, hall_tables):
-    with pytest.raises(ValueError, match="no warehouse"):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
         sync(hall_tables, store)
 
 

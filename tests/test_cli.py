@@ -36,6 +36,11 @@ def test_a_refused_strict_load_fails_the_command(spark, tmp_path):
     assert Store(spark, findings).current().row_count("staff") == 2
 
 
+def test_a_missing_input_folder_is_named(spark, tmp_path, capsys):
+    assert main(["build", str(tmp_path / "missing"), str(tmp_path / "out")]) == 1
+    assert "there is no folder" in capsys.readouterr().err
+
+
 def test_ready_made_queries_are_listed_and_run(spark, data_root, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "load_dim_staff" in capsys.readouterr().out

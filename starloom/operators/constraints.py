@@ -69,10 +69,8 @@ def violating_rows(tables: Tables, constraint: Constraint) -> DataFrame:
     """The rows that break ``constraint``, with all their columns."""
     rows, columns = tables[constraint.table.name], constraint.columns
     if constraint.kind == FOREIGN:
-        orphans = rows.where(present(*columns)).join(
-            parent_keys(tables, constraint), list(columns), "left_anti"
-        )
-        return orphans.select(*rows.columns)
+        pointing = rows.where(present(*columns))
+        return join_groups(pointing, parent_keys(tables, constraint), columns, "left_anti")
     broken = F.col("count") > 1
     if constraint.kind == PRIMARY:
         broken |= ~present(*columns)
@@ -86,7 +84,7 @@ def dangling_rows(tables: Tables, foreign_keys: Sequence[Constraint]) -> DataFra
     for constraint in foreign_keys:
         (column,) = constraint.columns
         found = f"_found_{column}"
-        parents = parent_keys(tables, constraint).distinct().withColumn(found, F.lit(True))
+        parents = parent_keys(tables, constraint).withColumn(found, F.lit(True))
         checked = join_groups(checked, parents, [column], "left")
         missing.append(F.isnotnull(column) & F.isnull(found))
     return checked.where(any_of(missing)).select(*rows.columns)
@@ -114,5 +112,6 @@ def constraint_report(
 
 
 def parent_keys(tables: Tables, foreign_key: Constraint) -> DataFrame:
+    """The distinct values that a foreign key may hold, under its own column name."""
     parent = foreign_key.target
-    return tables[parent.table.name].select(*parent.columns).toDF(*foreign_key.columns)
+    return tables[parent.table.name].select(*parent.columns).toDF(*foreign_key.columns).distinct()

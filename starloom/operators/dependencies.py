@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import as_text
 from starloom.operators.frames import literal_rows
+from starloom.operators.groups import join_groups
 from starloom.runtime.scratch import materialise
 
 Determinant = tuple[str, ...]
@@ -45,9 +46,9 @@ def measure_dependencies(
     sizes = laid_out.groupBy(*key).count()
     frequent = materialise(sizes.where(F.col("count") > MAX_GROUP_ROWS).select(*key))
 
-    groups = _settle_together(laid_out.join(frequent, key, "left_anti"), key, slots).union(
-        _settle_apart(laid_out.join(frequent, key, "left_semi"), key, slots)
-    )
+    rare_rows = join_groups(laid_out, frequent, key, "left_anti")
+    frequent_rows = join_groups(laid_out, frequent, key, "left_semi")
+    groups = _settle_together(rare_rows, key, slots).union(_settle_apart(frequent_rows, key, slots))
     measured = groups.groupBy("determinant", "slot").agg(
         F.count("*").alias("key_values"),
         F.expr("count_if(rows > agreeing) AS violating_values"),

@@ -13,8 +13,9 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to a table with one row per group, where null is a key like any other.
 
-    Adaptive execution splits a hot key only if both sides of the join have a shuffle of their
-    own. A plain join would reuse the one that built ``groups``; the null-safe join cannot.
+    Adaptive execution splits a hot key only if both sides of the join have a shuffle of their own,
+    which no later step relies on. A plain join would share its partitioning with the aggregate
+    that built ``groups``, or with one that follows; the null-safe join cannot.
     """
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())

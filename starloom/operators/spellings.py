@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold
 from starloom.operators.groups import with_group_values
 from starloom.runtime.parallel import for_each
-from starloom.runtime.scratch import materialise
+from starloom.runtime.scratch import materialise_measured
+
+# A broadcast of this much text is far cheaper than shuffling the whole table for one column.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def unify_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,7 +26,11 @@ def unify_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         spellings = rows.groupBy(column).count().dropna().withColumn("_folded", fold(column))
         usual = F.min_by(column, F.struct(-F.col("count"), column))
         judged = with_group_values(spellings, ["_folded"], _usual=usual)
-        return materialise(judged.where(F.col(column) != F.col("_usual")).select(column, "_usual"))
+        respelt, measured = materialise_measured(
+            judged.where(F.col(column) != F.col("_usual")).select(column, "_usual"),
+            size=F.zeroifnull(F.sum(F.octet_length(column) + F.octet_length("_usual"))),
+        )
+        return F.broadcast(respelt) if measured["size"] <= MAX_BROADCAST_BYTES else respelt
 
     unified = rows
     for column, respelt in for_each(rows.sparkSession, columns, corrections).items():

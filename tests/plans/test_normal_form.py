@@ -2,6 +2,7 @@ import random
 
 from starloom.operators.groups import join_groups
 from starloom.plans.quality.normal_form import propose_normal_form
+from starloom.plans.quality.queries import discover_normal_form
 from tests.compare import rows_of
 
 ORDERS = "order long, shop long, city long, item long, code string, price long, quantity long"
@@ -50,6 +51,18 @@ def test_the_hidden_tables_are_found_and_the_split_loses_nothing(frame, store):
     assert 0 < split.row_count("root_rejected") < 0.03 * len(rows)
 
 
+def test_the_export_gives_away_the_operational_entities(spark, sample_dir):
+    tables = discover_normal_form(spark, sample_dir).where("table_name LIKE 'by%'")
+    parties, times = ["customer_email", "staff_name", "table_number"], ["start_time", "end_time"]
+    assert dict(rows_of(tables, "table_name", "other_columns")) == {
+        "by_customer_email": ["customer_name", "customer_phone"],
+        "by_staff_name": ["staff_role"],
+        "by_table_number": ["table_type", "hourly_rate"],
+        "by_service_name": ["service_cost"],
+        "by_session_id": [*parties, *times, "total_time_hours", "amount_billed"],
+    }
+
+
 def test_a_table_without_rows_stays_whole(frame, store):
     report = propose_normal_form(frame([], "a long, b long, c long"), store)
     assert rows_of(report, "table_name", "key_columns", "row_count") == [

@@ -10,6 +10,9 @@ from starloom.runtime.scratch import shared_root
 from starloom.sources.store import Store, Version
 from starloom.streaming.sink import StreamJob
 
+# How much stored history each partition of the stream's state should stand for.
+BYTES_PER_PARTITION = 64 << 20
+
 
 def backfill(
     history: DataFrame, job: Callable[[DataFrame], StreamJob], store: Store, deliveries: int = 3
@@ -31,10 +34,14 @@ def backfill(
             parts = ["empty"]
             history.write.parquet(f"{waiting}/empty")
 
+        _, size = files.usage(waiting)
+        partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
+        partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
         files.make_folder(inbox)
         stream = spark.readStream.schema(history.schema).parquet(inbox, recursiveFileLookup=True)
         running = job(stream)
         for part in parts:
             files.move(f"{waiting}/{part}", f"{inbox}/{part}")
-            running.start(store).awaitTermination()
+            running.start(store, partitions=partitions).awaitTermination()
     return store.current()

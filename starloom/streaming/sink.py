@@ -30,11 +30,16 @@ class StreamJob:
     stream: DataFrame
     apply: Callable[[DataFrame, Draft], None]
 
-    def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, store: Store, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Run every ``interval``, such as "1 minute", or else until the waiting input is used up.
 
         Each batch is published as one version, together with its number. A batch that Spark
         delivers again after a stop is therefore either wholly missing or recognised and skipped.
+
+        The first run fixes the number of state ``partitions``, by default the session's shuffle
+        width. Adaptive execution cannot merge them, and each one costs a commit in every batch.
         """
         checkpoint = f"{store.root}/_checkpoint"
 
@@ -54,7 +59,8 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode("update").foreachBatch(publish)
-        with session_settings(store.spark, STATE_SETTINGS):
+        width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with session_settings(store.spark, STATE_SETTINGS | width):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

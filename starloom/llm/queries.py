@@ -1,13 +1,26 @@
 """Each corpus operator over a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixing, quality, sharding
+from starloom.llm import exact_dedup, line_dedup, mixing, quality, sharding, urls
 from starloom.llm.columns import text_or_empty, word_count
+from starloom.llm.jaccard import JaccardJoin
+from starloom.llm.license_scan import scan_licenses
+from starloom.llm.secret_scan import PATTERNS, scan_secrets
+from starloom.llm.tokenising import Tokeniser
+from starloom.operators.frames import literal_rows
 
 SHARDS = 8
 
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
 # The training mixture: half of all tokens, with sources evened out most and topics least.
 MIXTURE_SHARE = 0.5
 TOPIC_TARGET = mixing.Tempered(0.9)
@@ -68,3 +81,53 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", *sizes, law, "shard", "slot", grown, "curve_index")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when shared lines stay only in their newest holder."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    digest = F.sha2(text_or_empty("text"), 256).alias("kept_sha256")
+    cleaned = line_dedup.drop_repeated_lines(docs, keep="largest")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, and whether the URL rules allow or block it."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    judged = urls.judge_urls(pages, literal_rows(spark, URL_RULES, urls.RULE_SCHEMA))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives the text back."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return Tokeniser(spark).encode_verified(docs)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence found, with its coefficient and place; a document without one has a null row."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.select("doc_id", F.inline_outer("licenses"))

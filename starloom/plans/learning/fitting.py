@@ -3,16 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import materialise_measured
 
-_ROWS_PER_TASK = 500_000
-_MIN_TASKS = 4
-
 
 def fit_probability(
     examples: DataFrame, features: Sequence[Column], label: Column, fallback: Column
@@ -36,13 +32,3 @@ def fit_probability(
         for feature, weight in zip(features, model.coefficients.toArray(), strict=True)
     )
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 5)))))
-
-
-def fit_clusters(points: DataFrame, size: int, key: str, clusters: int, passes: int) -> KMeansModel:
-    """Run k-means on ``size`` rows that have a unique ``key``, ``features`` and a ``count``.
-
-    The random start depends on how rows lie in partitions, so they are laid out by key alone.
-    """
-    tasks = max(_MIN_TASKS, size // _ROWS_PER_TASK)
-    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
-    return KMeans(k=clusters, seed=1, maxIter=passes, tol=1e-2, weightCol="count").fit(laid_out)

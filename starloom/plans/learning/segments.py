@@ -2,18 +2,15 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import present
 from starloom.functions.money import total
 from starloom.functions.times import date_of
-from starloom.plans.learning.fitting import fit_clusters
-from starloom.runtime.scratch import materialise_measured
-
-CELLS_PER_DEVIATION = 16
-MIN_CELLS = 500
+from starloom.operators.clustering import as_point, fit_centres, nearest_centre
+from starloom.runtime.scratch import materialise, materialise_measured
 
 
 def segment(sessions: DataFrame, today: date, segments: int = 5) -> DataFrame:
@@ -42,30 +39,8 @@ def segment(sessions: DataFrame, today: date, segments: int = 5) -> DataFrame:
         mean, spread = moments[f"{name}_mean"], moments[f"{name}_spread"]
         return (axes[name] - mean) / spread if spread else F.lit(0.0)
 
-    def squared_distance(centre: list[float]) -> Column:
-        return sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True))
-
-    point = [standardised(name) for name in axes]
-    centres = sorted(_centres(customers, point, segments), key=lambda c: c[0] - c[1] - c[2])
-    distances = F.array(*map(squared_distance, centres))
-    nearest = F.array_position(distances, F.array_min(distances))
-    return customers.withColumn("segment", nearest.cast("int"))
-
-
-def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
-    """Cluster the cells of a fine grid, weighted by their customers.
-
-    The number of cells stops growing with the customers. Where the grid is too coarse to tell them
-    apart, the exact points are used.
-    """
-    on_grid = [F.round(axis * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for axis in point]
-    for position in (on_grid, point):
-        cells = customers.groupBy(F.array(*position).alias("cell")).count()
-        cells, measured = materialise_measured(cells, size=F.count("*"))
-        if measured["size"] >= MIN_CELLS:
-            break
-    if measured["size"] <= segments:
-        return [row.cell for row in cells.collect()] or [[0.0] * len(point)]
-    cells = cells.withColumn("features", array_to_vector(F.col("cell")))
-    model = fit_clusters(cells, measured["size"], "cell", segments, passes=40)
-    return [centre.round(9).tolist() for centre in model.clusterCenters()]
+    point = as_point([standardised(name) for name in axes])
+    points = materialise(customers.groupBy(point.alias("point")).count())
+    centres = fit_centres(points, len(axes), segments, passes=40)
+    best_first = centres[np.argsort(centres @ [1, -1, -1], kind="stable")]
+    return customers.withColumn("segment", nearest_centre(point, best_first) + 1)

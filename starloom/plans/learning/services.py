@@ -4,15 +4,15 @@ import math
 from datetime import date
 from fractions import Fraction
 
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+import numpy as np
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import present
 from starloom.functions.times import date_of
+from starloom.operators.clustering import coordinate, fit_centres, nearest_centre, number_literal
 from starloom.operators.frames import literal_rows
-from starloom.plans.learning.fitting import fit_clusters
 from starloom.runtime.scratch import materialise, materialise_measured
 
 TASTES = 8
@@ -99,25 +99,39 @@ def recommend(sessions: DataFrame, links: DataFrame, cutoff: date, places: int =
 
 def _taste_groups(tried: DataFrame) -> DataFrame:
     """Each customer's number of ``services`` and ``taste``: their cluster of TF-IDF vectors."""
-    # Services are hashed to features and uses counted in doublings, which bounds every set.
-    feature = F.xxhash64("serviceid").bitwiseAND(TASTE_FEATURES - 1).alias("feature")
-    weight = F.ceil(F.log2(F.col("times") + 1)).cast("int").alias("weight")
-    habits = F.collect_set(F.struct(feature, weight))
-    used = F.flatten(F.transform(habits, lambda habit: F.array_repeat(habit.feature, habit.weight)))
+    # Services are hashed to features, which bounds every vector and what is collected here.
+    feature = F.xxhash64("serviceid").bitwiseAND(TASTE_FEATURES - 1).cast("int").alias("feature")
+    doublings = F.ceil(F.log2(F.sum("times") + 1)).alias("weight")
+    habits = F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("habits")
     customers, measured = materialise_measured(
-        tried.groupBy("customerid").agg(used.alias("used"), F.count("*").alias("services")),
+        tried.groupBy("customerid", feature)
+        .agg(doublings, F.count("*").alias("services"))
+        .groupBy("customerid")
+        .agg(habits, F.sum("services").alias("services")),
         size=F.count("*"),
     )
-    if measured["size"] < TASTES * PRIOR_CUSTOMERS:
-        return customers.select("customerid", "services", F.lit(0).alias("taste"))
-    hashing = HashingTF(numFeatures=TASTE_FEATURES, inputCol="used", outputCol="tf")
-    counted = hashing.transform(customers)
-    weighted = IDF(inputCol="tf", outputCol="tf_idf").fit(counted).transform(counted)
-    points = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
-    points = points.withColumn("count", F.lit(1))
-    model = fit_clusters(points, measured["size"], "customerid", TASTES, passes=10)
-    assigned = model.transform(points).withColumnRenamed("prediction", "taste")
-    return materialise(assigned.select("customerid", "services", "taste"))
+    users = np.zeros(TASTE_FEATURES)
+    for used, count in customers.select(F.inline("habits")).groupBy("feature").count().collect():
+        users[used] = count
+    rarity = number_literal(np.log((measured["size"] + 1) / (users + 1)) * (users > 0))
+    axis = number_literal(np.cumsum(users > 0) - 1)
+
+    def weighted(habit: Column) -> Column:
+        return habit["weight"] * rarity[habit["feature"]]
+
+    def scaled_by(length: Column) -> Column:
+        def entry(habit: Column) -> Column:
+            value = F.when(length > 0, weighted(habit) / length).otherwise(0.0)
+            return coordinate(axis[habit["feature"]].cast("int"), value)
+
+        return F.transform("habits", entry)
+
+    point = F.aggregate("habits", F.lit(0.0), lambda size, h: F.hypot(size, weighted(h)), scaled_by)
+    placed = materialise(customers.select("customerid", "services", point.alias("point")))
+    points = materialise(placed.groupBy("point").count())
+    centres = fit_centres(points, int(np.count_nonzero(users)), TASTES, passes=10)
+    taste = nearest_centre(F.col("point"), centres).alias("taste")
+    return materialise(placed.select("customerid", "services", taste))
 
 
 def _rank_services(tried: DataFrame, members: DataFrame) -> DataFrame:

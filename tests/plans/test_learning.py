@@ -3,7 +3,7 @@
 The second run of each model gets its rows in another order and without the held-out outcomes.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -128,6 +128,19 @@ def test_recommendations(spark, large_dir, source, database):
     assert in_order(blind, "customerid", "place").serviceid.equals(suggested.serviceid)
 
 
+def test_a_few_customers_still_learn_from_those_like_them(frame):
+    tastes = {customer: [1, 2, 3] if customer % 2 else [4, 5, 6] for customer in range(120)}
+    used = [(c, s) for c, liked in tastes.items() for s in (*liked, 7 + c % 14) if (c, s) != (0, 6)]
+    sessions = [(customer, customer, datetime(2024, 1, 1)) for customer in tastes]
+    suggested = recommend(
+        frame(sessions, "sessionid long, customerid long, starttime timestamp_ntz"),
+        frame(used, "sessionid long, serviceid long"),
+        date(2025, 1, 1),
+    )
+    # By popularity alone, services 1 to 3 would come before service 6.
+    assert rows_of(suggested.where("customerid = 0 AND place = 1"), "serviceid") == [(6,)]
+
+
 def test_segments(spark, large_dir, source, database):
     customers = in_order(queries.segment_customers(spark, large_dir), "customerid")
     truth = database.sql("""

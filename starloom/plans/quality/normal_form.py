@@ -1,19 +1,21 @@
 """Find the tables hidden in a dirty flat table, and split it into them without loss.
 
 Dirt breaks every exact dependency, so the search accepts those that hold for nearly all the rows
-that could contradict them. It first tries single columns across the whole table, then wider
-determinants and keys inside each table of the split so far. Each column moves to the determinant
-that stores it most cheaply. That is the coarsest good one, so no table keeps a column that is
-better explained by another of its columns, which is what third normal form asks.
+that could contradict them. It first tries single columns across the whole table, then ever wider
+determinants and keys inside each table of the split so far, until every candidate holds a smaller
+key or dependency. Each column moves to the determinant that stores it most cheaply. That is the
+coarsest good one, so no table keeps a column that is better explained by another of its columns,
+which is what third normal form asks.
 
 A cheap bound rules out the hopeless candidates and the others are measured exactly. Both read all
 rows, and only one line of counts per candidate is collected.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, combinations
+from functools import cache
+from itertools import chain, combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from starloom.sources.store import Store, Version, quarantine_of
 
 ROOT = "root"
 
-# A determinant that repeats on fewer rows than this has not been put to the test.
-MIN_REPEATS = 0.1
+# So many determinants are screened in one pass, which bounds the size of a plan.
+DETERMINANTS_PER_PASS = 200
 
 Columns = tuple[str, ...]
 
@@ -54,7 +56,8 @@ class Relation:
 class Finding:
     """``key`` determines ``column``, or without one identifies a row, but for ``errors`` rows.
 
-    ``cost`` is the number of values that the column needs when stored under that key.
+    ``null_rows`` more rows have a null in the key, and tell nothing either way. ``cost`` is the
+    number of values that the column needs when stored under that key.
     """
 
     within: Relation
@@ -62,49 +65,52 @@ class Finding:
     column: str | None
     rows: int
     errors: int
+    null_rows: int
     cost: int = 0
 
 
-def propose_normal_form(
-    flat: DataFrame, store: Store, tolerance: float = 0.05, max_width: int = 2
-) -> DataFrame:
+def propose_normal_form(flat: DataFrame, store: Store, tolerance: float = 0.05) -> DataFrame:
     """Publish a lossless split of the table's distinct rows, and describe what it rests on.
 
     A ``table`` row is a stored table of the split. A ``dependency`` row says that ``key_columns``
     determine ``other_columns`` but for ``error_rows`` of ``row_count`` rows, and a ``key`` row that
-    they are a composite key of a table with those columns, but for that many repeats.
+    they are a composite key of a table with those columns, but for that many repeats. Neither says
+    anything about the ``null_rows`` further rows that have a null in the key.
     """
     rows = materialise(flat.distinct())
-    findings = find_structure(rows, tolerance, max_width)
+    findings = find_structure(rows, tolerance)
     relations = synthesise(rows.columns, findings)
     split = split_losslessly(rows, relations, store)
 
     exceptions = quarantine_of(ROOT)
-    report = [("table", r.name, r.key, r.values, split.row_count(r.name), 0) for r in relations]
-    report.append(("table", exceptions, rows.columns, [], split.row_count(exceptions), 0))
+    report = [("table", r.name, r.key, r.values, split.row_count(r.name), 0, 0) for r in relations]
+    report.append(("table", exceptions, rows.columns, [], split.row_count(exceptions), 0, 0))
     for found in findings:
         rest = [column for column in found.within.columns if column not in found.key]
         kind, others = ("dependency", [found.column]) if found.column else ("key", rest)
-        report.append((kind, None, found.key, others, found.rows, found.errors))
+        report.append((kind, None, found.key, others, found.rows, found.errors, found.null_rows))
     return literal_rows(
         store.spark,
         report,
         "kind string, table_name string, key_columns array<string>, other_columns array<string>, "
-        "row_count long, error_rows long",
+        "row_count long, error_rows long, null_rows long",
     )
 
 
-def find_structure(rows: DataFrame, tolerance: float, max_width: int) -> list[Finding]:
-    """Search distinct ``rows`` for determinants and keys of up to ``max_width`` columns.
+def find_structure(rows: DataFrame, tolerance: float) -> list[Finding]:
+    """Search distinct ``rows`` for minimal determinants and keys of any width.
 
     Wider determinants are more numerous and hold by chance more easily, so they get less tolerance.
     """
     whole = Relation(tuple(rows.columns))
     singles = [(column,) for column in rows.columns]
     findings = _search(rows, whole, singles, rows.columns, tolerance)
-    for width in range(2, max_width + 1):
-        findings += _search_wider(rows, findings, width, tolerance / width)
-    return findings
+    usual_rows = cache(lambda relation: materialise(_usual_rows(rows, relation)))
+    for width in count(2):
+        searched = _search_wider(rows, usual_rows, findings, width, tolerance / width)
+        if not searched:
+            return findings
+        findings += chain(*searched)
 
 
 def synthesise(columns: Sequence[str], findings: Iterable[Finding]) -> list[Relation]:
@@ -153,14 +159,23 @@ def _usual_rows(rows: DataFrame, relation: Relation) -> DataFrame:
 
 
 def _search_wider(
-    rows: DataFrame, findings: Sequence[Finding], width: int, tolerance: float
-) -> list[Finding]:
-    """Search each relation on its own rows, where neither repeats nor dirt count as evidence."""
+    rows: DataFrame,
+    usual_rows: Callable[[Relation], DataFrame],
+    findings: Sequence[Finding],
+    width: int,
+    tolerance: float,
+) -> list[list[Finding]]:
+    """The findings of each relation that has candidates of this width.
+
+    A relation is searched on its own rows, where neither repeats nor dirt count as evidence.
+    """
     relations = synthesise(rows.columns, findings)
     homes = {column: relation.key for relation in relations for column in relation.values}
     entities = [column for column in rows.columns if any(column in key for key in homes.values())]
 
-    def search(relation: Relation) -> list[Finding]:
+    implied = [{*found.key, found.column} for found in findings if found.column]
+
+    def search(relation: Relation) -> list[Finding] | None:
         own = relation.values or relation.key
         # Keys of other tables may also pair up with those that this one refers to indirectly.
         reached = tuple(c for c in entities if c not in own and _ancestors([c], homes) & {*own})
@@ -169,17 +184,18 @@ def _search_wider(
             key
             for key in combinations(sorted(own + reached, key=rows.columns.index), width)
             if ({*key} <= {*own} or {*key} <= {*entities})
-            and not any(known <= {*key} for known in keys)
+            and not any(known <= {*key} for known in keys + implied)
             and not any(len(_ancestors([column], homes) & {*key}) > 1 for column in key)
         ]
-        if not determinants or len(own + reached) <= width:
-            return []
-        table = materialise(_usual_rows(rows, Relation(relation.key, relation.values + reached)))
+        if not determinants:
+            return None
+        table = usual_rows(Relation(relation.key, relation.values + reached))
         # Columns that merely single out an entity are no place to store its key.
         dependents = [column for column in own if column not in entities]
         return _search(table, relation, determinants, dependents, tolerance)
 
-    return list(chain(*for_each(rows.sparkSession, relations, search).values()))
+    searched = for_each(rows.sparkSession, relations, search).values()
+    return [found for found in searched if found is not None]
 
 
 def _search(
@@ -190,8 +206,10 @@ def _search(
     tolerance: float,
 ) -> list[Finding]:
     """Test each determinant as a key of the relation's table, and against each dependent."""
-    singles = [(column,) for column in dependents if (column,) not in determinants]
-    screened = screen_dependencies(table, [*determinants, *singles], dependents)
+    waiting = list(dict.fromkeys([*determinants, *((column,) for column in dependents)]))
+    size, screened = table.count(), {}
+    for at in range(0, len(waiting), DETERMINANTS_PER_PASS):
+        screened |= screen_dependencies(table, waiting[at : at + DETERMINANTS_PER_PASS], dependents)
     # Anything determines a column that is all but constant.
     filled = {
         column: found.rows
@@ -204,8 +222,8 @@ def _search(
         found = screened[key]
         repeats = found.rows - found.values
         if repeats <= tolerance * found.rows:
-            findings.append(Finding(relation, key, None, found.rows, repeats))
-        elif repeats >= MIN_REPEATS * found.rows:
+            findings.append(Finding(relation, key, None, found.rows, repeats, size - found.rows))
+        else:
             for column in filled:
                 if column not in key and found.fewest_errors[column] <= tolerance * repeats:
                     candidates[key].append(column)
@@ -215,5 +233,5 @@ def _search(
         if errors <= tolerance * (rows - row.key_values):
             cost = row.key_values + errors + max(0, filled[row.dependent] - rows)
             key = tuple(row.determinant.split(","))
-            findings.append(Finding(relation, key, row.dependent, rows, errors, cost))
+            findings.append(Finding(relation, key, row.dependent, rows, errors, size - rows, cost))
     return findings

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from starloom.operators.groups import join_groups
 from starloom.plans.quality.normal_form import propose_normal_form
@@ -51,6 +52,22 @@ def test_the_hidden_tables_are_found_and_the_split_loses_nothing(frame, store):
     assert 0 < split.row_count("root_rejected") < 0.03 * len(rows)
 
 
+def test_a_key_of_three_columns_is_found_with_its_null_rows(frame, store):
+    rng = random.Random(0)
+    rows = [(*key, rng.randrange(3)) for key in product(range(8), repeat=3)] + [(None, 0, 0, 0)]
+    report = propose_normal_form(frame(rows, "a long, b long, c long, value long"), store)
+    keys = rows_of(report.where("kind = 'key'"), "key_columns", "row_count", "null_rows")
+    assert keys == [(["a", "b", "c"], 512, 1)]
+
+
+def test_a_determinant_that_seldom_repeats_is_still_tested(frame, store):
+    rng = random.Random(0)
+    rows = [(line, line % 925, line % 925 % 50, rng.randrange(9)) for line in range(1000)]
+    report = propose_normal_form(frame(rows, "line long, card long, bank long, tip long"), store)
+    found = rows_of(report.where("kind = 'dependency'"), "key_columns", "other_columns")
+    assert found == [(["card"], ["bank"])]
+
+
 def test_the_export_gives_away_the_operational_entities(spark, sample_dir):
     tables = discover_normal_form(spark, sample_dir).where("table_name LIKE 'by%'")
     parties, times = ["customer_email", "staff_name", "table_number"], ["start_time", "end_time"]

@@ -1,5 +1,7 @@
 """Personal names in a form that survives accents, scripts, nicknames and word order."""
 
+import json
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -7,20 +9,41 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, as_column
 
-# The Russian alphabet in its everyday Latin spelling, and Latin letters that carry no accent mark.
+# The Cyrillic and Greek alphabets in their everyday Latin spelling, and Latin letters that carry no
+# accent mark.
 SPELLINGS = {
     "а": "a", "б": "b", "в": "v", "г": "g", "д": "d", "е": "e", "ё": "e", "ж": "zh", "з": "z",
     "и": "i", "й": "i", "к": "k", "л": "l", "м": "m", "н": "n", "о": "o", "п": "p", "р": "r",
     "с": "s", "т": "t", "у": "u", "ф": "f", "х": "h", "ц": "ts", "ч": "ch", "ш": "sh",
     "щ": "shch", "ъ": "", "ы": "y", "ь": "", "э": "e", "ю": "yu", "я": "ya",
+    "ђ": "dj", "є": "ye", "і": "i", "ј": "j", "љ": "lj", "њ": "nj", "ћ": "c", "џ": "dz", "ґ": "g",
+    "α": "a", "β": "v", "γ": "g", "δ": "d", "ε": "e", "ζ": "z", "η": "i", "θ": "th", "ι": "i",
+    "κ": "k", "λ": "l", "μ": "m", "ν": "n", "ξ": "x", "ο": "o", "π": "p", "ρ": "r", "ς": "s",
+    "σ": "s", "τ": "t", "υ": "y", "φ": "f", "χ": "ch", "ψ": "ps", "ω": "o",
     "ß": "ss", "æ": "ae", "ø": "o", "đ": "d", "ı": "i", "ł": "l", "œ": "oe",
 }
 
-# Every accented Latin letter, spelt as the plain letter that its Unicode decomposition starts with.
-UNACCENTED = {
-    letter: base
-    for letter in map(chr, range(0xC0, 0x250))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+# Scripts whose letters Unicode names by their sound: a kana by its syllable, and an Armenian or
+# Georgian letter by a word that starts with it.
+_SOUND_IN_NAME = re.compile(
+    r"(?:HIRAGANA|KATAKANA) LETTER (?:SMALL )?(\w+)"
+    r"|(?:ARMENIAN SMALL|GEORGIAN) LETTER ([AEIOU]|[^AEIOU ]+)"
+)
+
+
+def latin_spelling(letter: str) -> str | None:
+    """A lower-case letter in plain Latin letters, without its accents; None if there is no rule."""
+    if sound := _SOUND_IN_NAME.match(unicodedata.name(letter, "")):
+        return (sound[1] or sound[2]).lower()
+    base = unicodedata.normalize("NFD", letter)[0]
+    return SPELLINGS.get(letter, base if base.isascii() else SPELLINGS.get(base))
+
+
+_LATIN = {
+    letter: spelling
+    for letter in map(chr, range(0xC0, 0x3100))
+    if letter.isalpha() and letter == letter.lower()
+    if (spelling := latin_spelling(letter)) is not None
 }
 
 
@@ -30,12 +53,15 @@ def name_words(name: ColumnOrName) -> Column:
     "Family, Given" is turned around, and a nickname in double quotes is dropped. Letters of scripts
     without a known spelling stay as they are.
     """
-    spellings = UNACCENTED | SPELLINGS
-    one_to_one = {old: new for old, new in spellings.items() if len(new) == 1}
-    text = F.translate(F.lower(name), "".join(one_to_one), "".join(one_to_one.values()))
-    for old, new in spellings.items():
-        if old not in one_to_one:
-            text = F.replace(text, F.lit(old), F.lit(new))
+    spellings = F.from_json(F.lit(json.dumps(_LATIN)), "map<string, string>")
+
+    def spelt(piece: Column) -> Column:
+        return F.coalesce(F.when(F.ascii(piece) > 127, F.try_element_at(spellings, piece)), piece)
+
+    # Greek writes the sound of "ou" with two letters that it otherwise reads as "o" and "y".
+    text = F.regexp_replace(F.lower(name), "ο[υύ]", "ou")
+    pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}++|\P{ASCII}"), 0)
+    text = F.array_join(F.transform(pieces, spelt), "")
     text = F.regexp_replace(text, r"\"[^\"]*\"|['’\p{M}]", "")
     text = F.regexp_replace(text, r"\A([^,]*),([^,]*)\z", "$2 $1")
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)

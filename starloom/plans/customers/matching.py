@@ -19,9 +19,6 @@ from starloom.operators.groups import join_groups
 from starloom.runtime.parallel import together
 from starloom.runtime.scratch import materialise
 
-MIN_WORD_LENGTH = 3
-MIN_NEAR_LENGTH = 8
-
 # How similar two names must be before a rule merges their records unseen.
 ANY_NAME, SIMILAR_NAME, NEVER = 0.0, 0.8, math.inf
 
@@ -53,6 +50,7 @@ RULES = (
     Rule(("word", "mailbox"), NEVER),
     Rule(("name",), NEVER),
     Rule(("near_name",), NEVER),
+    Rule(("near_words",), NEVER),
 )
 
 _CONTACT = ["customer_name", "customer_email", "customer_phone"]
@@ -120,17 +118,33 @@ def _traits() -> dict[str, Column]:
     """Each trait as an array of values. Two records share the trait if they share a value."""
     words, email = F.col("words"), F.col("email")
     spellings = F.array_distinct(F.array(*_spellings(words)))
-    long_spellings = F.filter(spellings, lambda text: F.length(text) >= MIN_NEAR_LENGTH)
     return {
         "name": F.array(F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))),
-        "near_name": F.flatten(F.transform(long_spellings, with_one_letter_dropped)),
-        "word": F.filter(words, lambda word: F.length(word) >= MIN_WORD_LENGTH),
+        "near_name": F.array_remove(F.flatten(F.transform(spellings, with_one_letter_dropped)), ""),
+        "near_words": _near_words(words),
+        "word": words,
         "email": F.array(email),
         "mailbox": F.array(F.nullif(F.substring_index(email, "@", 1), F.lit(""))),
         "phone": F.array("phone"),
     }
 
 
+def _near_words(words: Column) -> Column:
+    """What two names share if their first and last words are each one edit apart, in any order.
+
+    The pairs grow with the square of a word's length. Text too long to be stored as an account's
+    name therefore has none, and is compared by all the other traits.
+    """
+    first, last = (with_one_letter_dropped(F.try_element_at(words, F.lit(at))) for at in (1, -1))
+
+    def with_each_last(one: Column) -> Column:
+        return F.transform(last, lambda other: F.array_join(F.sort_array(F.array(one, other)), " "))
+
+    storable = F.length(F.array_join(words, " ")) <= CUSTOMERS.max_lengths["customername"]
+    pairs = F.array_remove(F.flatten(F.transform(first, with_each_last)), " ")
+    return F.when((F.size(words) > 1) & storable, pairs)
+
+
 def _match_keys(records: DataFrame, record_id: str) -> DataFrame:
     """One row per record and way to meet a rule. Only a rule's first trait has several values."""
     traits = _traits()

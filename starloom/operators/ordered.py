@@ -42,6 +42,15 @@ def running_max(
     return rows.withColumn(name, F.greatest(here, _CARRIED)).drop(_CARRIED)
 
 
+def greatest_before(
+    ranged: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the greatest non-null ``value`` among the group's rows before this one."""
+    rows = _with_carry(ranged, group, F.max(value), lambda tops: F.max(tops).over(_earlier(group)))
+    here = F.max(value).over(_within(group, order).rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn(name, F.greatest(here, _CARRIED)).drop(_CARRIED)
+
+
 def rank_within(rows: DataFrame, group: Sequence[str], by: Column, name: str) -> DataFrame:
     """Add each row's rank in its group by ascending ``by``: 1 plus the number of rows before it.
 

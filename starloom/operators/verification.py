@@ -35,15 +35,19 @@ def require_keys(tables: Tables, declared: Iterable[Table]) -> None:
         raise ConstraintError(violations)
 
 
-def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> dict[Constraint, int]:
+def count_violations(
+    tables: Tables, constraints: Sequence[Constraint], children: Tables | None = None
+) -> dict[Constraint, int]:
     """The number of offending rows for each constraint that is broken.
 
     All constraints share one scan of each table and one shuffle, and there is no join. That pass
     packs 64 neighbouring integer keys into the bits of one row, which is enough to tell exactly
     which constraints hold. Only the broken ones get a second pass, key by key, for their counts.
+
+    ``children`` may give, per table, the only rows whose foreign keys are in question.
     """
-    broken = _tally(tables, constraints, packed=True)
-    return _tally(tables, list(broken), packed=False)
+    broken = _tally(tables, children or {}, constraints, packed=True)
+    return _tally(tables, children or {}, list(broken), packed=False)
 
 
 def require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constraint]) -> None:
@@ -77,7 +81,7 @@ def require_no_lost_parent(before: Tables, after: Tables, keys: Sequence[Constra
 
 
 def _tally(
-    tables: Tables, constraints: Sequence[Constraint], packed: bool
+    tables: Tables, children: Tables, constraints: Sequence[Constraint], packed: bool
 ) -> dict[Constraint, int]:
     """Per broken constraint, the rows of its offending key values, or words of them if ``packed``.
 
@@ -101,7 +105,7 @@ def _tally(
         ]
         offends = f"bits_{role} & ~bits_0 <> 0" if role else "rows_0 > bit_count(bits_0)"
         offenders.append(f"sum(if({offends}, rows_{role}, 0))")
-    reports = _key_reports(tables, members, packed)
+    reports = _key_reports(tables, children, members, packed)
     values = reports.groupBy(*reports.drop("role", "bit").columns).agg(*map(F.expr, tallies))
     counts = {
         constraint: rows
@@ -111,7 +115,9 @@ def _tally(
     return {constraint: counts[constraint] for constraint in constraints if counts.get(constraint)}
 
 
-def _key_reports(tables: Tables, members: Sequence[list[Constraint]], packed: bool) -> DataFrame:
+def _key_reports(
+    tables: Tables, children: Tables, members: Sequence[list[Constraint]], packed: bool
+) -> DataFrame:
     """One row per table row and constraint: ``key_no``, ``role``, the value and its ``bit``.
 
     A null sets no bit, except in a unique key. So a primary key with one has more rows than bits,
@@ -136,10 +142,11 @@ def _key_reports(tables: Tables, members: Sequence[list[Constraint]], packed: bo
                 for index, slot in enumerate(slots)
             )
             report = f"struct({key_no} AS key_no, {role} AS role, {bit} AS bit, {values})"
-            reports[constraint.table.name].append(report)
+            name = constraint.table.name
+            reports[name, role > 0 and name in children].append(report)
     return union_all(
-        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
-        for name, structs in reports.items()
+        (children if chosen else tables)[name].selectExpr(f"inline(array({', '.join(structs)}))")
+        for (name, chosen), structs in reports.items()
     )
 
 

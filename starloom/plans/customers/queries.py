@@ -15,13 +15,13 @@ def purge_inactive_customers(
     spark: SparkSession, data_dir: str, inactive_since: datetime = datetime(2024, 7, 1)
 ) -> DataFrame:
     """Write the tables without long-inactive customers, and list what went with each."""
-    store = Store.scratch(spark, "purged")
+    store = Store.fresh(spark, "purged")
     return purge_inactive(read_snapshot(spark, data_dir), store, inactive_since)
 
 
 def sample_consistent_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a tenth of the customers with their whole histories, and count each one's rows."""
-    return consistent_subset(read_snapshot(spark, data_dir), Store.scratch(spark, "subset"))
+    return consistent_subset(read_snapshot(spark, data_dir), Store.fresh(spark, "subset"))
 
 
 def link_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from starloom.model.staging import EXPORT_ROWS
 from starloom.plans.ingest.job import build_from_csv, import_deliveries
 from starloom.plans.normalise.queries import LOAD_TIME
 from starloom.plans.warehouse.mart import session_summary
-from starloom.runtime.scratch import new_folder
+from starloom.runtime.scratch import new_folder, output_folder
 from starloom.sources.deliveries import land_lines
 from starloom.sources.inputs import read_export_lines
 from starloom.sources.store import Store
@@ -14,13 +14,13 @@ from starloom.sources.store import Store
 
 def ingest_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records, as the typed staging table."""
-    staging = Store.scratch(spark, "staging")
+    staging = Store.fresh(spark, "staging")
     return import_deliveries(_land(spark, data_dir), staging)[EXPORT_ROWS.name]
 
 
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the deliveries and summarise each of its session facts."""
-    output = new_folder(spark, "layers")
+    output = output_folder(spark, "layers")
     return session_summary(build_from_csv(spark, _land(spark, data_dir), output, LOAD_TIME))
 
 

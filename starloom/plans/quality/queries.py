@@ -51,7 +51,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's near-dependencies and composite keys, and the split that they suggest."""
-    return propose_normal_form(read_export(spark, data_dir), Store.scratch(spark, "proposal"))
+    return propose_normal_form(read_export(spark, data_dir), Store.fresh(spark, "proposal"))
 
 
 def check_operational_keys(spark: SparkSession, data_dir: str) -> DataFrame:

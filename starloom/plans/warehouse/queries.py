@@ -24,20 +24,20 @@ from starloom.sources.store import Store
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eight tables from the snapshot and report their control totals."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     return warehouse_totals(load(read_snapshot(spark, data_dir), store))
 
 
 def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all eight tables and report what changed and whether it could be published."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     load(read_snapshot(spark, data_dir), store)
     return sync(read_current(spark, data_dir), store).report()
 
 
 def sync_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach the same tables as the full sync by comparing only what the feed can have affected."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     load(read_snapshot(spark, data_dir), store)
     run = sync_changes(read_current(spark, data_dir), read_feed(spark, data_dir), store)
     return run.report().drop("matched")
@@ -45,7 +45,7 @@ def sync_warehouse_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse empty, fill it with an ordinary sync and report its totals."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     create_empty(store)
     return warehouse_totals(sync(read_current(spark, data_dir), store).require_published())
 
@@ -60,7 +60,7 @@ def sync_warehouse_restart(
 
     Reports the totals of the version in force after each run.
     """
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     load(read_snapshot(spark, data_dir), store)
     earlier = [_as_of(spark, data_dir, cutoff) for cutoff in cutoffs]
     reports = []
@@ -78,7 +78,7 @@ def check_delete_restrict(
     spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
     """Sync a warehouse that was loaded at ``loaded_at`` and list the deletes that facts block."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     load(_as_of(spark, data_dir, loaded_at), store)
     return sync(read_current(spark, data_dir), store).restricted_deletes()
 
@@ -87,7 +87,7 @@ def restate_warehouse(
     spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2025, 3, 15)
 ) -> DataFrame:
     """Unblock a warehouse that was loaded at ``loaded_at`` with a sync that also corrects facts."""
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     load(_as_of(spark, data_dir, loaded_at), store)
     return sync(read_current(spark, data_dir), store, restate=True).report()
 
@@ -174,7 +174,7 @@ def sync_fact_session_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_session_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per session fact, stored by month."""
-    return publish_mart(read_snapshot(spark, data_dir), Store.scratch(spark, "mart"))
+    return publish_mart(read_snapshot(spark, data_dir), Store.fresh(spark, "mart"))
 
 
 def preview_dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,13 +204,13 @@ def _with_lookups(table: WarehouseTable) -> list[WarehouseTable]:
 
 
 def _load_table(spark: SparkSession, data_dir: str, table: WarehouseTable) -> DataFrame:
-    store = Store.scratch(spark, "warehouse")
+    store = Store.fresh(spark, "warehouse")
     draft = draft_load(read_snapshot(spark, data_dir), store, _with_lookups(table))
     return draft.publish()[table.name]
 
 
 def _sync_table(spark: SparkSession, data_dir: str, table: WarehouseTable) -> DataFrame:
-    store, tables = Store.scratch(spark, "warehouse"), _with_lookups(table)
+    store, tables = Store.fresh(spark, "warehouse"), _with_lookups(table)
     draft_load(read_snapshot(spark, data_dir), store, tables).publish()
     draft = store.draft()
     merges = merge_tables(read_current(spark, data_dir), draft, tables)

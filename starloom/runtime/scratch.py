@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from starloom.runtime.files import FileSystem
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_outputs: ContextVar[str | None] = ContextVar("outputs", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,10 +33,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage."""
+    """An unused path on shared storage for an intermediate result."""
     return f"{_scope.get() or shared_root(spark)}/{label}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for tables that are published. No ``scratch_scope`` removes it."""
+    parent = _outputs.get() or f"{shared_root(spark)}/published"
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def outputs_in(folder: str) -> Iterator[None]:
+    """Put below ``folder`` whatever is published inside the block without a path of its own."""
+    token = _outputs.set(folder.rstrip("/"))
+    try:
+        yield
+    finally:
+        _outputs.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the intermediate tables that were written inside it.

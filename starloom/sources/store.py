@@ -32,7 +32,7 @@ from starloom.operators.changes import DELETED, latest_per_key, overlay
 from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.runtime.files import FileSystem
 from starloom.runtime.parallel import for_each
-from starloom.runtime.scratch import new_folder
+from starloom.runtime.scratch import output_folder
 
 # An appended table with more folders than this has its smaller half merged into one.
 MAX_FOLDERS = 32
@@ -65,9 +65,9 @@ class Store:
         self._newest = 0
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Store:
-        """A new, empty store on the session's shared storage."""
-        return cls(spark, new_folder(spark, label))
+    def fresh(cls, spark: SparkSession, label: str) -> Store:
+        """A new, empty store in the session's folder for published tables."""
+        return cls(spark, output_folder(spark, label))
 
     def current(self) -> Version:
         """The newest version; version 0, without tables, if nothing is published yet."""
@@ -157,6 +157,9 @@ class Version(Tables):
         entry = self.entries[name]
         return self[name].count() if entry.patch_key else sum(entry.folders.values())
 
+    def is_patched(self, name: str) -> bool:
+        return bool(self.entries[name].patch_key)
+
     def _read(self, entry: StoredTable) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(entry.schema)
         paths = [f"{self.store.root}/{folder}" for folder in entry.folders]
@@ -200,10 +203,13 @@ class Draft(Version):
         """Replace several tables that do not depend on each other, concurrently."""
         for_each(self.store.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as read back."""
-        folder, measured = self._write(name, rows)
-        self._attach(name, rows.schema, folder, measured["rows"])
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as read back.
+
+        With an ``order`` every file is kept sorted, so that a filter on it skips most of the table.
+        """
+        folder, measured = self._write(name, rows.sortWithinPartitions(*order) if order else rows)
+        self._attach(name, rows.schema, folder, measured["rows"], order)
         return self._read(StoredTable(rows.schema.jsonValue(), {folder: measured["rows"]}))
 
     def append_screened(
@@ -256,12 +262,12 @@ class Draft(Version):
             return
         patches = _patches_of(name)
         earlier = self.row_count(patches) if patches in self else 0
-        self.append(patches, changes.withColumn(_PATCH_NO, F.lit(earlier).cast("long")))
+        self.append(patches, changes.withColumn(_PATCH_NO, F.lit(earlier).cast("long")), key)
         if self.row_count(patches) == earlier:
             return
         entry = self.entries[name] = dataclasses.replace(self.entries[name], patch_key=list(key))
         if self.row_count(patches) > MAX_PATCH_SHARE * sum(entry.folders.values()):
-            self.replace(name, self[name])
+            self.replace(name, self[name].sort(*key))
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None = None, **metrics: Column
@@ -274,7 +280,9 @@ class Draft(Version):
         observed.write.parquet(f"{self.store.root}/{folder}", partitionBy=partition_by)
         return folder, observation.get
 
-    def _attach(self, name: str, schema: StructType, folder: str, count: int) -> None:
+    def _attach(
+        self, name: str, schema: StructType, folder: str, count: int, order: Sequence[str] = ()
+    ) -> None:
         entry = self.entries.get(name, StoredTable(schema.jsonValue()))
         if entry.patch_key or entry.partition_column:
             raise ValueError(f"cannot append to {name}, which is patched or partitioned")
@@ -284,7 +292,9 @@ class Draft(Version):
         if len(folders) > MAX_FOLDERS:
             small = sorted(folders, key=folders.get)[: len(folders) // 2]
             pieces = StoredTable(entry.schema, {path: folders.pop(path) for path in small})
-            merged, measured = self._write(name, self._read(pieces).hint("rebalance"))
+            rows = self._read(pieces)
+            rows = rows.sort(*order) if order else rows.hint("rebalance")
+            merged, measured = self._write(name, rows)
             folders[merged] = measured["rows"]
         self.entries[name] = StoredTable(entry.schema, folders)
 

@@ -22,19 +22,19 @@ from starloom.streaming.backfill import backfill
 
 def stream_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the deliveries as they arrive, and return the load log per file."""
-    lines, store = read_export_lines(spark, data_dir), Store.scratch(spark, "staging")
+    lines, store = read_export_lines(spark, data_dir), Store.fresh(spark, "staging")
     return exports.load_log(backfill(lines, exports.import_lines, store))
 
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment of the arriving export rows, once."""
-    rows, store = read_export(spark, data_dir), Store.scratch(spark, "payments")
+    rows, store = read_export(spark, data_dir), Store.fresh(spark, "payments")
     return backfill(rows, exports.extract_payments, store)[exports.PAYMENTS]
 
 
 def stream_track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stamped copy of the sessions that follows the change stream."""
-    store = Store.scratch(spark, "sessions")
+    store = Store.fresh(spark, "sessions")
     store.save(sessions=mirrors.starting_copy(read_table(spark, data_dir, SESSIONS)))
     job = partial(mirrors.track_table, SESSIONS)
     return backfill(read_feed(spark, data_dir), job, store)[SESSIONS.name]
@@ -42,14 +42,14 @@ def stream_track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sync_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with keys issued as new customers arrive."""
-    store = Store.scratch(spark, "customers")
+    store = Store.fresh(spark, "customers")
     draft_load(read_snapshot(spark, data_dir), store, [DIM_CUSTOMER]).publish()
     return backfill(read_feed(spark, data_dir), mirrors.sync_customers, store)[DIM_CUSTOMER.name]
 
 
 def stream_sync_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, with ``from_stream`` marking the dates that changes added."""
-    store = Store.scratch(spark, "dates")
+    store = Store.fresh(spark, "dates")
     first = draft_load(read_snapshot(spark, data_dir), store, [DIM_DATE]).publish()
     last = backfill(read_feed(spark, data_dir), mirrors.sync_dates, store)
     loaded = first[DIM_DATE.name].select("date_key", F.lit(False).alias("from_stream"))
@@ -58,7 +58,7 @@ def stream_sync_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment facts that the stream inserts and deletes but never updates."""
-    store = Store.scratch(spark, "payments")
+    store = Store.fresh(spark, "payments")
     store.save(payment_facts=mirrors.starting_facts(read_table(spark, data_dir, PAYMENTS)))
     feed = read_feed(spark, data_dir)
     return backfill(feed, mirrors.keep_payment_facts, store)[mirrors.PAYMENT_FACTS]
@@ -66,17 +66,17 @@ def stream_payment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates, deletes and delivery lag per table and hour."""
-    store = Store.scratch(spark, "activity")
+    store = Store.fresh(spark, "activity")
     return backfill(read_feed(spark, data_dir), monitors.watch_activity, store)[monitors.ACTIVITY]
 
 
 def stream_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """New payments, paired with their sessions that were opened up to 24 hours before."""
-    store = Store.scratch(spark, "pairs")
+    store = Store.fresh(spark, "pairs")
     return backfill(read_feed(spark, data_dir), monitors.match_payments, store)[monitors.PAIRS]
 
 
 def stream_overdue_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that were left open for more than six hours."""
-    store = Store.scratch(spark, "alerts")
+    store = Store.fresh(spark, "alerts")
     return backfill(read_feed(spark, data_dir), monitors.watch_overdue, store)[monitors.ALERTS]

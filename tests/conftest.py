@@ -10,6 +10,7 @@ from starloom.plans.normalise.job import normalise
 from starloom.runtime.session import build_session, session_settings
 from starloom.sources.store import Store, Version
 from tests import awkward, hall
+from tests.events import recorded_work
 
 Frame = Callable[[Iterable[Sequence], str | StructType], DataFrame]
 
@@ -37,6 +38,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -67,6 +70,12 @@ def frame(spark) -> Frame:
     return lambda rows, schema: literal_rows(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def record(spark, tmp_path_factory):
+    """Measure the rows that a block reads, shuffles and writes, and keep all its plans."""
+    return lambda: recorded_work(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture
 def many_tasks(spark) -> Iterator[None]:
     """Keep even a tiny shuffle in several tasks and broadcast nothing, as at full size."""
@@ -81,4 +90,4 @@ def many_tasks(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def hall_tables(spark) -> Version:
     """The normalised tables of the tiny hall."""
-    return normalise(hall.export(spark), Store.scratch(spark, "hall"), hall.LOADED_AT)
+    return normalise(hall.export(spark), Store.fresh(spark, "hall"), hall.LOADED_AT)

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime
+from itertools import product
 
 from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.plans.customers import histories, matching
@@ -56,7 +57,7 @@ def test_the_subset_is_a_fair_tenth_with_whole_histories(spark, store, sample_di
     assert sizes == expected.fetchall()
 
     reordered = {**source, "customers": source["customers"].repartition(3)}
-    assert rows_of(histories.consistent_subset(reordered, Store.scratch(spark, "again"))) == sizes
+    assert rows_of(histories.consistent_subset(reordered, Store.fresh(spark, "again"))) == sizes
 
 
 def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
@@ -65,6 +66,9 @@ def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
         (2, "Nápör Lázűvár", "napor@example.com", "+1 555 010 0002"),
         (3, "Twin Kelatur", "twin.a@example.com", "000-0000"),
         (4, "Twin Kelatur", "twin.b@example.com", None),
+        (5, "Anna Lee", None, None),
+        (6, "Jonathan Smith", None, None),
+        (7, "Nikos Pappas", None, None),
     ]
     expected = {
         ("Пепир Росафим", "new@example.org", "1-555-010-0001"): (1, "name+phone", "match"),
@@ -75,6 +79,9 @@ def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
         ("Pepir Rosafin", None, None): (1, "near_name", "unsure"),
         ("Twin Kelatur", None, None): (3, "name", "unsure"),
         ("Twin Kelatur", "twin.b@example.com", None): (4, "name+email", "match"),
+        ("Ana Lee", None, None): (5, "near_name", "unsure"),
+        ("Smiht Jonatan", None, None): (6, "near_words", "unsure"),
+        ("Νίκος Παππάς", None, None): (7, "name", "unsure"),
         ("Nobody Known", "", "000-0000"): (None, None, "new"),
     }
     export = frame([*expected, *expected, (None, None, None)], EXPORT)
@@ -84,13 +91,15 @@ def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
 
 
 def traits_by_hand(name: str | None, email: str | None, phone: str | None) -> dict[str, set]:
+    def near(text: str) -> set[str]:
+        return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}
+
     words = (name or "").split()
-    spellings = {"".join(words), "".join(sorted(words))}
-    long_spellings = [text for text in spellings if len(text) >= matching.MIN_NEAR_LENGTH]
     return {
         "name": {" ".join(sorted(words))} - {""},
-        "near_name": {t[:at] + t[at + 1 :] for t in long_spellings for at in range(len(t) + 1)},
-        "word": {word for word in words if len(word) >= matching.MIN_WORD_LENGTH},
+        "near_name": (near("".join(words)) | near("".join(sorted(words)))) - {""},
+        "near_words": {frozenset(pair) for pair in product(*map(near, words)) if pair},
+        "word": set(words),
         "email": {email} - {None},
         "mailbox": {email.partition("@")[0]} if email else set(),
         "phone": {phone} - {None},
@@ -120,3 +129,41 @@ def test_matching_equals_comparing_every_pair(frame, many_tasks):
     export = frame(customers, EXPORT)
     matches = matching.match_customers(export, frame(accounts, ACCOUNTS)).collect()
     assert {row[:3]: (row.customerid, row.evidence, row.ambiguous) for row in matches} == expected
+
+
+def test_known_people_are_found_again_after_their_records_are_corrupted(frame):
+    rng = random.Random(0)
+    latin, *others = "aeiodklmnprst", "аеиодклмнпрст", "αειοδκλμνπρστ"
+    scripts = [{}, {}, *(str.maketrans(latin, other) for other in others)]
+
+    def word(syllables: int) -> str:
+        return "".join(rng.choice(latin[4:]) + rng.choice(latin[:4]) for _ in range(syllables))
+
+    def person() -> tuple[str, str, str]:
+        name = f"{rng.choice(given_names)} {word(rng.randint(2, 4))}"
+        return name, f"{word(5)}@example.com", f"555{rng.randrange(10**7):07}"
+
+    def mistyped(text: str) -> str:
+        at = rng.randrange(len(text) - 1)
+        a, b = text[at : at + 2]
+        return text[:at] + rng.choice([a + b, a + b, b + a, a, a + a + b, "e" + b]) + text[at + 2 :]
+
+    def corrupted(name: str, email: str, phone: str) -> tuple:
+        words = rng.sample([mistyped(part) for part in name.split()], 2)
+        _, new_email, new_phone = person()
+        contacts = [*map(rng.choice, ([email.upper(), new_email, None], [f"({phone})", new_phone]))]
+        return " ".join(words).translate(rng.choice(scripts)).title(), *contacts
+
+    given_names = [word(rng.randint(2, 3)) for _ in range(80)]
+    accounts = [(id_, *person()) for id_ in range(2000)]
+    truth = {corrupted(*contact): id_ for id_, *contact in accounts[:1000]}
+    export = frame([*truth, *(person() for _ in range(1000))], EXPORT)
+    rows = matching.match_customers(export, frame(accounts, ACCOUNTS)).collect()
+
+    def correct(*decisions: str) -> list[bool]:
+        return [row.customerid == truth.get(row[:3]) for row in rows if row.decision in decisions]
+
+    merged, proposed = correct("match"), correct("match", "unsure")
+    assert all(merged) and len(merged) > 0.5 * len(truth)
+    assert sum(proposed) > 0.98 * len(truth)
+    assert sum(proposed) > 0.9 * len(proposed)

@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import names_where
+from starloom.functions.columns import names_where, present
 from starloom.model.table import MergePolicy, WarehouseTable
 from starloom.operators.changes import DELETED
+from starloom.operators.constraints import PRIMARY, Constraint
 from starloom.operators.numbering import number_rows
+from starloom.operators.verification import ConstraintError
 from starloom.runtime.scratch import materialise_measured
 
 MAX_BROADCAST_KEYS = 1_000_000
@@ -45,7 +47,8 @@ class Merge:
     @property
     def patch(self) -> DataFrame:
         """The changes in the form that ``overlay`` takes."""
-        return self.changes.withColumn(DELETED, F.col("action") == "deleted").drop("action")
+        changed = self.changes.where(F.col("action") != "matched")
+        return changed.select(*self.table.columns, (F.col("action") == "deleted").alias(DELETED))
 
     @property
     def written(self) -> DataFrame:
@@ -89,9 +92,10 @@ def plan_merge(
 ) -> Merge:
     """Work out the changes that bring ``target`` in step with ``source`` under the table's policy.
 
-    Both sides must hold each business key at most once. Matched rows keep their surrogate key.
-    Inserted rows are numbered after ``last_key`` in ascending business key; pass the last key ever
-    issued, not the highest one still in use, or a deleted key would pass to another row.
+    A source with a null or repeated business key raises ``ConstraintError``, as no row could be
+    preferred. Matched rows keep their surrogate key. Inserted rows are numbered after ``last_key``
+    in ascending business key; pass the last key ever issued, not the highest one still in use, or a
+    deleted key would pass to another row.
     """
     key, surrogate = table.business_key, table.surrogate_key
     how = "right_outer" if table.policy is MergePolicy.UPSERT else "full_outer"
@@ -99,12 +103,22 @@ def plan_merge(
         target = target.drop(*table.values)
     kept_key = [f"target.{surrogate}"] if surrogate else []
     values = [f"source.{column}" for column in table.values]
+    # The join reuses this aggregate's shuffle, so counting the copies of a key costs none.
+    counted = source.groupBy(*key).agg(
+        F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in table.values)
+    )
+    copies = F.col("source._copies")
+    bad_rows = F.when((copies > 1) | ~present(*key), copies).alias("_bad_rows")
     changes, counts = materialise_measured(
-        pair_rows(target, source, key, how)
-        .select(*kept_key, *key, *values, _action(table).alias("action"))
-        .where("action IS NOT NULL"),
+        pair_rows(target, counted, key, how)
+        .select(*kept_key, *key, *values, _action(table).alias("action"), bad_rows)
+        .where("action IS NOT NULL OR _bad_rows IS NOT NULL"),
+        bad_rows=F.sum("_bad_rows"),
         **{action: F.expr(f"count_if(action = '{action}')") for action in _ACTIONS},
     )
+    if refused := counts.pop("bad_rows"):
+        raise ConstraintError({Constraint(table, PRIMARY, key): refused})
+    changes = changes.drop("_bad_rows")
     if surrogate and counts["inserted"]:
         inserted = changes.where("action = 'inserted'").drop(surrogate)
         others = changes.where("action <> 'inserted'")

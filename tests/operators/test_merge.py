@@ -2,6 +2,7 @@ import pytest
 
 from starloom.model.table import ID, TEXT, MergePolicy, WarehouseTable
 from starloom.operators import merge
+from starloom.operators.verification import ConstraintError
 from tests.compare import rows_of
 
 TARGET = [(1, 10, "same"), (2, 20, "old"), (3, 30, "gone"), (4, 40, None), (5, 50, "set")]
@@ -51,6 +52,14 @@ def test_each_policy_and_that_a_second_merge_changes_nothing(sides, many_tasks,
     assert not merge.plan_merge(merged, source, declared(policy), last_key=9).changes_anything
 
 
+@pytest.mark.parametrize("policy", MergePolicy)
+@pytest.mark.parametrize("extra", [(10, "same"), (10, "impostor"), (99, "new"), (None, "keyless")])
+def test_a_repeated_or_null_source_key_is_refused(sides, frame, policy, extra):
+    target, source = sides
+    with pytest.raises(ConstraintError, match=r"things\(id\)"):
+        merge.plan_merge(target, source.union(frame([extra], source.schema)), declared(policy))
+
+
 def test_many_displaced_keys_are_not_broadcast(sides, many_tasks, monkeypatch, capsys):
     target, source = sides
     planned = merge.plan_merge(target, source, declared(MergePolicy.MIRROR), last_key=7)

@@ -4,14 +4,19 @@ Payments and services are added up per session before they are joined, so a sess
 of both multiplies nothing.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of
 from starloom.functions.money import is_paid, or_zero
+from starloom.functions.times import month_key
 from starloom.operators.frames import Tables
+from starloom.operators.pruning import KeySet
 from starloom.plans.facts import session_facts
+from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store
 
 MART = "session_mart"
@@ -22,10 +27,20 @@ def publish_mart(
 ) -> DataFrame:
     """Write the mart as one folder per month, or rewrite only ``months`` (yyyyMM, or None)."""
     draft = store.draft()
-    draft.replace_partitions(MART, mart_rows(source), "start_month", months)
+    needed = source if months is None else _of_months(source, months)
+    draft.replace_partitions(MART, mart_rows(needed), "start_month", months)
     return draft.publish()[MART]
 
 
+def _of_months(source: Tables, months: Sequence[int | None]) -> Tables:
+    """The source with only those months' sessions, and only their payments and links."""
+    chosen = any_of(month_key("starttime").eqNullSafe(month) for month in months)
+    sessions = materialise(source["sessions"].where(chosen))
+    ids = KeySet.of(sessions.select("sessionid"))
+    children = {name: ids.narrow(source[name]) for name in ("payments", "session_services")}
+    return ChainMap({"sessions": sessions, **children}, source)
+
+
 def mart_rows(source: Tables) -> DataFrame:
     """Each fact with its names, what was paid and the services used."""
     payments = (

@@ -1,22 +1,29 @@
-"""Narrow a merge to the rows that a change feed can have affected.
+"""Narrow a sync to the rows that a change feed can have affected.
 
 A row can differ from its source only if the feed changed it, or if one of its parents has just
-been inserted or deleted. Both sides are cut down to those rows before they are compared. Each cut
-is written down first, so while it is small Spark broadcasts it and no large table is shuffled.
+been inserted or deleted. Both sides are cut down to those rows before they are compared, by key
+ranges that let Parquet skip the rest. Each cut is written down first, so while it is small Spark
+broadcasts it and no large table is shuffled.
 """
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from starloom.model import operational, warehouse
-from starloom.model.table import WarehouseTable
+from starloom.model.table import OperationalTable, WarehouseTable
 from starloom.operators.changes import DELETED, concerns, latest_changes
-from starloom.operators.frames import Tables, union_all
+from starloom.operators.constraints import FOREIGN, Constraint, constraints_of
+from starloom.operators.frames import Tables
 from starloom.operators.merge import Merge
-from starloom.plans.warehouse.rows import with_surrogate_keys
-from starloom.runtime.scratch import materialise
+from starloom.operators.pruning import KeySet, Ranges, holding_any, materialise_spanned, within
+from starloom.operators.verification import count_violations
+from starloom.plans.warehouse.rows import SOURCE_ROWS, with_surrogate_keys
+from starloom.runtime.parallel import for_each
+from starloom.sources.store import Version
+
+Merges = Mapping[WarehouseTable, Merge]
 
 # The operational table whose rows each warehouse table holds.
 _ORIGINS = {
@@ -28,40 +35,89 @@ _ORIGINS = {
     warehouse.FACT_PAYMENT: operational.PAYMENTS,
     warehouse.FACT_SESSION_SERVICE: operational.SESSION_SERVICES,
 }
+_HOLDERS = {origin: table for table, origin in _ORIGINS.items()}
 
 
 def affected_sides(
     table: WarehouseTable,
     before: Tables,
+    after: Tables,
     source: Tables,
     feed: DataFrame,
-    merges: Mapping[WarehouseTable, Merge],
-) -> tuple[DataFrame, Tables]:
-    """The part of a table, as it was ``before`` the sync, and of its source that may differ.
+    merges: Merges,
+) -> tuple[DataFrame, DataFrame]:
+    """The part of a table that may differ, as it was ``before`` the sync and as it should be.
 
-    ``merges`` are those of the table's parents.
+    ``after`` holds the table's merged parents, and ``merges`` what happened to them.
     """
-    target = before[table.name]
     if table is warehouse.DIM_DATE:
         dated = (operational.SESSIONS, operational.PAYMENTS)
-        return target, {t.name: latest_changes(feed, t).where(f"NOT {DELETED}") for t in dated}
+        written = {t.name: latest_changes(feed, t).where(f"NOT {DELETED}") for t in dated}
+        return before[table.name], SOURCE_ROWS[table](written, after)
 
     origin = _ORIGINS[table]
-    rows, key = source[origin.name], origin.primary_key[0]
-    merged = {_ORIGINS.get(parent): merge for parent, merge in merges.items()}
-    affected = [feed.where(concerns(origin)).select(key)]
+    scope = KeySet.of(feed.where(concerns(origin)).select(*origin.primary_key))
+    moved = _moved_parents(origin, feed, merges)
+    affected = holding_any(source[origin.name], [scope, *moved])
+    rows, spans = materialise_spanned(affected, list(origin.foreign_keys))
+    if any(parents.ranges for parents in moved):
+        scope = KeySet.of(scope.keys.union(rows.select(*origin.primary_key)))
+    if table is warehouse.FACT_SESSION_SERVICE:
+        ends = {"sessionid": warehouse.FACT_SESSION, "serviceid": warehouse.DIM_SERVICE}
+        old_ends = _parents_within(before, origin, {"sessionid": scope.ranges})
+        scope = KeySet.of(with_surrogate_keys(scope.keys, old_ends, **ends))
+    narrowed = ChainMap({origin.name: rows}, source)
+    wanted = SOURCE_ROWS[table](narrowed, _parents_within(after, origin, spans))
+    return scope.renamed(*table.business_key).narrow(before[table.name]), wanted
+
+
+def new_violations(after: Version, merges: Merges) -> dict[Constraint, int]:
+    """The keys that the merges broke in a warehouse that had no broken key before.
+
+    A merge refuses repeated keys and never reuses one, so only a foreign key can break: in a row
+    that was written, or in one whose parent was deleted. No other row is checked.
+    """
+
+    def suspects(table: WarehouseTable) -> tuple[DataFrame, dict[str, Ranges]]:
+        lost = [
+            KeySet.of(merges[parent].patch.where(DELETED).select(*parent.primary_key).toDF(column))
+            for column, parent in table.foreign_keys.items()
+            if merges[parent].counts["deleted"]
+        ]
+        rows = merges[table].written.unionByName(holding_any(after[table.name], lost))
+        return materialise_spanned(rows.select(*table.foreign_keys), list(table.foreign_keys))
+
+    found = for_each(after.store.spark, [table for table in merges if table.foreign_keys], suspects)
+    keys, needed = constraints_of(found, FOREIGN), defaultdict(list)
+    for key in keys:
+        needed[key.target] += found[key.table][1][key.columns[0]]
+    parents = {
+        key.table.name: after[key.table.name].where(within(*key.columns, ranges))
+        for key, ranges in needed.items()
+    }
+    return count_violations(parents, keys, {table.name: rows for table, (rows, _) in found.items()})
+
+
+def _moved_parents(origin: OperationalTable, feed: DataFrame, merges: Merges) -> list[KeySet]:
+    """Per foreign key, the parents that came or went. Keys without any are left out."""
+    moved = []
     for column, parent in origin.foreign_keys.items():
-        if parent in merged:
-            moved = merged[parent].changes.where("action IN ('inserted', 'deleted')")
-            moved = moved.select(*merged[parent].table.business_key).toDF(column)
-        else:
+        merge = merges.get(_HOLDERS.get(parent))
+        if merge is None:
             # A table type is folded into its tables, so any change to it reaches them.
-            moved = feed.where(concerns(parent)).select(column).distinct()
-        affected.append(rows.join(moved, column, "left_semi").select(key))
-    scope = materialise(union_all(affected).distinct())
+            moved.append(feed.where(concerns(parent)).select(column))
+        elif merge.counts["inserted"] or merge.counts["deleted"]:
+            rows = merge.changes.where("action IN ('inserted', 'deleted')")
+            moved.append(rows.select(*merge.table.business_key).toDF(column))
+    return list(for_each(feed.sparkSession, moved, KeySet.of).values())
 
-    narrowed = ChainMap({origin.name: materialise(rows.join(scope, key, "left_semi"))}, source)
-    if table is warehouse.FACT_SESSION_SERVICE:
-        scope = materialise(with_surrogate_keys(scope, before, sessionid=warehouse.FACT_SESSION))
-    target_key = table.business_key[0]
-    return target.join(scope.toDF(target_key), target_key, "left_semi"), narrowed
+
+def _parents_within(tables: Tables, origin: OperationalTable, spans: dict[str, Ranges]) -> Tables:
+    """The warehouse, with the parents of ``origin`` cut down to ranges of their business keys."""
+    parents = {_HOLDERS.get(origin.foreign_keys[column]): span for column, span in spans.items()}
+    near = {
+        parent.name: tables[parent.name].where(within(*parent.business_key, span))
+        for parent, span in parents.items()
+        if parent
+    }
+    return ChainMap(near, tables)

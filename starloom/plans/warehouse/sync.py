@@ -25,7 +25,7 @@ from starloom.operators.merge import Merge, plan_merge
 from starloom.operators.verification import ConstraintError, count_violations
 from starloom.plans.warehouse.load import STAGES, last_key_of, warehouse_totals
 from starloom.plans.warehouse.rows import SOURCE_ROWS
-from starloom.plans.warehouse.scopes import affected_sides
+from starloom.plans.warehouse.scopes import affected_sides, new_violations
 from starloom.runtime.parallel import for_each
 from starloom.sources.store import Draft, Store, Version
 
@@ -108,25 +108,34 @@ def sync(source: Tables, store: Store, restate: bool = False) -> SyncRun:
     their old surrogate keys.
     """
     before, draft = _begin(store)
-    return _finish(before, draft, merge_tables(source, draft, restate=restate))
+    merges = merge_tables(source, draft, restate=restate)
+    # The previous version passed, so only a table that changed can have broken a key.
+    changed = {table for table, merge in merges.items() if merge.changes_anything}
+    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.target.table} & changed]
+    return _finish(before, draft, merges, count_violations(draft, at_risk))
 
 
 def sync_changes(source: Tables, feed: DataFrame, store: Store) -> SyncRun:
     """Give the same tables as ``sync``, comparing only the rows that ``feed`` can have affected.
 
     ``source`` is the tables after the feed, which must hold every change since the last published
-    sync. Only the dates of changed rows count as matched.
+    sync; older ones do no harm. Only the differences are written, as patches, and only they are
+    verified. Only the dates of changed rows count as matched.
     """
     before, draft = _begin(store)
     merges: Merges = {}
 
     def merge_table(table: WarehouseTable) -> Merge:
-        target, narrowed = affected_sides(table, before, source, feed, merges)
-        return _merge_into(draft, table, target, SOURCE_ROWS[table](narrowed, draft))
+        merge = _plan(draft, table, *affected_sides(table, before, draft, source, feed, merges))
+        if merge.displaced or (merge.changes_anything and draft.is_patched(table.name)):
+            draft.patch(table.name, merge.patch, table.business_key)
+        elif merge.changes_anything:
+            draft.append(table.name, merge.written, table.business_key)
+        return merge
 
     for stage in STAGES:
         merges |= for_each(store.spark, stage, merge_table)
-    return _finish(before, draft, merges)
+    return _finish(before, draft, merges, new_violations(draft, merges))
 
 
 def merge_tables(
@@ -141,7 +150,13 @@ def merge_tables(
         rows = SOURCE_ROWS[table](source, draft)
         if restate and table.policy is MergePolicy.INSERT_DELETE:
             table = replace(table, policy=MergePolicy.MIRROR)
-        return _merge_into(draft, table, draft[table.name], rows)
+        merge = _plan(draft, table, draft[table.name], rows)
+        # The whole table has just been read, so this is the time to fold its patches in.
+        if merge.displaced or draft.is_patched(table.name):
+            draft.replace(table.name, merge.apply(draft[table.name]))
+        elif merge.changes_anything:
+            draft.append(table.name, merge.written)
+        return merge
 
     merges: Merges = {}
     for stage in STAGES:
@@ -157,22 +172,16 @@ def _begin(store: Store) -> tuple[Version, Draft]:
     return before, store.draft()
 
 
-def _merge_into(draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame) -> Merge:
-    """Compare ``rows`` with ``target``, the table or a part of it, and store the result."""
-    last_key = last_key_of(table)
-    merge = plan_merge(target, rows, table, draft.state[last_key] if table.surrogate_key else 0)
-    if merge.displaced:
-        draft.replace(table.name, merge.apply(draft[table.name]))
-    elif merge.changes_anything:
-        draft.append(table.name, merge.written)
-    if table.surrogate_key:
-        draft.state[last_key] += merge.counts["inserted"]
+def _plan(draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame) -> Merge:
+    """Compare ``rows`` with ``target``, the table or a part of it, and issue the new keys."""
+    if not table.surrogate_key:
+        return plan_merge(target, rows, table)
+    merge = plan_merge(target, rows, table, draft.state[last_key_of(table)])
+    draft.state[last_key_of(table)] += merge.counts["inserted"]
     return merge
 
 
-def _finish(before: Version, draft: Draft, merges: Merges) -> SyncRun:
-    # The previous version passed, so only a table that changed can have broken a key.
-    changed = {table for table, merge in merges.items() if merge.changes_anything}
-    at_risk = [c for c in constraints_of(WAREHOUSE_TABLES) if {c.table, c.target.table} & changed]
-    violations = count_violations(draft, at_risk)
+def _finish(
+    before: Version, draft: Draft, merges: Merges, violations: dict[Constraint, int]
+) -> SyncRun:
     return SyncRun(before, draft if violations else draft.publish(), merges, violations)

@@ -10,6 +10,7 @@ from starloom.plans.warehouse.load import create_empty, load
 from starloom.plans.warehouse.mart import publish_mart
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.plans.warehouse.sync import sync, sync_changes
+from starloom.sources.inputs import read_snapshot
 from starloom.sources.store import Store
 from tests import hall
 from tests.compare import rows_of
@@ -48,7 +49,7 @@ LOADED = {
 
 @pytest.fixture(scope="module")
 def first_load(spark, hall_tables):
-    return load(hall_tables, Store.scratch(spark, "warehouse"))
+    return load(hall_tables, Store.fresh(spark, "warehouse"))
 
 
 @pytest.fixture
@@ -67,7 +68,7 @@ def after(spark, hall_tables):
 
 
 def contents(version) -> dict[str, list[str]]:
-    return {name: as_text(version[name]) for name in version}
+    return {table.name: as_text(version[table.name]) for table in WAREHOUSE_TABLES}
 
 
 def test_the_full_load_is_as_worked_out_by_hand(first_load):
@@ -184,6 +185,43 @@ def test_a_repeated_source_key_refuses_the_load(warehouse, hall_tables):
     assert warehouse.current().number == 1
 
 
+def test_a_second_version_of_a_source_row_refuses_the_sync(warehouse, hall_tables):
+    customers = hall_tables["customers"]
+    impostor = customers.where("customerid = 1").replace("Ari", "Impostor")
+    with pytest.raises(ConstraintError, match=r"2 rows break .* dim_customer\(customer_id\)"):
+        sync({**hall_tables, "customers": customers.union(impostor)}, warehouse)
+    assert warehouse.current().number == 1
+
+
+def test_a_sync_of_changes_refuses_a_blocked_delete(spark, warehouse, after):
+    changes = [
+        change(1, "sessions", "U", sessionid=2, customerid=2, tablenumber=2, staffid=2),
+        change(2, "customers", "D", customerid=1),
+    ]
+    with pytest.raises(ConstraintError, match=r"^1 rows break .* fact_session\(customer_key\)$"):
+        sync_changes(after(*changes), hall.feed(spark, *changes), warehouse).require_published()
+    assert warehouse.current().number == 1
+
+
+def test_one_deleted_session_costs_a_patch_and_not_a_rewrite(spark, sample_dir, store, record):
+    snapshot = read_snapshot(spark, sample_dir)
+    loaded = load(snapshot, store)
+    twin = Store(spark, shutil.copytree(store.root, f"{store.root}-twin"))
+    paid = loaded["fact_session"].join(loaded["fact_payment"], "session_key")
+    feed = hall.feed(spark, change(1, "sessions", "D", sessionid=paid.first().session_id))
+    source = current_tables(snapshot, feed, OPERATIONAL_TABLES)
+    with record() as narrow:
+        patched = sync_changes(source, feed, store).require_published()
+    with record() as full:
+        rewritten = sync(source, twin).require_published()
+
+    assert contents(patched) == contents(rewritten) != contents(loaded)
+    assert all(patched.entries[name].folders == loaded.entries[name].folders for name in loaded)
+    assert narrow.rows_written < 100
+    assert narrow.rows_read < full.rows_read / 2
+    assert contents(sync(source, store).require_published()) == contents(rewritten)
+
+
 def test_one_month_of_the_mart_can_be_rewritten(store, hall_tables, after):
     publish_mart(hall_tables, store)
     renamed = after(change(1, "customers", "U", customerid=2, customername="Bob"))

@@ -1,4 +1,7 @@
-"""Tables that follow the change stream. Each job expects its store to hold the starting table."""
+"""Tables that follow the change stream. Each job expects its store to hold the starting table.
+
+Tables and logs are stored in key order, and a batch reads only the key ranges that it touches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +11,9 @@ from starloom.model.operational import CUSTOMERS, PAYMENTS, SESSIONS
 from starloom.model.table import OperationalTable
 from starloom.model.warehouse import DIM_CUSTOMER, DIM_DATE
 from starloom.operators.changes import DELETED, concerns, is_delete, latest_changes
-from starloom.operators.groups import join_groups, with_group_values
+from starloom.operators.groups import with_group_values
 from starloom.operators.merge import plan_merge
+from starloom.operators.pruning import KeySet
 from starloom.plans.warehouse.load import last_key_of
 from starloom.plans.warehouse.rows import calendar, customer_rows, payment_columns
 from starloom.runtime.scratch import materialise
@@ -45,8 +49,8 @@ def sync_customers(feed: DataFrame) -> StreamJob:
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         batch = materialise(batch)
-        touched = batch.select(*CUSTOMERS.primary_key).toDF(*key)
-        target = draft[DIM_CUSTOMER.name].join(touched, key, "left_semi")
+        touched = KeySet.of(batch.select(*CUSTOMERS.primary_key).toDF(*key))
+        target = touched.narrow(draft[DIM_CUSTOMER.name])
         source = customer_rows({CUSTOMERS.name: batch.where(~F.col(DELETED))}, draft)
         merge = plan_merge(target, source, DIM_CUSTOMER, draft.state[last_key])
         draft.patch(DIM_CUSTOMER.name, merge.patch, key)
@@ -70,7 +74,8 @@ def sync_dates(feed: DataFrame) -> StreamJob:
 
 def starting_facts(payments: DataFrame) -> DataFrame:
     """The snapshot's payments as ``keep_payment_facts`` stores them."""
-    return payments.select(*payment_columns(), F.lit(None).cast("long").alias("source_change_id"))
+    facts = payments.select(*payment_columns(), F.lit(None).cast("long").alias("source_change_id"))
+    return facts.sortWithinPartitions("payment_id")
 
 
 def keep_payment_facts(feed: DataFrame) -> StreamJob:
@@ -88,8 +93,8 @@ def keep_payment_facts(feed: DataFrame) -> StreamJob:
     values = [name for name in events.columns if name not in (*key, DELETED)]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = draft.append(_PAYMENT_EVENTS, batch).select(*key).distinct()
-        history = materialise(draft[_PAYMENT_EVENTS].transform(join_groups, touched, key))
+        touched = KeySet.of(draft.append(_PAYMENT_EVENTS, batch, key).select(*key))
+        history = materialise(touched.narrow(draft[_PAYMENT_EVENTS]))
         history = with_group_values(history, key, last_delete=F.max(F.when(deleted, event_id)))
         alive = F.when(F.isnull("last_delete") | (event_id > F.col("last_delete")), event_id)
         settled = history.groupBy(*key, "last_delete").agg(
@@ -97,7 +102,7 @@ def keep_payment_facts(feed: DataFrame) -> StreamJob:
             F.min(alive).isNull().alias(DELETED),
         )
         # A snapshot row comes before all changes, so only a delete can unseat it.
-        seated = draft[PAYMENT_FACTS].where(event_id.isNull()).join(touched, key, "left_semi")
+        seated = touched.narrow(draft[PAYMENT_FACTS].where(event_id.isNull()))
         changes = (
             settled.join(seated.select(*key, F.lit(True).alias("seated")), key, "left")
             .where("seated IS NULL OR last_delete IS NOT NULL")

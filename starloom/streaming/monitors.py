@@ -1,4 +1,7 @@
-"""Jobs that watch the change stream."""
+"""Jobs that watch the change stream.
+
+Logs are stored in session order, and a batch reads only the ranges of the sessions that it touches.
+"""
 
 from datetime import timedelta
 
@@ -10,7 +13,8 @@ from starloom.functions.times import date_of, days_spanned, hour_start, seconds_
 from starloom.model.operational import PAYMENTS, SESSIONS
 from starloom.operators.changes import DELETED, concerns, is_delete, is_insert
 from starloom.operators.frames import union_all
-from starloom.operators.groups import join_groups, with_group_values
+from starloom.operators.groups import with_group_values
+from starloom.operators.pruning import KeySet
 from starloom.runtime.parallel import together
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Draft
@@ -59,7 +63,7 @@ def match_payments(feed: DataFrame, within: timedelta = timedelta(hours=24)) ->
 
     Either may arrive first, at any delay, so a stream-to-stream join could never drop its state,
     nor would it split a hot session. Instead, inserts are logged, and each batch is joined with
-    the stretch of the log that lies within its reach.
+    the earlier inserts of its own sessions that lie within its reach.
     """
     is_opening = concerns(SESSIONS)
     is_payment = concerns(PAYMENTS) & present("sessionid")
@@ -70,13 +74,14 @@ def match_payments(feed: DataFrame, within: timedelta = timedelta(hours=24)) ->
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         earlier = draft.get(_INSERTS)
-        new = draft.append(_INSERTS, batch)
+        new = draft.append(_INSERTS, batch, ["sessionid"])
         if earlier is None:
             draft.append(PAIRS, _pairs(new, new, within))
             return
         reach = (F.min("changed_at") - within, F.max("changed_at") + within)
         bounds = new.agg(*(bound.cast("string") for bound in reach)).first()
-        near = earlier.where(F.col("changed_at").between(*map(_time, bounds)))
+        related = KeySet.of(new.select("sessionid")).narrow(earlier)
+        near = related.where(F.col("changed_at").between(*map(_time, bounds)))
         pairs = [_pairs(new, near.unionByName(new), within), _pairs(near, new, within)]
         draft.append(PAIRS, union_all(pairs))
 
@@ -100,17 +105,17 @@ def watch_overdue(feed: DataFrame, limit: timedelta = timedelta(hours=6)) -> Str
     def apply(batch: DataFrame, draft: Draft) -> None:
         latest = F.greatest(F.max("changed_at"), _time(draft.state.get("clock")))
         (draft.state["clock"],) = batch.agg(latest.cast("string")).first()
-        logged = draft.append(_SESSION_EVENTS, batch.where("opens OR closes"))
-        touched = logged.select(*key).distinct()
-        sessions = _open_periods(materialise(join_groups(draft[_SESSION_EVENTS], touched, key)))
+        logged = draft.append(_SESSION_EVENTS, batch.where("opens OR closes"), key)
+        touched = KeySet.of(logged.select(*key))
+        sessions = _open_periods(materialise(touched.narrow(draft[_SESSION_EVENTS])))
         if _WAITING in draft:
-            sessions = sessions.unionByName(draft[_WAITING].join(touched, key, "left_anti"))
+            sessions = sessions.unionByName(draft[_WAITING].join(touched.keys, key, "left_anti"))
         sessions = materialise(sessions)
 
         overdue = F.coalesce("closed_at", _time(draft.state["clock"])) > F.col("opened_at") + limit
         alerts = sessions.where(overdue).withColumn(DELETED, F.lit(False))
         if ALERTS in draft:
-            disproved = sessions.where(~overdue).join(draft[ALERTS].select(*key), key)
+            disproved = sessions.where(~overdue).join(touched.narrow(draft[ALERTS]), key, "semi")
             alerts = alerts.unionByName(disproved.withColumn(DELETED, F.lit(True)))
         together(
             draft.store.spark,

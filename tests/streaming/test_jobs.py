@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom.model.operational import CHANGE_FEED, SESSIONS
 from starloom.model.warehouse import DIM_CUSTOMER
@@ -134,6 +135,36 @@ def test_the_clock_raises_an_alert_and_a_late_closing_withdraws_it(deliver):
     ) == [(2, hour(10)), (3, None)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (mirrors.sync_customers, "customers"),
+        (mirrors.keep_payment_facts, "payments"),
+        (monitors.match_payments, "sessions"),
+        (monitors.watch_overdue, "sessions"),
+    ],
+)
+def test_a_small_batch_does_not_read_unrelated_history(
+    spark, deliver, store, hall_tables, tmp_path, record, job, table
+):
+    ids = ["customerid", "sessionid", "paymentid"]
+
+    def rows_read_after(first: int, last: int) -> int:
+        insert = hall.feed(spark, change(0, table, "I"))
+        history = insert.withColumn("change_id", F.explode(F.expr(f"sequence({first}L, {last}L)")))
+        history = history.withColumns(dict.fromkeys(ids, F.col("change_id")))
+        history.write.mode("append").parquet(str(tmp_path / "inbox"))
+        deliver(job, change(last + 1, table, "U", **dict.fromkeys(ids, last + 1)))
+        with record() as work:
+            deliver(job, change(last + 2, table, "I", **dict.fromkeys(ids, last + 2)))
+        return work.rows_read
+
+    draft_load(hall_tables, store, [DIM_CUSTOMER]).publish()
+    store.save(payment_facts=mirrors.starting_facts(hall_tables["payments"]))
+    assert rows_read_after(100, 1_100) < 100
+    assert rows_read_after(2_000, 11_000) < 100
+
+
 def test_csv_files_are_imported_once_as_they_appear(spark, store, tmp_path: Path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -4,6 +4,8 @@
 session time zone, which moves times around a daylight saving change. Nothing here does.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -14,6 +16,8 @@ from starloom.functions.columns import ColumnOrName, as_column
 # A date from year 1 on, optionally followed by a time of day with up to six decimals.
 TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 
+_DATE_PART = re.compile("y+|M+|d+")
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -28,6 +32,23 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
+def iso_time_text(text: ColumnOrName, date_formats: Sequence[str]) -> Column:
+    """Respell a real time so that ``parse_time`` reads it; any other text stays as it is.
+
+    A format arranges ``yyyy``, ``MM`` and ``dd``, as in ``dd/MM/yyyy``, and the first that gives a
+    real date wins. A time of day may follow the date, with or without its seconds.
+    """
+    text, spellings = as_column(text), []
+    for date_format in date_formats:
+        if sorted(_DATE_PART.findall(date_format)) != ["MM", "dd", "yyyy"]:
+            raise ValueError(f"{date_format!r} must hold yyyy, MM and dd once each")
+        date = _DATE_PART.sub(lambda at: rf"(?<{at[0]}>\d{{{len(at[0])}}})", re.escape(date_format))
+        iso = F.regexp_replace(text, rf"\A{date}", "${yyyy}-${MM}-${dd}")
+        iso = F.regexp_replace(iso, r"(?<=[ T]\d\d:\d\d)\z", ":00")
+        spellings.append(F.when(text.rlike(rf"\A{date}") & parse_time(iso).isNotNull(), iso))
+    return F.coalesce(*spellings, text)
+
+
 def date_of(time: ColumnOrName) -> Column:
     """The calendar date, with the time of day dropped."""
     return as_column(time).cast("date")

@@ -6,48 +6,63 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.times import iso_time_text
 from starloom.model.operational import OPERATIONAL_TABLES
-from starloom.model.staging import EXPORT_ROWS
+from starloom.model.staging import EXPORT_ROWS, TIME_COLUMNS
 from starloom.model.table import Table
 from starloom.model.warehouse import WAREHOUSE_TABLES
 from starloom.operators.verification import require_keys
 from starloom.plans.normalise.job import draft_tables
 from starloom.plans.warehouse.load import draft_load
 from starloom.plans.warehouse.sync import sync
-from starloom.runtime.files import FileSystem
 from starloom.runtime.scratch import scratch_scope
-from starloom.sources.deliveries import parse_lines, read_lines
+from starloom.sources.deliveries import fingerprint, parse_lines, read_lines
+from starloom.sources.layouts import read_by_header
 from starloom.sources.store import Draft, Store, Version
 
 
-def import_deliveries(folder: str, store: Store) -> Version:
-    """Replace the staging table with the records in ``folder`` and quarantine the bad lines."""
-    return _draft_import(folder, store).publish()
+def import_deliveries(folder: str, store: Store, date_formats: Sequence[str] = ()) -> Version:
+    """Replace the staging table with the records in ``folder`` and quarantine the bad lines.
+
+    Files hold one record per line, in the staging table's column order. With ``date_formats`` they
+    may differ: columns are then found by each file's header, and times in any of those formats are
+    rewritten as ISO text.
+    """
+    return _draft_import(folder, store, date_formats).publish()
 
 
 def append_records(parsed: DataFrame, draft: Draft) -> None:
     """Add the accepted lines to the staging table and the rejected ones to its quarantine."""
-    records = parsed.where("NOT skipped").drop("skipped")
-    quarantined = ["file_name", "line_text", "reason"]
-    draft.append_screened(EXPORT_ROWS.name, records, EXPORT_ROWS.columns, quarantined)
+    _append(parsed.where("NOT skipped").drop("skipped"), draft)
 
 
 def build_from_csv(
-    spark: SparkSession, input_folder: str, output_folder: str, run_time: datetime
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_time: datetime,
+    date_formats: Sequence[str] = (),
 ) -> Version:
     """Import, normalise, load and sync, and return the warehouse.
 
     The layers are the stores ``staging``, ``normalised`` and ``warehouse`` in ``output_folder``.
     Each records what it was built from, so a stopped run that is started again with the same
-    arguments skips the layers that are done.
+    arguments and untouched files skips the layers that are done. ``date_formats`` are those of
+    ``import_deliveries``.
     """
     staging, normalised, warehouse = (
         Store(spark, f"{output_folder}/{layer}") for layer in ("staging", "normalised", "warehouse")
     )
-    files, size = FileSystem(spark, input_folder).usage(input_folder)
-    origin = {"folder": input_folder, "files": files, "bytes": size, "run_time": str(run_time)}
+    origin = {
+        "folder": input_folder,
+        "files": fingerprint(spark, input_folder),
+        "date_formats": list(date_formats),
+        "run_time": str(run_time),
+    }
     with scratch_scope(spark):
-        staged = _layer(staging, origin, (), lambda: _draft_import(input_folder, staging))
+        staged = _layer(
+            staging, origin, (), lambda: _draft_import(input_folder, staging, date_formats)
+        )
         source = _layer(
             normalised,
             {**origin, "staging_version": staged.number},
@@ -65,12 +80,21 @@ def build_from_csv(
         return sync(source, warehouse).require_published()
 
 
-def _draft_import(folder: str, store: Store) -> Draft:
+def _draft_import(folder: str, store: Store, date_formats: Sequence[str]) -> Draft:
     draft = store.blank_draft()
-    append_records(parse_lines(read_lines(store.spark, folder), EXPORT_ROWS), draft)
+    if date_formats:
+        times = {name: iso_time_text(name, date_formats) for name in TIME_COLUMNS}
+        _append(read_by_header(store.spark, folder, EXPORT_ROWS).withColumns(times), draft)
+    else:
+        append_records(parse_lines(read_lines(store.spark, folder), EXPORT_ROWS), draft)
     return draft
 
 
+def _append(records: DataFrame, draft: Draft) -> None:
+    quarantined = ["file_name", "line_text", "reason"]
+    draft.append_screened(EXPORT_ROWS.name, records, EXPORT_ROWS.columns, quarantined)
+
+
 def _layer(
     store: Store, origin: dict[str, Any], tables: Sequence[Table], build: Callable[[], Draft]
 ) -> Version:

@@ -41,6 +41,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a file below ``folder`` comes, goes, moves or is written again."""
+    files, size = FileSystem(spark, folder).usage(folder)
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    mixed = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{files} files, {size} bytes, {mixed}"
+
+
 def stream_lines(spark: SparkSession, folder: str, max_batch_bytes: int = 1 << 36) -> DataFrame:
     """``file_name`` and ``line_text`` of the files that appear in ``folder``, as a stream."""
     reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)

@@ -1,3 +1,7 @@
+import csv
+import re
+from pathlib import Path
+
 import pytest
 
 from starloom.plans.ingest import job
@@ -50,3 +54,17 @@ def test_a_stopped_build_resumes_after_its_finished_layers(
     ]
     build()
     assert versions() == [1, 1, 2]
+
+    january = Path(deliveries, "january.csv")
+    january.write_text(january.read_text().replace("27.50", "97.50"))
+    assert hall.as_text(build()["fact_session"].select("amount_billed")) == ["-", "22.50", "97.50"]
+
+
+def test_another_layout_gives_the_same_table_as_its_iso_twin(spark, store, tmp_path):
+    day_first = [re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3.\2.\1", line) for line in hall.LINES]
+    without_seconds = [line.replace(":00,", ",") for line in day_first]
+    (tmp_path / "in").mkdir()
+    with (tmp_path / "in" / "reversed.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(row[::-1] for row in csv.reader(without_seconds))
+    staging = job.import_deliveries(str(tmp_path / "in"), store, ["MM/dd/yyyy", "dd.MM.yyyy"])
+    assert rows_of(staging["export_rows"]) == rows_of(hall.export(spark))

@@ -17,10 +17,10 @@ from starloom.operators.frames import Tables
 from starloom.operators.verification import ConstraintError
 from starloom.plans.ingest.job import build_from_csv
 from starloom.plans.normalise.job import load_report, normalise, normalise_strictly
-from starloom.plans.tracking.job import apply_feed, change_report
+from starloom.plans.tracking.job import REFUSED, apply_feed, apply_valid_changes, change_report
 from starloom.plans.warehouse.load import create_empty, load, warehouse_totals
 from starloom.plans.warehouse.sync import sync, sync_changes
-from starloom.runtime.scratch import scratch_scope
+from starloom.runtime.scratch import outputs_in, scratch_scope
 from starloom.runtime.session import build_session
 from starloom.sources.inputs import read_snapshot
 from starloom.sources.store import Store
@@ -59,8 +59,8 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Take a folder of CSV files through staging and the normalised tables to a warehouse."""
-    warehouse = build_from_csv(spark, options.csv_folder, options.output, options.run_time)
-    _show(warehouse_totals(warehouse))
+    folders = options.csv_folder, options.output
+    _show(warehouse_totals(build_from_csv(spark, *folders, options.run_time, options.date_format)))
 
 
 def _normalise(spark: SparkSession, options: Namespace) -> None:
@@ -79,7 +79,12 @@ def _normalise(spark: SparkSession, options: Namespace) -> None:
 def _track(spark: SparkSession, options: Namespace) -> None:
     """Apply a Parquet change feed to the normalised tables and stamp the changed rows."""
     before, feed = _operational(spark, options.source), _feed(spark, options.feed)
-    _show(change_report(before, feed, apply_feed(before, feed, Store(spark, options.output))))
+    apply = apply_valid_changes if options.strict else apply_feed
+    after = apply(before, feed, Store(spark, options.output))
+    if options.strict:
+        _show(after[REFUSED].groupBy("table_name", "reason").count())
+        feed = feed.join(after[REFUSED], "change_id", "left_anti")
+    _show(change_report(before, feed, after))
 
 
 def _create(spark: SparkSession, options: Namespace) -> None:
@@ -120,7 +125,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     queries = ready_made_queries()
     if options.query not in queries:
         raise SystemExit(f"there is no query {options.query}; see 'starloom list'")
-    queries[options.query](spark, options.data_dir).write.parquet(options.output)
+    with outputs_in(options.stores or f"{options.output.rstrip('/')}_stores"):
+        queries[options.query](spark, options.data_dir).write.parquet(options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -135,6 +141,12 @@ def _parser() -> ArgumentParser:
         return added
 
     build = command("build", _build, "csv_folder", "output")
+    build.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        help="find columns by header, and accept dates like dd/MM/yyyy; may be repeated",
+    )
     split = command("normalise", _normalise, "export", "output")
     mode = split.add_mutually_exclusive_group()
     mode.add_argument("--caseless", action="store_true", help="ignore case and trailing spaces")
@@ -150,14 +162,18 @@ def _parser() -> ArgumentParser:
             default=datetime.now(),
             help="the stamp of all loaded rows; give a stopped build the same one to resume it",
         )
-    command("track", _track, "source", "feed", "output")
+    command("track", _track, "source", "feed", "output").add_argument(
+        "--strict", action="store_true", help="set aside changes that break a key or a text length"
+    )
     command("create", _create, "warehouse")
     command("load", _load, "source", "warehouse")
     merge = command("sync", _sync, "source", "warehouse").add_mutually_exclusive_group()
     merge.add_argument("--feed", help="compare only what these changes since the last sync affect")
     merge.add_argument("--restate", action="store_true", help="also correct loaded facts")
     command("status", _status, "store")
-    command("run", _run, "query", "data_dir", "output")
+    command("run", _run, "query", "data_dir", "output").add_argument(
+        "--stores", help="the folder for tables that the query publishes (default: OUTPUT_stores)"
+    )
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 

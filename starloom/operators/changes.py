@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import present
+from starloom.functions.columns import present, row_key
 from starloom.model.table import OperationalTable
 from starloom.operators.frames import LazyTables, Tables
 
@@ -80,8 +80,7 @@ def stamped_rows(snapshot: DataFrame, feed: DataFrame, table: OperationalTable)
         latest = latest_changes(feed, table).withColumnRenamed("changed_at", table.stamp)
         return overlay(snapshot, latest, table.primary_key)
 
-    sets_stamp = ~is_delete() & (is_insert() | F.isnotnull(table.stamp))
-    stamp = F.max_by(F.coalesce(table.stamp, "changed_at"), F.when(sets_stamp, F.col("change_id")))
+    stamp = F.max_by(F.coalesce(table.stamp, "changed_at"), _stamping_change(table))
     latest = latest_changes(feed, table, stamp.alias(table.stamp)).select(
         *table.primary_key, DELETED, F.struct(*table.values, table.stamp).alias("_new")
     )
@@ -93,3 +92,25 @@ def stamped_rows(snapshot: DataFrame, feed: DataFrame, table: OperationalTable)
         .where(~F.col(DELETED).eqNullSafe(True))
         .select(*table.primary_key, *values, kept_stamp)
     )
+
+
+def changed_row(tables: Iterable[OperationalTable]) -> Column:
+    """The table and key of a feed row, as text; null if it concerns none of ``tables``."""
+    keys = [F.when(concerns(t), row_key(["table_name", *t.primary_key])) for t in tables]
+    return F.coalesce(*keys)
+
+
+def deciding_changes(feed: DataFrame, tables: Sequence[OperationalTable]) -> DataFrame:
+    """All of a feed that still matters: each row's last change, and the last to set its stamp."""
+    untracked = [_stamping_change(table) for table in tables if not table.tracked]
+    stamping = F.coalesce(*untracked, F.lit(None).cast("long"))
+    lasts = [F.max_by(F.struct(*feed.columns), order) for order in (F.col("change_id"), stamping)]
+    rows = feed.withColumn("_row", changed_row(tables)).dropna(subset="_row").groupBy("_row")
+    kept = rows.agg(F.array_distinct(F.array_compact(F.array(*lasts))).alias("_kept"))
+    return kept.select(F.inline("_kept"))
+
+
+def _stamping_change(table: OperationalTable) -> Column:
+    """The id of a change that sets the stamp in an untracked table; null for any other."""
+    sets_stamp = concerns(table) & ~is_delete() & (is_insert() | F.isnotnull(table.stamp))
+    return F.when(sets_stamp, F.col("change_id"))

@@ -6,12 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import row_key, word_and_bit
-from starloom.model.operational import OPERATIONAL_TABLES
+from starloom.model.operational import CHANGE_FEED, OPERATIONAL_TABLES
 from starloom.model.table import OperationalTable
-from starloom.operators.changes import DELETED, concerns, is_insert, latest_changes, stamped_rows
+from starloom.operators.changes import (
+    DELETED,
+    changed_row,
+    concerns,
+    deciding_changes,
+    is_delete,
+    is_insert,
+    latest_changes,
+    stamped_rows,
+)
 from starloom.operators.frames import Tables, literal_rows, union_all
+from starloom.plans.tracking.enforcement import refused_changes
 from starloom.runtime.parallel import for_each
-from starloom.sources.store import Store, Version
+from starloom.runtime.scratch import materialise
+from starloom.sources.store import Draft, Store, Version, quarantine_of
+
+APPLIED = "applied_changes"
+REFUSED = quarantine_of(CHANGE_FEED.name)
+
+_BEFORE_ALL_CHANGES = -(2**63)
 
 
 def apply_feed(
@@ -22,18 +38,59 @@ def apply_feed(
 ) -> Version:
     """Publish ``tables`` as changed and stamped by the feed. Applying it twice changes nothing.
 
-    The feed must hold all changes since the snapshot: a table keeps no change ids, so it could not
-    tell that a change in a later feed is older than its row. ``streaming.mirrors`` can.
+    Each row's deciding change, deletes included, is published with the tables as ``APPLIED``. The
+    result can therefore be the snapshot of a later feed, whose late changes then neither overwrite
+    newer ones nor revive a row: a feed applied in pieces gives the same tables as applied whole.
+    """
+    return _apply(snapshot, feed, store.draft(), tables)
+
+
+def apply_valid_changes(snapshot: Tables, feed: DataFrame, store: Store) -> Version:
+    """Like ``apply_feed``, but changes that break a key or a text length go to ``REFUSED`` instead.
+
+    A later feed is judged against the tables as they then are. Changes that an earlier run has
+    refused, applied or overtaken are not judged again.
     """
-    draft = store.draft()
+    draft, feed = store.draft(), _unseen(snapshot, feed)
+    refused = refused_changes(snapshot, feed)
+    quarantine = [snapshot[REFUSED]] if REFUSED in snapshot else []
+    draft.replace(REFUSED, union_all([feed.join(refused, "change_id").distinct(), *quarantine]))
+    accepted = materialise(feed.join(refused, "change_id", "left_anti"))
+    return _apply(snapshot, accepted, draft, OPERATIONAL_TABLES)
 
-    def write(table: OperationalTable) -> None:
-        draft.replace(table.name, stamped_rows(snapshot[table.name], feed, table))
 
-    for_each(store.spark, tables, write)
+def _apply(
+    snapshot: Tables, feed: DataFrame, draft: Draft, tables: Sequence[OperationalTable]
+) -> Version:
+    known = feed.where(F.col("table_name").isin([table.feed_name for table in tables]))
+    if APPLIED in snapshot:
+        known = known.unionByName(snapshot[APPLIED])
+    stamps = [_lost_stamps(snapshot[t.name], feed, t) for t in tables if not t.tracked]
+    written = {table.name: stamped_rows(snapshot[table.name], known, table) for table in tables}
+    written[APPLIED] = deciding_changes(union_all([known, *stamps]), OPERATIONAL_TABLES)
+    draft.replace_all(written)
     return draft.publish()
 
 
+def _lost_stamps(rows: DataFrame, feed: DataFrame, table: OperationalTable) -> DataFrame:
+    """The stamps of deleted rows as changes, since a plain update that restores one sets none."""
+    deleted = feed.where(concerns(table) & is_delete()).select(*table.primary_key).distinct()
+    change = {"change_id": _BEFORE_ALL_CHANGES, "table_name": table.feed_name, "op": "U"}
+    lost = rows.join(deleted, list(table.primary_key), "left_semi")
+    return lost.withColumns({name: F.lit(value) for name, value in change.items()})
+
+
+def _unseen(snapshot: Tables, feed: DataFrame) -> DataFrame:
+    if REFUSED in snapshot:
+        feed = feed.join(snapshot[REFUSED].select("change_id"), "change_id", "left_anti")
+    if APPLIED in snapshot:
+        row = changed_row(OPERATIONAL_TABLES)
+        applied = snapshot[APPLIED].select(row, "change_id").toDF("_row", "_applied_id")
+        overtaken = (row == F.col("_row")) & (F.col("change_id") <= F.col("_applied_id"))
+        feed = feed.join(applied, overtaken, "left_anti")
+    return feed
+
+
 def change_report(before: Tables, feed: DataFrame, after: Tables) -> DataFrame:
     """Per table, the keys inserted, deleted, touched and left alone, and the latest stamp.
 

@@ -7,7 +7,13 @@ from starloom.model.table import OperationalTable
 from starloom.operators.changes import stamped_rows
 from starloom.plans.tracking.extracts import pull
 from starloom.plans.tracking.history import link_prices, row_history
-from starloom.plans.tracking.job import apply_feed, change_report, compact_feed
+from starloom.plans.tracking.job import (
+    REFUSED,
+    apply_feed,
+    apply_valid_changes,
+    change_report,
+    compact_feed,
+)
 from starloom.plans.tracking.totals import build_totals, refresh_totals
 from starloom.sources.inputs import read_feed, read_snapshot, read_table
 from starloom.sources.store import Store
@@ -16,10 +22,17 @@ from starloom.sources.store import Store
 def apply_tracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eight tables after the feed and report what happened to their rows."""
     snapshot, feed = read_snapshot(spark, data_dir), read_feed(spark, data_dir)
-    after = apply_feed(snapshot, feed, Store.scratch(spark, "operational"))
+    after = apply_feed(snapshot, feed, Store.fresh(spark, "operational"))
     return change_report(snapshot, feed, after)
 
 
+def enforce_change_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply only the changes that keep all keys and lengths, and list those that were refused."""
+    snapshot, feed = read_snapshot(spark, data_dir), read_feed(spark, data_dir)
+    after = apply_valid_changes(snapshot, feed, Store.fresh(spark, "operational"))
+    return after[REFUSED].select("change_id", "table_name", "reason")
+
+
 def track_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after the feed, with every inserted or updated row stamped."""
     return _apply_to_table(spark, data_dir, operational.CUSTOMERS)
@@ -62,12 +75,12 @@ def apply_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net change per changed row."""
-    return compact_feed(read_feed(spark, data_dir), Store.scratch(spark, "compacted"))
+    return compact_feed(read_feed(spark, data_dir), Store.fresh(spark, "compacted"))
 
 
 def extract_modified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the sessions before and after the feed, and return the second pull."""
-    store, table = Store.scratch(spark, "pulls"), operational.SESSIONS
+    store, table = Store.fresh(spark, "pulls"), operational.SESSIONS
     snapshot = read_table(spark, data_dir, table)
     pull(snapshot, table, store)
     pulled = pull(stamped_rows(snapshot, read_feed(spark, data_dir), table), table, store)
@@ -78,7 +91,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, with its period of validity."""
     table = operational.CUSTOMERS
     history = row_history(read_table(spark, data_dir, table), read_feed(spark, data_dir), table)
-    return Store.scratch(spark, "history").save(customer_history=history)["customer_history"]
+    return Store.fresh(spark, "history").save(customer_history=history)["customer_history"]
 
 
 def price_links_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +101,7 @@ def price_links_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the snapshot's sessions per customer, then refresh the summary from the feed."""
-    store = Store.scratch(spark, "totals")
+    store = Store.fresh(spark, "totals")
     sessions = read_table(spark, data_dir, operational.SESSIONS)
     build_totals(sessions, store)
     return refresh_totals(sessions, read_feed(spark, data_dir), store)
@@ -96,4 +109,4 @@ def refresh_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _apply_to_table(spark: SparkSession, data_dir: str, table: OperationalTable) -> DataFrame:
     snapshot, feed = read_snapshot(spark, data_dir), read_feed(spark, data_dir)
-    return apply_feed(snapshot, feed, Store.scratch(spark, "operational"), [table])[table.name]
+    return apply_feed(snapshot, feed, Store.fresh(spark, "operational"), [table])[table.name]

@@ -1,11 +1,12 @@
-from starloom.model.operational import CUSTOMERS, SESSIONS, TABLE_TYPES
+from starloom.model.operational import CUSTOMERS, OPERATIONAL_TABLES, SESSIONS, TABLE_TYPES
 from starloom.operators.changes import stamped_rows
 from starloom.plans.tracking.extracts import pull
 from starloom.plans.tracking.history import row_history
 from starloom.plans.tracking.job import apply_feed, compact_feed
 from starloom.plans.tracking.totals import build_totals, refresh_totals
+from starloom.sources.inputs import read_feed, read_snapshot
 from tests import hall
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of
 from tests.hall import LOADED_AT, as_text, change, hour
 
 
@@ -32,6 +33,26 @@ def test_tracked_and_untracked_tables_are_stamped_differently(spark, store, hall
         ]
 
 
+def test_a_feed_applied_in_pieces_as_they_arrive_equals_the_whole(spark, store, awkward_dir):
+    snapshot, feed = read_snapshot(spark, awkward_dir), read_feed(spark, awkward_dir)
+    tables = snapshot
+    for piece in range(3):
+        tables = apply_feed(tables, feed.where(f"pmod(hash(received_at), 3) = {piece}"), store)
+    for table in OPERATIONAL_TABLES:
+        whole = stamped_rows(snapshot[table.name], feed, table)
+        assert_same_table(tables[table.name].toArrow(), whole.toArrow())
+
+
+def test_a_later_feed_revives_nothing_but_may_restore_a_row(spark, store, hall_tables):
+    first = change(6, "customers", "D", customerid=1), change(7, "table_types", "D", tabletypeid=1)
+    second = change(5, "customers", "U", customerid=1), change(8, "table_types", "U", tabletypeid=1)
+    tables = hall_tables
+    for changes in first, second:
+        tables = apply_feed(tables, hall.feed(spark, *changes), store, [CUSTOMERS, TABLE_TYPES])
+    assert rows_of(tables["customers"], "customerid") == [(2,), (3,)]
+    assert rows_of(tables["table_types"])[0] == (1, None, LOADED_AT)
+
+
 def test_compaction_stores_each_rows_last_values(spark, store):
     update = change(2, "staff", "U", staffid=7, staffname="Last")
     feed = hall.feed(spark, update, update, change(1, "staff", "I", staffid=7, staffname="First"))

@@ -49,3 +49,19 @@ def test_ready_made_queries_are_listed_and_run(spark, data_root, tmp_path, capsy
     assert rows_of(spark.read.parquet(output), "staff_key")[0] == (1,)
     with pytest.raises(SystemExit, match="no query"):
         main(["run", "no_such_query", data_root, output])
+
+
+def test_the_tables_that_a_query_publishes_outlive_the_command(spark, data_root, tmp_path):
+    output = str(tmp_path / "subset")
+    assert main(["run", "sample_consistent_subset", f"{data_root}/sf0.001", output]) == 0
+    (folder,) = (tmp_path / "subset_stores").iterdir()
+    tables = Store(spark, str(folder)).current()
+    assert [tables[name].count() > 0 for name in tables] == [True] * 8
+
+
+def test_strict_tracking_keeps_a_customer_who_has_a_session(spark, hall_tables, tmp_path, capsys):
+    feed, tables = str(tmp_path / "feed"), str(tmp_path / "tables")
+    hall.feed(spark, change(1, "customers", "D", customerid=1)).write.parquet(feed)
+    assert main(["track", hall_tables.store.root, feed, tables, "--strict"]) == 0
+    assert "has_children" in capsys.readouterr().out
+    assert Store(spark, tables).current().row_count("customers") == 3

@@ -2,11 +2,11 @@
 
 Every builder returns the table's columns, without the stamp, and a ``reason`` that is null where
 the row can be loaded. Where one key comes with several versions, all of them are refused: picking
-a winner would hide the conflict. Builders take the export, the result of ``issue_ids`` and the
-tables loaded so far.
+a winner would hide the conflict. Builders take the export, the result of ``entity_ids`` with the
+numbered payments, and the tables loaded so far.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,8 @@ from starloom.model.table import OperationalTable
 from starloom.operators.frames import Tables
 from starloom.operators.groups import join_groups, with_group_values
 from starloom.operators.numbering import number_rows, rank_keys
+from starloom.runtime.parallel import for_each
+from starloom.runtime.scratch import materialise
 
 # The export knows these entities only by a name. Their id is the name's rank.
 KNOWN_BY = {
@@ -39,6 +41,9 @@ KNOWN_BY = {
     SERVICES: "servicename",
 }
 
+_VERSIONS = "entity_versions"
+_TABLE_COLUMNS = ["tablenumber", "typename", "hourlyrate"]
+
 
 def with_table_names(export: DataFrame) -> DataFrame:
     """The export under the column names of the normalised tables, as the builders expect it."""
@@ -75,18 +80,29 @@ def issue_ids(export: DataFrame, table: OperationalTable, caseless: bool = False
     return rank_keys(entity_versions(export, table), name, id_column, order(name), reason=reason)
 
 
+def entity_ids(
+    export: DataFrame, tables: Collection[OperationalTable], caseless: bool = False
+) -> dict[str, DataFrame]:
+    """``issue_ids`` for those of ``tables`` that are known by name, from one pass over the export.
+
+    That pass stores the distinct versions of all entities, which the builders read in its place.
+    """
+    named = [table for table in KNOWN_BY if table in tables]
+    kinds = [_TABLE_COLUMNS if table is TABLE_TYPES else table.values for table in named]
+    columns = [column for kind in kinds for column in kind]
+    versions = materialise(export.groupingSets(kinds, *columns).count().drop("count"))
+    ids = for_each(export.sparkSession, named, lambda table: issue_ids(versions, table, caseless))
+    return {_VERSIONS: versions} | {table.name: numbered for table, numbered in ids.items()}
+
+
 def _entities(table: OperationalTable, export: DataFrame, ids: Tables, loaded: Tables) -> DataFrame:
     if table.values == [KNOWN_BY[table]]:
         return ids[table.name]
-    return entity_versions(export, table).join(ids[table.name], KNOWN_BY[table])
+    return entity_versions(ids[_VERSIONS], table).join(ids[table.name], KNOWN_BY[table])
 
 
 def _tables(export: DataFrame, ids: Tables, loaded: Tables) -> DataFrame:
-    versions = (
-        export.where(present("tablenumber", "typename"))
-        .select("tablenumber", "typename", "hourlyrate")
-        .distinct()
-    )
+    versions = ids[_VERSIONS].where(present("tablenumber", "typename")).select(*_TABLE_COLUMNS)
     reason = first_reason(
         conflicting_versions=F.col("versions") > 1, type_rejected=F.isnotnull("reason")
     )

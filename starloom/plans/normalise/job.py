@@ -24,7 +24,7 @@ from starloom.operators.frames import Tables, union_all
 from starloom.operators.spellings import unify_spellings
 from starloom.operators.totals import control_figures, totals_by_table
 from starloom.operators.verification import count_violations, require_keys
-from starloom.plans.normalise.candidates import BUILDERS, KNOWN_BY, issue_ids, with_table_names
+from starloom.plans.normalise.candidates import BUILDERS, entity_ids, issue_ids, with_table_names
 from starloom.runtime.parallel import for_each, together
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Draft, Store, Version, quarantine_of
@@ -89,7 +89,7 @@ def draft_tables(
     parents = {SESSIONS if table in children else table for table in tables}
 
     def write_parents() -> None:
-        for_each(spark, KNOWN_BY.keys() & with_parents(*tables), number)
+        ids.update(entity_ids(export, with_parents(*tables), caseless))
         for_each(spark, parents, write)
 
     together(spark, write_parents, lambda: for_each(spark, children & {PAYMENTS}, number))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import operational
 from starloom.model.table import OperationalTable
 from starloom.plans.normalise import job
+from starloom.plans.normalise.absorb import absorb
 from starloom.plans.normalise.customers import append_customers, caseless_customers
-from starloom.sources.inputs import read_export, read_table
+from starloom.sources.inputs import read_export, read_snapshot, read_table
 from starloom.sources.store import Store
 
 # Fixed run times, so that the stamps of these runs can be reproduced.
@@ -18,25 +19,25 @@ APPEND_TIME = datetime(2025, 3, 2)
 
 def normalise_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables, setting bad rows aside, and report each table's totals."""
-    store = Store.scratch(spark, "normalised")
+    store = Store.fresh(spark, "normalised")
     return job.load_report(job.normalise(read_export(spark, data_dir), store, LOAD_TIME))
 
 
 def normalise_export_caseless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables as a database that ignores case and trailing spaces would."""
-    export, store = read_export(spark, data_dir), Store.scratch(spark, "normalised")
+    export, store = read_export(spark, data_dir), Store.fresh(spark, "normalised")
     return job.load_report(job.normalise(export, store, LOAD_TIME, caseless=True))
 
 
 def summarise_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight tables and report which reasons cost the most rows and money."""
-    store = Store.scratch(spark, "normalised")
+    store = Store.fresh(spark, "normalised")
     return job.reject_report(job.normalise(read_export(spark, data_dir), store, LOAD_TIME))
 
 
 def normalise_export_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all rows or none, and report how many break each key constraint."""
-    store, findings = Store.scratch(spark, "normalised"), Store.scratch(spark, "findings")
+    store, findings = Store.fresh(spark, "normalised"), Store.fresh(spark, "findings")
     return job.normalise_strictly(read_export(spark, data_dir), store, findings, LOAD_TIME)
 
 
@@ -87,12 +88,19 @@ def normalise_customers_caseless(spark: SparkSession, data_dir: str) -> DataFram
 
 def append_export_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the operational customers, extended by the export's new ones."""
-    store = Store.scratch(spark, "customers")
+    store = Store.fresh(spark, "customers")
     store.save(customers=read_table(spark, data_dir, operational.CUSTOMERS))
     return append_customers(read_export(spark, data_dir), store, APPEND_TIME)
 
 
+def absorb_acquired_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the export's whole history to a copy of the operational tables, and report on each."""
+    store = Store.fresh(spark, "operational")
+    store.save(**read_snapshot(spark, data_dir))
+    return absorb(read_export(spark, data_dir), store, APPEND_TIME)
+
+
 def _normalise_table(spark: SparkSession, data_dir: str, table: OperationalTable) -> DataFrame:
-    store = Store.scratch(spark, "normalised")
+    store = Store.fresh(spark, "normalised")
     version = job.draft_tables(read_export(spark, data_dir), store, LOAD_TIME, [table]).publish()
     return job.offered_rows(version, table)

@@ -166,3 +166,47 @@ SELECT (SELECT coalesce(max(customerid), 0) FROM oltp_customers)
 FROM offered_customers ANTI JOIN oltp_customers USING (customeremail)
 WHERE NOT rejected
 """
+
+_MATCHED_BY = {
+    "customers": "customeremail",
+    "staff": "staffname",
+    "table_types": "typename",
+    "services": "servicename",
+}
+
+
+def _id_map(table: OperationalTable) -> str:
+    (key,), name = table.primary_key, _MATCHED_BY.get(table.name)
+    same = f"{name} = i.{name}" if name else "false"
+    known = f"(SELECT min({key}) FROM {table.feed_name} WHERE {same})"
+    used = [f"SELECT {key} FROM {t.feed_name}" for t in OPERATIONAL_TABLES if key in t.fields]
+    return f"""
+    map_{key} AS MATERIALIZED (
+        SELECT old, known, coalesce(known,
+                   (SELECT coalesce(max({key}), 0) FROM ({" UNION ALL ".join(used)}))
+                   + row_number() OVER (PARTITION BY known IS NULL ORDER BY old)) AS new
+        FROM (SELECT {key} AS old, {known}::BIGINT AS known
+              FROM offered_{table.name} i WHERE NOT rejected)
+    )"""
+
+
+def _absorbed_totals(table: OperationalTable) -> str:
+    columns, first = [*table.primary_key, *table.values], table.primary_key[0]
+    ids = [name for name in columns if table.fields[name] == ID]
+    mapped = [f"(SELECT new FROM map_{c} WHERE old = i.{c})" if c in ids else c for c in columns]
+    matched = f"SELECT old FROM map_{first} WHERE known IS NOT NULL"
+    return f"""
+    SELECT '{table.name}' AS table_name, (SELECT count(*) FROM ({matched})) AS matched,
+           count(*) FILTER (added) AS appended, count(*) AS row_count,
+           ({" + ".join(f"coalesce(sum({name}), 0)" for name in ids)})::DECIMAL(38, 0) AS id_sum,
+           {_money(table)} AS money_sum
+    FROM (SELECT {", ".join(columns)}, false AS added FROM {table.feed_name}
+          UNION ALL SELECT {", ".join(mapped)}, true FROM offered_{table.name} i
+          WHERE NOT rejected AND {first} NOT IN ({matched}))"""
+
+
+_ID_MAPS = ",".join(_id_map(table) for table in OPERATIONAL_TABLES if len(table.primary_key) == 1)
+
+ABSORBED_TOTALS = f"""{_OFFERED}, {_ID_MAPS}
+{" UNION ALL ".join(map(_absorbed_totals, OPERATIONAL_TABLES))}
+"""

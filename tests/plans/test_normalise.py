@@ -1,7 +1,9 @@
 """The people and their contact details are made up for the tests."""
 
 from starloom.model.operational import CUSTOMERS, OPERATIONAL_TABLES
+from starloom.model.staging import EXPORT_ROWS
 from starloom.plans.normalise import job, queries, sql
+from starloom.plans.normalise.absorb import absorb, id_map_of
 from starloom.plans.normalise.customers import append_customers
 from starloom.sources.store import Store, quarantine_of
 from tests import hall
@@ -57,6 +59,63 @@ def test_a_conflict_refuses_every_version_and_all_that_hangs_on_it(spark, store)
     assert rows_of(version["customers"], "customerid") == [(1,), (3,)]
 
 
+def line(**values) -> str:
+    return ",".join(str(values.get(column, "")) for column in EXPORT_ROWS.columns)
+
+
+def test_every_reason_is_given_to_the_rows_that_earn_it(spark, store):
+    good = {"customer_email": "new@example.com", "staff_name": "Noa"}
+    spoilt = [
+        line(**good, service_name="Chalk"),
+        line(**good, session_id=10, start_time="n/a", service_name="Chalk"),
+        line(**good, session_id=11, amount_billed=1),
+        line(**good, session_id=11, amount_billed=2, payment_date="2025-01-01", payment_amount=4),
+        line(**good, session_id=12, table_number=7, table_type="t" * 51, hourly_rate=8),
+        line(session_id=13, customer_email="e" * 256, staff_name="Noa"),
+        line(session_id=14, customer_email="new@example.com", staff_name="Two", staff_role="a"),
+        line(staff_name="Two", table_number=8, table_type="Pool", payment_date="2025-02-30"),
+        line(table_number=8, table_type="Snooker", session_id=1, service_name="s" * 101),
+        line(payment_date="2025-01-01", payment_status="p" * 51, payment_amount=16),
+    ]
+    version = job.normalise(hall.export(spark, *spoilt), store, LOADED_AT)
+    assert as_text(job.reject_report(version)) == [
+        "customers,too_long,1,0.00",
+        "payments,session_not_loaded,1,4.00",
+        "payments,too_long,1,16.00",
+        "payments,unreadable_time,1,0.00",
+        "services,too_long,1,0.00",
+        "session_services,missing_key,1,0.00",
+        "session_services,service_rejected,1,0.00",
+        "session_services,session_not_loaded,1,0.00",
+        "sessions,conflicting_versions,2,3.00",
+        "sessions,customer_rejected,1,0.00",
+        "sessions,missing_key,1,0.00",
+        "sessions,staff_rejected,1,0.00",
+        "sessions,table_not_loaded,1,0.00",
+        "sessions,unreadable_time,1,0.00",
+        "staff,conflicting_versions,2,0.00",
+        "table_types,too_long,1,0.00",
+        "tables,conflicting_versions,2,0.00",
+        "tables,type_rejected,1,8.00",
+    ]
+
+
+def test_an_absorbed_export_reuses_entities_and_is_added_only_once(spark, store, hall_tables):
+    store.save(**{table.name: hall_tables[table.name] for table in OPERATIONAL_TABLES})
+    newcomer = line(session_id=9, customer_email="a@example.com", staff_name="Noa")
+    export = hall.export(spark, newcomer)
+    report = absorb(export, store, hall.hour(1)).where("table_name IN ('customers', 'sessions')")
+    assert rows_of(report, "matched", "appended", "row_count") == [(0, 5, 9), (3, 1, 4)]
+    tables = store.current()
+    ids = rows_of(tables[id_map_of("customers")], "incoming_id", "resulting_id")
+    assert ids == [(1, 4), (2, 1), (3, 2), (4, 3)]
+    last = rows_of(tables["sessions"], "sessionid", "customerid", "staffid", "modifiedon")[-1]
+    assert last == (9, 4, 3, hall.hour(1))
+
+    again = absorb(export.union(export), store, hall.hour(2))
+    assert (set(rows_of(again, "appended")), store.current().number) == ({(0,)}, tables.number)
+
+
 def test_the_reasons_account_for_all_rejected_rows(spark, awkward_dir):
     reasons = queries.summarise_export_rejects(spark, awkward_dir).groupBy("table_name")
     per_table = reasons.sum().toDF("table_name", "rejected_rows", "money_sum")
@@ -79,7 +138,7 @@ def test_case_and_trailing_spaces_count_unless_told_otherwise(spark, store):
 
 
 def test_a_strict_load_publishes_everything_or_nothing(spark, store):
-    findings = Store.scratch(spark, "findings")
+    findings = Store.fresh(spark, "findings")
     clean = job.normalise_strictly(hall.export(spark), store, findings, LOADED_AT)
     assert rows_of(clean, "bad_rows", "published") == [(0, True)] * 17
 

@@ -10,11 +10,15 @@ from starloom.model.operational import SESSIONS
 from starloom.model.warehouse import DIMENSIONS
 from starloom.operators.changes import latest_changes
 from starloom.operators.groups import with_group_values
+from starloom.plans.ingest import queries as ingest
 from starloom.plans.normalise import candidates
 from starloom.plans.quality import queries as quality
 from starloom.plans.reports import people
 from starloom.plans.reports import queries as reports
+from starloom.plans.tracking import queries as tracking
+from starloom.plans.warehouse import queries as warehouse
 from starloom.plans.warehouse.load import draft_load
+from starloom.plans.warehouse.mart import session_summary
 from starloom.plans.warehouse.rows import session_rows
 from starloom.runtime.scratch import materialise
 from starloom.runtime.session import session_settings
@@ -71,6 +75,18 @@ def test_a_report_per_customer_splits_a_hot_customer(hot_source, skew_shows, fin
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_the_session_summary_splits_a_hot_customer(hot_source, store, skew_shows, final_plan):
+    assert splits(final_plan(session_summary(draft_load(hot_source, store))), "customer_key")
+
+
+def test_normalising_sessions_splits_a_hot_email(spark, sample_dir, skew_shows, final_plan):
+    export = candidates.with_table_names(read_export(spark, sample_dir))
+    email = F.expr("if(pmod(hash(sessionid), 3) = 0, 'desk@example.com', customeremail)")
+    export = export.withColumn("customeremail", email)
+    ids = candidates.entity_ids(export, candidates.KNOWN_BY)
+    assert splits(final_plan(candidates.BUILDERS[SESSIONS](export, ids, {})), "customeremail")
+
+
 def test_group_values_split_a_hot_group(hot_source, skew_shows, final_plan):
     rows = with_group_values(hot_source["sessions"], ["customerid"], visits=F.count("*"))
     assert splits(final_plan(rows), "customerid")
@@ -78,7 +94,7 @@ def test_group_values_split_a_hot_group(hot_source, skew_shows, final_plan):
 
 def test_session_versions_are_computed_once(spark, sample_dir, many_tasks, final_plan):
     export = candidates.with_table_names(read_export(spark, sample_dir))
-    ids = {table.name: candidates.issue_ids(export, table) for table in candidates.KNOWN_BY}
+    ids = candidates.entity_ids(export, candidates.KNOWN_BY)
     plan = final_plan(candidates.BUILDERS[SESSIONS](export, ids, {}))
     assert "ReusedExchange [sessionid" in plan
 
@@ -94,6 +110,10 @@ def test_a_table_reads_only_its_own_part_of_the_feed(spark, sample_dir, final_pl
 @pytest.mark.parametrize(
     "query",
     [
+        ingest.csv_to_warehouse,
+        tracking.apply_tracked_changes,
+        warehouse.sync_warehouse,
+        warehouse.load_session_mart,
         quality.audit_double_bookings,
         quality.audit_rank_id_shift,
         quality.check_export_orphans,
@@ -102,6 +122,13 @@ def test_a_table_reads_only_its_own_part_of_the_feed(spark, sample_dir, final_pl
         reports.approx_active_customers,
     ],
 )
-def test_no_all_pairs_join_single_task_or_python_worker(spark, sample_dir, final_plan, query):
-    plan = final_plan(query(spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
+def test_no_stage_has_an_all_pairs_join_a_single_task_or_python(spark, sample_dir, record, query):
+    with record() as work:
+        query(spark, sample_dir).collect()
+    assert work.plans
+    for node in work.operators():
+        assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", node["nodeName"])
+        if node["simpleString"].startswith("Exchange SinglePartition"):
+            # A grand total may meet in one task, since each task sends it a single row.
+            (stage,) = node["children"]
+            assert "keys=[], functions=[partial_" in stage["children"][0]["simpleString"]

@@ -106,7 +106,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives the text back."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return Tokeniser(spark).encode_verified(docs)
+    return Tokeniser(spark).encode(docs)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # A chunk's text has margins, so that it holds every piece that covers one of its two cuts.
 _CHUNK = pa.struct({"text": pa.string(), "entry": pa.int32(), "leave": pa.int32()})
 _CHUNKS = "array<struct<text: string, entry: int, leave: int>>"
+_ENCODED = "ids array<int>, round_trip boolean"
 
 
 class Tokeniser:
@@ -43,30 +45,25 @@ class Tokeniser:
     def encode(
         self, docs: DataFrame, *, chunk_chars: int = CHUNK_CHARS, text_column: str = "text"
     ) -> DataFrame:
-        """Replace the text by its ``ids``, without begin or end marks.
+        """Replace the text by its ``ids``, without begin or end marks, and add ``n_tokens``.
+
+        ``round_trip`` tells whether the ids decode to the text, which a model's normalisation or an
+        unknown character may prevent.
 
         Every row gives one row, repeated or not, and needs no id. A null or empty text has no ids.
         Where two segmentations of a unigram model tie, either may be taken.
         """
         if chunk_chars < self._margin:
             raise ValueError(f"a chunk must hold the longest piece, {self._margin} characters")
-        (ids,) = spare_names(docs, "ids")
+        (name,) = spare_names(docs, "encoded")
         giant = F.length(text_or_empty(text_column)) > chunk_chars
         # A single chunk has no cut, so there is nothing to scan.
-        whole = self._function(lambda model, texts: model.segment(model.normalise(texts)), "array<int>")
-        short = docs.where(~giant).withColumn(ids, whole(text_column)).drop(text_column)
-        long = self._encode_in_chunks(docs.where(giant), ids, chunk_chars, text_column)
-        return short.union(long).withColumn("ids", F.col(ids)).drop(ids)
-
-    def encode_verified(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-        """Like ``encode``, with ``n_tokens`` and ``round_trip``: whether the ids decode to the text."""
-        (digest,) = spare_names(docs, "digest")
-        digested = docs.withColumn(digest, F.md5(text_or_empty(text_column)))
-        results = {
-            "n_tokens": F.size("ids").cast("long"),
-            "round_trip": F.md5(self.decode("ids")) == F.col(digest),
-        }
-        return self.encode(digested, text_column=text_column).withColumns(results).drop(digest)
+        whole = self._function(_encode_whole, _ENCODED)(text_column)
+        short = docs.where(~giant).withColumn(name, whole).drop(text_column)
+        long = self._encode_in_chunks(docs.where(giant), name, chunk_chars, text_column)
+        ids, round_trip = F.col(name)["ids"], F.col(name)["round_trip"]
+        results = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
+        return short.union(long).withColumns(results).drop(name)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; null for null.
@@ -77,11 +74,12 @@ class Tokeniser:
         return self._function(PieceModel.decode, "string")(ids)
 
     def _encode_in_chunks(
-        self, docs: DataFrame, ids: str, chunk_chars: int, text_column: str
+        self, docs: DataFrame, name: str, chunk_chars: int, text_column: str
     ) -> DataFrame:
         margin = self._margin
         split = self._function(lambda model, texts: _split(model, texts, chunk_chars, margin), _CHUNKS)
-        rest = docs.withColumn(ids, F.lit(0))
+        # The other columns ride on the first chunk, with the text's digest in place of the result.
+        rest = docs.withColumn(name, F.md5(text_column))
         rest = rest.select(F.struct("*").dropFields(text_column).alias("rest"), text_column)
         numbered = rest.toDF("rest", "text").withColumn("row", F.monotonically_increasing_id())
         chunks = numbered.select("row", "rest", F.posexplode(split("text")).alias("at", "chunk"))
@@ -89,14 +87,17 @@ class Tokeniser:
         spread = chunks.repartition(shuffle_width(docs), "row", "at")
 
         matrix = self._function(_transfer_matrices, "array<array<double>>")("chunk")
-        chains = spread.select("row", "at", matrix.alias("part")).groupBy("row").agg(_in_order())
+        chains = spread.withColumn("part", matrix).groupBy("row").agg(_in_order().alias("parts"))
         ends = F.posexplode(F.arrow_udf(_boundary_states, "array<array<int>>")("parts"))
         states = checkpoint(chains.select("row", ends.alias("at", "states")))
 
         backtrace = self._function(_backtrace, "array<int>")(F.struct("chunk.*", "states"))
         traced = spread.join(states, ["row", "at"]).withColumn("part", backtrace)
-        joined = traced.groupBy("row").agg(F.any_value("rest", True).alias("rest"), _in_order())
-        whole = F.col("rest").withField(ids, F.flatten("parts"))
+        joined = traced.groupBy("row").agg(
+            F.any_value("rest", True).alias("rest"), F.flatten(_in_order()).alias("ids")
+        )
+        round_trip = F.md5(self.decode("ids")) == F.col("rest")[name]
+        whole = F.col("rest").withField(name, F.struct("ids", round_trip.alias("round_trip")))
         return joined.select(whole.alias("whole")).select("whole.*")
 
     def _function(
@@ -112,7 +113,13 @@ class Tokeniser:
 
 
 def _in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct("at", "part")))["part"].alias("parts")
+    return F.sort_array(F.collect_list(F.struct("at", "part")))["part"]
+
+
+def _encode_whole(model: PieceModel, texts: pa.Array) -> pa.Array:
+    ids = model.segment(model.normalise(texts))
+    round_trip = pc.equal(model.decode(ids), texts.fill_null(""))
+    return pa.record_batch({"ids": ids, "round_trip": round_trip}).to_struct_array()
 
 
 def _split(model: PieceModel, texts: pa.Array, chunk_chars: int, margin: int) -> pa.Array:

@@ -77,7 +77,7 @@ def test_odd_ids_decode(frame, tokeniser, library):
 
 
 def test_odd_rows_and_empty_tables(odd_docs, no_docs, tokeniser, library):
-    encoded = tokeniser.encode_verified(odd_docs)
+    encoded = tokeniser.encode(odd_docs)
     assert bag(encoded.drop("ids", "n_tokens", "round_trip")) == bag(odd_docs.drop("text", "ids"))
     rows = encoded.collect()
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)

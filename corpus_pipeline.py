@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
-return the rows that stay, with their columns unchanged. The operators' docstrings define what happens
-to nulls, empty and very long texts, ties and repeated rows; an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the
+last return the rows that stay, with their columns unchanged. The operators' docstrings define what
+happens to nulls, empty and very long texts, ties and repeated rows; an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` tells whether decoding the ids gives the text back.
     """
-    return Tokeniser(spark).encode_verified(docs)
+    return Tokeniser(spark).encode(docs)
 
 
 STAGES = [

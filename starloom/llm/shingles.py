@@ -2,7 +2,8 @@
 
 Shingles are ordered globally by a 64-bit hash, and that order is cut into *fragments*. Each task
 gets one fragment of every set and counts the sets that hold each shingle. Most shingles of a corpus
-occur once; they can add to no overlap, and go no further.
+occur once; they can add to no overlap, and go no further. The others return to one task per set.
+Both ways, the segments of many sets travel as one packed row.
 
 A shingle that very many documents hold would overload its fragment. A first pass over all documents
 finds these *crowded* shingles, and they travel with their documents instead.
@@ -28,9 +29,10 @@ CROWDED_IN_BATCH = 6
 MAX_CROWDED = 250_000
 
 _HOLDER = np.dtype([("key", "V12"), ("size", "i4"), ("held", "i4")])
+_COUNTED = np.dtype([("shingle", "i8"), ("count", "i4")])
 _SUMMARY = "key binary, size long, crowded array<long>, holders array<long>"
-_PACKET = "task int, crowded boolean, holders binary, shingles binary"
-_SEGMENT = "key binary, size long, shingles array<long>, counts array<long>"
+_PACKET = "task int, crowded boolean, holders binary, items binary"
+_SHARED = "key binary, size long, shingles array<long>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -54,25 +56,24 @@ def shingle_sets(docs: DataFrame, width: int, id_column: str, text_column: str)
         return _summarise(texts, width)
 
     texts = docs.select(id_column, text_column).toDF("id", "text")
-    summaries = texts.select("id", F.xxhash64("text").alias("text_hash"), summarise("text").alias("s"))
-    members = checkpoint(summaries.select("id", "text_hash", "s.*"))
+    summaries = texts.select("id", F.xxhash64("text"), summarise("text"))
+    members = checkpoint(summaries.toDF("id", "text_hash", "s").select("id", "text_hash", "s.*"))
     total = members.agg(F.sum("size")).first()[0] or 0
     fragments = max(shuffle_width(docs), total // SHINGLES_PER_FRAGMENT)
     crowded = spark.sparkContext.broadcast(_most_crowded(members))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch, width, fragments, crowded.value) for batch in batches)
+        for batch in batches:
+            yield from _cut(batch, width, fragments, crowded.value)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_fragment(batches, crowded.value)
+        return _count_fragment(batches, fragments, crowded.value)
 
     home = F.pmod(F.xxhash64("id", "text"), F.lit(fragments)).alias("home")
     packets = texts.select("text", home).mapInArrow(cut, _PACKET)
-    segments = packets.repartitionById(fragments, "task").mapInArrow(count, _SEGMENT)
-    # Copies send equal crowded segments, which the set keeps once.
-    parts = segments.groupBy("key", "size").agg(F.collect_set(F.struct("shingles", "counts")).alias("p"))
-    joined = [F.flatten(f"p.{name}").alias(name) for name in ("shingles", "counts")]
-    return ShingleSets(members.drop("crowded", "holders"), parts.select("key", "size", *joined))
+    counted = packets.repartitionById(fragments, "task").mapInArrow(count, _PACKET)
+    shared = counted.repartitionById(fragments, "task").mapInArrow(_reassemble, _SHARED)
+    return ShingleSets(members.drop("crowded", "holders"), shared)
 
 
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,58 +141,111 @@ def _most_crowded(members: DataFrame) -> pd.Series:
     return pd.Series(top["holders"].to_numpy(), top["crowded"].to_numpy())
 
 
-def _cut(batch: pa.RecordBatch, width: int, fragments: int, crowded: pd.Series) -> pa.RecordBatch:
-    """One packet per fragment with the batch's sets; crowded shingles go to their text's home."""
+@dataclass(frozen=True)
+class _Segments:
+    """Parts of sets: each of the ``holders`` owns the next ``held`` of the ``items``."""
+
+    holders: np.ndarray
+    items: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Segments":
+        holders = self.holders[chosen]
+        shifts = offsets_of(self.holders["held"])[chosen] - offsets_of(holders["held"])[:-1]
+        shifts = np.repeat(shifts, holders["held"])
+        return _Segments(holders, self.items[shifts + np.arange(len(shifts))])
+
+    def counted(self, counts: np.ndarray) -> "_Segments":
+        """Only the shingles that several sets hold, each with its count."""
+        shared, holders = counts > 1, self.holders.copy()
+        holders["held"] = np.diff(offsets_of(shared)[offsets_of(holders["held"])])
+        items = np.zeros(shared.sum(), _COUNTED)
+        items["shingle"], items["count"] = self.items[shared], counts[shared].clip(max=2**31 - 1)
+        return _Segments(holders[holders["held"] > 0], items)
+
+    def packets(self, tasks: np.ndarray, crowded: bool) -> pa.RecordBatch:
+        """One row per task, given the task of each segment."""
+        order = np.argsort(tasks, kind="stable")
+        ordered, firsts = self.take(order), run_starts(tasks[order])
+        return pa.record_batch(
+            {
+                "task": pa.array(tasks[order[firsts]], pa.int32()),
+                "crowded": np.full(len(firsts), crowded),
+                "holders": _pack(ordered.holders, firsts),
+                "items": _pack(ordered.items, offsets_of(ordered.holders["held"])[firsts]),
+            }
+        )
+
+
+def _cut(
+    batch: pa.RecordBatch, width: int, fragments: int, crowded: pd.Series
+) -> Iterator[pa.RecordBatch]:
+    """Send each set's segments to their fragments, and its crowded shingles to its text's home."""
     shingles, owners = hash_shingles(batch["text"], width)
     sets = _describe(shingles, owners, len(batch))
-    original = _is_first(sets["key"])[owners]
-    shingles, owners = shingles[original], owners[original]
-    routes = ((shingles >> 32) + (1 << 31)) * fragments >> 32
-    busy = crowded.index.get_indexer(shingles) >= 0
-    routes[busy] = fragments + batch["home"].to_numpy()[owners[busy]]
-
-    order = np.argsort(routes * len(batch) + owners, kind="stable")
-    shingles, owners, routes = shingles[order], owners[order], routes[order]
-    segments, packets = run_starts(routes, owners), run_starts(routes)
-    holders = sets[owners[segments]]
-    holders["held"] = np.diff(segments, append=len(shingles))
-    return pa.record_batch(
+    homes, busy = batch["home"].to_numpy(), crowded.index.get_indexer(shingles) >= 0
+    copies = pd.DataFrame({"key": sets["key"].tolist(), "home": homes})
+    owners = owners.astype(np.min_scalar_type(len(batch)))
+    # A copy is left out only where its twin goes the same way, so a retry sends each task the same.
+    for is_crowded, way in (False, ["key"]), (True, ["key", "home"]):
+        chosen = np.flatnonzero(~copies.duplicated(way).to_numpy()[owners] & (busy == is_crowded))
+        chosen = chosen[np.argsort(owners[chosen], kind="stable")]
+        items, texts = shingles[chosen], owners[chosen]
+        tasks = homes[texts] if is_crowded else _range_of(items, fragments)
+        starts = run_starts(texts, tasks)
+        holders = sets[texts[starts]]
+        holders["held"] = np.diff(starts, append=len(items))
+        yield _Segments(holders, items).packets(tasks[starts], is_crowded)
+
+
+def _count_fragment(
+    batches: Iterator[pa.RecordBatch], fragments: int, crowded: pd.Series
+) -> Iterator[pa.RecordBatch]:
+    """Send the shared part of every segment, with its counts, to the task of its set."""
+    plain, busy = _receive(batches, np.dtype("i8"))
+    plain = plain.take(np.flatnonzero(_is_first(plain.holders["key"])))
+    _, which, counts = np.unique(plain.items, return_inverse=True, return_counts=True)
+    for is_crowded, segments in (
+        (False, plain.counted(counts[which])),
+        (True, busy.counted(crowded.loc[busy.items].to_numpy())),
+    ):
+        tasks = _range_of(segments.holders["key"].astype("V8").view("i8"), fragments)
+        yield segments.packets(tasks, is_crowded)
+
+
+def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per set, from all its segments."""
+    segments = _joined(_receive(batches, _COUNTED))
+    segments = segments.take(np.argsort(segments.holders["key"]))
+    firsts = run_starts(segments.holders["key"])
+    lengths = np.add.reduceat(segments.holders["held"], firsts)
+    yield pa.record_batch(
         {
-            "task": pa.array(routes[packets] % fragments, pa.int32()),
-            "crowded": routes[packets] >= fragments,
-            "holders": _pack(holders, np.searchsorted(segments, packets)),
-            "shingles": _pack(shingles, packets),
+            "key": pa.array(segments.holders["key"][firsts].tolist(), pa.binary()),
+            "size": pa.array(segments.holders["size"][firsts], pa.int64()),
+            "shingles": list_array(segments.items["shingle"].copy(), lengths),
+            "counts": list_array(segments.items["count"].copy(), lengths),
         }
     )
 
 
-def _count_fragment(batches: Iterator[pa.RecordBatch], crowded: pd.Series) -> Iterator[pa.RecordBatch]:
-    """The shared part of every set in one fragment, and the crowded segments sent along."""
-    fragment = []
+def _receive(batches: Iterator[pa.RecordBatch], item: np.dtype) -> list[_Segments]:
+    """A task's plain and crowded segments. Copies send equal crowded ones, which are held once."""
+    busy = _Segments(np.zeros(0, _HOLDER), np.zeros(0, item))
+    plain = [busy]
     for batch in batches:
-        holders, shingles = _unpack(batch.filter(batch["crowded"]))
-        yield _segments(holders, shingles, crowded.loc[shingles].to_numpy())
-        fragment.append(_unpack(batch.filter(pc.invert(batch["crowded"]))))
-    if fragment:
-        holders, shingles = map(np.concatenate, zip(*fragment))
-        original = _is_first(holders["key"])
-        holders, shingles = holders[original], shingles[np.repeat(original, holders["held"])]
-        _, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        yield _segments(holders, shingles, counts[which])
-
-
-def _segments(holders: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    shared = counts > 1
-    lengths = np.diff(offsets_of(shared)[offsets_of(holders["held"])])
-    holders, lengths = holders[lengths > 0], lengths[lengths > 0]
-    return pa.record_batch(
-        {
-            "key": pa.array(holders["key"].tolist(), pa.binary()),
-            "size": pa.array(holders["size"], pa.int64()),
-            "shingles": list_array(shingles[shared], lengths),
-            "counts": list_array(counts[shared], lengths),
-        }
-    )
+        plain.append(_unpack(batch.filter(pc.invert(batch["crowded"])), item))
+        busy = _joined([busy, _unpack(batch.filter(batch["crowded"]), item)])
+        busy = busy.take(np.flatnonzero(_is_first(busy.holders["key"])))
+    return [_joined(plain), busy]
+
+
+def _joined(parts: list[_Segments]) -> _Segments:
+    return _Segments(*map(np.concatenate, zip(*((part.holders, part.items) for part in parts))))
+
+
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of so many equal ranges of all 64-bit numbers each hash lies in."""
+    return ((hashes >> 32) + (1 << 31)) * ranges >> 32
 
 
 def _is_first(keys: np.ndarray) -> np.ndarray:
@@ -202,6 +256,6 @@ def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
 
 
-def _unpack(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    holders, shingles = (b"".join(packets[name].to_pylist()) for name in ("holders", "shingles"))
-    return np.frombuffer(holders, _HOLDER), np.frombuffer(shingles, np.int64)
+def _unpack(packets: pa.RecordBatch, item: np.dtype) -> _Segments:
+    holders, items = (b"".join(packets[name].to_pylist()) for name in ("holders", "items"))
+    return _Segments(np.frombuffer(holders, _HOLDER), np.frombuffer(items, item))

@@ -10,7 +10,7 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import starloom
+from starloom import plans, streaming
 from starloom.model.operational import CHANGE_FEED
 from starloom.model.staging import EXPORT_ROWS
 from starloom.operators.frames import Tables
@@ -19,11 +19,11 @@ from starloom.plans.ingest.job import build_from_csv
 from starloom.plans.normalise.job import load_report, normalise, normalise_strictly
 from starloom.plans.tracking.job import REFUSED, apply_feed, apply_valid_changes, change_report
 from starloom.plans.warehouse.load import create_empty, load, warehouse_totals
-from starloom.plans.warehouse.sync import sync, sync_changes
+from starloom.plans.warehouse.sync import catch_up, sync, sync_changes
 from starloom.runtime.scratch import outputs_in, scratch_scope
 from starloom.runtime.session import build_session
 from starloom.sources.inputs import read_snapshot
-from starloom.sources.store import Store
+from starloom.sources.store import Store, Version
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -46,8 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of all ``queries`` modules, by name."""
-    modules = [found.name for found in walk_packages(starloom.__path__, "starloom.")]
+    """The public functions of the warehouse's ``queries`` modules, by name."""
+    modules = [
+        found.name
+        for package in (plans, streaming)
+        for found in walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in modules
@@ -103,6 +107,8 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     source, store = _operational(spark, options.source), Store(spark, options.warehouse)
     if options.feed:
         run = sync_changes(source, _feed(spark, options.feed), store)
+    elif options.catch_up and isinstance(source, Version):
+        run = catch_up(source, store)
     else:
         run = sync(source, store, options.restate)
     _show(run.report())
@@ -169,6 +175,7 @@ def _parser() -> ArgumentParser:
     command("load", _load, "source", "warehouse")
     merge = command("sync", _sync, "source", "warehouse").add_mutually_exclusive_group()
     merge.add_argument("--feed", help="compare only what these changes since the last sync affect")
+    merge.add_argument("--catch-up", action="store_true", help="compare only newly tracked rows")
     merge.add_argument("--restate", action="store_true", help="also correct loaded facts")
     command("status", _status, "store")
     command("run", _run, "query", "data_dir", "output").add_argument(

@@ -42,9 +42,9 @@ def fit_centres(
     weighted = F.sum((F.col("value") * F.col("count")).cast(_EXACT))
     for _ in range(passes):
         assigned = points.withColumn("cluster", nearest_centre(F.col("point"), centres))
-        summed = assigned.select("cluster", "count", entries).groupBy("cluster", "axis").agg(weighted)
+        cells = assigned.select("cluster", "count", entries).groupBy("cluster", "axis")
         sums = np.zeros((len(centres), axes + 1))
-        for cluster, axis, total in summed.collect():
+        for cluster, axis, total in cells.agg(weighted).collect():
             sums[cluster, axis] = total
         weights, before = sums[:, -1:], centres
         centres = np.divide(sums[:, :-1], weights, out=before.copy(), where=weights > 0)

@@ -22,7 +22,7 @@ from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.plans.tracking.enforcement import refused_changes
 from starloom.runtime.parallel import for_each
 from starloom.runtime.scratch import materialise
-from starloom.sources.store import Draft, Store, Version, quarantine_of
+from starloom.sources.store import Draft, Store, Version, identity_of, quarantine_of
 
 APPLIED = "applied_changes"
 REFUSED = quarantine_of(CHANGE_FEED.name)
@@ -59,16 +59,36 @@ def apply_valid_changes(snapshot: Tables, feed: DataFrame, store: Store) -> Vers
     return _apply(snapshot, accepted, draft, OPERATIONAL_TABLES)
 
 
+def changes_since(tables: Version, earlier: list | None) -> DataFrame | None:
+    """The changes that led to ``tables`` from the version with the identity ``earlier``.
+
+    None if they are not known in full, because something else has written to the store since.
+    """
+    root, number = earlier or (None, 0)
+    first, last = tables.state.get("tracked", (0, 0))
+    if root != tables.store.root or not first <= number <= last == tables.number:
+        return None
+    return tables[APPLIED].where(F.col("applied_in") > number)
+
+
 def _apply(
     snapshot: Tables, feed: DataFrame, draft: Draft, tables: Sequence[OperationalTable]
 ) -> Version:
     known = feed.where(F.col("table_name").isin([table.feed_name for table in tables]))
+    known = known.withColumn("applied_in", F.lit(draft.number))
     if APPLIED in snapshot:
         known = known.unionByName(snapshot[APPLIED])
     stamps = [_lost_stamps(snapshot[t.name], feed, t) for t in tables if not t.tracked]
     written = {table.name: stamped_rows(snapshot[table.name], known, table) for table in tables}
     written[APPLIED] = deciding_changes(union_all([known, *stamps]), OPERATIONAL_TABLES)
     draft.replace_all(written)
+
+    # The first and last of a run of versions that differ by applied feeds alone.
+    previous = draft.number - 1
+    first, last = draft.state.get("tracked", (previous, previous))
+    in_place = identity_of(snapshot) == [draft.store.root, previous]
+    since = (first if last == previous else previous) if in_place else draft.number
+    draft.state["tracked"] = [since, draft.number]
     return draft.publish()
 
 

@@ -18,11 +18,14 @@ from starloom.operators.totals import control_figures, totals_by_table
 from starloom.operators.verification import require_keys
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.runtime.parallel import for_each
-from starloom.sources.store import Draft, Store, Version
+from starloom.sources.store import Draft, Store, Version, identity_of
 
 # Each stage looks up keys in the stages before it. The tables of one stage are written at once.
 STAGES = (DIMENSIONS, (FACT_SESSION,), (FACT_PAYMENT, FACT_SESSION_SERVICE))
 
+# Where a version's state holds the identity of the source that it is in step with.
+SOURCE = "source"
+
 
 def last_key_of(table: WarehouseTable) -> str:
     """The name under which a version's state holds the table's last issued key."""
@@ -41,6 +44,7 @@ def draft_load(
 ) -> Draft:
     """Write ``tables`` to a blank draft. They must include the tables whose keys they look up."""
     draft = store.blank_draft()
+    draft.state[SOURCE] = identity_of(source)
 
     def write(table: WarehouseTable) -> None:
         rows = SOURCE_ROWS[table](source, draft)

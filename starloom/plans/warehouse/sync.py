@@ -23,11 +23,12 @@ from starloom.operators.constraints import (
 from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.merge import Merge, plan_merge
 from starloom.operators.verification import ConstraintError, count_violations
-from starloom.plans.warehouse.load import STAGES, last_key_of, warehouse_totals
+from starloom.plans.tracking.job import changes_since
+from starloom.plans.warehouse.load import SOURCE, STAGES, last_key_of, warehouse_totals
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.plans.warehouse.scopes import affected_sides, new_violations
 from starloom.runtime.parallel import for_each
-from starloom.sources.store import Draft, Store, Version
+from starloom.sources.store import Draft, Store, Version, identity_of
 
 Merges = dict[WarehouseTable, Merge]
 
@@ -107,7 +108,7 @@ def sync(source: Tables, store: Store, restate: bool = False) -> SyncRun:
     refuses every sync; ``restate`` is the way out, and gives facts their current values under
     their old surrogate keys.
     """
-    before, draft = _begin(store)
+    before, draft = _begin(source, store)
     merges = merge_tables(source, draft, restate=restate)
     # The previous version passed, so only a table that changed can have broken a key.
     changed = {table for table, merge in merges.items() if merge.changes_anything}
@@ -122,7 +123,7 @@ def sync_changes(source: Tables, feed: DataFrame, store: Store) -> SyncRun:
     sync; older ones do no harm. Only the differences are written, as patches, and only they are
     verified. Only the dates of changed rows count as matched.
     """
-    before, draft = _begin(store)
+    before, draft = _begin(source, store)
     merges: Merges = {}
 
     def merge_table(table: WarehouseTable) -> Merge:
@@ -138,6 +139,16 @@ def sync_changes(source: Tables, feed: DataFrame, store: Store) -> SyncRun:
     return _finish(before, draft, merges, new_violations(draft, merges))
 
 
+def catch_up(source: Version, store: Store) -> SyncRun:
+    """Sync the changes that were tracked into ``source`` since the warehouse last saw it.
+
+    The warehouse remembers that version, so no feed can be skipped. If the changes since then are
+    not known in full, this is a full ``sync``.
+    """
+    feed = changes_since(source, store.current().state.get(SOURCE))
+    return sync(source, store) if feed is None else sync_changes(source, feed, store)
+
+
 def merge_tables(
     source: Tables,
     draft: Draft,
@@ -165,11 +176,13 @@ def merge_tables(
     return merges
 
 
-def _begin(store: Store) -> tuple[Version, Draft]:
+def _begin(source: Tables, store: Store) -> tuple[Version, Draft]:
     before = store.current()
     if not before.number:
         raise FileNotFoundError(f"there is no warehouse in {store.root}; load or create one first")
-    return before, store.draft()
+    draft = store.draft()
+    draft.state[SOURCE] = identity_of(source)
+    return before, draft
 
 
 def _plan(draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame) -> Merge:

@@ -299,6 +299,11 @@ class Draft(Version):
         self.entries[name] = StoredTable(entry.schema, folders)
 
 
+def identity_of(tables: Tables) -> list | None:
+    """The store and number of a published version, in a form that a state can hold; else None."""
+    return [tables.store.root, tables.number] if type(tables) is Version else None
+
+
 def quarantine_of(name: str) -> str:
     """The name of the table that holds what ``name`` refused."""
     return f"{name}_rejected"

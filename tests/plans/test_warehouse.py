@@ -2,14 +2,15 @@ import shutil
 
 import pytest
 
-from starloom.model.operational import OPERATIONAL_TABLES
+from starloom.model.operational import OPERATIONAL_TABLES, PAYMENTS
 from starloom.model.warehouse import FACT_PAYMENT, WAREHOUSE_TABLES
 from starloom.operators.changes import current_tables
 from starloom.operators.verification import ConstraintError
-from starloom.plans.warehouse.load import create_empty, load
+from starloom.plans.tracking.job import apply_feed, changes_since
+from starloom.plans.warehouse.load import SOURCE, create_empty, load
 from starloom.plans.warehouse.mart import publish_mart
 from starloom.plans.warehouse.rows import SOURCE_ROWS
-from starloom.plans.warehouse.sync import sync, sync_changes
+from starloom.plans.warehouse.sync import catch_up, sync, sync_changes
 from starloom.sources.inputs import read_snapshot
 from starloom.sources.store import Store
 from tests import hall
@@ -222,6 +223,23 @@ def test_one_deleted_session_costs_a_patch_and_not_a_rewrite(spark, sample_dir,
     assert contents(sync(source, store).require_published()) == contents(rewritten)
 
 
+def test_catching_up_takes_every_feed_without_a_full_sync(spark, store, hall_tables, monkeypatch):
+    monkeypatch.delattr("starloom.plans.warehouse.sync.sync")
+    tracked = Store(spark, shutil.copytree(hall_tables.store.root, f"{store.root}-source"))
+    load(tracked.current(), store)
+    for number in (1, 2):
+        feed = hall.feed(spark, change(number, "payments", "D", paymentid=number))
+        apply_feed(tracked.current(), feed, tracked, [PAYMENTS])
+    caught_up = catch_up(tracked.current(), store).require_published()
+    assert rows_of(caught_up["fact_payment"], "payment_id") == [(3,)]
+    assert changes_since(tracked.current(), caught_up.state[SOURCE]).isEmpty()
+
+    rewritten = tracked.save(staff=hall_tables["staff"])
+    assert changes_since(rewritten, caught_up.state[SOURCE]) is None
+    later = apply_feed(rewritten, feed, tracked, [PAYMENTS])
+    assert changes_since(later, caught_up.state[SOURCE]) is None
+
+
 def test_one_month_of_the_mart_can_be_rewritten(store, hall_tables, after):
     publish_mart(hall_tables, store)
     renamed = after(change(1, "customers", "U", customerid=2, customername="Bob"))

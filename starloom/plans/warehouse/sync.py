@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.model.operational import OPERATIONAL_TABLES
 from starloom.model.table import MergePolicy, WarehouseTable
 from starloom.model.warehouse import ENTITY_DIMENSIONS, FACT_SESSION, WAREHOUSE_TABLES
 from starloom.operators.constraints import (
@@ -28,6 +29,7 @@ from starloom.plans.warehouse.load import SOURCE, STAGES, last_key_of, warehouse
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.plans.warehouse.scopes import affected_sides, new_violations
 from starloom.runtime.parallel import for_each
+from starloom.runtime.scratch import materialise
 from starloom.sources.store import Draft, Store, Version, identity_of
 
 Merges = dict[WarehouseTable, Merge]
@@ -124,6 +126,8 @@ def sync_changes(source: Tables, feed: DataFrame, store: Store) -> SyncRun:
     verified. Only the dates of changed rows count as matched.
     """
     before, draft = _begin(source, store)
+    known = F.col("table_name").isin([table.feed_name for table in OPERATIONAL_TABLES])
+    feed = materialise(feed.where(known), "table_name")
     merges: Merges = {}
 
     def merge_table(table: WarehouseTable) -> Merge:

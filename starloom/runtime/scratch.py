@@ -68,12 +68,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as read back."""
+def materialise(rows: DataFrame, *folders_by: str) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as read back.
+
+    A later filter on the columns ``folders_by`` reads only the rows that pass it.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     # Dictionaries cost more to build than they save on a table that is read once or twice.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").partitionBy(*folders_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

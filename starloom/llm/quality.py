@@ -7,7 +7,7 @@ rule first needs it. The order decides the cost of a run, never which documents
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
@@ -55,12 +55,11 @@ def duplicate_line_count(text: Column) -> Column:
 def repeated_word_count(text: Column) -> Column:
     """Words inside a window of eight that the text holds twice or more, the first one included."""
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("at")))
-        starts = let(F.sort_array(numbered), _starts_of_repeats)
-        return F.when(_surplus(windows) > 0, let(starts, _covered_words)).otherwise(0)
+    def covered(tokens: Column) -> Column:
+        starts = let(F.sort_array(_windows(tokens)), _starts_of_repeats)
+        return F.when(_may_repeat(tokens), let(starts, _covered_words)).otherwise(0)
 
-    return let(let(words(text), _windows), covered).cast("long")
+    return let(words(text), covered).cast("long")
 
 
 def _worded_lines(text: Column) -> Column:
@@ -71,9 +70,27 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _may_repeat(tokens: Column) -> Column:
+    """Whether two windows hash alike. Most texts are settled by this, without spelling them out."""
+
+    def doubled(reach: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - reach, F.lit(0))
+        firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, reach + 1, count)
+        return F.zip_with(firsts, seconds, lambda a, b: F.shiftleft(a, reach).bitwiseXOR(b))
+
+    hashes = F.transform(tokens, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, 1 << power))
+    return let(hashes, _surplus) > 0
+
+
 def _windows(tokens: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(1)))
-    return F.transform(starts, lambda at: F.array_join(F.slice(tokens, at, REPEAT_WINDOW), " "))
+    def window(at: Column) -> Column:
+        spelt = F.array_join(F.slice(tokens, at, REPEAT_WINDOW), " ")
+        return F.struct(spelt.alias("words"), at.alias("at"))
+
+    last = F.greatest(F.size(tokens) - REPEAT_WINDOW + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), window)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:

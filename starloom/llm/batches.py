@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -16,6 +18,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def arrow_type(spark_type: str) -> pa.DataType:
+    """The Arrow form of a type in Spark's notation. Call it outside tasks."""
+    return to_arrow_type(DataType.fromDDL(spark_type))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

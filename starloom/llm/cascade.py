@@ -1,8 +1,8 @@
 """Bloom filter cascades: exact membership tests for keys of a known universe.
 
 Level 0 holds the listed keys, level 1 the other keys of the universe that level 0 wrongly accepts,
-level 2 the listed keys that level 1 wrongly accepts, and so on until a level makes no mistake. A key
-is listed if an odd number of levels accept it in turn (Larisch et al., "CRLite", 2017).
+level 2 the listed keys that level 1 wrongly accepts, and so on until a level makes no mistake. A
+key is listed if an odd number of levels accept it in turn (Larisch et al., "CRLite", 2017).
 """
 
 from collections.abc import Iterator

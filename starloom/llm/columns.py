@@ -1,6 +1,7 @@
 """Column expressions and names that several corpus operators need."""
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case, and no other letter changed."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -86,7 +86,7 @@ def fit(
         potentials[places, rows] = np.exp(model.scores(features).astype(float))
         expected, expected_pairs = _marginals(potentials, np.exp(model.transitions))
         errors = np.ascontiguousarray((truth - expected)[places, rows].T[BEGIN:])
-        counts = [[np.bincount(f, error, FEATURES_PER_TEMPLATE) for error in errors] for f in features]
+        counts = [[np.bincount(f, e, FEATURES_PER_TEMPLATE) for e in errors] for f in features]
         gradients = np.array(counts) - penalty * model.weights, true_pairs - expected_pairs
         for values, gradient, square in zip((model.weights, model.transitions), gradients, squares):
             square += gradient**2

@@ -1,8 +1,8 @@
 """Finding licences in texts by the Dice coefficient of word bigrams.
 
 A licence is usually a small part of its document, so every *passage*, a run of sentences or lines,
-is a candidate. A coefficient of ``t`` needs the smaller bigram set to hold at least ``t / (2 - t)`` of
-the larger. That bound rules out most documents at once, by counting their bigrams from each
+is a candidate. A coefficient of ``t`` needs the smaller bigram set to hold at least ``t / (2 - t)``
+of the larger. That bound rules out most documents at once, by counting their bigrams from each
 template, and then most templates for each passage. A scan is one pass, without a shuffle.
 """
 
@@ -20,16 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import bound_batches, text_array, text_bytes
+from starloom.llm.batches import arrow_type, bound_batches, text_array, text_bytes
 from starloom.llm.license_templates import TEMPLATES
 
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 _FOLDED = np.array([ord(c.lower() if c.isalnum() else " ") for c in map(chr, range(128))], np.uint8)
 _TYPOGRAPHIC_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 _ROUNDING = 1e-9
-_FINDS = pa.list_(
-    pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
-)
+_FINDS = "array<struct<license: string, dice: double, start: long, end: long>>"
 
 
 class Find(NamedTuple):
@@ -46,24 +44,24 @@ def scan_licenses(
     threshold: float = 0.8,
     text_column: str = "text",
 ) -> DataFrame:
-    """Add ``licenses``: the ``license``, ``dice``, ``start`` and ``end`` of each find, in text order.
+    """Add ``licenses``: the ``license``, ``dice``, ``start`` and ``end`` of each find, in order.
 
     ``templates`` lists the wordings of each licence. Case, punctuation, line wrapping and the
     spelling "licence" make no difference. A passage takes its closest template, on a tie the first
     by name, and of passages that overlap the one that matches most text stays. Positions count code
     points, and the end is exclusive.
 
-    Each row is scanned by its whole text alone, so repeated rows agree, and a null or empty text has
-    no licence.
+    Each row is scanned by its whole text alone, so repeated rows agree, and a null or empty text
+    has no licence.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     bound_batches(docs.sparkSession)
-    matcher = TemplateMatcher(templates, threshold)
+    matcher, kind = TemplateMatcher(templates, threshold), arrow_type(_FINDS)
 
-    @F.arrow_udf("array<struct<license: string, dice: double, start: long, end: long>>")
+    @F.arrow_udf(_FINDS)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(matcher.find_all(texts), _FINDS)
+        return pa.array(matcher.find_all(texts), kind)
 
     return docs.withColumn("licenses", find(text_column))
 
@@ -108,7 +106,8 @@ class TemplateMatcher:
         found: list[list[Find]] = [[] for _ in range(len(texts))]
         raw = texts.cast(pa.large_binary())
         for owner, templates in self._candidates(texts).groupby("text")["template"]:
-            found[owner] = self.find(raw[owner].as_py().decode(errors="replace"), templates.tolist())
+            text = raw[owner].as_py().decode(errors="replace")
+            found[owner] = self.find(text, templates.tolist())
         return found
 
     def find(self, text: str, candidates: Sequence[int]) -> list[Find]:
@@ -121,7 +120,7 @@ class TemplateMatcher:
         return sorted(chosen, key=lambda find: find.start)
 
     def _candidates(self, texts: pa.Array) -> pd.DataFrame:
-        """The pairs of ``text`` and ``template`` with enough common bigrams for a passage to match."""
+        """Each ``text`` and ``template`` with enough common bigrams for a passage to match."""
         split = normalised_words(texts)
         owners = pc.list_parent_indices(split).to_numpy()
         words = pc.index_in(split.flatten(), self._vocabulary).fill_null(-1).to_numpy()
@@ -132,7 +131,7 @@ class TemplateMatcher:
         return common[common["size"] >= self._ratio * self._sizes[common["template"]]]
 
     def _matches(self, text: str, candidates: Sequence[int]) -> Iterator[tuple[float, Find]]:
-        """Each passage that matches, with its closest template and a key that sorts the best first."""
+        """Each matching passage with its closest template, after a key that sorts best first."""
         sizes = self._sizes[list(candidates)].tolist()
         templates = [self._templates[number] for number in candidates]
         known = frozenset().union(*(wording for _, wording in templates))

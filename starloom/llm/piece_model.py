@@ -77,8 +77,8 @@ class PieceModel:
         data, offsets = text_bytes(pa.array(normalised, pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_words:
-            first, second, third = SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            a, b, c = SPACE.encode()
+            spaces = np.flatnonzero((data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c))
             is_cut[spaces] = True
             is_cut[spaces + 3] = False
         is_cut[offsets] = True
@@ -132,8 +132,8 @@ class PieceModel:
             fits = path[: len(head)] == head and path[len(path) - len(tail) :] == tail
             return 0.0 if intact and fits else -np.inf
 
-        exits = self.states(text, leave)
-        return np.array([[score(first, last) for last in exits] for first in self.states(text, entry)])
+        entries, exits = self.states(text, entry), self.states(text, leave)
+        return np.array([[score(first, last) for last in exits] for first in entries])
 
     def stretch(self, text: str, entry: int, leave: int, first: int, last: int) -> str:
         """The text that a chunk must encode once its two boundary states are chosen."""

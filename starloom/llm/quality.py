@@ -102,7 +102,8 @@ def _starts_of_repeats(ordered: Column) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    gaps = F.transform(starts, lambda at, index: at - F.get(starts, index - 1))
+    gains = F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 

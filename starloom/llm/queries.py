@@ -110,7 +110,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the matches."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -128,6 +128,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every licence found, with its coefficient and place; a document without one has a null row."""
+    """Every licence found, with its coefficient and place; a document without any has nulls."""
     scanned = scan_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", F.inline_outer("licenses"))

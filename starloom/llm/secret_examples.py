@@ -20,7 +20,10 @@ _SECRET_NAMES = (
     *("api_key", "access_key", "private_key", "SECRET_KEY", "credential"),
 )
 _PLAIN_NAMES = ("id", "user", "host", "name", "version", "request_id", "file", "contact", "colour")
-_ASSIGNMENTS = ("{}={}", "{}: {}", '{} = "{}"', "{} = '{}'", '"{}": "{}",', "export {}={}", "--{} {}")
+_ASSIGNMENTS = (
+    *("{}={}", "{}: {}", '{} = "{}"', "{} = '{}'"),
+    *('"{}": "{}",', "export {}={}", "--{} {}"),
+)
 
 
 def made_up_example(context: str, rng: Random) -> Example:
@@ -55,14 +58,16 @@ def _statement(rng: Random) -> tuple[str, str | None]:
 
 def _key(rng: Random) -> str:
     """A credential that can be recognised without a name before it."""
-    web_token = ".".join(lead + _draw(rng, _ALPHANUMERIC + "-_", 20, 60) for lead in ("eyJ", "eyJ", ""))
+    parts = [lead + _draw(rng, _ALPHANUMERIC + "-_", 20, 60) for lead in ("eyJ", "eyJ", "")]
+    web_token = ".".join(parts)
     marked = rng.choice(_PREFIXES) + _draw(rng, _ALPHANUMERIC, 20, 48)
     encoded = _draw(rng, _ALPHANUMERIC + "+/", 32, 88) + "=" * rng.randint(0, 2)
     return rng.choice([web_token, marked, marked, encoded])
 
 
 def _password(rng: Random) -> str:
-    return rng.choice(["", "", "!", "#", "$"]).join(_draw(rng, _ALPHANUMERIC, 4, 10) for _ in range(2))
+    mark = rng.choice(["", "", "!", "#", "$"])
+    return mark.join(_draw(rng, _ALPHANUMERIC, 4, 10) for _ in range(2))
 
 
 def _decoy(rng: Random) -> str:

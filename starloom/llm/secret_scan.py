@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import crf
-from starloom.llm.batches import bound_batches
+from starloom.llm.batches import arrow_type, bound_batches
 from starloom.llm.columns import text_or_empty
 from starloom.llm.secret_examples import Example, made_up_example
 from starloom.llm.secret_features import Tokens
@@ -35,7 +35,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "crf")
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 Span = tuple[str, int, int]
 
@@ -46,17 +46,18 @@ def scan_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find, by start and then kind.
 
     Positions count code points, and the end is exclusive. Every match of a pattern is listed; the
-    tagger adds, as kind ``crf``, its spans that no match covers. Without a ``tagger`` one is trained
-    on ``docs``. Each row is scanned by its whole text alone, so repeated rows agree, and a null or
-    empty text has no secrets.
+    tagger adds, as kind ``crf``, its spans that no match covers. Without a ``tagger`` one is
+    trained on ``docs``. Each row is scanned by its whole text alone, so repeated rows agree, and a
+    null or empty text has no secrets.
     """
     tagger = tagger or train_tagger(docs, text_column=text_column)
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((tagger.weights, tagger.transitions))
+    kind = arrow_type(_SPANS)
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(find_secrets(texts, crf.Crf(*shared.value)), _SPANS)
+        return pa.array(find_secrets(texts, crf.Crf(*shared.value)), kind)
 
     return docs.withColumn("secrets", find(text_column))
 
@@ -88,7 +89,8 @@ def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
     tags = np.full(len(starts), crf.OUTSIDE)
     for (_, spans), first, last in zip(examples, bounds, bounds[1:]):
         for start, end in spans:
-            covered = first + np.flatnonzero((ends[first:last] > start) & (starts[first:last] < end))
+            overlaps = (ends[first:last] > start) & (starts[first:last] < end)
+            covered = first + np.flatnonzero(overlaps)
             tags[covered] = crf.INSIDE
             tags[covered[:1]] = crf.BEGIN
     return crf.fit(list(tokens.features()), tags, tokens.owners)
@@ -116,7 +118,8 @@ def find_secrets(texts: pa.Array, tagger: crf.Crf) -> list[list[Span]]:
     tags = tagger.decode(tagger.scores(tokens.features()), tokens.owners)
     firsts = np.flatnonzero(tags == crf.BEGIN)
     lasts = np.flatnonzero((tags != crf.OUTSIDE) & (np.append(tags[1:], crf.OUTSIDE) != crf.INSIDE))
-    for owner, start, end in zip(tokens.owners[firsts], tokens.spans(firsts)[0], tokens.spans(lasts)[1]):
+    (starts, _), (_, ends) = tokens.spans(firsts), tokens.spans(lasts)
+    for owner, start, end in zip(tokens.owners[firsts], starts, ends):
         found[owner].append(("crf", int(start), int(end)))
     return [_without_covered(spans) for spans in found]
 

@@ -8,6 +8,7 @@ traced back by itself. The ids are those that encoding the whole text at once wo
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -76,8 +77,8 @@ class Tokeniser:
     def _encode_in_chunks(
         self, docs: DataFrame, name: str, chunk_chars: int, text_column: str
     ) -> DataFrame:
-        margin = self._margin
-        split = self._function(lambda model, texts: _split(model, texts, chunk_chars, margin), _CHUNKS)
+        cut = partial(_split, chunk_chars=chunk_chars, margin=self._margin)
+        split = self._function(cut, _CHUNKS)
         # The other columns ride on the first chunk, with the text's digest in place of the result.
         rest = docs.withColumn(name, F.md5(text_column))
         rest = rest.select(F.struct("*").dropFields(text_column).alias("rest"), text_column)
@@ -132,7 +133,9 @@ def _split(model: PieceModel, texts: pa.Array, chunk_chars: int, margin: int) ->
 
 
 def _transfer_matrices(model: PieceModel, chunks: pa.Array) -> pa.Array:
-    matrices = [model.transfer_matrix(**chunk).tolist() for chunk in chunks.to_pylist()]
+    # Long runs of one character have the most states, and also give equal chunks.
+    transfer_matrix = cache(model.transfer_matrix)
+    matrices = [transfer_matrix(**chunk).tolist() for chunk in chunks.to_pylist()]
     return pa.array(matrices, pa.list_(pa.list_(pa.float64())))
 
 

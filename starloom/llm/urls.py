@@ -5,8 +5,6 @@ The keys of all pages form the universe of a Bloom filter cascade, which then te
 them are rules. A second cascade, over the rules alone, tells which of those block.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import bound_batches, list_array
 from starloom.llm.cascade import build_cascade, contains
-from starloom.llm.columns import spare_names, text_or_empty
+from starloom.llm.columns import ascii_lower, spare_names, text_or_empty
 from starloom.llm.shuffles import checkpoint
 
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -34,14 +32,14 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. A page that no rule fits gets
     ``default``. Each row is judged by its whole URL alone, so repeated rows agree. A rule's null
-    path is empty; a rule without a host or verdict, or whose path lacks the first slash, is ignored.
-    ``pages`` is read several times and must give the same URLs each time.
+    path is empty; a rule without a host or verdict, or whose path lacks the first slash, is
+    ignored. ``pages`` is read several times and must give the same URLs each time.
     """
     bound_batches(pages.sparkSession)
     listed = checkpoint(_rule_keys(rules))
     url = text_or_empty(url_column)
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": _lower(host), "path": path})
+    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
     keys = _covering_keys(listed)
     is_rule = build_cascade(listed.select("key"), parsed.select(F.explode(keys)))
     blocks = build_cascade(listed.where("blocks").select("key"), listed.select("key"))
@@ -60,18 +58,15 @@ def judge_urls(
         return F.struct(F.length(rule["key"]), host_length, rule.alias("rule"))
 
     (name,) = spare_names(parsed, "deciding")
-    judged = parsed.withColumn(name, F.array_max(F.transform(fitting_rules(keys), precedence))["rule"])
-    deciding = F.col(name)
-    verdict = F.when(deciding.isNull(), default).when(deciding["blocks"], "block").otherwise("allow")
+    best = F.array_max(F.transform(fitting_rules(keys), precedence))["rule"]
+    judged, deciding = parsed.withColumn(name, best), F.col(name)
+    own_verdict = F.when(deciding["blocks"], "block").otherwise("allow")
+    verdict = F.when(deciding.isNull(), default).otherwise(own_verdict)
     return judged.withColumns({"rule": deciding["key"], "verdict": verdict}).drop(name)
 
 
-def _lower(host: Column) -> Column:
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
-
-
 def _rule_keys(rules: DataFrame) -> DataFrame:
-    host, path = _lower(F.col("host")), text_or_empty("path")
+    host, path = ascii_lower(F.col("host")), text_or_empty("path")
     well_formed = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     usable = rules.where(well_formed & F.col("verdict").isin("allow", "block"))
     return usable.groupBy(

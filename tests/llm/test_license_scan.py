@@ -25,7 +25,7 @@ def dice(left, right):
 
 
 def test_every_wording_is_found_as_a_comment_inside_prose(find):
-    comments = ["\n".join(f"# {line}" for line in textwrap.wrap(t.upper(), 50)) for _, t in WORDINGS]
+    comments = [textwrap.indent(textwrap.fill(text.upper(), 50), "# ") for _, text in WORDINGS]
     found = find([f"{prose(1)}\n{comment}\n{prose(2)}" for comment in comments])
     start = len(prose(1)) + 1
     assert found == [[(n, 1.0, start, start + len(c))] for (n, _), c in zip(WORDINGS, comments)]

@@ -29,7 +29,8 @@ def test_viterbi_equals_trying_every_tagging():
     for _ in range(30):
         field, scores = random_field(rng), rng.normal(size=(5, 3)) * [0, 1, 1]
         totals = {
-            tags: scores[range(5), tags].sum() + sum(map(field.transitions.item, pairwise((0, *tags, 0))))
+            tags: scores[range(5), tags].sum()
+            + sum(map(field.transitions.item, pairwise((0, *tags, 0))))
             for tags in product(range(3), repeat=5)
         }
         assert tuple(field.viterbi(scores)) == max(totals, key=totals.get)
@@ -74,7 +75,8 @@ def test_forms_that_no_example_has_are_found_and_plain_text_is_not(tagger):
         "é DEPLOY_KEY := {} # rotate": "Zx81Qm4Tt7Lp02Vv9KdR5sWb",
         "curl -H 'X-Auth: {}' localhost": "pat_9fK2mQ7xLw3ZpB8vTn5RcY1dHs6J",
     }
-    plain = ["Reset your password today.", "id: 123e4567-e89b-12d3-a456-426614174000", prose(7, 9000)]
+    plain = ["Reset your password today.", "id: 123e4567-e89b-12d3-a456-426614174000"]
+    plain.append(prose(7, 9000))
     texts = [frame.format(secret) for frame, secret in secrets.items()] + plain
     results = find_secrets(pa.array(texts), tagger)
     found = [[text[start:end] for _, start, end in spans] for text, spans in zip(texts, results)]

@@ -49,7 +49,8 @@ def test_verdicts_equal_brute_force_and_need_no_join(frame):
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(60)]
     urls = [f"http://{host().title()}{path()}{rng.choice(['', '?q=/', '#/'])}" for _ in range(900)]
-    urls += [None, "", "a.org/en", "://", "x://a://b", "x://a.org:80/", "x://a/" + "é\n" * 50_000] * 2
+    urls += [None, "", "a.org/en", "://", "x://a://b", "x://a.org:80/"] * 2
+    urls.append("x://a/" + "é\n" * 50_000)
     pages = frame([(url, 1, 2) for url in urls], "url string, host int, _deciding int")
     judged = judge_urls(pages, frame(rules, RULE_SCHEMA))
     found = judged["url", "host", "path", "rule", "verdict"].collect()

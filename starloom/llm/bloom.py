@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import spare_names
-from starloom.llm.shuffles import checkpoint
+from starloom.llm.shuffles import checkpoint, checkpoint_measured, salted_join
 
 LANES = 4
 # A filter with at most this many words, 16 MB as rows, may be broadcast.
@@ -34,18 +34,24 @@ def holds(word_bits: Column, hashed: Column) -> Column:
 
 
 def split_by_hash(
-    rows: DataFrame, hashed: Column, listed: DataFrame
+    rows: DataFrame, hashed: Column, listed: DataFrame, id_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash is surely not in the one-column table ``listed``, and all the others.
 
-    Only the others need a join, so most texts of a corpus never enter a shuffle. The filter has a
-    fixed size. A list too long for it sends more rows to the join, and changes no result.
+    Only the others need further work. The list is broadcast as a filter of fixed size, so the rows
+    are not shuffled. If it fills over half of that filter, they are joined with it instead, once.
     """
     own, word, bits = spare_names(rows, "hashed", "word", "bits")
-    entry = listed[0]
-    words = listed.groupBy(word_of(entry, BROADCAST_WORDS).alias(word))
-    bloom = checkpoint(words.agg(F.bit_or(bits_of(entry)).alias(bits)))
-    same_word = word_of(F.col(own), BROADCAST_WORDS) == F.col(word)
-    probed = rows.withColumn(own, hashed).join(F.broadcast(bloom), same_word, "left")
-    hit = holds(F.col(bits), F.col(own))
+    keyed, listed, key = rows.withColumn(own, hashed), listed.toDF(own), F.col(own)
+    words = listed.groupBy(word_of(key, BROADCAST_WORDS).alias(word))
+    bloom, measured = checkpoint_measured(
+        words.agg(F.bit_or(bits_of(key)).alias(bits)), ones=F.sum(F.bit_count(bits))
+    )
+    if (measured["ones"] or 0) <= 32 * BROADCAST_WORDS:
+        same_word = word_of(key, BROADCAST_WORDS) == F.col(word)
+        probed, hit = keyed.join(F.broadcast(bloom), same_word, "left"), holds(F.col(bits), key)
+    else:
+        marks = listed.distinct().withColumn(bits, F.lit(True))
+        probed = checkpoint(salted_join(keyed, marks, [own], [id_column], "left"))
+        hit = F.isnotnull(bits)
     return probed.where(~hit).drop(own, word, bits), probed.where(hit).drop(own, word, bits)

@@ -29,9 +29,9 @@ def mark_copies(
     """Add ``keep_id``, ``group_size`` and ``kept`` for each row's group of identical texts.
 
     Exactly one row of a group is kept: the one with the smallest or largest id. A null text equals
-    the empty one, and texts of any length are compared whole. A null id loses to any other. Repeated
-    rows all count, and of rows that tie on the id one stays. Texts whose ``content_hash`` collides
-    remain separate groups.
+    the empty one, and texts of any length are compared whole. A null id loses to any other.
+    Repeated rows all count, and of rows that tie on the id one stays. Texts whose ``content_hash``
+    collides remain separate groups.
     """
     (verdict,) = spare_names(docs, "verdict")
     judged = _judge(docs, verdict, keep, id_column, text_column, content_hash)
@@ -63,7 +63,8 @@ def _judge(
     doc_id, text = F.col(id_column), text_or_empty(text_column)
     digest = content_hash(text)
     repeated = docs.select(digest.alias("digest")).groupBy("digest").count().where("count > 1")
-    single, suspects = split_by_hash(docs, F.xxhash64(digest), repeated.select(F.xxhash64("digest")))
+    listed = repeated.select(F.xxhash64("digest"))
+    single, suspects = split_by_hash(docs, F.xxhash64(digest), listed, id_column)
     suspects, row = with_row_numbers(suspects)
     salt = salt_of(suspects, [row])
 

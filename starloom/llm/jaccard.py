@@ -9,9 +9,9 @@ Groups are found without forming all their pairs. Each set is first compared onl
 central holder of each of its prefix shingles, which connects a group of near copies in linear work.
 Then every candidate pair that is still unconnected is compared, so no link that matters is missed.
 
-Words are runs of characters between ASCII white space, with A-Z lower-cased. A text with fewer words
-than a shingle has one shingle; a null or wordless text has none and links with nothing. Texts of any
-length are used whole.
+Words are runs of characters between ASCII white space, with A-Z lower-cased. A text with fewer
+words than a shingle has one shingle; a null or wordless text has none and links with nothing. Texts
+of any length are used whole.
 """
 
 from fractions import Fraction
@@ -50,7 +50,7 @@ class JaccardJoin:
         self._sets = checkpoint(self._linkable(found.shared))
 
     def components(self) -> DataFrame:
-        """Per row: its id, ``n_shingles``, and the ``component_id`` and ``component_size`` it is in.
+        """Per row: its id, ``n_shingles``, ``component_id`` and ``component_size``.
 
         A component is all that links reach, and is named by its smallest id. Repeated rows all
         count. A row with a null id links like any other, but names no component.
@@ -72,8 +72,9 @@ class JaccardJoin:
             self._docs.withColumn(text_hash, F.xxhash64(self._text)),
             F.col(text_hash),
             rivals.select("text_hash"),
+            self._id,
         )
-        losers = rivals.where("NOT wins").select(F.struct("id", "text_hash").alias(loser)).distinct()
+        losers = rivals.where("NOT wins").distinct().select(F.struct("*").alias(loser))
         same_id = F.col(self._id).eqNullSafe(F.col(loser)["id"])
         lost = same_id & (F.col(text_hash) == F.col(loser)["text_hash"])
         staying = suspects.dropDuplicates([self._id, text_hash]).join(losers, lost, "left_anti")
@@ -97,7 +98,8 @@ class JaccardJoin:
 
     def _reaches(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to ``sizes`` are similar enough at that overlap."""
-        return overlap * self._threshold.denominator >= (sizes - overlap) * self._threshold.numerator
+        part, whole = self._threshold.as_integer_ratio()
+        return overlap * whole >= (sizes - overlap) * part
 
     def _may_link(self, a: str, b: str) -> Column:
         """The position filter: from their first common shingle on, only the rest can overlap."""
@@ -108,12 +110,17 @@ class JaccardJoin:
         """The sets that share enough to have a link: numbered, with a prefix, and in fragments."""
         n_shared, size = F.size("shingles").cast("long"), F.col("size")
         rarest_first = F.sort_array(F.arrays_zip("counts", "shingles"))["shingles"]
-        prefix = F.filter(rarest_first, lambda _, at: self._reaches(n_shared - at, size + n_shared - at))
+
+        def suffices(rest: Column) -> Column:
+            """Whether a partner made of just so many of the set's shingles would link with it."""
+            return self._reaches(rest, size + rest)
 
         def fragment(number: int) -> Column:
-            return F.filter("shingles", lambda s: F.shiftrightunsigned(s, 64 - _FRAGMENT_BITS) == number)
+            shift = 64 - _FRAGMENT_BITS
+            return F.filter("shingles", lambda at: F.shiftrightunsigned(at, shift) == number)
 
-        return shared.where(self._reaches(n_shared, size + n_shared)).select(
+        prefix = F.filter(rarest_first, lambda _, skipped: suffices(n_shared - skipped))
+        return shared.where(suffices(n_shared)).select(
             F.monotonically_increasing_id().alias("node"),
             "key",
             "size",
@@ -142,11 +149,13 @@ class JaccardJoin:
         first, so a hot shingle is spread over many tasks and pairs inside a group never arise.
         """
         cell = F.struct("group", salt_of(postings, ["node"]).alias("salt"))
-        holders = postings.select("shingle", cell.alias("cell"), F.struct("node", "size", "rest").alias("set"))
+        own = F.struct("node", "size", "rest")
+        holders = postings.select("shingle", cell.alias("cell"), own.alias("set"))
         bounds = F.struct(F.min("set.size").alias("size"), F.max("set.rest").alias("rest"))
         cells = holders.groupBy("shingle", "cell").agg(bounds)
-        pairs = cells.toDF("shingle", "a_cell", "a").join(cells.toDF("shingle", "b_cell", "b"), "shingle")
-        pairs = pairs.where(F.expr("a_cell.group < b_cell.group") & self._may_link("a", "b"))
+        a, b = (cells.toDF("shingle", f"{side}_cell", side) for side in ("a", "b"))
+        apart = F.expr("a_cell.group < b_cell.group")
+        pairs = a.join(b, "shingle").where(apart & self._may_link("a", "b"))
         for side in "a", "b":
             members = holders.toDF("shingle", f"{side}_cell", side)
             pairs = pairs.drop(side).join(members, ["shingle", f"{side}_cell"])
@@ -169,14 +178,16 @@ class JaccardJoin:
         partial = F.size(F.array_intersect("left_part", "right_part"))
         summed = parts.groupBy("left", "right", sizes).agg(F.sum(partial).alias("overlap"))
         linked = summed.where(self._reaches(F.col("overlap"), F.col("sizes")))
-        return checkpoint(linked.selectExpr("left", "right", "overlap / (sizes - overlap) AS similarity"))
+        similarity = F.expr("overlap / (sizes - overlap) AS similarity")
+        return checkpoint(linked.select("left", "right", similarity))
 
     def _roots(self) -> DataFrame:
         """The ``root`` of every ``node`` that has a link."""
         postings = self._postings()
         links = self._verified(self._pairs_with_centres(postings))
         roots = connected_components(links.select("left", "right"))
-        grouped = postings.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+        rooted = postings.join(roots, "node", "left")
+        grouped = rooted.withColumn("group", F.coalesce("root", "node"))
         more = self._verified(self._pairs_across_groups(grouped))
         if not more.isEmpty():
             roots = connected_components(roots.union(more.select("left", "right")))

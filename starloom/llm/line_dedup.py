@@ -140,7 +140,7 @@ def _without(docs: DataFrame, losses: DataFrame, id_column: str, text_column: st
     text = text_or_empty(text_column)
     (name,) = spare_names(docs, "loss")
     loss = F.col(name)
-    whole, suspects = bloom.split_by_hash(docs, F.xxhash64(text), losses.select("text_hash"))
+    whole, suspects = bloom.split_by_hash(docs, F.xxhash64(text), losses.select("text_hash"), id_column)
     same = F.col(id_column).eqNullSafe(loss["id"]) & (F.xxhash64(text) == loss["text_hash"])
     suspects = suspects.join(losses.select(F.struct("*").alias(name)), same, "left")
 

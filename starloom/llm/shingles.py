@@ -9,8 +9,9 @@ A shingle that very many documents hold would overload its fragment. A first pas
 finds these *crowded* shingles, and they travel with their documents instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import bound_batches, list_array, offsets_of, run_starts
 from starloom.llm.shuffles import checkpoint, shuffle_width
 
+# A task holds one fragment in memory at a time, and takes several only above this many tasks.
 SHINGLES_PER_FRAGMENT = 2_000_000
+MAX_TASKS = 50_000
 # A shingle is crowded if so many documents of one batch hold it. The most crowded are broadcast;
 # any others are counted in their fragments like all the rest.
 CROWDED_IN_BATCH = 6
@@ -31,9 +34,11 @@ MAX_CROWDED = 250_000
 _HOLDER = np.dtype([("key", "V12"), ("size", "i4"), ("held", "i4")])
 _COUNTED = np.dtype([("shingle", "i8"), ("count", "i4")])
 _SUMMARY = "key binary, size long, crowded array<long>, holders array<long>"
-_PACKET = "task int, crowded boolean, holders binary, items binary"
+_PACKET = "address int, crowded boolean, holders binary, items binary"
 _SHARED = "key binary, size long, shingles array<long>, counts array<int>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -62,20 +67,39 @@ def shingle_sets(docs: DataFrame, width: int, id_column: str, text_column: str)
     fragments = max(shuffle_width(docs), total // SHINGLES_PER_FRAGMENT)
     crowded = spark.sparkContext.broadcast(_most_crowded(members))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         for batch in batches:
             yield from _cut(batch, width, fragments, crowded.value)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         return _count_fragment(batches, fragments, crowded.value)
 
     home = F.pmod(F.xxhash64("id", "text"), F.lit(fragments)).alias("home")
     packets = texts.select("text", home).mapInArrow(cut, _PACKET)
-    counted = packets.repartitionById(fragments, "task").mapInArrow(count, _PACKET)
-    shared = counted.repartitionById(fragments, "task").mapInArrow(_reassemble, _SHARED)
+    shared = _deliver(_deliver(packets, fragments, count, _PACKET), fragments, _reassemble, _SHARED)
     return ShingleSets(members.drop("crowded", "holders"), shared)
 
 
+def _deliver(
+    packets: DataFrame, addresses: int, work: Callable[[Batches], Batches], returns: str
+) -> DataFrame:
+    """Run ``work`` once on all the packets of each address, with the addresses dealt out evenly."""
+
+    def by_address(batches: Batches) -> Batches:
+        pieces = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([*run_starts(batch["address"].to_numpy()), len(batch)])
+        )
+        for _, own in groupby(pieces, lambda piece: piece["address"][0].as_py()):
+            yield from work(own)
+
+    dealt = packets.repartitionById(min(addresses, MAX_TASKS), F.col("address") % MAX_TASKS)
+    if addresses > MAX_TASKS:
+        dealt = dealt.sortWithinPartitions("address")
+    return dealt.mapInArrow(by_address, returns)
+
+
 def hash_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text in ascending order, and the text that each belongs to."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -162,13 +186,13 @@ class _Segments:
         items["shingle"], items["count"] = self.items[shared], counts[shared].clip(max=2**31 - 1)
         return _Segments(holders[holders["held"] > 0], items)
 
-    def packets(self, tasks: np.ndarray, crowded: bool) -> pa.RecordBatch:
-        """One row per task, given the task of each segment."""
-        order = np.argsort(tasks, kind="stable")
-        ordered, firsts = self.take(order), run_starts(tasks[order])
+    def packets(self, addresses: np.ndarray, crowded: bool) -> pa.RecordBatch:
+        """One row per address, given that of each segment."""
+        order = np.argsort(addresses, kind="stable")
+        ordered, firsts = self.take(order), run_starts(addresses[order])
         return pa.record_batch(
             {
-                "task": pa.array(tasks[order[firsts]], pa.int32()),
+                "address": pa.array(addresses[order[firsts]], pa.int32()),
                 "crowded": np.full(len(firsts), crowded),
                 "holders": _pack(ordered.holders, firsts),
                 "items": _pack(ordered.items, offsets_of(ordered.holders["held"])[firsts]),
@@ -176,9 +200,7 @@ class _Segments:
         )
 
 
-def _cut(
-    batch: pa.RecordBatch, width: int, fragments: int, crowded: pd.Series
-) -> Iterator[pa.RecordBatch]:
+def _cut(batch: pa.RecordBatch, width: int, fragments: int, crowded: pd.Series) -> Batches:
     """Send each set's segments to their fragments, and its crowded shingles to its text's home."""
     shingles, owners = hash_shingles(batch["text"], width)
     sets = _describe(shingles, owners, len(batch))
@@ -190,17 +212,15 @@ def _cut(
         chosen = np.flatnonzero(~copies.duplicated(way).to_numpy()[owners] & (busy == is_crowded))
         chosen = chosen[np.argsort(owners[chosen], kind="stable")]
         items, texts = shingles[chosen], owners[chosen]
-        tasks = homes[texts] if is_crowded else _range_of(items, fragments)
-        starts = run_starts(texts, tasks)
+        addresses = homes[texts] if is_crowded else _range_of(items, fragments)
+        starts = run_starts(texts, addresses)
         holders = sets[texts[starts]]
         holders["held"] = np.diff(starts, append=len(items))
-        yield _Segments(holders, items).packets(tasks[starts], is_crowded)
+        yield _Segments(holders, items).packets(addresses[starts], is_crowded)
 
 
-def _count_fragment(
-    batches: Iterator[pa.RecordBatch], fragments: int, crowded: pd.Series
-) -> Iterator[pa.RecordBatch]:
-    """Send the shared part of every segment, with its counts, to the task of its set."""
+def _count_fragment(batches: Batches, fragments: int, crowded: pd.Series) -> Batches:
+    """Send the shared part of every segment, with its counts, to the address of its set."""
     plain, busy = _receive(batches, np.dtype("i8"))
     plain = plain.take(np.flatnonzero(_is_first(plain.holders["key"])))
     _, which, counts = np.unique(plain.items, return_inverse=True, return_counts=True)
@@ -208,11 +228,11 @@ def _count_fragment(
         (False, plain.counted(counts[which])),
         (True, busy.counted(crowded.loc[busy.items].to_numpy())),
     ):
-        tasks = _range_of(segments.holders["key"].astype("V8").view("i8"), fragments)
-        yield segments.packets(tasks, is_crowded)
+        addresses = _range_of(segments.holders["key"].astype("V8").view("i8"), fragments)
+        yield segments.packets(addresses, is_crowded)
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(batches: Batches) -> Batches:
     """One row per set, from all its segments."""
     segments = _joined(_receive(batches, _COUNTED))
     segments = segments.take(np.argsort(segments.holders["key"]))
@@ -228,7 +248,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _receive(batches: Iterator[pa.RecordBatch], item: np.dtype) -> list[_Segments]:
+def _receive(batches: Batches, item: np.dtype) -> list[_Segments]:
     """A task's plain and crowded segments. Copies send equal crowded ones, which are held once."""
     busy = _Segments(np.zeros(0, _HOLDER), np.zeros(0, item))
     plain = [busy]

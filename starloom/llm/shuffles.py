@@ -1,25 +1,33 @@
 """Ways to keep shuffles small and even when one key may hold a third of all rows."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import spare_names
-from starloom.runtime.scratch import materialise
+from starloom.runtime.scratch import materialise, materialise_measured
 from starloom.runtime.session import session_settings
 
 # The most slices that one key is cut into. Adaptive execution may split a slice further.
 MAX_SALTS = 1024
 
+_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage, and free the shuffle files that led to them at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
+    with session_settings(rows.sparkSession, _CLEANUP):
         return materialise(rows)
 
 
+def checkpoint_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``checkpoint``, and evaluate the given aggregates in the same pass."""
+    with session_settings(rows.sparkSession, _CLEANUP):
+        return materialise_measured(rows, **metrics)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -40,9 +48,10 @@ def salted_join(
 
     A row of the table is copied only to the salts that ask for it, so cold keys cost no copies.
     """
-    salted = rows.withColumn("salt", salt_of(rows, spread_by))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    (salt,) = spare_names(rows, "salt")
+    salted = rows.withColumn(salt, salt_of(rows, spread_by))
+    copies = salted.select(*keys, salt).distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def with_salted_aggregates(

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import bloom
 from starloom.llm.exact_dedup import drop_copies, mark_copies
 from tests.llm.corpus import bag
 
@@ -31,6 +32,14 @@ def test_colliding_hashes_do_not_merge_texts(docs_of, many_tasks):
     assert_groups(marked, min)
 
 
+def test_more_repeats_than_the_filter_holds_are_joined(docs_of, many_tasks, monkeypatch):
+    monkeypatch.setattr(bloom, "BROADCAST_WORDS", 1)
+    docs = docs_of([str(number % 150) for number in range(200)] + [None, ""])
+    marked = mark_copies(docs)
+    assert bag(marked.select(docs.columns)) == bag(docs)
+    assert_groups(marked, min)
+
+
 def test_dropping_changes_no_column(odd_docs, no_docs):
     kept = drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns

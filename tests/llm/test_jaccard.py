@@ -38,14 +38,19 @@ def edited_texts(seed, count):
         tokens = list(rng.choice(texts))
         for _ in range(rng.randint(0, 3)):
             at = rng.randrange(len(tokens) + 1)
-            tokens[at : at + rng.randint(0, 1)] = rng.choices(["ab", "AB", "cd"], k=rng.randint(0, 2))
+            inserted = rng.choices(["ab", "AB", "cd"], k=rng.randint(0, 2))
+            tokens[at : at + rng.randint(0, 1)] = inserted
         texts.append(tokens)
     return [rng.choice([" ", "\n", " \t"]).join(tokens) for tokens in texts]
 
 
-@pytest.mark.parametrize("threshold, width, crowded", [(0.75, 5, 1000), (0.5, 2, 3)])
-def test_components_equal_brute_force(docs_of, many_tasks, monkeypatch, threshold, width, crowded):
-    monkeypatch.setattr(shingles, "MAX_CROWDED", crowded)
+SMALL_BOUNDS = {"MAX_CROWDED": 3, "MAX_TASKS": 3, "SHINGLES_PER_FRAGMENT": 500}
+
+
+@pytest.mark.parametrize("threshold, width, bounds", [(0.75, 5, {}), (0.5, 2, SMALL_BOUNDS)])
+def test_components_equal_brute_force(docs_of, many_tasks, monkeypatch, threshold, width, bounds):
+    for name, value in bounds.items():
+        monkeypatch.setattr(shingles, name, value)
     docs = docs_of(edited_texts(width, 500))
     found = JaccardJoin(docs, threshold=threshold, width=width).components()
     assert bag(found) == brute_force(docs.collect(), threshold, width)

@@ -7,12 +7,12 @@ DOCUMENT_QUALITY = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS place,
            unnest(list_transform(range(1, len(words) - 6),
-                                 i -> array_to_string(words[i:i + 7], ' '))) AS phrase
+                                 lambda i: array_to_string(words[i:i + 7], ' '))) AS phrase
     FROM split),
 repeats AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
@@ -45,15 +45,16 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, {_WORDS.format(_LOWER.format("text"))} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
-                                                  i -> array_to_string(words[i:i + 4], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
+                                    FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a),
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a),
 components AS (SELECT doc_id, min(other) AS first, count(*) AS members FROM reached GROUP BY doc_id)
 SELECT doc_id, coalesce(n, 0) AS n_shingles, first AS component_id, members AS component_size
 FROM components LEFT JOIN (SELECT DISTINCT doc_id, n FROM sized) USING (doc_id)

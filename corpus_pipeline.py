@@ -11,8 +11,8 @@ from starloom.llm import exact_dedup, mixing, quality
 from starloom.llm.columns import spare_names, text_or_empty
 from starloom.llm.jaccard import JaccardJoin
 from starloom.llm.queries import METADATA_TARGETS, MIXTURE_SHARE, TOPIC_TARGET, read_documents
-from starloom.llm.shuffles import checkpoint
 from starloom.llm.tokenising import Tokeniser
+from starloom.runtime.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, storing each result for the next."""
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's result is stored for the next, and its own intermediate tables are then removed.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs

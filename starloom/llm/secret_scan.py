@@ -63,14 +63,19 @@ def scan_secrets(
 
 
 def train_tagger(
-    docs: DataFrame, *, rows: int = TRAINING_ROWS, text_column: str = "text"
+    docs: DataFrame,
+    *,
+    rows: int = TRAINING_ROWS,
+    excerpt_chars: int = EXCERPT_CHARS,
+    text_column: str = "text",
 ) -> crf.Crf:
     """Fit a tagger on ``rows`` examples: excerpts of the corpus with made-up secrets put in.
 
-    Real secrets in an excerpt are labelled by the patterns. The excerpts are those with the lowest
-    hashes, so the tagger does not depend on the order or layout of the documents.
+    At most ``rows`` excerpts of ``excerpt_chars`` characters are collected. Real secrets in an
+    excerpt are labelled by the patterns. The excerpts are those with the lowest hashes, so the
+    tagger does not depend on the order or layout of the documents.
     """
-    texts = docs.select(F.left(text_or_empty(text_column), F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    texts = docs.select(F.left(text_or_empty(text_column), F.lit(excerpt_chars)).alias("excerpt"))
     rank = F.shiftrightunsigned(F.xxhash64("excerpt"), 11) / 2.0**53
     likely = texts.where(rank < 2 * rows / max(texts.count(), 1)).distinct()
     excerpts = [row.excerpt for row in likely.orderBy(rank).limit(rows).collect()] or [""]

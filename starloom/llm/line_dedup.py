@@ -1,27 +1,36 @@
 """Removal of lines that many documents share, such as menus, footers and notices.
 
 Every task enters the hashes of its lines into two Bloom filters, *once seen* and *twice seen*, and
-the filters are merged shard by shard. Only lines in the twice-seen filter are shuffled, to be counted
-by their real text. Only documents that lose a line are shuffled, to be rebuilt.
+the filters are merged shard by shard. Only the hashes in the twice-seen filter are counted. Where
+one has enough holders, the lines' real text confirms it and the first holder is chosen. So text is
+shuffled only for documents that hold a shared line.
 """
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm import bloom
 from starloom.llm.batches import list_array, run_starts
-from starloom.llm.columns import WHITESPACE, Keep, let, preferred, spare_names, text_or_empty
-from starloom.llm.shuffles import checkpoint, shuffle_width, with_salted_aggregates
+from starloom.llm.bloom import BROADCAST_WORDS, LANES, bits_of, holds, split_by_hash, word_of
+from starloom.llm.columns import (
+    WHITESPACE,
+    Keep,
+    ascii_lower,
+    let,
+    preferred,
+    spare_names,
+    text_or_empty,
+)
+from starloom.llm.shuffles import checkpoint, salted_join, shuffle_width, with_salted_aggregates
 
 # Three lines per 64-bit word make about one in a hundred unique lines a suspect.
 LINES_PER_WORD = 3
 WORDS_PER_SHARD = 1 << 22
 
+_PLACE = ["id", "text_hash", "at"]
 _PACKET = "shard int, places array<long>, once array<long>, twice array<long>"
 
 
@@ -45,42 +54,74 @@ def drop_repeated_lines(
     first only where no holder has an id. Lines and texts of any length are compared whole.
     """
     text = text_or_empty(text_column)
-    lines = F.split(text, "\n")
-    n_words = (docs.agg(F.sum(_line_count(text))).first()[0] or 0) // LINES_PER_WORD + 1
-    rows = docs.select(id_column, F.xxhash64(text), F.posexplode(lines))
-    rows = rows.toDF("id", "text_hash", "at", "line")
-    rows = rows.withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
-    rows = rows.where(F.length("line") >= min_chars)
-    rows = rows.withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
-    suspects = checkpoint(_suspected_repeats(rows, n_words))
-
-    counted = with_salted_aggregates(
-        suspects,
-        ["line"],
-        ["id", "text_hash", "at"],
-        documents=F.count_distinct(F.struct("id", "text_hash")),
-        first=preferred(keep, F.col("id"), F.lit(0)),
-    )
-    surplus = counted.where((F.col("documents") >= min_documents) & F.expr("NOT id <=> first.id"))
-    losses = checkpoint(surplus.groupBy("id", "text_hash").agg(F.collect_set("at").alias("lines")))
-    return _without(docs, losses, id_column, text_column)
+    (name,) = spare_names(docs, "marked")
+    marked = F.col(name)
+
+    def identified(rows: DataFrame, lines: Column) -> DataFrame:
+        return rows.select(id_column, F.xxhash64(text), lines).toDF("id", "text_hash", "lines")
+
+    def shared(lines: DataFrame, by: str) -> DataFrame:
+        holders = F.count_distinct(F.struct("id", "text_hash"))
+        first = preferred(keep, F.col("id"), F.lit(0))
+        counted = with_salted_aggregates(lines, [by], _PLACE, holders=holders, first=first)
+        return counted.where(F.col("holders") >= min_documents)
+
+    def mark(rows: DataFrame, lists: DataFrame) -> DataFrame:
+        same = F.col(id_column).eqNullSafe(marked["id"]) & (F.xxhash64(text) == marked["text_hash"])
+        return rows.join(lists.select(F.struct("*").alias(name)), same, "left")
+
+    split = identified(docs, F.split(text, "\n"))
+    lines = split.select("*", F.posexplode("lines").alias("at", "line"))
+    trimmed = F.btrim("line", F.lit(WHITESPACE))
+    long_lines = lines.where(F.length(trimmed) >= min_chars)
+    key = ascii_lower(trimmed)
+    hashes = checkpoint(long_lines.select(*_PLACE, F.xxhash64(key).alias("hashed")))
+    candidates = checkpoint(_per_document(shared(_suspected_repeats(hashes), "hashed")))
+
+    listed = candidates.select("text_hash")
+    whole, suspects = split_by_hash(docs, F.xxhash64(text), listed, id_column)
+    suspects = checkpoint(mark(suspects, candidates))
+    holding = suspects.where(marked.isNotNull())
+    spelt = identified(holding, _lines_at(text, marked["lines"])).select("*", F.inline("lines"))
+    confirmed = shared(spelt.withColumn("line", key), "line")
+    losing = mark(holding.drop(name), _per_document(confirmed.where("NOT id <=> first.id")))
+
+    staying = F.array_except(F.sequence(F.lit(0), _line_count(text) - 1), marked["lines"])
+    shortened = F.array_join(_lines_at(text, staying)["line"], "\n")
+    results = {
+        text_column: F.when(marked.isNull(), F.col(text_column)).otherwise(shortened),
+        "n_lines": _line_count(text).cast("long"),
+        "n_dropped": F.zeroifnull(F.array_size(marked["lines"])).cast("long"),
+    }
+    untouched = suspects.where(marked.isNull()).union(whole.withColumn(name, F.lit(None)))
+    return losing.union(untouched).withColumns(results).drop(name)
 
 
 def _line_count(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1).cast("long")
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+
+
+def _lines_at(text: Column, numbers: Column) -> Column:
+    def chosen(lines: Column) -> Column:
+        return F.transform(numbers, lambda at: F.struct(at.alias("at"), lines[at].alias("line")))
+
+    return let(F.split(text, "\n"), chosen)
+
+
+def _per_document(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("id", "text_hash").agg(F.collect_set("at").alias("lines"))
 
 
-def _suspected_repeats(rows: DataFrame, n_words: int) -> DataFrame:
-    """All rows whose ``line`` occurs more than once, and a few others."""
-    hashed = F.col("hashed")
-    located = rows.withColumn("hashed", F.xxhash64("line"))
-    located = located.withColumn("word", bloom.word_of(hashed, n_words))
-    twice = checkpoint(twice_seen(located.select("word", bloom.bits_of(hashed)), n_words))
-    # A filter too large to broadcast is joined by word, and adaptive execution splits hot words.
-    if twice.count() <= bloom.BROADCAST_WORDS:
-        twice = F.broadcast(twice)
-    probed = located.join(twice, "word")
-    return probed.where(bloom.holds(F.col("bits"), hashed)).select(*rows.columns)
+def _suspected_repeats(lines: DataFrame) -> DataFrame:
+    """All lines whose hash occurs more than once, and a few others."""
+    hashed, n_words = F.col("hashed"), lines.count() // LINES_PER_WORD + 1
+    located = lines.withColumn("word", word_of(hashed, n_words))
+    twice = checkpoint(twice_seen(located.select("word", bits_of(hashed)), n_words))
+    if twice.count() <= BROADCAST_WORDS:
+        probed = located.join(F.broadcast(twice), "word")
+    else:
+        probed = salted_join(located, twice, ["word"], _PLACE)
+    return checkpoint(probed.where(holds(F.col("bits"), hashed)).select(*lines.columns))
 
 
 def twice_seen(entries: DataFrame, n_words: int) -> DataFrame:
@@ -103,7 +144,7 @@ def twice_seen(entries: DataFrame, n_words: int) -> DataFrame:
             places, new_once, new_twice = _combine(*arrived)
             twice[places] |= new_twice | once[places] & new_once
             once[places] |= new_once
-        places = np.flatnonzero(twice.view(np.uint16).reshape(-1, bloom.LANES).all(axis=1))
+        places = np.flatnonzero(twice.view(np.uint16).reshape(-1, LANES).all(axis=1))
         yield pa.record_batch({"word": places * shards + shard, "bits": twice[places]})
 
     packets = entries.toDF("word", "bits").mapInArrow(build, _PACKET)
@@ -140,7 +181,7 @@ def _without(docs: DataFrame, losses: DataFrame, id_column: str, text_column: st
     text = text_or_empty(text_column)
     (name,) = spare_names(docs, "loss")
     loss = F.col(name)
-    whole, suspects = bloom.split_by_hash(docs, F.xxhash64(text), losses.select("text_hash"), id_column)
+    whole, suspects = split_by_hash(docs, F.xxhash64(text), losses.select("text_hash"))
     same = F.col(id_column).eqNullSafe(loss["id"]) & (F.xxhash64(text) == loss["text_hash"])
     suspects = suspects.join(losses.select(F.struct("*").alias(name)), same, "left")
 

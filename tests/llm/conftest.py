@@ -1,9 +1,25 @@
+import re
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 
 
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch):
+    """Only this subpackage travels with a task, so no task may refer to the rest of the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        pickled = dumps(serializer, task)
+        assert not re.findall(rb"starloom\.(?!llm)\w+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture(scope="session")
 def docs_of(frame):
     return lambda texts: frame(corpus.documents(texts), corpus.SCHEMA)

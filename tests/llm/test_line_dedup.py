@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import bloom
+from starloom.llm import bloom, line_dedup
 from starloom.llm.line_dedup import drop_repeated_lines, twice_seen
 from tests.llm.corpus import ascii_lower, bag, prose
 
@@ -33,7 +33,8 @@ def brute_force(rows, choose, min_documents=5):
 
 @pytest.mark.parametrize("keep, choose, words", [("smallest", min, 1 << 20), ("largest", max, 2)])
 def test_equals_brute_force(docs_of, many_tasks, monkeypatch, keep, choose, words):
-    monkeypatch.setattr(bloom, "BROADCAST_WORDS", words)
+    for module in bloom, line_dedup:
+        monkeypatch.setattr(module, "BROADCAST_WORDS", words)
     rng = random.Random(1)
     lines = [prose(seed, 9) for seed in range(150)] + ["", "é" * 39, "é" * 40, "É" * 40, "😀" * 39]
     spellings = [str, str, str.capitalize, " {}\r".format, "{}\u00a0".format]
@@ -63,3 +64,10 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert bag(cleaned["doc_id", "text", "n_lines", "n_dropped"]) == expected
     assert cleaned.columns == [*odd_docs.columns, "n_lines", "n_dropped"]
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_a_text_of_very_many_lines_loses_them_all(docs_of):
+    line = prose(1, 12)
+    docs = docs_of([line, f"{line}\n" * 100_000 + "end"])
+    cleaned = drop_repeated_lines(docs, min_documents=2)["text", "n_dropped"]
+    assert bag(cleaned) == bag([(line, 0), ("end", 100_000)])

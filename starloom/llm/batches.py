@@ -10,12 +10,12 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send text to Python in batches of 8 MB, unless the session has chosen a size.
+    """Send text to Python in batches of 2 MB, unless the session has chosen a size.
 
-    Working arrays take some twenty times the text, which is too much for Spark's default batch.
+    Working arrays take some thirty times the text, and a reused worker keeps much of that memory.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def arrow_type(spark_type: str) -> pa.DataType:

@@ -178,12 +178,23 @@ class _Segments:
         shifts = np.repeat(shifts, holders["held"])
         return _Segments(holders, self.items[shifts + np.arange(len(shifts))])
 
-    def counted(self, counts: np.ndarray) -> "_Segments":
-        """Only the shingles that several sets hold, each with its count."""
-        shared, holders = counts > 1, self.holders.copy()
-        holders["held"] = np.diff(offsets_of(shared)[offsets_of(holders["held"])])
-        items = np.zeros(shared.sum(), _COUNTED)
-        items["shingle"], items["count"] = self.items[shared], counts[shared].clip(max=2**31 - 1)
+    def without_copies(self) -> "_Segments":
+        first = ~pd.Index(self.holders["key"].tolist(), dtype=object).duplicated()
+        return _Segments(self.holders[first], self.items[np.repeat(first, self.holders["held"])])
+
+    def repeats(self) -> pd.Series:
+        """The count of each shingle that several sets hold."""
+        ordered = np.sort(self.items)
+        return pd.Series(ordered[1:][ordered[1:] == ordered[:-1]]).value_counts(sort=False) + 1
+
+    def counted(self, counts: pd.Series) -> "_Segments":
+        """Only the shingles that have a count, each with it."""
+        places, holders = counts.index.get_indexer(self.items), self.holders.copy()
+        shared = np.flatnonzero(places >= 0)
+        holders["held"] = np.diff(np.searchsorted(shared, offsets_of(holders["held"])))
+        items = np.zeros(len(shared), _COUNTED)
+        items["shingle"] = self.items[shared]
+        items["count"] = counts.to_numpy().clip(max=2**31 - 1)[places[shared]]
         return _Segments(holders[holders["held"] > 0], items)
 
     def packets(self, addresses: np.ndarray, crowded: bool) -> pa.RecordBatch:
@@ -222,12 +233,9 @@ def _cut(batch: pa.RecordBatch, width: int, fragments: int, crowded: pd.Series)
 def _count_fragment(batches: Batches, fragments: int, crowded: pd.Series) -> Batches:
     """Send the shared part of every segment, with its counts, to the address of its set."""
     plain, busy = _receive(batches, np.dtype("i8"))
-    plain = plain.take(np.flatnonzero(_is_first(plain.holders["key"])))
-    _, which, counts = np.unique(plain.items, return_inverse=True, return_counts=True)
-    for is_crowded, segments in (
-        (False, plain.counted(counts[which])),
-        (True, busy.counted(crowded.loc[busy.items].to_numpy())),
-    ):
+    plain = plain.without_copies()
+    counted = {False: plain.counted(plain.repeats()), True: busy.counted(crowded)}
+    for is_crowded, segments in counted.items():
         addresses = _range_of(segments.holders["key"].astype("V8").view("i8"), fragments)
         yield segments.packets(addresses, is_crowded)
 
@@ -254,8 +262,7 @@ def _receive(batches: Batches, item: np.dtype) -> list[_Segments]:
     plain = [busy]
     for batch in batches:
         plain.append(_unpack(batch.filter(pc.invert(batch["crowded"])), item))
-        busy = _joined([busy, _unpack(batch.filter(batch["crowded"]), item)])
-        busy = busy.take(np.flatnonzero(_is_first(busy.holders["key"])))
+        busy = _joined([busy, _unpack(batch.filter(batch["crowded"]), item)]).without_copies()
     return [_joined(plain), busy]
 
 
@@ -268,10 +275,6 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> 32) + (1 << 31)) * ranges >> 32
 
 
-def _is_first(keys: np.ndarray) -> np.ndarray:
-    return ~pd.Index(keys.tolist(), dtype=object).duplicated()
-
-
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
 

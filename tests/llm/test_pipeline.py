@@ -14,7 +14,7 @@ def stage_results(spark, docs):
 def test_each_stage_takes_effect_and_the_run_chains_them(spark, docs_of, tmp_path):
     clean = [prose(seed) for seed in range(200)]
     # Spoilt on purpose: junk, an exact copy, and a chain of two near copies.
-    planted = ["too short", clean[0], f"{clean[1]} {prose(-1, 15)}", f"{clean[1]} {prose(-1, 30)}"]
+    planted = ["too short", clean[0], *(f"{clean[1]} {prose(999, n)}" for n in (15, 30))]
     docs = docs_of(clean + planted)
     results = stage_results(spark, docs)
     good, distinct, unlike, mixed, encoded = ({r.doc_id for r in df.collect()} for df in results)

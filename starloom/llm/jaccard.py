@@ -145,22 +145,31 @@ class JaccardJoin:
     def _pairs_across_groups(self, postings: DataFrame) -> DataFrame:
         """All candidate pairs whose sets are in different groups.
 
-        The holders of a shingle form cells by group and salt. Cells are paired on their best bounds
-        first, so a hot shingle is spread over many tasks and pairs inside a group never arise.
+        The smaller set of a pair passes the position filter against itself, and is its *anchor*.
+        Sets that are mostly, but not enough, one common passage have no anchor and never meet.
+        Holders first meet each other group as a whole, by the best bounds of its anchors, so pairs
+        inside a group never arise.
         """
-        cell = F.struct("group", salt_of(postings, ["node"]).alias("salt"))
-        own = F.struct("node", "size", "rest")
-        holders = postings.select("shingle", cell.alias("cell"), own.alias("set"))
-        bounds = F.struct(F.min("set.size").alias("size"), F.max("set.rest").alias("rest"))
-        cells = holders.groupBy("shingle", "cell").agg(bounds)
-        a, b = (cells.toDF("shingle", f"{side}_cell", side) for side in ("a", "b"))
-        apart = F.expr("a_cell.group < b_cell.group")
-        pairs = a.join(b, "shingle").where(apart & self._may_link("a", "b"))
-        for side in "a", "b":
-            members = holders.toDF("shingle", f"{side}_cell", side)
-            pairs = pairs.drop(side).join(members, ["shingle", f"{side}_cell"])
-            pairs = pairs.where(self._may_link("a", "b"))
-        return _distinct_pairs(pairs, "a.node", "b.node")
+        own = F.struct("size", "node", "rest")
+        holders = postings.select("shingle", "group", "node", own.alias("own"))
+        is_anchor = self._may_link("own", "own")
+        contested = F.bool_or(is_anchor) & (F.min("group") < F.max("group"))
+        judged = with_salted_aggregates(holders, ["shingle"], ["node"], contested=contested)
+        holders = checkpoint(judged.where("contested"))
+
+        anchors = holders.where(is_anchor).withColumn("salt", salt_of(holders, ["node"]))
+        anchors = anchors.selectExpr("shingle", "group AS rival", "salt", "own AS anchor")
+        best = F.struct(F.min("anchor.size").alias("size"), F.max("anchor.rest").alias("rest"))
+        salts = F.collect_set("salt").alias("salts")
+        rivals = anchors.groupBy("shingle", "rival").agg(best.alias("best"), salts)
+        pairs = (
+            salted_join(holders, rivals, ["shingle"], ["node"])
+            .where(F.expr("group <> rival") & self._may_link("own", "best"))
+            .withColumn("salt", F.explode("salts"))
+            .join(anchors, ["shingle", "rival", "salt"])
+            .where(F.expr("anchor < own") & self._may_link("own", "anchor"))
+        )
+        return _distinct_pairs(pairs, "node", "anchor.node")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, by their overlaps in each fragment, summed."""

@@ -70,7 +70,7 @@ def test_links_are_all_similar_pairs_of_classes(docs_of):
 def test_a_large_group_is_joined_without_forming_its_pairs(docs_of, monkeypatch):
     base, passage = prose(1, 100).split(), prose(2, 60)
     near = [" ".join([*base[: n % 100], f"edit{n}", *base[n % 100 + 1 :]]) for n in range(1000)]
-    sharing = [f"{prose(n, 25)} {passage}" for n in range(3, 1003)]
+    sharing = [f"{prose(n, 13 + n % 12)} own{n} {passage}" for n in range(3, 1003)]
     compared, verify = [], JaccardJoin._verified
 
     def counting(join, pairs):
@@ -83,6 +83,17 @@ def test_a_large_group_is_joined_without_forming_its_pairs(docs_of, monkeypatch)
     assert sum(compared) < 20 * len(near)
 
 
+def test_links_that_the_centres_miss_are_still_found(docs_of, monkeypatch):
+    first_step = JaccardJoin._pairs_with_centres
+
+    def a_third_of_them(join, postings):
+        return first_step(join, postings).where("hash(left, right) % 3 = 0")
+
+    monkeypatch.setattr(JaccardJoin, "_pairs_with_centres", a_third_of_them)
+    docs = docs_of(edited_texts(7, 300))
+    assert bag(JaccardJoin(docs).components()) == brute_force(docs.collect())
+
+
 def test_odd_rows(odd_docs):
     join, expected = JaccardJoin(odd_docs), brute_force(odd_docs.collect())
     assert bag(join.components()) == expected

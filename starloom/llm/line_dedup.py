@@ -175,24 +175,3 @@ def _combine(words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np
         reach *= 2
     firsts = run_starts(words)
     return words[firsts], once[firsts], twice[firsts]
-
-
-def _without(docs: DataFrame, losses: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    text = text_or_empty(text_column)
-    (name,) = spare_names(docs, "loss")
-    loss = F.col(name)
-    whole, suspects = split_by_hash(docs, F.xxhash64(text), losses.select("text_hash"))
-    same = F.col(id_column).eqNullSafe(loss["id"]) & (F.xxhash64(text) == loss["text_hash"])
-    suspects = suspects.join(losses.select(F.struct("*").alias(name)), same, "left")
-
-    def remainder(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), loss["lines"])
-        return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
-
-    shortened = let(F.split(text, "\n"), remainder)
-    results = {
-        text_column: F.when(loss.isNull(), F.col(text_column)).otherwise(shortened),
-        "n_lines": _line_count(text),
-        "n_dropped": F.coalesce(F.array_size(loss["lines"]), F.lit(0)).cast("long"),
-    }
-    return suspects.union(whole.withColumn(name, F.lit(None))).withColumns(results).drop(name)

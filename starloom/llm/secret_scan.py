@@ -12,7 +12,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import crf
@@ -71,11 +71,11 @@ def train_tagger(
 ) -> crf.Crf:
     """Fit a tagger on ``rows`` examples: excerpts of the corpus with made-up secrets put in.
 
-    At most ``rows`` excerpts of ``excerpt_chars`` characters are collected. Real secrets in an
-    excerpt are labelled by the patterns. The excerpts are those with the lowest hashes, so the
-    tagger does not depend on the order or layout of the documents.
+    At most ``rows`` excerpts of ``excerpt_chars`` characters are collected, from any part of their
+    texts. Real secrets in an excerpt are labelled by the patterns. The excerpts are those with the
+    lowest hashes, so the tagger does not depend on the order or layout of the documents.
     """
-    texts = docs.select(F.left(text_or_empty(text_column), F.lit(excerpt_chars)).alias("excerpt"))
+    texts = docs.select(excerpt_of(text_or_empty(text_column), excerpt_chars).alias("excerpt"))
     rank = F.shiftrightunsigned(F.xxhash64("excerpt"), 11) / 2.0**53
     likely = texts.where(rank < 2 * rows / max(texts.count(), 1)).distinct()
     excerpts = [row.excerpt for row in likely.orderBy(rank).limit(rows).collect()] or [""]
@@ -86,6 +86,16 @@ def train_tagger(
     )
 
 
+def excerpt_of(text: Column, chars: int) -> Column:
+    """Up to ``chars`` characters from a place that the text's hash picks; a short text whole.
+
+    Words that the cut goes through are left out, since no pattern would label part of a secret.
+    """
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1)
+    with_margins = F.concat(F.lit(" "), text, F.lit(" ")).substr(start + 1, F.lit(chars + 2))
+    return F.regexp_extract(with_margins, r"(?s)\s(.*)\s", 1)
+
+
 def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
     """Fit a tagger on texts with the start and end of each of their secrets."""
     tokens = Tokens(pa.array([text for text, _ in examples]))

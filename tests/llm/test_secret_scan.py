@@ -9,7 +9,13 @@ import pytest
 
 from starloom.llm import crf
 from starloom.llm.secret_examples import made_up_example
-from starloom.llm.secret_scan import find_secrets, pattern_spans, scan_secrets, train_tagger
+from starloom.llm.secret_scan import (
+    excerpt_of,
+    find_secrets,
+    pattern_spans,
+    scan_secrets,
+    train_tagger,
+)
 from tests.llm.corpus import bag, prose
 
 
@@ -59,6 +65,15 @@ def test_patterns(text, expected):
     assert pattern_spans(text) == expected
 
 
+def test_excerpts_are_whole_words_from_all_over_the_texts(docs_of):
+    long = [" ".join(f"{number}:{at}" for at in range(100)) for number in range(300)]
+    docs = docs_of(["", "short text", "x" * 41, *long])
+    found = dict(docs.select("text", excerpt_of(docs.text, 40)).collect())
+    assert [found[text] for text in ("", "short text", "x" * 41)] == ["", "short text", ""]
+    assert all(f" {found[text]} " in f" {text} " and 20 < len(found[text]) <= 40 for text in long)
+    assert {int(found[text].rpartition(":")[2]) // 10 for text in long} == set(range(10))
+
+
 def test_accuracy_on_examples_that_were_held_out(tagger):
     rng = Random(99)
     examples = [made_up_example(prose(1000 + seed, 80), rng) for seed in range(500)]

@@ -4,10 +4,10 @@ A window without a partition sorts the table in one task. Here Spark sorts it in
 ranges instead, and a row's number is its place in its range plus the sizes of the ranges before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
@@ -16,6 +16,11 @@ from starloom.runtime.scratch import materialise_measured
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
 
+# A range of keys is not worth a task and a file of its own below this many rows.
+MIN_RANGE_ROWS = 20_000
+# About so many keys per range are collected to choose the bounds, as in Spark's own range sort.
+SAMPLES_PER_RANGE = 100
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0
@@ -30,12 +35,25 @@ def number_rows(
     range_id = F.shiftright("_place", _ROW_BITS).cast("int")
     placed = ordered.withColumn("_place", F.monotonically_increasing_id())
     placed, measured = materialise_measured(placed, last_range=F.max(range_id))
-    last_range = measured["last_range"] or 0
-    sizes = dict(placed.groupBy(range_id).count().collect()) if last_range else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=after + 1)
-    first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    before = _rows_before(placed, range_id, measured["last_range"] or 0)
     place_in_range = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.withColumn(name, first_numbers[range_id] + place_in_range).drop("_place")
+    return placed.withColumn(name, before + place_in_range + (after + 1)).drop("_place")
+
+
+def number_by_key(rows: DataFrame, key: str, name: str, likely_keys: DataFrame) -> DataFrame:
+    """Like ``number_rows`` from 1 for one integer ``key``, without writing the rows down first.
+
+    The ranges are cut by a sample of the one-column table ``likely_keys``, such as the ids that
+    enter a join. It decides how even the tasks are, never a number. A row's range follows from its
+    key alone, so a recomputed task cannot shift any. ``rows`` must give the same keys when read
+    twice: once to count the ranges, without the other columns, and once for the result.
+    """
+    bounds = _range_bounds(likely_keys)
+    ranged = rows.withColumn("_range", _range_of(F.col(key), bounds))
+    before = _rows_before(ranged, F.col("_range"), len(bounds))
+    place_in_range = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    dealt = ranged.repartitionById(len(bounds) + 1, "_range")
+    return dealt.withColumn(name, before + place_in_range).drop("_range")
 
 
 def rank_keys(
@@ -48,3 +66,36 @@ def rank_keys(
     named = [aggregate.alias(alias) for alias, aggregate in aggregates.items()]
     keys = rows.groupBy(key).agg(*named) if named else rows.select(key).distinct()
     return number_rows(keys, [key if order is None else order], name)
+
+
+def _rows_before(rows: DataFrame, range_id: Column, last_range: int) -> Column:
+    """The number of rows in all the ranges before a row's own."""
+    sizes = dict(rows.groupBy(range_id).count().collect()) if last_range else {}
+    totals = accumulate((sizes.get(index, 0) for index in range(last_range)), initial=0)
+    return _longs(totals)[range_id]
+
+
+def _range_bounds(keys: DataFrame) -> list[int]:
+    """Rising keys that cut a column into even ranges, at most one per shuffle partition."""
+    total, most = keys.count(), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(most, total // MIN_RANGE_ROWS)
+    if ranges < 2:
+        return []
+    drawn = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0).dropna()
+    sample = sorted(key for (key,) in drawn.collect())
+    return sorted({sample[at * len(sample) // ranges] for at in range(1, ranges) if sample})
+
+
+def _range_of(key: Column, bounds: Sequence[int]) -> Column:
+    """How many of the rising bounds a key reaches, by binary search. A null reaches none."""
+    listed = _longs(bounds)
+
+    def advance(reached: Column, step: Column) -> Column:
+        return F.when(F.get(listed, reached + step - 1) <= key, reached + step).otherwise(reached)
+
+    steps = [1 << bit for bit in reversed(range(max(len(bounds), 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<long>")

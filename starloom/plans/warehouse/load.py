@@ -13,10 +13,10 @@ from starloom.model.warehouse import (
     WAREHOUSE_TABLES,
 )
 from starloom.operators.frames import Tables
-from starloom.operators.numbering import number_rows
+from starloom.operators.numbering import number_by_key
 from starloom.operators.totals import control_figures, totals_by_table
 from starloom.operators.verification import require_keys
-from starloom.plans.warehouse.rows import SOURCE_ROWS
+from starloom.plans.warehouse.rows import ORIGINS, SOURCE_ROWS
 from starloom.runtime.parallel import for_each
 from starloom.sources.store import Draft, Store, Version, identity_of
 
@@ -49,7 +49,9 @@ def draft_load(
     def write(table: WarehouseTable) -> None:
         rows = SOURCE_ROWS[table](source, draft)
         if table.surrogate_key:
-            rows = number_rows(rows, table.business_key, table.surrogate_key)
+            origin, (key,) = ORIGINS[table], table.business_key
+            ids = source[origin.name].select(*origin.primary_key)
+            rows = number_by_key(rows, key, table.surrogate_key, ids)
         draft.replace(table.name, rows.select(*table.columns))
         if table.surrogate_key:
             draft.state[last_key_of(table)] = draft.row_count(table.name)

@@ -14,11 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import date_key, date_of
+from starloom.model import operational
 from starloom.model import warehouse as model
 from starloom.model.table import WarehouseTable
 from starloom.operators.frames import Tables
 from starloom.operators.groups import join_groups
 
+# The operational table whose rows each warehouse table holds.
+ORIGINS = {
+    model.DIM_CUSTOMER: operational.CUSTOMERS,
+    model.DIM_STAFF: operational.STAFF,
+    model.DIM_TABLE: operational.TABLES,
+    model.DIM_SERVICE: operational.SERVICES,
+    model.FACT_SESSION: operational.SESSIONS,
+    model.FACT_PAYMENT: operational.PAYMENTS,
+    model.FACT_SESSION_SERVICE: operational.SESSION_SERVICES,
+}
+
 
 def customer_rows(source: Tables, warehouse: Tables) -> DataFrame:
     return source["customers"].selectExpr(

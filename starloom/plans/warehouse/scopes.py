@@ -19,23 +19,13 @@ from starloom.operators.frames import Tables
 from starloom.operators.merge import Merge
 from starloom.operators.pruning import KeySet, Ranges, holding_any, materialise_spanned, within
 from starloom.operators.verification import count_violations
-from starloom.plans.warehouse.rows import SOURCE_ROWS, with_surrogate_keys
+from starloom.plans.warehouse.rows import ORIGINS, SOURCE_ROWS, with_surrogate_keys
 from starloom.runtime.parallel import for_each
 from starloom.sources.store import Version
 
 Merges = Mapping[WarehouseTable, Merge]
 
-# The operational table whose rows each warehouse table holds.
-_ORIGINS = {
-    warehouse.DIM_CUSTOMER: operational.CUSTOMERS,
-    warehouse.DIM_STAFF: operational.STAFF,
-    warehouse.DIM_TABLE: operational.TABLES,
-    warehouse.DIM_SERVICE: operational.SERVICES,
-    warehouse.FACT_SESSION: operational.SESSIONS,
-    warehouse.FACT_PAYMENT: operational.PAYMENTS,
-    warehouse.FACT_SESSION_SERVICE: operational.SESSION_SERVICES,
-}
-_HOLDERS = {origin: table for table, origin in _ORIGINS.items()}
+_HOLDERS = {origin: table for table, origin in ORIGINS.items()}
 
 
 def affected_sides(
@@ -55,7 +45,7 @@ def affected_sides(
         written = {t.name: latest_changes(feed, t).where(f"NOT {DELETED}") for t in dated}
         return before[table.name], SOURCE_ROWS[table](written, after)
 
-    origin = _ORIGINS[table]
+    origin = ORIGINS[table]
     scope = KeySet.of(feed.where(concerns(origin)).select(*origin.primary_key))
     moved = _moved_parents(origin, feed, merges)
     affected = holding_any(source[origin.name], [scope, *moved])

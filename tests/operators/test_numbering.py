@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import number_rows, rank_keys
+from starloom.operators import numbering
+from starloom.operators.numbering import number_by_key, number_rows, rank_keys
 from starloom.runtime.session import session_settings
 from tests.compare import rows_of
 
@@ -36,3 +37,27 @@ def test_an_empty_table_stays_empty(frame):
     numbered = number_rows(frame([], "id long"), ["id"], "n")
     assert numbered.dtypes == [("id", "bigint"), ("n", "bigint")]
     assert numbered.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "likely",
+    [range(-300, 300), [], [None] * 50, [5] * 90, [-(2**63), 2**63 - 1] * 40, range(900, 999)],
+    ids=["fitting", "none", "nulls", "one_value", "extremes", "elsewhere"],
+)
+def test_numbers_by_key_do_not_depend_on_the_likely_keys(frame, monkeypatch, likely):
+    monkeypatch.setattr(numbering, "MIN_RANGE_ROWS", 10)
+    ids = [None, -(2**63), *sorted([5, 5, *range(-300, 300, 3)]), 2**63 - 1]
+    rows, keys = (frame([(id_,) for id_ in values], "id long") for values in (ids[::-1], likely))
+    assert rows_of(number_by_key(rows, "id", "n", keys), "n", "id") == list(enumerate(ids, start=1))
+
+
+def test_numbering_by_key_writes_nothing_and_shuffles_once_into_even_ranges(spark, record):
+    keys = spark.range(400_000).select((F.col("id") * F.col("id")).alias("id"))
+    with record() as work:
+        numbered = number_by_key(keys.where("id % 2 = 0"), "id", "n", keys)
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.min("n"), F.max("n"), F.count("*"))
+        spans = [row[1:] for row in tasks.collect()]
+    assert len(spans) == 8
+    assert all(last - first + 1 == rows and 15_000 < rows < 35_000 for first, last, rows in spans)
+    assert work.rows_written == 0
+    assert work.rows_shuffled < 201_000

@@ -5,9 +5,11 @@ A row whose determinant has a null is left out, and a null dependent is a value
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from starloom.functions.text import as_text
 from starloom.operators.frames import literal_rows
@@ -16,8 +18,12 @@ from starloom.runtime.scratch import materialise
 
 Determinant = tuple[str, ...]
 
-# The most rows of one determinant value that are brought together in one task.
-MAX_GROUP_ROWS = 1_000
+# The most rows of one determinant value that are brought together in one task: a few megabytes.
+MAX_GROUP_ROWS = 20_000
+
+_GROUP = ("determinant", "key")
+_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+_NULL = f"{_ESCAPE}-"
 
 
 @dataclass(frozen=True)
@@ -40,15 +46,13 @@ def measure_dependencies(
     rows. The rows of a rare determinant value are shuffled once, for all its dependents together.
     Those of a frequent one are counted per dependent value, which spreads them over all tasks.
     """
-    key = ["determinant", *(f"part_{at}" for at in range(max(map(len, candidates))))]
-    slots = [f"slot_{at}" for at in range(max(map(len, candidates.values())))]
-    laid_out = _lay_out(rows, candidates, key[1:], slots)
-    sizes = laid_out.groupBy(*key).count()
-    frequent = materialise(sizes.where(F.col("count") > MAX_GROUP_ROWS).select(*key))
+    sizes = _lay_out(rows, dict.fromkeys(candidates, ())).groupBy(*_GROUP).count()
+    frequent = materialise(sizes.where(F.col("count") > MAX_GROUP_ROWS).select(*_GROUP))
 
-    rare_rows = join_groups(laid_out, frequent, key, "left_anti")
-    frequent_rows = join_groups(laid_out, frequent, key, "left_semi")
-    groups = _settle_together(rare_rows, key, slots).union(_settle_apart(frequent_rows, key, slots))
+    laid_out = _lay_out(rows, candidates)
+    rare_rows = join_groups(laid_out, frequent, _GROUP, "left_anti").repartition(*_GROUP)
+    frequent_rows = join_groups(laid_out, frequent, _GROUP, "left_semi")
+    groups = _settle(rare_rows).union(_settle(frequent_rows))
     measured = groups.groupBy("determinant", "slot").agg(
         F.count("*").alias("key_values"),
         F.expr("count_if(rows > agreeing) AS violating_values"),
@@ -109,52 +113,50 @@ def screen_dependencies(
     }
 
 
-def _lay_out(
-    rows: DataFrame,
-    candidates: Mapping[Determinant, Sequence[str]],
-    parts: Sequence[str],
-    slots: Sequence[str],
-) -> DataFrame:
-    """One row per row and determinant, with its ``parts`` and its dependents' ``slots`` as text."""
+def _lay_out(rows: DataFrame, candidates: Mapping[Determinant, Sequence[str]]) -> DataFrame:
+    """One row per row and determinant, with its ``key`` and its ``dependents`` as one text each.
+
+    Separate fields would each add an offset to the shuffled row, and those hardly compress.
+    """
+    used = list(dict.fromkeys(chain(*candidates, *candidates.values())))
+    parts = [f"part_{at}" for at in range(max(map(len, candidates)))]
+    slots = [f"slot_{at}" for at in range(max(map(len, candidates.values())))]
 
-    def places(names: Sequence[str], width: int, filler: str | None) -> list[int]:
-        padded = [*names, *[filler] * (width - len(names))]
-        return [rows.columns.index(name) if name else -1 for name in padded]
+    def places(names: Sequence[str], width: int) -> list[int]:
+        return [*map(used.index, names), *[-1] * (width - len(names))]
+
+    def packed(names: Sequence[str]) -> Column:
+        return F.concat_ws(_SEPARATOR, *(F.get("cells", name) for name in names))
 
-    # A short determinant repeats its first column, and a slot without a dependent is null.
     layouts = [
-        (number, *places(key, len(parts), key[0]), *places(dependents, len(slots), None))
+        (number, *places(key, len(parts)), *places(dependents, len(slots)))
         for number, (key, dependents) in enumerate(candidates.items())
     ]
-    names = [*parts, *slots]
-    chosen = f"inline(array({', '.join(map(str, layouts))})) AS (determinant, {', '.join(names)})"
+    chosen = F.inline(F.expr(f"array({', '.join(map(str, layouts))})"))
     return (
-        rows.select(F.array(*map(as_text, rows.schema)).alias("cells"))
-        .selectExpr("cells", chosen)
-        .selectExpr("determinant", *(f"get(cells, {name}) AS {name}" for name in names))
-        .dropna(subset=list(parts))
+        rows.select(F.array(*(_cell(rows.schema[name]) for name in used)).alias("cells"))
+        .select("cells", chosen.alias("determinant", *parts, *slots))
+        .select("determinant", packed(parts).alias("key"), packed(slots).alias("dependents"))
+        .where(~F.col("key").contains(_NULL))
     )
 
 
-def _settle_together(rows: DataFrame, key: Sequence[str], slots: Sequence[str]) -> DataFrame:
-    """Per group and slot, its ``rows`` and those ``agreeing`` on the most frequent value."""
-    modes = [f"mode({slot}) OVER (PARTITION BY {', '.join(key)}) AS usual_{slot}" for slot in slots]
-    agreeing = [f"greatest(count_if({s} = usual_{s}), count(*) - count({s}))" for s in slots]
-    return (
-        rows.selectExpr("*", *modes)
-        .groupBy(*key)
-        .agg(F.expr("count(*) AS rows"), F.expr(f"array({', '.join(agreeing)}) AS by_slot"))
-        .selectExpr("determinant", "rows", "posexplode(by_slot) AS (slot, agreeing)")
-    )
+def _cell(column: StructField) -> Column:
+    """Valid text without the separator, equal exactly where the values are, nulls included."""
+    text = as_text(column)
+    unsafe = text.contains(_SEPARATOR) | text.contains(_ESCAPE) | ~F.is_valid_utf8(text)
+    spelt = F.when(unsafe, F.concat(F.lit(_ESCAPE), F.hex(text))).otherwise(text)
+    return F.coalesce(text if isinstance(column.dataType, NumericType) else spelt, F.lit(_NULL))
 
 
-def _settle_apart(rows: DataFrame, key: Sequence[str], slots: Sequence[str]) -> DataFrame:
-    """The same as ``_settle_together``, for groups of any size."""
+def _settle(rows: DataFrame) -> DataFrame:
+    """Per group and slot, its ``rows`` and those ``agreeing`` on the most frequent value."""
+    values = F.posexplode(F.split("dependents", _SEPARATOR)).alias("slot", "value")
     return (
-        rows.select(*key, F.posexplode(F.array(*slots)).alias("slot", "value"))
-        .groupBy(*key, "slot", "value")
+        rows.select(*_GROUP, values)
+        .groupBy(*_GROUP, "slot", "value")
         .count()
-        .groupBy(*key, "slot")
+        .groupBy(*_GROUP, "slot")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-        .select("determinant", "rows", "slot", "agreeing")
+        .drop("key")
     )

@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators import dependencies
 from tests.compare import rows_of
@@ -37,6 +39,18 @@ def test_measurements_equal_counting_by_hand(frame, records, monkeypatch, group_
     )
 
 
+def test_values_that_look_like_the_packing_stay_apart(frame):
+    texts = ["", "a", "\x1f", "a\x1f", "\x1fa", "\x1b", "\x1b-", "\x1b1F", "1F", None]
+    records = [dict(zip("abc", values)) for values in product(texts, texts, ["FE", "FF"])]
+    rows = frame([list(record.values()) for record in records], "a string, b string, c string")
+    # Neither byte is valid UTF-8.
+    rows = rows.withColumn("c", F.unhex("c").cast("string"))
+    candidates = {("a", "b"): ["c"], ("c",): ["a", "b"]}
+    assert rows_of(dependencies.measure_dependencies(rows, candidates)) == sorted(
+        counted_by_hand(records, key, column) for key in candidates for column in candidates[key]
+    )
+
+
 def test_screening_never_overstates_the_errors(frame, records):
     rows = frame([list(record.values()) for record in records], SCHEMA)
     screened = dependencies.screen_dependencies(rows, list(CANDIDATES), rows.columns)

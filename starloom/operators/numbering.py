@@ -52,7 +52,7 @@ def number_by_key(rows: DataFrame, key: str, name: str, likely_keys: DataFrame)
     ranged = rows.withColumn("_range", _range_of(F.col(key), bounds))
     before = _rows_before(ranged, F.col("_range"), len(bounds))
     place_in_range = F.row_number().over(Window.partitionBy("_range").orderBy(key))
-    dealt = ranged.repartitionById(len(bounds) + 1, "_range")
+    dealt = ranged.repartitionById(len(bounds) + 1, "_range") if bounds else ranged
     return dealt.withColumn(name, before + place_in_range).drop("_range")
 
 
@@ -76,9 +76,14 @@ def _rows_before(rows: DataFrame, range_id: Column, last_range: int) -> Column:
 
 
 def _range_bounds(keys: DataFrame) -> list[int]:
-    """Rising keys that cut a column into even ranges, at most one per shuffle partition."""
-    total, most = keys.count(), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(most, total // MIN_RANGE_ROWS)
+    """Rising keys that cut a column into even ranges, at most one per shuffle partition.
+
+    Small ranges are merged where the session also merges small shuffle partitions.
+    """
+    total, setting = keys.count(), keys.sparkSession.conf.get
+    merges = setting("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    worthwhile = total // MIN_RANGE_ROWS if merges else total
+    ranges = min(int(setting("spark.sql.shuffle.partitions")), worthwhile)
     if ranges < 2:
         return []
     drawn = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0).dropna()

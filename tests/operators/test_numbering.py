@@ -3,7 +3,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import numbering
 from starloom.operators.numbering import number_by_key, number_rows, rank_keys
 from starloom.runtime.session import session_settings
 from tests.compare import rows_of
@@ -44,8 +43,7 @@ def test_an_empty_table_stays_empty(frame):
     [range(-300, 300), [], [None] * 50, [5] * 90, [-(2**63), 2**63 - 1] * 40, range(900, 999)],
     ids=["fitting", "none", "nulls", "one_value", "extremes", "elsewhere"],
 )
-def test_numbers_by_key_do_not_depend_on_the_likely_keys(frame, monkeypatch, likely):
-    monkeypatch.setattr(numbering, "MIN_RANGE_ROWS", 10)
+def test_numbers_by_key_do_not_depend_on_the_likely_keys(frame, likely):
     ids = [None, -(2**63), *sorted([5, 5, *range(-300, 300, 3)]), 2**63 - 1]
     rows, keys = (frame([(id_,) for id_ in values], "id long") for values in (ids[::-1], likely))
     assert rows_of(number_by_key(rows, "id", "n", keys), "n", "id") == list(enumerate(ids, start=1))

@@ -119,7 +119,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

@@ -41,7 +41,11 @@ Span = tuple[str, int, int]
 
 
 def scan_secrets(
-    docs: DataFrame, tagger: crf.Crf | None = None, *, text_column: str = "text"
+    docs: DataFrame,
+    tagger: crf.Crf | None = None,
+    *,
+    whole_matches: bool = False,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find, by start and then kind.
 
@@ -49,6 +53,9 @@ def scan_secrets(
     tagger adds, as kind ``crf``, its spans that no match covers. Without a ``tagger`` one is
     trained on ``docs``. Each row is scanned by its whole text alone, so repeated rows agree, and a
     null or empty text has no secrets.
+
+    The span of an assignment is its value, which is what a redaction replaces. With
+    ``whole_matches`` it starts at the name instead, and so covers all of ``token = value``.
     """
     tagger = tagger or train_tagger(docs, text_column=text_column)
     bound_batches(docs.sparkSession)
@@ -57,7 +64,7 @@ def scan_secrets(
 
     @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(find_secrets(texts, crf.Crf(*shared.value)), kind)
+        return pa.array(find_secrets(texts, crf.Crf(*shared.value), whole_matches), kind)
 
     return docs.withColumn("secrets", find(text_column))
 
@@ -111,23 +118,23 @@ def fit_tagger(examples: Sequence[Example]) -> crf.Crf:
     return crf.fit(list(tokens.features()), tags, tokens.owners)
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, without those that are too short."""
     return [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
     ]
 
 
-def find_secrets(texts: pa.Array, tagger: crf.Crf) -> list[list[Span]]:
+def find_secrets(texts: pa.Array, tagger: crf.Crf, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of each text of a batch."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     raw = texts.fill_null("").cast(pa.large_binary())
     any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
     for owner in np.flatnonzero(pc.match_substring_regex(raw, any_pattern)):
-        found[owner] = pattern_spans(raw[owner].as_py().decode(errors="replace"))
+        found[owner] = pattern_spans(raw[owner].as_py().decode(errors="replace"), whole_matches)
 
     tokens = Tokens(texts)
     tags = tagger.decode(tagger.scores(tokens.features()), tokens.owners)

@@ -46,7 +46,8 @@ def test_shards_are_even_and_describe_their_texts(spark, sample_dir, texts):
 def test_secrets_hold_every_pattern_match_and_little_else(spark, sample_dir, texts):
     rows, tagged = queries.document_secrets(spark, sample_dir).collect(), 0
     for row in rows:
-        spans = sorted(pattern_spans(texts[row.doc_id]), key=lambda s: (s[1], KINDS.index(s[0])))
+        matches = pattern_spans(texts[row.doc_id], whole_matches=True)
+        spans = sorted(matches, key=lambda s: (s[1], KINDS.index(s[0])))
         listed = ["{}:{}:{}".format(*span) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS[:3])
@@ -56,6 +57,23 @@ def test_secrets_hold_every_pattern_match_and_little_else(spark, sample_dir, tex
     assert tagged <= 0.005 * len(texts)
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, frame, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        '😀 Api_Key" : "abc.12"': "assign:2:20",
+        "token=" + "a" * 24: "assign:0:30,hex:6:30",
+        "token=short secret: AKIA" + "Z" * 16: "assign:12:40,access:20:40",
+        None: "",
+    }
+    docs = frame(enumerate(expected), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if "crf" not in span) == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row[1:4] == tuple(map(listed.count, KINDS[:3]))
+
+
 def test_licences_are_found_exactly_where_a_notice_stands(spark, sample_dir, texts):
     notices = {
         "All rights reserved.": "LicenseRef-All-Rights-Reserved",

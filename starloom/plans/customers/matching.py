@@ -78,8 +78,10 @@ def match_customers(export: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy(*_MATCH_KEY)
         .agg(F.min("customerid").alias("lowest"), F.max("customerid").alias("highest"))
     )
+    # Spark sizes the keys like the records that they come from, though each record has about a
+    # hundred. Left to itself, it would collect millions of them for a broadcast.
     best = (
-        join_groups(_match_keys(incoming, "record"), holders, _MATCH_KEY)
+        join_groups(_match_keys(incoming, "record"), holders.hint("merge"), _MATCH_KEY)
         .groupBy("record", "rule_no")
         .agg(F.min("lowest").alias("customerid"), F.expr("min(lowest) < max(highest) AS ambiguous"))
         .groupBy("record")

@@ -90,6 +90,16 @@ def test_matching_sees_through_typos_scripts_and_changed_contacts(frame):
     assert len(matches) == len(expected)
 
 
+def test_match_keys_are_not_broadcast_however_small_their_records_look(frame, record):
+    export = frame([("Pepir Rosafin", "pepir@example.com", None)], EXPORT)
+    accounts = frame([(1, "Pepir Rosafim", "pepir@example.com", None)], ACCOUNTS)
+    with record() as work:
+        assert rows_of(matching.match_customers(export, accounts), "customerid") == [(1,)]
+    joins = [node for node in work.operators() if "Join" in node["nodeName"]]
+    on_keys = {node["nodeName"] for node in joins if "others" in node["simpleString"]}
+    assert on_keys == {"SortMergeJoin"}
+
+
 def traits_by_hand(name: str | None, email: str | None, phone: str | None) -> dict[str, set]:
     def near(text: str) -> set[str]:
         return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}

@@ -3,27 +3,38 @@
 A row whose determinant has a null is left out, and a null dependent is a value like any other.
 """
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from starloom.functions.text import as_text
+from starloom.operators.blocks import BYTES, Dealt, buckets_for, settle_buckets, unpack
 from starloom.operators.frames import literal_rows
-from starloom.operators.groups import join_groups
-from starloom.runtime.scratch import materialise
+
+# Tasks carry the code that they run, so executors need no copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Determinant = tuple[str, ...]
 
 # The most rows of one determinant value that are brought together in one task: a few megabytes.
 MAX_GROUP_ROWS = 20_000
 
-_GROUP = ("determinant", "key")
-_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
-_NULL = f"{_ESCAPE}-"
+# Determinant values are hashed into lots of about so many rows. Only lots are counted beforehand.
+_LOT_ROWS, _MIN_LOTS = 1_000, 128
+# What a number or the offset of a text takes in memory.
+_CELL_BYTES = 8
+
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -45,26 +56,27 @@ def measure_dependencies(
     of them have several dependent values, and the dependency would hold without ``rows_to_fix``
     rows. The rows of a rare determinant value are shuffled once, for all its dependents together.
     Those of a frequent one are counted per dependent value, which spreads them over all tasks.
+    Hashes only choose the task; it is the values themselves that are compared.
     """
-    sizes = _lay_out(rows, dict.fromkeys(candidates, ())).groupBy(*_GROUP).count()
-    frequent = materialise(sizes.where(F.col("count") > MAX_GROUP_ROWS).select(*_GROUP))
-
-    laid_out = _lay_out(rows, candidates)
-    rare_rows = join_groups(laid_out, frequent, _GROUP, "left_anti").repartition(*_GROUP)
-    frequent_rows = join_groups(laid_out, frequent, _GROUP, "left_semi")
-    groups = _settle(rare_rows).union(_settle(frequent_rows))
-    measured = groups.groupBy("determinant", "slot").agg(
-        F.count("*").alias("key_values"),
-        F.expr("count_if(rows > agreeing) AS violating_values"),
-        F.expr("sum(rows - agreeing) AS rows_to_fix"),
-        F.sum("rows").alias("checked_rows"),
+    largest = [F.max(name).alias(name) for name in ("agreeing", "groups", "violating")]
+    measured = (
+        _count_agreement(rows, candidates)
+        .groupBy("determinant", "slot", "key")
+        .agg(F.sum("rows").alias("rows"), *largest)
+        .groupBy("determinant", "slot")
+        .agg(
+            F.sum("groups").alias("key_values"),
+            F.expr("sum(greatest(violating, CAST(rows > agreeing AS long))) AS violating_values"),
+            F.expr("sum(rows - agreeing) AS rows_to_fix"),
+            F.sum("rows").alias("checked_rows"),
+        )
     )
     names = [
         (number, slot, ",".join(determinant), dependent)
         for number, (determinant, dependents) in enumerate(candidates.items())
         for slot, dependent in enumerate(dependents)
     ]
-    schema = "determinant int, slot int, columns string, dependent string"
+    schema = "determinant long, slot long, columns string, dependent string"
     return (
         literal_rows(rows.sparkSession, names, schema)
         .join(measured, ["determinant", "slot"], "left")
@@ -83,29 +95,37 @@ def screen_dependencies(
     lies in one half, so at least as many rows are wrong as the smaller half holds. Determinants
     are told apart by a 64-bit hash, and those that no row has are missing from the result.
     """
+    halves = [f"half_{at}" for at in range(len(dependents))]
+    counts = ["rows", *halves]
+    buckets = buckets_for(rows.count() * _CELL_BYTES * (1 + len(counts)))
+    used = list(dict.fromkeys(chain(*determinants, dependents)))
+    marks = rows.selectExpr(*(f"nvl2(`{c}`, xxhash64(`{c}`), NULL) AS `{c}`" for c in used))
+    columns = ["determinant", "rows", "groups", "largest", *halves]
+    tally = pa.schema([("value", pa.int64()), *((name, pa.int32()) for name in counts)])
+
+    def deal(stretch: pa.Table) -> Iterator[Dealt]:
+        filled = {name: stretch[name].is_valid().to_numpy() for name in used}
+        hashes = {name: stretch[name].fill_null(0).to_numpy().view(np.uint64) for name in used}
+        ones = [np.ones(len(stretch), np.int8)]
+        ones += [hashes[name].astype(np.int8) & 1 for name in dependents]
+        for number, key in enumerate(determinants):
+            value = reduce(_mixed, map(hashes.get, key)).view(np.int64)
+            own = pa.table([value, *ones], tally.names).filter(np.all([*map(filled.get, key)], 0))
+            groups = _sums(own, "value").cast(tally)
+            yield number, groups, groups["value"].to_numpy() % buckets
 
-    def fingerprint(determinant: Determinant) -> str:
-        quoted = [f"`{name}`" for name in determinant]
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in quoted)
-        return f"if({filled}, xxhash64({', '.join(quoted)}), NULL)"
+    def settle(place: tuple, blocks: pa.Table) -> pa.Table:
+        groups = _sums(pa.table(list(unpack(blocks, tally.types)), tally.names), "value")
+        sizes, *upper = (groups[name].to_numpy() for name in counts)
+        floors = [np.minimum(half, sizes - half).sum() for half in upper]
+        figures = [place[0].as_py(), sizes.sum(), len(sizes), sizes.max(), *floors]
+        return pa.table([[figure] for figure in figures], columns)
 
-    halves = {f"half_{at}": f"xxhash64(`{name}`) & 1" for at, name in enumerate(dependents)}
+    schema = ", ".join(f"{name} long" for name in columns)
     figures = (
-        rows.selectExpr(
-            f"array({', '.join(map(fingerprint, determinants))}) AS fingerprints",
-            *(f"{half} AS {name}" for name, half in halves.items()),
-        )
-        .selectExpr("posexplode(fingerprints) AS (determinant, value)", *halves)
-        .where("value IS NOT NULL")
-        .groupBy("determinant", "value")
-        .agg(F.expr("count(*) AS rows"), *(F.expr(f"sum({name}) AS {name}") for name in halves))
+        settle_buckets(marks, deal, settle, schema, buckets * len(determinants))
         .groupBy("determinant")
-        .agg(
-            F.sum("rows"),
-            F.count("*"),
-            F.max("rows"),
-            *(F.expr(f"sum(least({name}, rows - {name}))") for name in halves),
-        )
+        .agg(F.sum("rows"), F.sum("groups"), F.max("largest"), *map(F.sum, halves))
     )
     return {
         determinants[row[0]]: Screening(*row[1:4], dict(zip(dependents, row[4:], strict=True)))
@@ -113,50 +133,155 @@ def screen_dependencies(
     }
 
 
-def _lay_out(rows: DataFrame, candidates: Mapping[Determinant, Sequence[str]]) -> DataFrame:
-    """One row per row and determinant, with its ``key`` and its ``dependents`` as one text each.
+def _count_agreement(rows: DataFrame, candidates: Mapping[Determinant, Sequence[str]]) -> DataFrame:
+    """Per bucket and dependent ``slot``, the ``rows`` and those ``agreeing`` on the usual value.
 
-    Separate fields would each add an offset to the shuffled row, and those hardly compress.
+    A frequent determinant value gives a row with its ``key`` in every bucket that it reaches. The
+    rare ones are whole in their bucket, which adds up its ``groups`` under a key that no value has.
     """
     used = list(dict.fromkeys(chain(*candidates, *candidates.values())))
-    parts = [f"part_{at}" for at in range(max(map(len, candidates)))]
-    slots = [f"slot_{at}" for at in range(max(map(len, candidates.values())))]
+    keys = [[used.index(name) for name in key] for key in candidates]
+    values = [[used.index(name) for name in names] for names in candidates.values()]
+    total, *sizes = rows.agg(F.count("*"), *(_bytes(rows.schema[name]) for name in used)).first()
+    lot_count = max(total // _LOT_ROWS, _MIN_LOTS)
+    lots = [_lot([rows.schema[name] for name in key], lot_count) for key in candidates]
+    crowded = _crowded_lots(rows, lots)
+
+    # Each determinant has a grouping per dependent for its frequent values, and one for the rest.
+    rest = max(map(len, values))
+    fields = [rows.schema[name] for name in used]
+    texts = rows.select(
+        *(as_text(field).cast("binary").alias(f"text_{at}") for at, field in enumerate(fields)),
+        *(F.hash(_hashable(field)).alias(f"hash_{at}") for at, field in enumerate(fields)),
+        *(lot.alias(f"lot_{number}") for number, lot in enumerate(lots)),
+    )
 
-    def places(names: Sequence[str], width: int) -> list[int]:
-        return [*map(used.index, names), *[-1] * (width - len(names))]
+    def buckets(*columns: int) -> int:
+        return buckets_for(sum(sizes[at] for at in columns))
 
-    def packed(names: Sequence[str]) -> Column:
-        return F.concat_ws(_SEPARATOR, *(F.get("cells", name) for name in names))
+    def deal(stretch: pa.Table) -> Iterator[Dealt]:
+        cells = pa.table([_cells(stretch[at]) for at in range(len(used))], used)
+        for number, (key, dependents) in enumerate(zip(keys, values, strict=True)):
+            first, lot = number * (rest + 1), stretch[f"lot_{number}"].to_numpy()
+            names = _joined(*(cells[at] for at in key))
+            frequent = np.isin(lot, crowded.get(number, []))
+            rare = (lot >= 0) & ~frequent
+            whole = cells.select(dependents).add_column(0, "key", names).filter(rare)
+            yield first + rest, whole, lot[rare] % buckets(*key, *dependents)
 
-    layouts = [
-        (number, *places(key, len(parts)), *places(dependents, len(slots)))
-        for number, (key, dependents) in enumerate(candidates.items())
-    ]
-    chosen = F.inline(F.expr(f"array({', '.join(map(str, layouts))})"))
-    return (
-        rows.select(F.array(*(_cell(rows.schema[name]) for name in used)).alias("cells"))
-        .select("cells", chosen.alias("determinant", *parts, *slots))
-        .select("determinant", packed(parts).alias("key"), packed(slots).alias("dependents"))
-        .where(~F.col("key").contains(_NULL))
-    )
+            chosen = np.flatnonzero(frequent)
+            groups = _codes(names.take(chosen))
+            for slot, at in enumerate(dependents):
+                pairs = groups << 32 | _codes(cells[at].take(chosen))
+                _, seen, counts = np.unique(pairs, return_index=True, return_counts=True)
+                seen = chosen[seen]
+                tally = {"key": names.take(seen), "value": cells[at].take(seen), "rows": counts}
+                mixed = lot[seen] + stretch[f"hash_{at}"].to_numpy()[seen]
+                yield first + slot, pa.table(tally), mixed % buckets(*key, at)
 
+    def settle(place: tuple, blocks: pa.Table) -> pa.Table:
+        number, slot = divmod(place[0].as_py(), rest + 1)
+        if slot == rest:
+            found = _settle_rare(blocks, len(values[number]), f"-{place[1]}".encode())
+        else:
+            found = _settle_frequent(blocks, slot)
+        return found.append_column("determinant", pa.repeat(number, found.num_rows))
 
-def _cell(column: StructField) -> Column:
-    """Valid text without the separator, equal exactly where the values are, nulls included."""
-    text = as_text(column)
-    unsafe = text.contains(_SEPARATOR) | text.contains(_ESCAPE) | ~F.is_valid_utf8(text)
-    spelt = F.when(unsafe, F.concat(F.lit(_ESCAPE), F.hex(text))).otherwise(text)
-    return F.coalesce(text if isinstance(column.dataType, NumericType) else spelt, F.lit(_NULL))
+    schema = "slot long, key binary, rows long, agreeing long, groups long, violating long"
+    expected = sum(buckets(*key, *dependents) for key, dependents in zip(keys, values))
+    return settle_buckets(texts, deal, settle, f"{schema}, determinant long", expected)
 
 
-def _settle(rows: DataFrame) -> DataFrame:
-    """Per group and slot, its ``rows`` and those ``agreeing`` on the most frequent value."""
-    values = F.posexplode(F.split("dependents", _SEPARATOR)).alias("slot", "value")
-    return (
-        rows.select(*_GROUP, values)
-        .groupBy(*_GROUP, "slot", "value")
-        .count()
-        .groupBy(*_GROUP, "slot")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-        .drop("key")
+def _settle_rare(blocks: pa.Table, width: int, label: bytes) -> pa.Table:
+    columns = unpack(blocks, [BYTES] * (1 + width))
+    groups, totals = _codes(next(columns)), np.zeros((4, width), np.int64)
+    for slot, column in enumerate(columns):
+        pairs, counts = np.unique(groups << 32 | _codes(column), return_counts=True)
+        _, rows, agreeing = _agreement(pairs, counts)
+        totals[:, slot] = rows.sum(), agreeing.sum(), len(rows), (rows > agreeing).sum()
+    figures = dict(zip(("rows", "agreeing", "groups", "violating"), totals, strict=True))
+    return pa.table({"slot": np.arange(width), "key": pa.repeat(label, width), **figures})
+
+
+def _settle_frequent(blocks: pa.Table, slot: int) -> pa.Table:
+    names, values, counts = unpack(blocks, [BYTES, BYTES, pa.int64()])
+    names = names.dictionary_encode()
+    pairs = pa.table({"pair": _codes(names) << 32 | _codes(values), "rows": counts})
+    pairs = _sums(pairs, "pair").sort_by("pair")
+    groups, rows, agreeing = _agreement(pairs["pair"].to_numpy(), pairs["rows"].to_numpy())
+    return pa.table(
+        {
+            "slot": np.full_like(rows, slot),
+            "key": names.dictionary.take(groups).cast(pa.binary()),
+            "rows": rows,
+            "agreeing": agreeing,
+            "groups": np.ones_like(rows),
+            "violating": np.zeros_like(rows),
+        }
     )
+
+
+def _agreement(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The groups of sorted ``group << 32 | value`` pairs, their rows and their highest counts."""
+    groups = pairs >> 32
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    return groups[starts], np.add.reduceat(counts, starts), np.maximum.reduceat(counts, starts)
+
+
+def _codes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Numbers from 0 that are equal exactly where the values are."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _sums(table: pa.Table, key: str) -> pa.Table:
+    others = [name for name in table.column_names if name != key]
+    sums = table.group_by(key, use_threads=False).aggregate([(name, "sum") for name in others])
+    return pa.table({key: sums[key], **{name: sums[f"{name}_sum"] for name in others}})
+
+
+def _joined(first: pa.ChunkedArray, *others: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Several cells as one. Each but the last is led by its length, so no content can mislead."""
+    if not others:
+        return first
+    length = pc.binary_length(first).cast(pa.string()).cast(BYTES)
+    return pc.binary_join_element_wise(length, first, _joined(*others), pa.scalar(b":", BYTES))
+
+
+def _mixed(so_far: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit hash from two, in which their order counts."""
+    so_far = so_far * _ODD_MULTIPLIER
+    return (so_far ^ (so_far >> np.uint64(32))) + hashes
+
+
+def _lot(key: Sequence[StructField], lots: int) -> Column:
+    """The lot of a row's determinant value, or -1 if it has a null."""
+    filled = F.expr(" AND ".join(f"`{column.name}` IS NOT NULL" for column in key))
+    return F.when(filled, F.pmod(F.xxhash64(*map(_hashable, key)), F.lit(lots))).otherwise(-1)
+
+
+def _crowded_lots(rows: DataFrame, lots: Sequence[Column]) -> dict[int, list[int]]:
+    """Per determinant, the lots that may hold a frequent value: one per ``MAX_GROUP_ROWS`` rows."""
+    placed = rows.select(F.posexplode(F.array(*lots)).alias("determinant", "lot"))
+    sizes = placed.where("lot >= 0").groupBy("determinant", "lot").count()
+    crowded = sizes.where(F.col("count") > MAX_GROUP_ROWS)
+    return dict(crowded.groupBy("determinant").agg(F.collect_list("lot")).collect())
+
+
+def _bytes(column: StructField) -> Column:
+    """An aggregate for the rough size of a column's cells in memory."""
+    is_number = isinstance(column.dataType, NumericType)
+    length = F.lit(_CELL_BYTES) if is_number else F.zeroifnull(F.octet_length(as_text(column)))
+    return F.zeroifnull(F.sum(length + _CELL_BYTES))
+
+
+def _hashable(column: StructField) -> Column:
+    """A column in a form whose hash follows its text. Numbers need no spelling out for that."""
+    return F.col(column.name) if isinstance(column.dataType, NumericType) else as_text(column)
+
+
+def _cells(texts: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Bytes that are equal exactly where the texts are. Only a null has none."""
+    mark, nothing = pa.scalar(b";", BYTES), pa.scalar(b"", BYTES)
+    return pc.binary_join_element_wise(texts.cast(BYTES), nothing, mark).fill_null(nothing)

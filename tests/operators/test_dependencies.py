@@ -60,3 +60,34 @@ def test_screening_never_overstates_the_errors(frame, records):
             assert (found.values, found.rows) == (values, checked)
             assert floor <= errors
     assert screened["c",].fewest_errors["a"] > 0
+
+
+def test_many_small_buckets_give_the_same_counts(frame, records, monkeypatch):
+    rows = frame([list(record.values()) for record in records], SCHEMA)
+    screened = dependencies.screen_dependencies(rows, list(CANDIDATES), rows.columns)
+    monkeypatch.setattr("starloom.operators.blocks.BUCKET_BYTES", 2_000)
+    monkeypatch.setattr(dependencies, "MAX_GROUP_ROWS", 20)
+    assert dependencies.screen_dependencies(rows, list(CANDIDATES), rows.columns) == screened
+    assert rows_of(dependencies.measure_dependencies(rows, CANDIDATES)) == sorted(
+        counted_by_hand(records, key, column) for key in CANDIDATES for column in CANDIDATES[key]
+    )
+
+
+def test_the_parts_of_a_determinant_do_not_run_together(frame):
+    texts = ["", ";", ":", ";:", "1:", "1:;:", ";;"]
+    rows = frame([(*key, 0) for key in product(texts, texts)], "a string, b string, c long")
+    measured = dependencies.measure_dependencies(rows, {("a", "b"): ["c"]})
+    assert rows_of(measured, "key_values") == [(len(texts) ** 2,)]
+
+
+def test_measuring_shuffles_neither_every_row_nor_every_value(spark, record):
+    size = 60_000
+    rows = spark.range(size).selectExpr("id", "id div 3 AS rare", "id % 2 AS frequent")
+    candidates = {("rare",): ["id"], ("frequent",): ["id"]}
+    with record() as work:
+        measured = rows_of(dependencies.measure_dependencies(rows, candidates))
+    assert measured == [
+        ("frequent", "id", 2, 2, size - 2, size),
+        ("rare", "id", 20_000, 20_000, 40_000, size),
+    ]
+    assert work.rows_shuffled < size / 2

@@ -22,6 +22,18 @@ def control_figures(rows: DataFrame, table: Table, keys: Sequence[str], *kept: s
     )
 
 
+def control_totals(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """The sums of ``control_figures`` as one row. Summing whole columns is several times faster."""
+    money = [name for name, kind in table.fields.items() if kind == MONEY]
+    key_sums = [f"sum(CAST({name} AS decimal(20,0)))" for name in keys]
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"{_row_sum(key_sums, 'decimal(38,0)')} AS key_sum",
+        f"{_row_sum([f'sum({name})' for name in money], 'decimal(20,2)')} AS money_sum",
+    )
+
+
 def totals_by_table(figures: Sequence[DataFrame], tables: Iterable[Table]) -> DataFrame:
     """Add up all columns of ``figures`` per ``table_name``, with zeros for a table without rows."""
     names = [(table.name,) for table in tables]

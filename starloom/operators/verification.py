@@ -124,6 +124,8 @@ def _key_reports(
     and a foreign key with one asks for nothing. Keys of different shapes share the value columns.
     """
     slots = sorted({slot for group in members for slot in _value_slots(group[0])})
+    # Spark groups faster by values that are never null.
+    unused = {slot: "0" if slot[1] == "bigint" else "NULL" for slot in slots}
     reports = defaultdict(list)
     for key_no, group in enumerate(members):
         own_slots = _value_slots(group[0])
@@ -136,9 +138,9 @@ def _key_reports(
                 bit = f"coalesce({bit}, 1L)"
             else:
                 bit = f"if({has_null}, 0L, {bit})"
-            filled = dict(zip(own_slots, parts, strict=True))
+            filled = unused | dict(zip(own_slots, parts, strict=True))
             values = ", ".join(
-                f"CAST({filled.get(slot, 'NULL')} AS {slot[1]}) AS value_{index}"
+                f"CAST({filled[slot]} AS {slot[1]}) AS value_{index}"
                 for index, slot in enumerate(slots)
             )
             report = f"struct({key_no} AS key_no, {role} AS role, {bit} AS bit, {values})"

@@ -1,11 +1,12 @@
 """The full load: rebuild the warehouse, with surrogate keys from 1 in ascending business key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model.table import WarehouseTable
 from starloom.model.warehouse import (
+    DIM_DATE,
     DIMENSIONS,
     FACT_PAYMENT,
     FACT_SESSION,
@@ -14,10 +15,10 @@ from starloom.model.warehouse import (
 )
 from starloom.operators.frames import Tables
 from starloom.operators.numbering import number_by_key
-from starloom.operators.totals import control_figures, totals_by_table
+from starloom.operators.totals import control_totals, totals_by_table
 from starloom.operators.verification import require_keys
 from starloom.plans.warehouse.rows import ORIGINS, SOURCE_ROWS
-from starloom.runtime.parallel import for_each
+from starloom.runtime.parallel import Result, for_each, together
 from starloom.sources.store import Draft, Store, Version, identity_of
 
 # Each stage looks up keys in the stages before it. The tables of one stage are written at once.
@@ -32,6 +33,31 @@ def last_key_of(table: WarehouseTable) -> str:
     return f"{table.name}.last_key"
 
 
+def in_stages(
+    spark: SparkSession,
+    tables: Sequence[WarehouseTable],
+    action: Callable[[WarehouseTable], Result],
+) -> dict[WarehouseTable, Result]:
+    """Run ``action`` on each table, after those in which it looks up keys.
+
+    Date keys are computed, so no table waits for the dates, which take a pass over both facts.
+    """
+    due = [table for stage in STAGES for table in stage if table in tables]
+
+    def run(own: Sequence[WarehouseTable]) -> dict[WarehouseTable, Result]:
+        results = {}
+        for stage in STAGES:
+            results |= for_each(spark, [table for table in stage if table in own], action)
+        return results
+
+    dates, others = together(
+        spark,
+        lambda: run([table for table in due if table is DIM_DATE]),
+        lambda: run([table for table in due if table is not DIM_DATE]),
+    )
+    return {table: (dates | others)[table] for table in due}
+
+
 def load(source: Tables, store: Store) -> Version:
     """Replace all eight tables. A broken key raises ``ConstraintError`` and publishes nothing."""
     draft = draft_load(source, store)
@@ -56,8 +82,7 @@ def draft_load(
         if table.surrogate_key:
             draft.state[last_key_of(table)] = draft.row_count(table.name)
 
-    for stage in STAGES:
-        for_each(store.spark, [table for table in stage if table in tables], write)
+    in_stages(store.spark, tables, write)
     return draft
 
 
@@ -72,7 +97,7 @@ def create_empty(store: Store) -> Version:
 def warehouse_totals(warehouse: Tables, *more_figures: DataFrame) -> DataFrame:
     """Per table, its ``row_count`` and the sums of its keys and of its money."""
     figures = [
-        control_figures(
+        control_totals(
             warehouse[table.name], table, [name for name in table.columns if name.endswith("_key")]
         )
         for table in WAREHOUSE_TABLES

@@ -25,7 +25,7 @@ from starloom.operators.frames import Tables, literal_rows, union_all
 from starloom.operators.merge import Merge, plan_merge
 from starloom.operators.verification import ConstraintError, count_violations
 from starloom.plans.tracking.job import changes_since
-from starloom.plans.warehouse.load import SOURCE, STAGES, last_key_of, warehouse_totals
+from starloom.plans.warehouse.load import SOURCE, STAGES, in_stages, last_key_of, warehouse_totals
 from starloom.plans.warehouse.rows import SOURCE_ROWS
 from starloom.plans.warehouse.scopes import affected_sides, new_violations
 from starloom.runtime.parallel import for_each
@@ -165,7 +165,8 @@ def merge_tables(
         rows = SOURCE_ROWS[table](source, draft)
         if restate and table.policy is MergePolicy.INSERT_DELETE:
             table = replace(table, policy=MergePolicy.MIRROR)
-        merge = _plan(draft, table, draft[table.name], rows)
+        size = None if draft.is_patched(table.name) else draft.row_count(table.name)
+        merge = _plan(draft, table, draft[table.name], rows, size)
         # The whole table has just been read, so this is the time to fold its patches in.
         if merge.displaced or draft.is_patched(table.name):
             draft.replace(table.name, merge.apply(draft[table.name]))
@@ -173,11 +174,7 @@ def merge_tables(
             draft.append(table.name, merge.written)
         return merge
 
-    merges: Merges = {}
-    for stage in STAGES:
-        due = [table for table in stage if table in tables]
-        merges |= for_each(draft.store.spark, due, merge_table)
-    return merges
+    return in_stages(draft.store.spark, tables, merge_table)
 
 
 def _begin(source: Tables, store: Store) -> tuple[Version, Draft]:
@@ -189,11 +186,13 @@ def _begin(source: Tables, store: Store) -> tuple[Version, Draft]:
     return before, draft
 
 
-def _plan(draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame) -> Merge:
+def _plan(
+    draft: Draft, table: WarehouseTable, target: DataFrame, rows: DataFrame, size: int | None = None
+) -> Merge:
     """Compare ``rows`` with ``target``, the table or a part of it, and issue the new keys."""
     if not table.surrogate_key:
-        return plan_merge(target, rows, table)
-    merge = plan_merge(target, rows, table, draft.state[last_key_of(table)])
+        return plan_merge(target, rows, table, target_rows=size)
+    merge = plan_merge(target, rows, table, draft.state[last_key_of(table)], size)
     draft.state[last_key_of(table)] += merge.counts["inserted"]
     return merge
 

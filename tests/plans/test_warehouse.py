@@ -194,6 +194,22 @@ def test_a_second_version_of_a_source_row_refuses_the_sync(warehouse, hall_table
     assert warehouse.current().number == 1
 
 
+@pytest.mark.parametrize("new_id", ["9L", "CAST(NULL AS long)"])
+def test_a_new_key_that_is_repeated_or_null_refuses_the_sync(warehouse, hall_tables, new_id):
+    payments = hall_tables["payments"]
+    added = payments.where("paymentid <= 2").selectExpr(new_id, *payments.columns[1:])
+    with pytest.raises(ConstraintError, match=r"^2 rows break .* fact_payment\(payment_id\)"):
+        sync({**hall_tables, "payments": payments.union(added)}, warehouse)
+    assert warehouse.current().number == 1
+
+
+def test_a_sync_compares_facts_without_grouping_them(warehouse, hall_tables, record):
+    with record() as work:
+        assert contents(sync(hall_tables, warehouse).require_published()) == LOADED
+    steps = [node["simpleString"] for node in work.operators() if "Aggregate" in node["nodeName"]]
+    assert not [step for step in steps if "session_" in step or "payment_id" in step]
+
+
 def test_a_sync_of_changes_refuses_a_blocked_delete(spark, warehouse, after):
     changes = [
         change(1, "sessions", "U", sessionid=2, customerid=2, tablenumber=2, staffid=2),

@@ -17,13 +17,14 @@ from dataclasses import dataclass
 from functools import cache
 from itertools import chain, combinations, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_reason
 from starloom.operators.dependencies import measure_dependencies, screen_dependencies
-from starloom.operators.frames import literal_rows
+from starloom.operators.frames import literal_rows, union_all
 from starloom.operators.groups import join_groups
+from starloom.operators.membership import may_hold_any
 from starloom.runtime.parallel import for_each
 from starloom.runtime.scratch import materialise
 from starloom.sources.store import Store, Version, quarantine_of
@@ -69,6 +70,9 @@ class Finding:
     cost: int = 0
 
 
+UsualRows = Callable[[Relation], DataFrame]
+
+
 def propose_normal_form(flat: DataFrame, store: Store, tolerance: float = 0.05) -> DataFrame:
     """Publish a lossless split of the table's distinct rows, and describe what it rests on.
 
@@ -77,10 +81,12 @@ def propose_normal_form(flat: DataFrame, store: Store, tolerance: float = 0.05)
     they are a composite key of a table with those columns, but for that many repeats. Neither says
     anything about the ``null_rows`` further rows that have a null in the key.
     """
-    rows = materialise(flat.distinct())
-    findings = find_structure(rows, tolerance)
+    # Rows that begin alike stay together, so later aggregates shrink them before any shuffle.
+    rows = materialise(flat.repartitionByRange(*flat.columns).distinct())
+    usual_rows = cache(lambda relation: materialise(_usual_rows(rows, relation)))
+    findings = find_structure(rows, usual_rows, tolerance)
     relations = synthesise(rows.columns, findings)
-    split = split_losslessly(rows, relations, store)
+    split = split_losslessly(rows, usual_rows, relations, store)
 
     exceptions = quarantine_of(ROOT)
     report = [("table", r.name, r.key, r.values, split.row_count(r.name), 0, 0) for r in relations]
@@ -97,7 +103,7 @@ def propose_normal_form(flat: DataFrame, store: Store, tolerance: float = 0.05)
     )
 
 
-def find_structure(rows: DataFrame, tolerance: float) -> list[Finding]:
+def find_structure(rows: DataFrame, usual_rows: UsualRows, tolerance: float) -> list[Finding]:
     """Search distinct ``rows`` for minimal determinants and keys of any width.
 
     Wider determinants are more numerous and hold by chance more easily, so they get less tolerance.
@@ -105,7 +111,6 @@ def find_structure(rows: DataFrame, tolerance: float) -> list[Finding]:
     whole = Relation(tuple(rows.columns))
     singles = [(column,) for column in rows.columns]
     findings = _search(rows, whole, singles, rows.columns, tolerance)
-    usual_rows = cache(lambda relation: materialise(_usual_rows(rows, relation)))
     for width in count(2):
         searched = _search_wider(rows, usual_rows, findings, width, tolerance / width)
         if not searched:
@@ -126,41 +131,64 @@ def synthesise(columns: Sequence[str], findings: Iterable[Finding]) -> list[Rela
     return [root, *(Relation(key, tuple(dependents)) for key, dependents in values.items())]
 
 
-def split_losslessly(rows: DataFrame, relations: Sequence[Relation], store: Store) -> Version:
+def split_losslessly(
+    rows: DataFrame, usual_rows: UsualRows, relations: Sequence[Relation], store: Store
+) -> Version:
     """Store each relation with the most frequent values of each key, null keys included.
 
     The root keeps the rows that agree with every relation, and its quarantine the others, whole.
-    Joining the root with the relations and adding the quarantine gives exactly ``rows``.
+    Joining the root with the relations and adding the quarantine gives exactly ``rows``. Only the
+    rows that may disagree are shuffled to compare them.
     """
     draft = store.blank_draft()
     root, *lookups = relations
-    draft.replace_all({relation.name: _usual_rows(rows, relation) for relation in lookups})
-    checked = rows
+    usual = for_each(rows.sparkSession, lookups, usual_rows)
+    draft.replace_all({relation.name: usual[relation].drop("_rows") for relation in lookups})
+    suspect = _may_disagree(rows, usual)
+    checked = rows.where(suspect)
     for relation in lookups:
         agreeing = draft[relation.name].withColumn(relation.name, F.lit(True))
         checked = join_groups(checked, agreeing, relation.columns, "left")
     reason = first_reason(**{relation.name: F.isnull(relation.name) for relation in lookups})
-    screened = checked.select(*rows.columns, reason.alias("reason"))
+    screened = checked.select(*rows.columns, reason.alias("reason")).unionByName(
+        rows.where(~suspect).select(*root.key), allowMissingColumns=True
+    )
     draft.append_screened(ROOT, screened, root.key, screened.columns)
     return draft.publish()
 
 
+def _may_disagree(rows: DataFrame, usual: Mapping[Relation, DataFrame]) -> Column:
+    """True for all rows that disagree with a relation, and for a few others.
+
+    A row can disagree only if more rows share the hash of its values than the relation's usual rows
+    account for. That also holds where hashes collide.
+    """
+    if not usual:
+        return F.lit(False)
+    marks = [F.xxhash64(F.lit(number), *relation.columns) for number, relation in enumerate(usual)]
+    tallies = [rows.select(F.explode(F.array(*marks)).alias("mark"), F.lit(1).alias("rows"))]
+    for mark, table in zip(marks, usual.values(), strict=True):
+        tallies.append(table.select(mark, -F.col("_rows")).toDF("mark", "rows"))
+    surplus = union_all(tallies).groupBy("mark").agg(F.sum("rows").alias("rows"))
+    return may_hold_any(surplus.where("rows > 0").select("mark"), marks)
+
+
 def _ancestors(columns: Iterable[str], homes: Mapping[str, Columns]) -> set[str]:
     """The columns together with all those that determine them, directly or not."""
     return set(columns).union(*(_ancestors(homes.get(column, ()), homes) for column in columns))
 
 
 def _usual_rows(rows: DataFrame, relation: Relation) -> DataFrame:
-    """One row per key of the relation, with its most frequent values."""
+    """One row per key of the relation, with its most frequent values and their ``_rows``."""
     versions = rows.groupBy(*relation.columns).agg(F.count("*").alias("_rows"))
     usual = F.max(F.struct("_rows", *relation.values)).alias("_usual")
-    values = [f"_usual.{column}" for column in relation.values]
+    values = [f"_usual.{column}" for column in (*relation.values, "_rows")]
     return versions.groupBy(*relation.key).agg(usual).select(*relation.key, *values)
 
 
 def _search_wider(
     rows: DataFrame,
-    usual_rows: Callable[[Relation], DataFrame],
+    usual_rows: UsualRows,
     findings: Sequence[Finding],
     width: int,
     tolerance: float,

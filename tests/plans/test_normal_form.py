@@ -68,6 +68,23 @@ def test_a_determinant_that_seldom_repeats_is_still_tested(frame, store):
     assert found == [(["card"], ["bank"])]
 
 
+def test_the_shuffle_does_not_grow_with_the_number_of_candidates(spark, store, record, many_tasks):
+    size = 20_000
+    columns = [f"pmod(xxhash64(id, {at}), 1000) AS column_{at}" for at in range(6)]
+    with record() as work:
+        report = propose_normal_form(spark.range(size).selectExpr(*columns), store)
+    assert report.where("kind = 'key' AND size(key_columns) = 2").count() == 15
+    assert work.rows_shuffled < 5 * size
+
+
+def test_a_full_filter_gives_the_same_split(frame, store, monkeypatch):
+    monkeypatch.setattr("starloom.operators.membership.MAX_FILTER_WORDS", 1)
+    rows = [(line, line % 100, line % 100 % 7 + 9 * (line < 60)) for line in range(3000)]
+    propose_normal_form(frame(rows, "line long, card long, bank long"), store)
+    assert rows_of(store.current()["root_rejected"], "line", "card", "bank") == rows[:60]
+    assert rows_of(store.current()["root"]) == [row[:2] for row in rows[60:]]
+
+
 def test_the_export_gives_away_the_operational_entities(spark, sample_dir):
     tables = discover_normal_form(spark, sample_dir).where("table_name LIKE 'by%'")
     parties, times = ["customer_email", "staff_name", "table_number"], ["start_time", "end_time"]
